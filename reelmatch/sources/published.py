@@ -1,0 +1,32 @@
+"""A table that one job republishes while others keep reading it."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from reelmatch.sources.folders import Folder
+from reelmatch.sources.store import read_table
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """Numbered versions of a table, from one publisher. Readers see only finished versions."""
+
+    folder: Folder
+    schema: str
+
+    def publish(self, rows: DataFrame) -> int:
+        """Store `rows` as the next version and return its number. Older versions stay readable."""
+        version = max(self.folder.versions(), default=0) + 1
+        rows.write.parquet((self.folder / version).path)
+        (self.folder / version).mark_complete()
+        return version
+
+    def latest(self) -> tuple[int, DataFrame]:
+        """The newest finished version and its rows."""
+        version = self.folder.newest_complete()
+        if version is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
+        return version, read_table(self.folder.spark, (self.folder / version).path, self.schema)
