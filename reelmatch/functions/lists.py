@@ -45,7 +45,10 @@ def ranked_entries(recs: Column, n: int | None = None) -> Column:
     def last_of_each_movie(items: Column) -> Column:
         return F.filter(items, lambda item, at: ~item.mid.eqNullSafe(F.get(items, at + 1).mid))
 
-    ranked = best_first(bind(F.sort_array(valid_entries(recs)), last_of_each_movie))
+    valid = valid_entries(recs)
+    has_repeats = F.size(F.array_distinct(recs["mid"])) < F.size(recs)
+    distinct = F.when(has_repeats, bind(F.sort_array(valid), last_of_each_movie)).otherwise(valid)
+    ranked = best_first(distinct)
     return ranked if n is None else F.slice(ranked, 1, n)
 
 

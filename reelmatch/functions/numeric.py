@@ -38,6 +38,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return quotient - (value % divisor < 0).cast("bigint")
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A pseudo-random number in [0, 1) that depends on nothing but the given values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, unpadded and within 64 bits; otherwise null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

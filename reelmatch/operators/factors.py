@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.numeric import finite_or_null, round_score
+from reelmatch.functions.numeric import finite_or_null
 from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply_by_norm, peak
 from reelmatch.operators.ranking import top_k
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import balanced_join, spread
 from reelmatch.operators.vector_search import approximate_matches, exact_matches
-from reelmatch.sources.scratch import materialize
+from reelmatch.sources.scratch import materialize, materialize_all
 
 STORED_RANK = 32
 LIST_SIZE = 20
@@ -45,7 +45,8 @@ def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> Da
     """Add `user_vector` and `movie_vector` to rows of `uid` and `mid`."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    return balanced_join(balanced_join(pairs, users, ["uid"], how), movies, ["mid"], how)
+    with_users = balanced_join(spread(pairs, "uid", "mid"), users, ["uid"], how)
+    return balanced_join(with_users, movies, ["mid"], how)
 
 
 def predict_ratings(model: FactorModel, pairs: DataFrame, how: str = "inner") -> DataFrame:
@@ -84,7 +85,10 @@ def approx_user_recs(
     model: FactorModel, k: int = LIST_SIZE, recall: float = 0.96, seed: int = 0
 ) -> DataFrame:
     """About the share `recall` of `user_recs`. Users left with a short list are redone exactly."""
-    users, movies = _points(model.users, "uid"), _points(model.movies, "mid")
+    users, movies = materialize_all(
+        users=spread(_points(model.users, "uid"), "id"),
+        movies=spread(_points(model.movies, "mid"), "id"),
+    )
     found = materialize(approximate_matches(users, movies, 0.0, k, recall, seed), "user-recs")
     served = found.where(F.col("pos") == k).select("id")
     redone = exact_matches(users.join(served, "id", "anti"), movies, 0.0, k)
@@ -100,7 +104,7 @@ def item_similarity(
     """The pairs `(mid, sim_mid, score)` above `threshold`; with `k`, each movie's best with `pos`."""
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {sorted(FORMULAS)}, not {formula!r}")
-    owners, listed = _scaled(vectors, "cosine"), _scaled(vectors, formula)
+    owners, listed = unit_vectors(vectors), _scaled(vectors, formula)
     # A movie may match itself, so one more than k is fetched.
     matches = exact_matches(owners, listed, threshold, None if k is None else k + 1)
     return other_movies(matches, k)
@@ -110,7 +114,7 @@ def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.94, seed: int = 0
 ) -> DataFrame:
     """At least about the share `recall` of the cosine pairs. One found direction gives both."""
-    units = materialize(_scaled(vectors, "cosine"), "unit-vectors")
+    units = materialize(unit_vectors(vectors), "unit-vectors")
     found = approximate_matches(units, units, threshold, None, recall, seed)
     pairs = found.where("id != match").groupBy(
         F.least("id", "match").alias("low"), F.greatest("id", "match").alias("high")
@@ -119,6 +123,11 @@ def approx_item_similarity(
     return pairs.agg(F.max("score").alias("score")).select(both_ways, "score")
 
 
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The movies' directions as `(id, features)`, whose dot products are cosines."""
+    return _scaled(vectors, "cosine")
+
+
 def other_movies(matches: DataFrame, k: int | None) -> DataFrame:
     """Matches among movies as `(mid, sim_mid, score)` without self matches; with `k`, re-ranked."""
     others = matches.where("id != match").select("id", "match", "score")
@@ -135,7 +144,8 @@ def _points(vectors: DataFrame, key: str) -> DataFrame:
 
 
 def _scaled(vectors: DataFrame, formula: str) -> DataFrame:
-    return _points(vectors, "mid").withColumn("features", FORMULAS[formula](F.col("features")))
+    points = spread(_points(vectors, "mid"), "id")
+    return points.withColumn("features", FORMULAS[formula](F.col("features")))
 
 
 def _as_user_recs(matches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import collect_in_order, entry, ranked_entries
 from reelmatch.operators.ranking import explode_ranked
-from reelmatch.operators.skew import balanced_join, drop_keys, keep_keys, with_shards
+from reelmatch.operators.skew import balanced_join, drop_keys, large_keys, spread, with_shards
 
 RATED_PER_PAGE = 2000
 
@@ -30,7 +30,7 @@ def ranked_lists(
     packed: DataFrame, key: str, column: str = "recs", n: int | None = None
 ) -> DataFrame:
     """Each key's stored list as `recs`: valid entries, one per movie, best first, at most `n`."""
-    stored = packed.where(F.col(column).isNotNull())
+    stored = spread(packed.select(key, column).dropna(), key)
     return stored.select(key, ranked_entries(F.col(column), n).alias("recs"))
 
 
@@ -39,13 +39,14 @@ def top_recs(
 ) -> DataFrame:
     """The best `n` entries of each key's stored list, as rows of key, `pos`, `movie`, `score`."""
     best = ranked_entries(F.col(column), n)
-    return explode_ranked(packed, [key], best).toDF(key, "pos", movie, "score")
+    return explode_ranked(spread(packed, key), [key], best).toDF(key, "pos", movie, "score")
 
 
 def reverse_neighbours(neighbours: DataFrame) -> DataFrame:
     """For every listed movie, the movies whose lists hold it, as one nested list."""
     edges = top_recs(neighbours.withColumnRenamed("mid", "owner"), "owner")
-    return pack_recs(edges, "mid", "owner").select("mid", F.size("recs").cast("bigint").alias("n_recs"), "recs")
+    n_recs = F.size("recs").cast("bigint").alias("n_recs")
+    return pack_recs(edges, "mid", "owner").select("mid", n_recs, "recs")
 
 
 def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -70,8 +71,10 @@ def explain_recs(
     in pages of bounded size, so no row per recommendation and neighbour is ever shuffled.
     """
     recs = recs.select("uid", "mid")
-    rated = with_shards(ratings.select("uid", "mid").distinct(), "uid", "mid", page_size)
-    pages = rated.groupBy("uid", "shard").agg(F.collect_list("mid").alias("rated"))
+    rated = ratings.select("uid", "mid").distinct()
+    rated = with_shards(rated, "uid", "mid", large_keys(ratings, "uid", page_size))
+    pages = spread(rated, "uid", "shard").groupBy("uid", "shard")
+    pages = pages.agg(F.collect_list("mid").alias("rated"))
     others = F.filter("recs", lambda item: item.mid != F.col("mid"))
     similar = ranked_lists(neighbours, "mid").select("mid", others.alias("similar"))
     paired = balanced_join(balanced_join(pages, recs, ["uid"]), similar, ["mid"])

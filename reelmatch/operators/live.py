@@ -1,7 +1,6 @@
 """Live recommendations: re-ranking the neighbours of the movie that a user has just rated.
 
-The batch backfill, the backtest and the running stream all use these functions. `similar` always
-stands for the `ranked_lists` of the similar-movie table.
+The batch backfill, the backtest and the running stream all use these functions.
 """
 
 from __future__ import annotations
@@ -9,15 +8,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.lists import collect_in_order, or_empty
+from reelmatch.functions.lists import collect_in_order, entry, or_empty
 from reelmatch.functions.numeric import round_score
+from reelmatch.functions.vectors import dot
 from reelmatch.operators.events import EVENT_ORDER
+from reelmatch.operators.factors import MIN_SIMILARITY
 from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import balanced_join, spread
+from reelmatch.operators.vector_search import exact_matches
 
 
 @dataclass(frozen=True)
@@ -43,61 +45,102 @@ def recent_ratings(
     return newest.groupBy("uid").agg(queue.alias("events"))
 
 
-def reachable_neighbours(
-    triggers: DataFrame, similar: DataFrame, seen: DataFrame, k: int
-) -> DataFrame:
-    """For each `(uid, trigger_mid)`, the neighbours that can be among its best `k` unseen ones.
+@dataclass(frozen=True)
+class ListSimilarity:
+    """Similarity as stored lists say it. `lists` are the `ranked_lists` of the similar movies."""
+
+    lists: DataFrame
+
+    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """For each `(uid, trigger_mid)`, the neighbours that can be among its best `k` unseen ones.
+
+        A user who has seen n movies can lose at most n entries, so those lie within the first
+        `k` + n. The long list of a popular movie is thus not opened for each of its many raters.
+        """
+        n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
+        counted = balanced_join(triggers, n_seen, ["uid"], "left")
+        listed = balanced_join(counted, self.lists.toDF("trigger_mid", "recs"), ["trigger_mid"])
+        reach = F.least(F.zeroifnull("n_seen") + k, F.size("recs")).cast("int")
+        neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
+        return listed.select("uid", "trigger_mid", neighbours)
+
+    def close_entries(self, floor: float) -> DataFrame:
+        """Each movie's entries above `floor`, as the list `close`."""
+        close = F.filter("recs", lambda item: item.score > floor)
+        return self.lists.select("mid", close.alias("close"))
+
+    def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """For each `(uid, trigger_mid)`, its `k` most similar unseen `mid` and their `similarity`."""
+        unseen = self.reachable(triggers, seen, k).join(seen, ["uid", "mid"], "anti")
+        return top_k(unseen, ["uid"], [F.desc("similarity"), "mid"], k).drop("pos")
+
+    def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
+        """Add the user's `history` and the candidate's `similarities` to it, if above `floor`."""
+        close = self.close_entries(floor).withColumn("close", F.map_from_entries("close"))
+        paired = balanced_join(candidates.join(histories, "uid"), close, ["mid"], "left")
+        similarities = F.transform("history.mid", lambda mid: F.try_element_at("close", mid))
+        return paired.withColumn("similarities", similarities)
 
-    A user who has seen n movies can lose at most n entries, so those lie within the first `k` + n.
-    The long list of a popular movie is thus not opened for each of its many raters.
+
+@dataclass(frozen=True)
+class VectorSimilarity:
+    """The same answers from the movies' `unit_vectors`, as if from their whole cosine lists.
+
+    In a well-fitted model most pairs of movies pass the threshold, so those lists can't be stored.
     """
-    n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
-    counted = balanced_join(triggers, n_seen, ["uid"], "left")
-    listed = balanced_join(counted, similar.toDF("trigger_mid", "recs"), ["trigger_mid"])
-    reach = F.least(F.zeroifnull("n_seen") + k, F.size("recs")).cast("int")
-    neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
-    return listed.select("uid", "trigger_mid", neighbours)
+
+    units: DataFrame
+    threshold: float = MIN_SIMILARITY
+
+    def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        vectors = self.units.toDF("trigger_mid", "features")
+        queries = balanced_join(triggers, vectors, ["trigger_mid"]).select("uid", "features")
+        banned = seen.toDF("id", "banned_match")
+        matches = exact_matches(queries.toDF("id", "features"), self.units, self.threshold, k, banned)
+        matches = matches.select("id", "match", "score").toDF("uid", "mid", "similarity")
+        return matches.join(triggers, "uid").select("uid", "mid", "trigger_mid", "similarity")
+
+    def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
+        vectors = self.units.toDF("mid", "features")
+        events = histories.select("uid", F.posexplode("history.mid").alias("at", "mid"))
+        in_order = collect_in_order(F.col("features"), "at").alias("vectors")
+        rated = balanced_join(events, vectors, ["mid"], "left").groupBy("uid").agg(in_order)
+        paired = spread(balanced_join(candidates, vectors, ["mid"]), "uid")
+        cosines = F.transform("vectors", lambda vector: dot(vector, F.col("features")))
+        rounded = F.transform(cosines, round_score)
+        similarities = F.transform(rounded, lambda cosine: F.when(cosine > floor, cosine))
+        return paired.join(histories.join(rated, "uid"), "uid").withColumn("similarities", similarities)
+
+
+Similarity = ListSimilarity | VectorSimilarity
 
 
 def stream_candidates(
-    queues: DataFrame, similar: DataFrame, seen: DataFrame, k: int = DEFAULT_RULES.n_candidates
+    queues: DataFrame, similarity: Similarity, seen: DataFrame, k: int = DEFAULT_RULES.n_candidates
 ) -> DataFrame:
     """The `k` movies most similar to each user's newest one that are not among the `seen` pairs."""
-    seen = seen.select("uid", "mid").distinct()
     triggers = queues.select("uid", F.col("events")[0].mid.alias("trigger_mid"))
-    unseen = reachable_neighbours(triggers, similar, seen, k).join(seen, ["uid", "mid"], "anti")
-    return top_k(unseen, ["uid"], [F.desc("similarity"), "mid"], k).drop("pos")
-
-
-def close_neighbours(similar: DataFrame, min_similarity: float) -> DataFrame:
-    """Each movie's entries above `min_similarity`, as the list `close`."""
-    close = F.filter("recs", lambda item: item.score > min_similarity)
-    return similar.select("mid", close.alias("close"))
+    return similarity.nearest_unseen(spread(triggers, "uid"), seen.select("uid", "mid").distinct(), k)
 
 
 def score_candidates(
-    candidates: DataFrame, queues: DataFrame, similar: DataFrame, rules: LiveRules = DEFAULT_RULES
+    candidates: DataFrame, queues: DataFrame, similarity: Similarity, rules: LiveRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add `n_likes`, `n_dislikes`, `base_score` and `score` to each candidate.
 
-    A hit is a recent event whose movie is close to the candidate, by the candidate's own list.
-    `base_score` is the mean over hits of similarity times rating. `score` adds the logarithm of
-    the likes among them and subtracts that of the dislikes. Both are null without a hit.
+    A hit is a recent event to whose movie the candidate is similar enough. `base_score` is the
+    mean over hits of similarity times rating. `score` adds the logarithm of the likes among them
+    and subtracts that of the dislikes. Both are null without a hit.
     """
     recent = F.slice("events", 1, rules.history_size)
-    history = F.transform(recent, lambda event: event.dropFields("seq", "ts")).alias("history")
-    similarities = close_neighbours(similar, rules.min_similarity).select(
-        "mid", F.map_from_entries("close").alias("close")
+    history = F.transform(recent, lambda event: entry(event.mid, event.score)).alias("history")
+    paired = similarity.to_history(
+        spread(candidates, "uid"), queues.select("uid", history), rules.min_similarity
     )
-    paired = candidates.join(queues.select("uid", history), "uid")
-    paired = balanced_join(paired, similarities, ["mid"], "left")
-
-    def weigh(event: Column) -> Column:
-        return event.withField("value", F.try_element_at("close", event.mid) * event.score)
-
-    hits = F.filter(F.transform("history", weigh), lambda event: event["value"].isNotNull())
+    events = F.arrays_zip(F.col("history.score").alias("score"), "similarities")
+    hits = F.filter(events, lambda event: event.similarities.isNotNull())
     n_likes = F.size(F.filter("hits", lambda hit: hit.score > rules.like_above)).cast("bigint")
-    total = F.aggregate("hits", F.lit(0.0), lambda so_far, hit: so_far + hit["value"])
+    total = F.aggregate("hits", F.lit(0.0), lambda so_far, hit: so_far + hit.similarities * hit.score)
     boost, penalty = (F.log10(F.greatest(n, F.lit(1))) for n in ("n_likes", "n_dislikes"))
     return (
         paired.select(*candidates.columns, hits.alias("hits"))
@@ -110,14 +153,14 @@ def score_candidates(
 
 
 def live_lists(
-    queues: DataFrame, similar: DataFrame, seen: DataFrame, rules: LiveRules = DEFAULT_RULES
+    queues: DataFrame, similarity: Similarity, seen: DataFrame, rules: LiveRules = DEFAULT_RULES
 ) -> DataFrame:
     """The new list `recs` of every user in `queues`: the candidates with a hit, best first.
 
     A user without any gets an empty list, which must replace their old one all the same.
     """
-    candidates = stream_candidates(queues, similar, seen, rules.n_candidates)
-    scores = score_candidates(candidates, queues, similar, rules)
+    candidates = stream_candidates(queues, similarity, seen, rules.n_candidates)
+    scores = score_candidates(candidates, queues, similarity, rules)
     with_hit = F.filter("recs", lambda item: item.score.isNotNull())
     lists = queues.select("uid").join(pack_recs(scores, "uid"), "uid", "left")
     return lists.select("uid", or_empty(with_hit).alias("recs"))

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.lists import collect_in_order, valid_entries
 from reelmatch.operators.catalogue import distinct_movies
 from reelmatch.operators.events import EVENT_ORDER, net_ratings
-from reelmatch.operators.live import (
-    DEFAULT_RULES,
-    LiveRules,
-    close_neighbours,
-    reachable_neighbours,
-)
+from reelmatch.operators.live import DEFAULT_RULES, ListSimilarity, LiveRules
 from reelmatch.operators.ranking import number_rows
 from reelmatch.operators.skew import balanced_join, keep_keys, spread
 from reelmatch.operators.statistics import rating_counts
@@ -69,7 +64,7 @@ def list_quality(
 
 def replay_hit_rate(
     events: DataFrame,
-    similar: DataFrame,
+    similarity: ListSimilarity,
     ratings: DataFrame,
     rules: LiveRules = DEFAULT_RULES,
     chunk_size: int = EVENTS_PER_CHUNK,
@@ -95,7 +90,7 @@ def replay_hit_rate(
     triggers = numbered.select("uid", "mid").toDF(*trigger).distinct()
     option = F.struct("mid", "seen_from")
     options = (
-        reachable_neighbours(triggers, similar, seen, rules.n_candidates)
+        similarity.reachable(spread(triggers, *trigger), seen, rules.n_candidates)
         .join(seen, ["uid", "mid"], "left")
         .groupBy(trigger)
         .agg(collect_in_order(option, -F.col("similarity")).alias("options"))
@@ -110,7 +105,7 @@ def replay_hit_rate(
     )
     is_listed = F.arrays_overlap("close.mid", "history")
     return (
-        balanced_join(candidates, close_neighbours(similar, rules.min_similarity), ["mid"], "left")
+        balanced_join(candidates, similarity.close_entries(rules.min_similarity), ["mid"], "left")
         .select("uid", "row_no", is_listed.alias("listed"), F.expr("mid = next_mid AS is_next"))
         .groupBy("uid", "row_no")
         .agg(

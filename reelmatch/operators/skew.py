@@ -16,6 +16,9 @@ PROBE_BYTES = 2**30
 # An input of up to this many broadcast limits fits into one task, however it is skewed.
 _SMALL_INPUT_LIMITS = 8
 
+_TRIVIAL_BYTES = 256 * 2**10
+_BYTES_PER_CORE = 64 * 2**20
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -65,27 +68,38 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in counts.items() if count > max(1, fair_share / 2)]
 
 
-def with_shards(rows: DataFrame, key: str, member: str, shard_size: int) -> DataFrame:
-    """Add `shard` and `n_shards`, which cut each key's rows into groups of bounded size.
+def large_keys(rows: DataFrame, key: str, shard_size: int) -> DataFrame | None:
+    """The keys with over `shard_size` rows and the `n_shards` that each needs; None without any."""
+    n_shards = F.ceil(F.count("*") / shard_size).alias("n_shards")
+    large = rows.groupBy(key).agg(n_shards).where(F.col("n_shards") > 1)
+    few = large.limit(MAX_HOT_KEYS + 1).toArrow()
+    if few.num_rows > MAX_HOT_KEYS:
+        return materialize(large, "large-keys")
+    return rows.sparkSession.createDataFrame(few) if few.num_rows else None
+
+
+def with_shards(rows: DataFrame, key: str, member: str, large: DataFrame | None) -> DataFrame:
+    """Add `shard`, which cuts the rows of each of the `large_keys` into groups of bounded size.
 
-    `member` must tell the rows of a key apart. A key with up to `shard_size` rows has one shard,
-    and a larger one has shards of about that size, so `(key, shard)` is safe to collect into lists.
+    `member` must tell the rows of a key apart. `(key, shard)` is then safe to collect into lists.
     """
-    n_shards = F.ceil(F.count("*") / shard_size).alias("n_shards")
-    large = materialize(rows.groupBy(key).agg(n_shards).where(F.col("n_shards") > 1), "large-keys")
-    return (
-        balanced_join(rows, large, [key], "left")
-        .fillna({"n_shards": 1})
-        .withColumn("shard", F.pmod(F.xxhash64(member), "n_shards"))
-    )
+    if large is None:
+        return rows.withColumn("shard", F.lit(0))
+    shard = F.pmod(F.xxhash64(member), F.coalesce("n_shards", F.lit(1))).alias("shard")
+    return balanced_join(rows, large, [key], "left").select(*rows.columns, shard)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` ahead of work that is costly per row.
+    """Share a small input among all cores by `keys`, ahead of work that is costly per row.
 
-    Spark sizes tasks by their bytes, so it would leave such work on a compact input to few cores.
+    Spark sizes tasks by their bytes, so it would leave such work to few cores. A large input has
+    enough tasks already and is returned as it is.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    size = input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size is None or not _TRIVIAL_BYTES < size < cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *keys)
 
 
 def _may_be_lopsided(left: DataFrame, right: DataFrame) -> bool:

@@ -21,6 +21,8 @@ from reelmatch.functions.numeric import SCORE_SCALE
 # A task scores this many pairs at a time.
 PAIRS_PER_STEP = 2**21
 
+_MARGIN = 1 / SCORE_SCALE
+
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -33,11 +35,21 @@ class Grid:
 
     @classmethod
     def fit(
-        cls, left_rows: int, right_rows: int, left_block: int, right_block: int, min_tiles: int = 1
+        cls, rows: Sequence[int], block_rows: Sequence[int], min_tiles: int = 1, left_cost: int = 1
     ) -> Grid:
-        """The grid whose blocks hold at most about `left_block` and `right_block` rows."""
-        n_right = max(1, math.ceil(right_rows / right_block))
-        return cls(max(math.ceil(left_rows / left_block), math.ceil(min_tiles / n_right)), n_right)
+        """The grid for left and right `rows` whose blocks hold at most about `block_rows`.
+
+        Of the smallest grids that reach `min_tiles`, the one that copies least is taken. A copy of
+        a left row counts `left_cost` times, for the results that it brings back.
+        """
+        min_left, min_right = (max(1, math.ceil(n / size)) for n, size in zip(rows, block_rows))
+
+        def cost(grid: Grid) -> tuple[int, int]:
+            copies = left_cost * rows[0] * grid.n_right + rows[1] * grid.n_left
+            return grid.n_left * grid.n_right, copies
+
+        choices = range(min_left, max(min_left, min_tiles) + 1)
+        return min((cls(n, max(min_right, math.ceil(min_tiles / n))) for n in choices), key=cost)
 
 
 def score_tiles(
@@ -56,10 +68,10 @@ def score_tiles(
     shapes = np.array([(grid.n_left, grid.n_right) for grid in grids])
     ends = np.cumsum(shapes.prod(axis=1))
     cell = F.col("cell") if len(grids) > 1 else F.lit(0)
-    n_left, n_right, end = (F.lit(values)[cell] for values in (*shapes.T, ends))
+    n_left, n_right, end = (F.lit(values)[cell].cast("int") for values in (*shapes.T, ends))
 
     def block(column: str, n_blocks: Column) -> Column:
-        return F.pmod(F.xxhash64(column), n_blocks)
+        return F.pmod(F.xxhash64(column), n_blocks).cast("int")
 
     def tile(left_block: Column | int, right_block: Column | int) -> Column:
         return end - (n_left - left_block) * n_right + right_block
@@ -74,14 +86,16 @@ def score_tiles(
         left = left.unionByName(banned, allowMissingColumns=True)
 
     # A tile is little data and much work, so the task count is set here and not left to its size.
-    n_tasks = min(int(ends[-1]), 4 * left.sparkSession.sparkContext.defaultParallelism)
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(int(ends[-1]), (8 if len(grids) == 1 else 2) * cores)
     id_type = left.schema["id"].dataType.simpleString()
-    return (
-        left.repartition(n_tasks, "tile")
-        .groupBy("tile")
-        .cogroup(right.repartition(n_tasks, "tile").groupBy("tile"))
-        .applyInArrow(scorer, f"id {id_type}, match bigint, score double")
+    # Renaming gives the columns new identities, which keeps a table apart from itself.
+    left_tiles, right_tiles = (
+        side.toDF(*side.columns).repartitionById(n_tasks, "tile").groupBy("tile")
+        for side in (left, right)
     )
+    schema = f"id {id_type}, match bigint, score double"
+    return left_tiles.cogroup(right_tiles).applyInArrow(scorer, schema)
 
 
 def steps(n_left: int, n_right: int) -> Iterable[tuple[int, int]]:
@@ -119,7 +133,8 @@ def _select(matrix: np.ndarray, floor: float, k: int | None) -> tuple[np.ndarray
         lanes = matrix[:, : n_columns - n_columns % n_lanes].reshape(n_rows, -1, n_lanes)
         cut = np.fmax(cut, _round(np.partition(lanes.max(axis=1), -k)[:, -k]))
 
-    lowest = np.maximum(cut - 1 / SCORE_SCALE, _round(floor - 0.49 / SCORE_SCALE))
+    # Only scores that can round to the bound or above it are looked at; a zero never passes zero.
+    lowest = np.maximum(cut - _MARGIN * np.maximum(1, np.abs(cut)), floor - _MARGIN * (floor != 0))
     rows, columns = np.divmod(np.flatnonzero(matrix > lowest[:, None]), n_columns)
     scores = _round(matrix[rows, columns])
     keep = scores > cut[rows]

@@ -17,11 +17,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.functions.numeric import uniform
 from reelmatch.functions.vectors import divide_by_norm
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.tiles import Grid, TileScorer, best_matches, score_tiles, steps
-from reelmatch.sources.scratch import materialize
-from reelmatch.sources.store import run_together
+from reelmatch.session import run_together
+from reelmatch.sources.scratch import materialize, materialize_all
 
 QUERIES_PER_BLOCK = 8192
 ITEMS_PER_BLOCK = 65536
@@ -47,7 +48,7 @@ def exact_matches(
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     sizes = run_together(queries.sparkSession, [queries.count, items.count])
-    grid = _grid(*sizes, k, min_tiles=2 * cores)
+    grid = _grid(*sizes, k, min_tiles=cores)
     return _merge(score_tiles(queries, items, [grid], _dot_products(floor, k), banned), k)
 
 
@@ -64,32 +65,29 @@ def approximate_matches(
     Queries are clustered by direction into cells, and each cell is scored only against the items
     that appeal to its centre. How much appeal is enough is measured on the exact matches of a
     sample of queries. On data without structure the cells thus grow until the search is exact; it
-    becomes slower, not worse.
+    becomes slower, not worse. Both sides are read several times and should be stored tables.
     """
     spark = queries.sparkSession
-    n_queries = queries.count()
-    if n_queries < 2 or items.isEmpty():
+    n_queries, n_items = run_together(spark, [queries.count, items.count])
+    if min(n_queries, n_items) < 2:
         return exact_matches(queries, items, floor, k)
 
-    sample = materialize(_sample(queries, CALIBRATION_QUERIES, seed + 1), "sample")
+    sample = _sample(queries, CALIBRATION_QUERIES / n_queries, seed + 1)
     cells, truth = run_together(
         spark,
         [
-            lambda: _Cells.fit(queries, n_queries, items, seed),
+            lambda: _Cells.fit(queries, n_queries, _sample(items, _SCALE_SAMPLE / n_items, seed), seed),
             lambda: materialize(exact_matches(sample, items, floor, k), "true-matches"),
         ],
     )
     min_appeal = cells.appeal_quantile(truth, sample, items, 1 - recall)
-    homed, offered = run_together(
-        spark,
-        [
-            lambda: materialize(cells.with_home_cell(queries), "queries"),
-            lambda: materialize(cells.with_appealing_cells(items, min_appeal), "items"),
-        ],
+    homed, offered = materialize_all(
+        queries=cells.with_home_cell(queries), items=cells.with_appealing_cells(items, min_appeal)
     )
     offered = offered.select("id", "features", F.explode("cells").alias("cell"))
     # A crowded cell is cut into as many tiles as it needs.
-    left, right = (dict(side.groupBy("cell").count().collect()) for side in (homed, offered))
+    counts = (side.groupBy("cell").count().collect for side in (homed, offered))
+    left, right = map(dict, run_together(spark, counts))
     grids = [_grid(left.get(cell, 0), right.get(cell, 0), k) for cell in range(len(cells.centres))]
     return _merge(score_tiles(homed, offered, grids, _dot_products(floor, k)), k)
 
@@ -109,16 +107,15 @@ class _Cells:
     spreads: np.ndarray
 
     @classmethod
-    def fit(cls, queries: DataFrame, n_queries: int, items: DataFrame, seed: int) -> _Cells:
+    def fit(cls, queries: DataFrame, n_queries: int, item_sample: DataFrame, seed: int) -> _Cells:
         n_cells = min(MAX_CELLS, max(2, round(math.sqrt(n_queries) / 2)))
-        share = min(1.0, n_cells * _QUERIES_PER_CENTRE / n_queries)
-        directions = queries.sample(share, seed).select(
+        directions = _sample(queries, n_cells * _QUERIES_PER_CENTRE / n_queries, seed).select(
             array_to_vector(divide_by_norm(F.col("features"))).alias("features")
         )
-        model = KMeans(k=n_cells, initMode="random", maxIter=4, seed=seed).fit(directions)
+        model = KMeans(k=n_cells, initMode="random", maxIter=3, seed=seed).fit(directions)
         centres = np.array(model.clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-        scores = as_matrix(_sample(items, _SCALE_SAMPLE, seed).toArrow()["features"]) @ centres.T
+        scores = as_matrix(item_sample.toArrow()["features"]) @ centres.T
         return cls(centres, scores.mean(axis=0), np.maximum(scores.std(axis=0), 1e-12))
 
     def with_home_cell(self, queries: DataFrame) -> DataFrame:
@@ -206,12 +203,12 @@ def _banned_cells(
 
 def _grid(n_queries: int, n_items: int, k: int | None, min_tiles: int = 1) -> Grid:
     item_block = ITEMS_PER_UNCAPPED_BLOCK if k is None else ITEMS_PER_BLOCK
-    return Grid.fit(n_queries, n_items, QUERIES_PER_BLOCK, item_block, min_tiles)
+    return Grid.fit([n_queries, n_items], [QUERIES_PER_BLOCK, item_block], min_tiles, k or 1)
 
 
 def _merge(matches: DataFrame, k: int | None) -> DataFrame:
     return matches if k is None else top_k(matches, ["id"], [F.desc("score"), "match"], k)
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(size)
+def _sample(vectors: DataFrame, share: float, seed: int) -> DataFrame:
+    return vectors.where(uniform("id", F.lit(seed)) < share)

@@ -16,7 +16,7 @@ from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.feeds import cold_start_recs
 from reelmatch.operators.live import recent_ratings
 from reelmatch.operators.search import search_documents
-from reelmatch.plans.inputs import read_genre_charts
+from reelmatch.plans.inputs import read_averages, read_genre_charts, read_rating_counts
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store, open_stores, write_table
 
@@ -60,13 +60,7 @@ def statistics_after_changes(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     ratings, calls = source.read("ratings"), source.read("service_calls")
-    counts, averages = (
-        source.read(name) if source.location(name).exists() else compute(ratings)
-        for name, compute in [
-            ("rating_counts", statistics.rating_counts),
-            ("average_scores", statistics.average_scores),
-        ]
-    )
+    counts, averages = read_rating_counts(source), read_averages(source)
     rated = events.prepare_ratings(calls, source.read("accounts")).accepted
     removed = on_route(calls, "remove_rating", *CALL_ORDER, "uid", "mid")
     deltas = materialize(changes.rating_deltas(ratings, rated, removed), "deltas")
@@ -94,7 +88,9 @@ def tag_submission_job(
     source, output = open_stores(spark, data_dir, output_dir)
     tags = source.read("movie_tags")
     calls = changes.prepare_tags(source.read("service_calls"), source.read("accounts"))
-    documents = search_documents(source.read("movies"), tags)
+    documents = source.read_or(
+        "search_documents", lambda: search_documents(source.read("movies"), tags)
+    )
     tables = {
         "movie_tags": changes.append_tags(tags, calls.accepted),
         "search_documents": changes.append_document_tags(documents, calls.accepted),

@@ -12,8 +12,9 @@ from reelmatch.operators import factors
 from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.factors import LIST_SIZE, MIN_SIMILARITY, STORED_RANK, FactorModel
 from reelmatch.plans.inputs import read_model
+from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize
-from reelmatch.sources.store import Store, run_together
+from reelmatch.sources.store import Store
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, rank: int = STORED_RANK) -> DataFrame:

@@ -1,30 +1,68 @@
-"""Views of the input store that many plans start from."""
+"""Views of the input store that many plans start from.
+
+Statistics and the search index are read from the store if their jobs have put them there, as in a
+nightly release. Otherwise they are derived from the collections on the spot.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.operators import statistics
 from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
 from reelmatch.operators.factors import FactorModel, usable_vectors
-from reelmatch.operators.statistics import GENRE_CHART_SIZE, average_scores, genre_top_movies
+from reelmatch.operators.search import INDEXED_FIELDS, build_postings
+from reelmatch.operators.skew import spread
 from reelmatch.sources.store import Store
 
 
+def read_rating_counts(source: Store) -> DataFrame:
+    """The number of ratings per movie."""
+    return source.read_or("rating_counts", lambda: statistics.rating_counts(source.read("ratings")))
+
+
+def read_monthly_counts(source: Store) -> DataFrame:
+    """The number of ratings per month and movie."""
+    return source.read_or(
+        "monthly_rating_counts", lambda: statistics.monthly_rating_counts(source.read("ratings"))
+    )
+
+
+def read_averages(source: Store) -> DataFrame:
+    """The mean score per movie."""
+    return source.read_or(
+        "average_scores", lambda: statistics.average_scores(source.read("ratings"))
+    )
+
+
 def read_cards(source: Store) -> DataFrame:
     """Every movie's name and mean score."""
-    return movie_cards(source.read("movies"), average_scores(source.read("ratings")))
+    return movie_cards(source.read("movies"), read_averages(source))
 
 
-def read_genre_charts(source: Store, k: int = GENRE_CHART_SIZE) -> DataFrame:
+def read_genre_charts(source: Store, k: int = statistics.GENRE_CHART_SIZE) -> DataFrame:
     """The best-rated movies of each genre."""
-    return genre_top_movies(source.read("movies"), average_scores(source.read("ratings")), k=k)
+    return statistics.genre_top_movies(source.read("movies"), read_averages(source), k=k)
+
+
+def read_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """The search postings of the given fields, as a stored table."""
+
+    def build() -> DataFrame:
+        tags = source.read("movie_tags") if "tags" in fields else None
+        return build_postings(source.read("movies"), tags, [f for f in fields if f != "tags"])
+
+    postings = source.read_or("search_postings", build)
+    return postings.where(F.col("field_name").isin(*fields)).drop("df")
 
 
 def read_events(source: Store) -> DataFrame:
     """The well-formed events of the rating topic so far."""
-    return parse_rating_events(source.read("rating_topic"))
+    return parse_rating_events(spread(source.read("rating_topic"), "seq"))
 
 
 def read_user_lists(source: Store, column: str) -> DataFrame:

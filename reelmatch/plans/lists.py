@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmatch.operators import lists, quality
 from reelmatch.operators.factors import LIST_SIZE

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lookups
 from reelmatch.operators.calls import calling_accounts, on_route
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.operators.statistics import average_scores
-from reelmatch.plans.inputs import read_cards
+from reelmatch.plans.inputs import read_averages, read_cards
 from reelmatch.sources.store import Store
 
 
@@ -16,8 +15,7 @@ def movie_info_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every movie detail request with the movie and its mean score."""
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "info", "seq", "mid")
-    averages = average_scores(source.read("ratings"))
-    return lookups.lookup_movies(requests, source.read("movies"), averages)
+    return lookups.lookup_movies(requests, source.read("movies"), read_averages(source))
 
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

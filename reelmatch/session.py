@@ -1,11 +1,16 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and running several actions in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def build_session(
     app_name: str = "reelmatch",
@@ -16,6 +21,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     # Split an oversized join partition even when that costs the next step its own shuffle.
     builder = builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's last tasks idle no cluster."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

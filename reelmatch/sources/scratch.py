@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmatch.session import run_together
 from reelmatch.sources.folders import Folder
 
 # Everything that this process puts into the shared folder lies under one name of its own.
@@ -29,6 +31,12 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables side by side; each keyword is a label."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, (partial(materialize, rows, name) for name, rows in tables.items()))
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made. DataFrames that read from it stop working."""
     file_system, path = _run_folder(spark).hadoop()

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmatch.schemas import TABLES
+from reelmatch.session import run_together
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.scratch import scratch_path
 
-Result = TypeVar("Result")
-
 
 def read_table(
     spark: SparkSession,
@@ -37,24 +33,27 @@ def write_table(rows: DataFrame, path: str | None, format: str = "parquet", **op
     rows.write.save(path, format, "overwrite", **options)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side, so that one's last tasks idle no cluster."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
-
-
 @dataclass(frozen=True)
 class Store:
-    """Tables kept as `ROOT/NAME.FORMAT`. One job's output store can be the next job's input."""
+    """Tables kept as `ROOT/NAME.FORMAT`.
+
+    `root` may list several folders, newest first; a table is then read from the first that has it.
+    A job's output can so be laid over its input to give the next job the current state.
+    """
 
     spark: SparkSession
-    root: str
+    root: str | Sequence[str]
     format: str = "parquet"
 
+    @property
+    def layers(self) -> list[Folder]:
+        roots = self.root if isinstance(self.root, (list, tuple)) else [self.root]
+        return [Folder(self.spark, str(root)) for root in roots]
+
     def folder(self, name: str) -> Folder:
-        """A folder in the store for anything that is not a plain table."""
-        return Folder(self.spark, str(self.root)) / name
+        """The entry `name` of the store, which need not exist yet."""
+        *upper, lowest = (layer / name for layer in self.layers)
+        return next((folder for folder in upper if folder.exists()), lowest)
 
     def location(self, name: str) -> Folder:
         """Where the table `name` lies."""
@@ -65,6 +64,10 @@ class Store:
         path = self.location(name).path
         return read_table(self.spark, path, schema or TABLES[name], self.format)
 
+    def read_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Scan a derived table if the store holds it, and otherwise derive it now."""
+        return self.read(name) if self.location(name).exists() else derive()
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return a scan of what was stored."""
         write_table(rows, self.location(name).path, self.format)
@@ -82,7 +85,7 @@ def open_stores(spark: SparkSession, data_dir: str, output_dir: str | None) -> t
     Jobs never write where they read. A rerun after a stop therefore starts from the same input
     and replaces whatever the stopped run left, so nothing is applied twice.
     """
-    root = str(output_dir or scratch_path(spark, "output"))
-    if Folder(spark, root).qualified() == Folder(spark, str(data_dir)).qualified():
-        raise ValueError(f"The output folder must differ from the input folder: {data_dir}")
-    return Store(spark, data_dir), Store(spark, root)
+    source, output = Store(spark, data_dir), Store(spark, output_dir or scratch_path(spark, "output"))
+    if output.layers[0].qualified() in (layer.qualified() for layer in source.layers):
+        raise ValueError(f"The output folder must not be an input folder: {output_dir}")
+    return source, output

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -28,33 +27,20 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Fail unless both tables have the same columns and the same rows, repeats included."""
     assert actual.column_names == expected.column_names
-    actual_rows, expected_rows = (
-        sorted(table.to_pylist(), key=lambda row: (_key(row, False), _key(row, True)))
-        for table in (actual, expected)
-    )
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert _is_same(actual_row, expected_row), f"{actual_row} != {expected_row}"
-    assert len(actual_rows) == len(expected_rows)
-
-
-def _key(value: object, with_floats: bool) -> tuple:
-    if value is None:
-        return (0,)
-    if isinstance(value, dict):
-        value = list(value.values())
-    if isinstance(value, list):
-        return (1, [_key(item, with_floats) for item in value])
-    if isinstance(value, float) and (math.isnan(value) or not with_floats):
-        return (2,)
-    return (1, value)
-
-
-def _is_same(left: object, right: object) -> bool:
-    if isinstance(left, dict) and isinstance(right, dict):
-        return list(left) == list(right) and _is_same(list(left.values()), list(right.values()))
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_is_same, left, right))
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, abs_tol=TOLERANCE)
-    return left == right
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    floats = [f'"{field.name}"' for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [f'"{name}"' for name in actual.column_names if f'"{name}"' not in floats]
+    differences = [f"a.{name} IS DISTINCT FROM e.{name}" for name in exact] + [
+        f"(a.{name} IS DISTINCT FROM e.{name} AND (abs(a.{name} - e.{name}) <= {TOLERANCE}) IS NOT TRUE)"
+        for name in floats
+    ]
+    place = f"row_number() OVER (ORDER BY {', '.join(exact + floats)}) AS place"
+    with duckdb.connect() as connection:
+        connection.register("actual", actual)
+        connection.register("expected", expected)
+        mismatches = connection.sql(f"""
+            SELECT a, e
+            FROM (SELECT *, {place} FROM actual) a JOIN (SELECT *, {place} FROM expected) e USING (place)
+            WHERE {" OR ".join(differences)} ORDER BY place LIMIT 2
+        """).fetchall()
+    assert not mismatches, f"first (actual, expected) rows that differ: {mismatches}"
