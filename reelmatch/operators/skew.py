@@ -11,6 +11,7 @@ from reelmatch.sources.scratch import materialize
 from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, input_bytes
 
 MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
 PROBE_BYTES = 2**30
 
 # An input of up to this many broadcast limits fits into one task, however it is skewed.
@@ -33,7 +34,8 @@ def balanced_join(
     hot = hot_keys(left, keys) if _may_be_lopsided(left, right) else []
     if not hot:
         return left.join(right, keys, how)
-    n_salts = _shuffle_partitions(left)
+    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+    n_salts = min(MAX_SALTS, 4 * _shuffle_partitions(left))
     is_hot = F.xxhash64(*keys).isin(hot)
     # The partition id tells exact copies apart, and unlike a random salt it survives a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.lit(n_salts))

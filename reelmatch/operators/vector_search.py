@@ -112,8 +112,9 @@ class _Cells:
         directions = _sample(queries, n_cells * _QUERIES_PER_CENTRE / n_queries, seed).select(
             array_to_vector(divide_by_norm(F.col("features"))).alias("features")
         )
-        model = KMeans(k=n_cells, initMode="random", maxIter=3, seed=seed).fit(directions)
-        centres = np.array(model.clusterCenters())
+        # The default block solver fails when copies of one vector are drawn as starting centres.
+        clustering = KMeans(k=n_cells, initMode="random", maxIter=3, seed=seed, solver="row")
+        centres = np.array(clustering.fit(directions).clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
         scores = as_matrix(item_sample.toArrow()["features"]) @ centres.T
         return cls(centres, scores.mean(axis=0), np.maximum(scores.std(axis=0), 1e-12))

@@ -37,6 +37,8 @@ TABLES = {
     "movie_vectors": "mid bigint, features array<double>",
     "user_vectors": "uid bigint, features array<double>",
     "movie_neighbours": f"mid bigint, recs {RECS}",
+    "genre_profiles": "mid bigint, profile bigint",
+    "profile_similarity": "profile bigint, sim_profile bigint, score double",
     "content_neighbours": f"mid bigint, recs {RECS}",
     "user_recs": f"uid bigint, recs {RECS}",
     "user_lists": f"uid bigint, offline_recs {RECS}, stream_recs {RECS}",

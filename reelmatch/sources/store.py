@@ -28,7 +28,9 @@ def read_table(
     return spark.read.load(path, format, schema, **options).select(schema.names)
 
 
-def write_table(rows: DataFrame, path: str | None, format: str = "parquet", **options: str) -> None:
+def write_table(
+    rows: DataFrame, path: str | None = None, format: str = "parquet", **options: str
+) -> None:
     """Replace a table in any Spark sink."""
     rows.write.save(path, format, "overwrite", **options)
 

@@ -74,7 +74,7 @@ class UpsertTable:
         newest = self._snapshots.newest_complete()
         kept = (newest and self._snapshots.newest_complete(newest)) or 0
         parts = (self._snapshots, self._batches)
-        return [(part / n).path for part in parts for n in part.versions() if 0 < n < kept]
+        return [(part / n).path for part in parts for n in part.versions() if n < kept]
 
     @property
     def _snapshots(self) -> Folder:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from reelmatch.schemas import TABLES
 
@@ -19,7 +22,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+                files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
@@ -44,3 +47,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             WHERE {" OR ".join(differences)} ORDER BY place LIMIT 2
         """).fetchall()
     assert not mismatches, f"first (actual, expected) rows that differ: {mismatches}"
+
+
+def sorted_rows(result: DataFrame) -> list[tuple]:
+    """A small result as sorted plain tuples."""
+    return sorted(map(tuple, result.collect()))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
