@@ -45,7 +45,7 @@ def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> Da
     """Add `user_vector` and `movie_vector` to rows of `uid` and `mid`."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    with_users = balanced_join(spread(pairs, "uid", "mid"), users, ["uid"], how)
+    with_users = balanced_join(spread(pairs), users, ["uid"], how)
     return balanced_join(with_users, movies, ["mid"], how)
 
 

@@ -12,8 +12,9 @@ from reelmatch.operators.catalogue import distinct_movies
 from reelmatch.operators.events import EVENT_ORDER, net_ratings
 from reelmatch.operators.live import DEFAULT_RULES, ListSimilarity, LiveRules
 from reelmatch.operators.ranking import number_rows
-from reelmatch.operators.skew import balanced_join, keep_keys, spread
+from reelmatch.operators.skew import balanced_join, keep_keys, salted_join, spread
 from reelmatch.operators.statistics import rating_counts
+from reelmatch.sources.scratch import materialize
 
 EVENTS_PER_CHUNK = 1000
 
@@ -24,7 +25,7 @@ def catalogue_exposure(movies: DataFrame, ratings: DataFrame, **lists: DataFrame
     Each keyword names a count column and gives a table with a column `recs`.
     """
     listed = F.explode(F.array_distinct(valid_entries(F.col("recs"))["mid"])).alias("mid")
-    mentions = (rows.select(listed, F.lit(kind).alias("kind")) for kind, rows in lists.items())
+    mentions = (spread(rows).select(listed, F.lit(kind).alias("kind")) for kind, rows in lists.items())
     counts = (
         reduce(DataFrame.union, mentions)
         .groupBy("mid")
@@ -76,7 +77,8 @@ def replay_hit_rate(
     so all trials are independent rows.
     """
     numbered = number_rows(events.drop("score"), ["uid", *EVENT_ORDER])
-    trials = _trials(numbered, rules.history_size, max(chunk_size, rules.history_size))
+    chunk_size = max(chunk_size, rules.history_size)
+    trials = materialize(_trials(numbered, rules.history_size, chunk_size), "trials")
 
     rated = keep_keys(ratings.select("uid", "mid"), numbered, ["uid"])
     seen = (
@@ -88,21 +90,25 @@ def replay_hit_rate(
     # A user's view of a neighbour list is built once, however often they rate that movie.
     trigger = ["uid", "trigger_mid"]
     triggers = numbered.select("uid", "mid").toDF(*trigger).distinct()
-    option = F.struct("mid", "seen_from")
+    neighbours = similarity.reachable(spread(triggers, *trigger), seen, rules.n_candidates)
+    closest_first = Window.partitionBy(*trigger).orderBy(F.desc("similarity"), "mid")
+    never_seen = F.count_if(F.col("seen_from").isNull()).over(closest_first)
     options = (
-        similarity.reachable(spread(triggers, *trigger), seen, rules.n_candidates)
-        .join(seen, ["uid", "mid"], "left")
+        neighbours.join(seen, ["uid", "mid"], "left")
+        .where("seen_from IS NULL OR seen_from >= 0")
+        # No list ever reaches past as many never-seen neighbours as it has places.
+        .withColumn("n_never_seen", never_seen)
+        .where(F.col("n_never_seen") <= rules.n_candidates)
         .groupBy(trigger)
-        .agg(collect_in_order(option, -F.col("similarity")).alias("options"))
+        .agg(collect_in_order(F.struct("mid", "seen_from"), -F.col("similarity")).alias("options"))
     )
 
     unseen = F.filter(
         "options", lambda item: item.seen_from.isNull() | (item.seen_from >= F.col("row_no"))
     )
-    candidate = F.explode_outer(F.slice(unseen, 1, rules.n_candidates)["mid"]).alias("mid")
-    candidates = balanced_join(trials, options, trigger, "left").select(
-        "uid", "row_no", "next_mid", "history", candidate
-    )
+    shortlist = F.slice(unseen, 1, rules.n_candidates)["mid"].alias("shortlist")
+    shortlisted = salted_join(trials, options, trigger, "left").select(*trials.columns, shortlist)
+    candidates = spread(shortlisted, "row_no").withColumn("mid", F.explode_outer("shortlist"))
     is_listed = F.arrays_overlap("close.mid", "history")
     return (
         balanced_join(candidates, similarity.close_entries(rules.min_similarity), ["mid"], "left")

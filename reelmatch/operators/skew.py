@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.sources.scratch import materialize
-from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, input_bytes
+from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, fills_all_cores, input_bytes
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
@@ -18,7 +18,6 @@ PROBE_BYTES = 2**30
 _SMALL_INPUT_LIMITS = 8
 
 _TRIVIAL_BYTES = 256 * 2**10
-_BYTES_PER_CORE = 64 * 2**20
 
 
 def balanced_join(
@@ -26,12 +25,18 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key may dominate `left`.
 
-    If `left` is small or the planner will broadcast `right`, this is a plain join. Otherwise the
-    hot keys of `left` are looked up, their rows are salted over all shuffle partitions, and only
-    their partners in `right` are copied to each. The rows returned are the same either way.
+    If `left` is small or the planner will broadcast `right`, this is a plain join; otherwise it is
+    a `salted_join`. The rows returned are the same either way.
     """
+    if _may_be_lopsided(left, right):
+        return salted_join(left, right, keys, how)
+    return left.join(right, list(keys), how)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Find the hot keys of `left`, share out their rows, and copy only their partners to each share."""
     keys = list(keys)
-    hot = hot_keys(left, keys) if _may_be_lopsided(left, right) else []
+    hot = hot_keys(left, keys)
     if not hot:
         return left.join(right, keys, how)
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
@@ -92,16 +97,14 @@ def with_shards(rows: DataFrame, key: str, member: str, large: DataFrame | None)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores by `keys`, ahead of work that is costly per row.
+    """Share a small input among all cores, evenly or by `keys`, ahead of work that is costly per row.
 
     Spark sizes tasks by their bytes, so it would leave such work to few cores. A large input has
     enough tasks already and is returned as it is.
     """
-    size = input_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or not _TRIVIAL_BYTES < size < cores * _BYTES_PER_CORE:
+    if fills_all_cores(rows) or input_bytes(rows) <= _TRIVIAL_BYTES:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _may_be_lopsided(left: DataFrame, right: DataFrame) -> bool:

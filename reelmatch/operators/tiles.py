@@ -21,6 +21,7 @@ from reelmatch.functions.numeric import SCORE_SCALE
 # A task scores this many pairs at a time.
 PAIRS_PER_STEP = 2**21
 
+_TILES_PER_TASK = 256
 _MARGIN = 1 / SCORE_SCALE
 
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
@@ -52,50 +53,52 @@ class Grid:
         return min((cls(n, max(min_right, math.ceil(min_tiles / n))) for n in choices), key=cost)
 
 
-def score_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    grids: Sequence[Grid],
-    scorer: TileScorer,
-    banned: DataFrame | None = None,
-) -> DataFrame:
-    """Run `scorer` on every tile; it returns `(id, match, score)` rows.
-
-    Both sides have an `id`. With several grids they also have a `cell`, the index of their grid,
-    and rows meet only within their cell. The `banned` pairs `(id, banned_match)` reach the scorer
-    as extra left rows, each in the one tile where that pair is scored.
-    """
-    shapes = np.array([(grid.n_left, grid.n_right) for grid in grids])
-    ends = np.cumsum(shapes.prod(axis=1))
-    cell = F.col("cell") if len(grids) > 1 else F.lit(0)
-    n_left, n_right, end = (F.lit(values)[cell].cast("int") for values in (*shapes.T, ends))
-
-    def block(column: str, n_blocks: Column) -> Column:
-        return F.pmod(F.xxhash64(column), n_blocks).cast("int")
-
-    def tile(left_block: Column | int, right_block: Column | int) -> Column:
-        return end - (n_left - left_block) * n_right + right_block
-
-    row, column = block("id", n_left), block("id", n_right)
-    left = left.withColumn("tile", F.explode(F.sequence(tile(row, 0), tile(row, n_right - 1))))
-    right = right.withColumn(
-        "tile", F.explode(F.sequence(tile(0, column), tile(n_left - 1, column), n_right))
-    )
-    if banned is not None:
-        banned = banned.withColumn("tile", tile(row, block("banned_match", n_right)))
-        left = left.unionByName(banned, allowMissingColumns=True)
-
-    # A tile is little data and much work, so the task count is set here and not left to its size.
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(int(ends[-1]), (8 if len(grids) == 1 else 2) * cores)
-    id_type = left.schema["id"].dataType.simpleString()
-    # Renaming gives the columns new identities, which keeps a table apart from itself.
-    left_tiles, right_tiles = (
-        side.toDF(*side.columns).repartitionById(n_tasks, "tile").groupBy("tile")
-        for side in (left, right)
-    )
-    schema = f"id {id_type}, match bigint, score double"
-    return left_tiles.cogroup(right_tiles).applyInArrow(scorer, schema)
+class Tiling:
+    """Numbers the tiles of one grid, or of one grid per value of a column `cell`."""
+
+    def __init__(self, *grids: Grid) -> None:
+        shapes = np.array([(grid.n_left, grid.n_right) for grid in grids])
+        ends = np.cumsum(shapes.prod(axis=1))
+        cell = F.col("cell") if len(grids) > 1 else F.lit(0)
+        self._n_left, self._n_right, self._end = (
+            F.lit(values)[cell].cast("int") for values in (*shapes.T, ends)
+        )
+        self._n_tiles = int(ends[-1])
+        self._tasks_per_core = 8 if len(grids) == 1 else 2
+
+    def left_block(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), self._n_left).cast("int")
+
+    def right_block(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), self._n_right).cast("int")
+
+    def tile(self, left_block: Column | int, right_block: Column | int) -> Column:
+        return self._end - (self._n_left - left_block) * self._n_right + right_block
+
+    def to_left_tiles(self, rows: DataFrame) -> DataFrame:
+        """Copy each left row to every `tile` of the block of its `id`."""
+        block = self.left_block("id")
+        tiles = F.sequence(self.tile(block, 0), self.tile(block, self._n_right - 1))
+        return rows.withColumn("tile", F.explode(tiles))
+
+    def to_right_tiles(self, rows: DataFrame) -> DataFrame:
+        """Copy each right row to every `tile` of the block of its `id`."""
+        block = self.right_block("id")
+        tiles = F.sequence(self.tile(0, block), self.tile(self._n_left - 1, block), self._n_right)
+        return rows.withColumn("tile", F.explode(tiles))
+
+    def score(self, left: DataFrame, right: DataFrame, scorer: TileScorer) -> DataFrame:
+        """Run `scorer` on the two sides of every tile; it returns `(id, match, score)` rows."""
+        # A tile is little data and much work, so the task count is not left to the data's size.
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(self._n_tiles, self._tasks_per_core * cores), self._n_tiles // _TILES_PER_TASK)
+        # Renaming gives the columns new identities, which keeps a table apart from itself.
+        left_tiles, right_tiles = (
+            side.toDF(*side.columns).repartitionById(n_tasks, "tile").groupBy("tile")
+            for side in (left, right)
+        )
+        schema = f"id {left.schema['id'].dataType.simpleString()}, match bigint, score double"
+        return left_tiles.cogroup(right_tiles).applyInArrow(scorer, schema)
 
 
 def steps(n_left: int, n_right: int) -> Iterable[tuple[int, int]]:

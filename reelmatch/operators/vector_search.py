@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import uniform
 from reelmatch.functions.vectors import divide_by_norm
 from reelmatch.operators.ranking import top_k
-from reelmatch.operators.tiles import Grid, TileScorer, best_matches, score_tiles, steps
+from reelmatch.operators.tiles import Grid, TileScorer, Tiling, best_matches, steps
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize, materialize_all
 
@@ -48,8 +48,7 @@ def exact_matches(
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     sizes = run_together(queries.sparkSession, [queries.count, items.count])
-    grid = _grid(*sizes, k, min_tiles=cores)
-    return _merge(score_tiles(queries, items, [grid], _dot_products(floor, k), banned), k)
+    return _match(Tiling(_grid(*sizes, k, min_tiles=cores)), queries, items, floor, k, banned)
 
 
 def approximate_matches(
@@ -89,7 +88,7 @@ def approximate_matches(
     counts = (side.groupBy("cell").count().collect for side in (homed, offered))
     left, right = map(dict, run_together(spark, counts))
     grids = [_grid(left.get(cell, 0), right.get(cell, 0), k) for cell in range(len(cells.centres))]
-    return _merge(score_tiles(homed, offered, grids, _dot_products(floor, k)), k)
+    return _match(Tiling(*grids), homed, offered, floor, k)
 
 
 def as_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -170,15 +169,33 @@ class _Cells:
             yield vectors[start:stop] @ self.centres.T
 
 
+def _match(
+    tiling: Tiling,
+    queries: DataFrame,
+    items: DataFrame,
+    floor: float,
+    k: int | None,
+    banned: DataFrame | None = None,
+) -> DataFrame:
+    left = tiling.to_left_tiles(queries)
+    if banned is not None:
+        # A banned pair travels as an extra left row, to the one tile where that pair is scored.
+        tile = tiling.tile(tiling.left_block("id"), tiling.right_block("banned_match"))
+        left = left.unionByName(banned.withColumn("tile", tile), allowMissingColumns=True)
+    matches = tiling.score(left, tiling.to_right_tiles(items), _dot_products(floor, k))
+    return matches if k is None else top_k(matches, ["id"], [F.desc("score"), "match"], k)
+
+
 def _dot_products(floor: float, k: int | None) -> TileScorer:
     def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         queries = left.filter(left["features"].is_valid())
         right = right.sort_by("id")
-        query_matrix, item_matrix = as_matrix(queries["features"]), as_matrix(right["features"])
+        query_matrix = as_matrix(queries["features"])
+        item_columns = np.ascontiguousarray(as_matrix(right["features"]).T)
         banned_rows, banned_columns = _banned_cells(left, queries["id"], right["id"])
 
         def score_rows(start: int, stop: int) -> np.ndarray:
-            scores = query_matrix[start:stop] @ item_matrix.T
+            scores = query_matrix[start:stop] @ item_columns
             within = slice(*np.searchsorted(banned_rows, [start, stop]))
             scores[banned_rows[within] - start, banned_columns[within]] = -np.inf
             return scores
@@ -207,9 +224,5 @@ def _grid(n_queries: int, n_items: int, k: int | None, min_tiles: int = 1) -> Gr
     return Grid.fit([n_queries, n_items], [QUERIES_PER_BLOCK, item_block], min_tiles, k or 1)
 
 
-def _merge(matches: DataFrame, k: int | None) -> DataFrame:
-    return matches if k is None else top_k(matches, ["id"], [F.desc("score"), "match"], k)
-
-
 def _sample(vectors: DataFrame, share: float, seed: int) -> DataFrame:
     return vectors.where(uniform("id", F.lit(seed)) < share)

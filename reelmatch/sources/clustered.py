@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmatch.operators.skew import keep_keys
+from reelmatch.operators.skew import keep_keys, spread
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.sizes import input_bytes
 
@@ -67,17 +67,16 @@ def write_clustered(
 ) -> ClusteredTable:
     """Replace a table with `rows`, bucketed by the first of `keys` and sorted by all of them.
 
-    The number of buckets follows the size of the input. The rebalance hint lets several tasks
-    write the bucket of a hot key.
+    The number of buckets follows the size of the input. With few buckets, every task writes to each
+    of them. With many, rows are gathered by bucket to keep the files large, and the rebalance hint
+    still lets several tasks share the bucket of a hot key.
     """
     if n_buckets is None:
         n_buckets = max(MIN_BUCKETS, math.ceil((input_bytes(rows) or 0) / BYTES_PER_BUCKET))
-    (
-        rows.withColumn("bucket", _bucket(F.col(keys[0]), n_buckets))
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", *keys)
-        .write.parquet(folder.path, mode="overwrite", partitionBy="bucket")
-    )
+    bucketed = rows.withColumn("bucket", _bucket(F.col(keys[0]), n_buckets))
+    tasks = spread(bucketed) if n_buckets <= MIN_BUCKETS else bucketed.hint("rebalance", "bucket")
+    in_order = tasks.sortWithinPartitions("bucket", *keys)
+    in_order.write.parquet(folder.path, mode="overwrite", partitionBy="bucket")
     folder.touch(f"{_BUCKETS_MARKER}{n_buckets}")
     folder.mark_complete()
     return ClusteredTable(folder, rows.schema, keys[0])
