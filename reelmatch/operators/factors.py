@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.numeric import finite_or_null
 from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply_by_norm, peak
+from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
 from reelmatch.operators.vector_search import approximate_matches, exact_matches
@@ -17,6 +18,8 @@ from reelmatch.sources.scratch import materialize, materialize_all
 STORED_RANK = 32
 LIST_SIZE = 20
 MIN_SIMILARITY = 0.6
+# The longest list of similar movies that a page shows.
+SERVED_NEIGHBOURS = 100
 
 # How each similarity formula scales the listed movie's vector. The owner's is always a unit vector.
 # `legacy` is the cosine without its brackets, dot / |a| * |b|, which older models were served with.
@@ -45,8 +48,8 @@ def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> Da
     """Add `user_vector` and `movie_vector` to rows of `uid` and `mid`."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    with_users = balanced_join(spread(pairs), users, ["uid"], how)
-    return balanced_join(with_users, movies, ["mid"], how)
+    with_users = balanced_join(spread(pairs), users, ["uid"], how, like=pairs)
+    return balanced_join(with_users, movies, ["mid"], how, like=pairs)
 
 
 def predict_ratings(model: FactorModel, pairs: DataFrame, how: str = "inner") -> DataFrame:
@@ -110,6 +113,11 @@ def item_similarity(
     return other_movies(matches, k)
 
 
+def neighbour_lists(vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS) -> DataFrame:
+    """Each movie's `k` most similar movies, or with None all of them, as the nested list `recs`."""
+    return pack_recs(item_similarity(vectors, k=k), "mid", "sim_mid")
+
+
 def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.94, seed: int = 0
 ) -> DataFrame:

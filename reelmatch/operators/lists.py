@@ -77,7 +77,8 @@ def explain_recs(
     pages = pages.agg(F.collect_list("mid").alias("rated"))
     others = F.filter("recs", lambda item: item.mid != F.col("mid"))
     similar = ranked_lists(neighbours, "mid").select("mid", others.alias("similar"))
-    paired = balanced_join(balanced_join(pages, recs, ["uid"]), similar, ["mid"])
+    paired = balanced_join(pages, recs, ["uid"], like=ratings)
+    paired = balanced_join(paired, similar, ["mid"], like=recs)
 
     # The intersection keeps the order of its first argument, so it starts with the best link.
     links = paired.withColumn("links", F.array_intersect("similar.mid", "rated"))

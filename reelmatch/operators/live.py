@@ -15,7 +15,7 @@ from reelmatch.functions.lists import collect_in_order, entry, or_empty
 from reelmatch.functions.numeric import round_score
 from reelmatch.functions.vectors import dot
 from reelmatch.operators.events import EVENT_ORDER
-from reelmatch.operators.factors import MIN_SIMILARITY
+from reelmatch.operators.factors import MIN_SIMILARITY, SERVED_NEIGHBOURS
 from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
@@ -51,18 +51,22 @@ class ListSimilarity:
 
     lists: DataFrame
 
-    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """For each `(uid, trigger_mid)`, the neighbours that can be among its best `k` unseen ones.
+    def with_reach(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """Add to each `(uid, trigger_mid)` the movie's list `recs`, and the `reach` needed of it.
 
-        A user who has seen n movies can lose at most n entries, so those lie within the first
-        `k` + n. The long list of a popular movie is thus not opened for each of its many raters.
+        A user who has seen n movies can lose at most n entries, so their best `k` unseen ones lie
+        within the first `k` + n.
         """
-        n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
-        counted = balanced_join(triggers, n_seen, ["uid"], "left")
-        listed = balanced_join(counted, self.lists.toDF("trigger_mid", "recs"), ["trigger_mid"])
-        reach = F.least(F.zeroifnull("n_seen") + k, F.size("recs")).cast("int")
-        neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
-        return listed.select("uid", "trigger_mid", neighbours)
+        reach = seen.groupBy("uid").agg((F.count("*") + k).alias("reach"))
+        counted = balanced_join(triggers, reach, ["uid"], "left").fillna({"reach": k})
+        lists = self.lists.toDF("trigger_mid", "recs")
+        return balanced_join(counted, lists, ["trigger_mid"], like=triggers)
+
+    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """The entries within reach. A popular movie's long list is not opened for each rater."""
+        within_reach = F.slice("recs", 1, F.least("reach", F.size("recs")).cast("int"))
+        neighbours = F.inline(within_reach).alias("mid", "similarity")
+        return self.with_reach(triggers, seen, k).select("uid", "trigger_mid", neighbours)
 
     def close_entries(self, floor: float) -> DataFrame:
         """Each movie's entries above `floor`, as the list `close`."""
@@ -77,28 +81,37 @@ class ListSimilarity:
     def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
         """Add the user's `history` and the candidate's `similarities` to it, if above `floor`."""
         close = self.close_entries(floor).withColumn("close", F.map_from_entries("close"))
-        paired = balanced_join(candidates.join(histories, "uid"), close, ["mid"], "left")
+        paired = candidates.join(histories, "uid")
+        paired = balanced_join(paired, close, ["mid"], "left", like=candidates)
         similarities = F.transform("history.mid", lambda mid: F.try_element_at("close", mid))
         return paired.withColumn("similarities", similarities)
 
 
 @dataclass(frozen=True)
-class VectorSimilarity:
-    """The same answers from the movies' `unit_vectors`, as if from their whole cosine lists.
+class FactorSimilarity:
+    """The same answers as from a factor model's whole cosine lists, which are never stored.
 
-    In a well-fitted model most pairs of movies pass the threshold, so those lists can't be stored.
+    In a well-fitted model most pairs of movies pass the threshold. `heads` holds only the first
+    `head_size` entries of each list, and whatever lies beyond is computed from the `unit_vectors`.
     """
 
+    heads: ListSimilarity
     units: DataFrame
+    head_size: int = SERVED_NEIGHBOURS
     threshold: float = MIN_SIMILARITY
 
     def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        may_run_out = (F.size("recs") >= self.head_size) & (F.col("reach") > F.size("recs"))
+        demanding = self.heads.with_reach(triggers, seen, k).where(may_run_out)
+        demanding = demanding.select("uid", "trigger_mid")
         vectors = self.units.toDF("trigger_mid", "features")
-        queries = balanced_join(triggers, vectors, ["trigger_mid"]).select("uid", "features")
+        queries = balanced_join(demanding, vectors, ["trigger_mid"], like=triggers)
+        queries = queries.select(F.col("uid").alias("id"), "features")
         banned = seen.toDF("id", "banned_match")
-        matches = exact_matches(queries.toDF("id", "features"), self.units, self.threshold, k, banned)
-        matches = matches.select("id", "match", "score").toDF("uid", "mid", "similarity")
-        return matches.join(triggers, "uid").select("uid", "mid", "trigger_mid", "similarity")
+        searched = exact_matches(queries, self.units, self.threshold, k, banned)
+        searched = searched.select("id", "match", "score").toDF("uid", "mid", "similarity")
+        listed = self.heads.nearest_unseen(triggers.join(demanding, "uid", "anti"), seen, k)
+        return listed.unionByName(searched.join(triggers, "uid"))
 
     def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
         vectors = self.units.toDF("mid", "features")
@@ -112,7 +125,7 @@ class VectorSimilarity:
         return paired.join(histories.join(rated, "uid"), "uid").withColumn("similarities", similarities)
 
 
-Similarity = ListSimilarity | VectorSimilarity
+Similarity = ListSimilarity | FactorSimilarity
 
 
 def stream_candidates(

@@ -21,7 +21,11 @@ _TRIVIAL_BYTES = 256 * 2**10
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key may dominate `left`.
 
@@ -29,14 +33,24 @@ def balanced_join(
     a `salted_join`. The rows returned are the same either way.
     """
     if _may_be_lopsided(left, right):
-        return salted_join(left, right, keys, how)
+        return salted_join(left, right, keys, how, like)
     return left.join(right, list(keys), how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Find the hot keys of `left`, share out their rows, and copy only their partners to each share."""
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Share out the rows of the hot keys of `left`, and copy only their partners to each share.
+
+    Finding those keys takes a pass over the key columns of `left`, or of `like` if that is a
+    cheaper table with the same hot keys.
+    """
     keys = list(keys)
-    hot = hot_keys(left, keys)
+    hot = hot_keys(left if like is None else like, keys)
     if not hot:
         return left.join(right, keys, how)
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.

@@ -7,6 +7,7 @@ A movie that holds a third of the ratings thus sends one row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +37,8 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 
 def monthly_rating_counts(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The number of rows per calendar month and movie. Rows without a time are skipped."""
-    month = year_month(epoch_seconds(F.col("ts")), time_zone).alias("yearmonth")
     dated = ratings.where(F.col("ts").isNotNull())
-    return dated.groupBy(month, "mid").agg(F.count("*").alias("n_ratings"))
+    return monthly_totals(dated, time_zone).select("yearmonth", "mid", "n_ratings")
 
 
 def average_scores(ratings: DataFrame) -> DataFrame:
@@ -54,25 +54,31 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     )
 
 
-def adjust_counts(counts: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add `deltas` of `n_ratings` to a count table. A movie left without rows drops out."""
-    both = counts.unionByName(deltas.select(counts.columns))
-    return both.groupBy("mid").agg(F.sum("n_ratings").alias("n_ratings")).where("n_ratings > 0")
-
+def monthly_totals(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """`n_ratings`, `n_scored` and `score_sum` per movie and month, which is null without a time.
 
-def adjust_averages(averages: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add `deltas` of `n_scored` and `score_sum` to a mean score table."""
-    totals = ["n_scored", "score_sum"]
-    return (
-        averages.select("mid", *totals)
-        .unionByName(deltas.select("mid", *totals))
-        .groupBy("mid")
-        .agg(*(F.sum(total).alias(total) for total in totals))
-        .where("n_scored > 0")
-        .select("mid", (F.col("score_sum") / F.col("n_scored")).alias("avg_score"), *totals)
+    All popularity tables can be added up from these, so together they read the ratings only once.
+    """
+    month = year_month(epoch_seconds(F.col("ts")), time_zone).alias("yearmonth")
+    score = finite_or_null(F.col("score"))
+    return ratings.groupBy(month, "mid").agg(
+        F.count("*").alias("n_ratings"),
+        F.count(score).alias("n_scored"),
+        F.sum(score).alias("score_sum"),
     )
 
 
+def add_up_counts(*parts: DataFrame) -> DataFrame:
+    """The `rating_counts` from partial counts or differences. A movie without rows drops out."""
+    return _add_up(parts, ["n_ratings"]).where("n_ratings > 0")
+
+
+def add_up_averages(*parts: DataFrame) -> DataFrame:
+    """The `average_scores` from partial counts and sums, or differences of them."""
+    totals = _add_up(parts, ["n_scored", "score_sum"]).where("n_scored > 0")
+    return totals.selectExpr("mid", "score_sum / n_scored AS avg_score", "n_scored", "score_sum")
+
+
 def distinct_entities(ratings: DataFrame, column: str) -> DataFrame:
     """The distinct users or movies that have ratings."""
     return ratings.select(column).distinct()
@@ -169,3 +175,8 @@ def newest_movies(movies: DataFrame, n: int, order: str = "date") -> DataFrame:
     dated = distinct_movies(movies, "issue").withColumn("issue_date", release_date(F.col("issue")))
     latest_first = [F.desc_nulls_last("issue_date" if order == "date" else "issue"), "mid"]
     return top_n(dated, latest_first, n).select("mid", "pos", "issue_date")
+
+
+def _add_up(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    rows = reduce(DataFrame.union, (part.select("mid", *columns) for part in parts))
+    return rows.groupBy("mid").agg(*(F.sum(column).alias(column) for column in columns))

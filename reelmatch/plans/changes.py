@@ -65,8 +65,8 @@ def statistics_after_changes(
     removed = on_route(calls, "remove_rating", *CALL_ORDER, "uid", "mid")
     deltas = materialize(changes.rating_deltas(ratings, rated, removed), "deltas")
     updated = output.write_all(
-        rating_counts=statistics.adjust_counts(counts, deltas),
-        average_scores=statistics.adjust_averages(averages, deltas),
+        rating_counts=statistics.add_up_counts(counts, deltas),
+        average_scores=statistics.add_up_averages(averages, deltas),
     )
 
     def figures(counts: DataFrame, averages: DataFrame, moment: str) -> DataFrame:

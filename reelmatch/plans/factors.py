@@ -11,7 +11,7 @@ from reelmatch.functions.numeric import round_score
 from reelmatch.operators import factors
 from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.factors import LIST_SIZE, MIN_SIMILARITY, STORED_RANK, FactorModel
-from reelmatch.plans.inputs import read_model
+from reelmatch.plans.inputs import read_model, read_movie_vectors
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
@@ -65,7 +65,7 @@ def item_similarity(
     spark: SparkSession, data_dir: str, threshold: float = MIN_SIMILARITY, rank: int = STORED_RANK
 ) -> DataFrame:
     """All pairs of movies whose vectors have a cosine above the threshold."""
-    return factors.item_similarity(read_model(Store(spark, data_dir), rank).movies, threshold)
+    return factors.item_similarity(read_movie_vectors(Store(spark, data_dir), rank), threshold)
 
 
 def item_similarity_top_k(
@@ -76,7 +76,7 @@ def item_similarity_top_k(
     rank: int = STORED_RANK,
 ) -> DataFrame:
     """Each movie's nearest movies under the cosine and under the legacy formula, to compare them."""
-    vectors = read_model(Store(spark, data_dir), rank).movies
+    vectors = read_movie_vectors(Store(spark, data_dir), rank)
 
     def nearest(formula: str) -> DataFrame:
         rows = factors.item_similarity(vectors, threshold, k, formula)
@@ -94,5 +94,5 @@ def approx_item_similarity(
     rank: int = STORED_RANK,
 ) -> DataFrame:
     """Nearly all similar pairs of movies, for a catalogue too large to compare every pair."""
-    vectors = read_model(Store(spark, data_dir), rank).movies
+    vectors = read_movie_vectors(Store(spark, data_dir), rank)
     return factors.approx_item_similarity(vectors, threshold, recall)

@@ -70,7 +70,12 @@ def read_user_lists(source: Store, column: str) -> DataFrame:
     return source.read("user_lists").select("uid", F.col(column).alias("recs")).dropna()
 
 
+def read_movie_vectors(source: Store, rank: int) -> DataFrame:
+    """The usable movie vectors of the stored factor model."""
+    return usable_vectors(source.read("movie_vectors"), rank)
+
+
 def read_model(source: Store, rank: int) -> FactorModel:
-    """The usable vectors of the stored factor model."""
-    users, movies = source.read("user_vectors"), source.read("movie_vectors")
-    return FactorModel(usable_vectors(users, rank), usable_vectors(movies, rank))
+    """The usable user and movie vectors of the stored factor model."""
+    users = usable_vectors(source.read("user_vectors"), rank)
+    return FactorModel(users, read_movie_vectors(source, rank))

@@ -1,12 +1,13 @@
 """DuckDB SQL for live scoring, stated over all events at once."""
 
+from reelmatch.plans.factors_sql import SIMILAR_PAIRS
 from reelmatch.plans.inputs_sql import NEIGHBOUR_ENTRIES, RATE_CALLS, TOPIC_EVENTS
 
 
-def _scored_candidates(events: str, triggers: str) -> str:
+def _scored_candidates(events: str, triggers: str, edges: str = NEIGHBOUR_ENTRIES) -> str:
     """Table expressions up to `scored`: the candidates after each event that meets `triggers`."""
     return f"""
-        edges AS {NEIGHBOUR_ENTRIES},
+        edges AS {edges},
         timeline AS (
             SELECT *, row_number() OVER in_order AS step, lead(mid) OVER in_order AS next_mid
             FROM {events} WINDOW in_order AS (PARTITION BY uid ORDER BY ts, seq)
@@ -38,17 +39,29 @@ def _scored_candidates(events: str, triggers: str) -> str:
     """
 
 
-def _live_lists(events: str) -> str:
+def live_lists_sql(events: str, edges: str = NEIGHBOUR_ENTRIES) -> str:
+    """Each user's list after their last event."""
     return f"""
-        WITH {_scored_candidates(events, "t.next_mid IS NULL")}
+        WITH {_scored_candidates(events, "t.next_mid IS NULL", edges)}
         SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS pos, score
         FROM scored WHERE score IS NOT NULL
     """
 
 
-LISTS_FROM_TOPIC = _live_lists(TOPIC_EVENTS)
+COSINE_ENTRIES = f"""(
+    SELECT mid AS owner, sim_mid AS mid, score,
+           row_number() OVER (PARTITION BY p.mid ORDER BY score DESC, sim_mid) AS pos
+    FROM ({SIMILAR_PAIRS}) p
+)"""
 
-LISTS_FROM_CALLS = _live_lists(RATE_CALLS)
+FIRST_PUBLISHED_LISTS = f"""
+    SELECT owner AS mid, pos, mid AS sim_mid, score, 1 AS model_version
+    FROM {COSINE_ENTRIES} WHERE pos <= 100
+"""
+
+LISTS_FROM_TOPIC = live_lists_sql(TOPIC_EVENTS)
+
+LISTS_FROM_CALLS = live_lists_sql(RATE_CALLS)
 
 CANDIDATE_SCORES = f"""
     WITH {_scored_candidates(TOPIC_EVENTS, "t.next_mid IS NULL")}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.operators import catalogue, statistics
 from reelmatch.operators.lists import pack_recs, unpack_recs
+from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store, open_stores
 
 
@@ -38,13 +39,14 @@ def rebuild_statistics(
     movies: DataFrame, ratings: DataFrame, output: Store, time_zone: str = "UTC"
 ) -> dict[str, DataFrame]:
     """Replace the count, monthly count, mean score and genre tables, and return their scans."""
-    tables = output.write_all(
-        rating_counts=statistics.rating_counts(ratings),
-        monthly_rating_counts=statistics.monthly_rating_counts(ratings, time_zone),
-        average_scores=statistics.average_scores(ratings),
+    totals = materialize(statistics.monthly_totals(ratings, time_zone), "monthly-totals")
+    averages = statistics.add_up_averages(totals)
+    return output.write_all(
+        rating_counts=statistics.add_up_counts(totals),
+        monthly_rating_counts=totals.select("yearmonth", "mid", "n_ratings").dropna(),
+        average_scores=averages,
+        genre_top_movies=pack_recs(statistics.genre_top_movies(movies, averages), "genre"),
     )
-    charts = statistics.genre_top_movies(movies, tables["average_scores"])
-    return tables | output.write_all(genre_top_movies=pack_recs(charts, "genre"))
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,11 @@ def stream_tag_index_update(
     source, output = open_stores(spark, data_dir, output_dir)
     index = LiveTagIndex(output, source.read("movies"))
     index.start_from(source.read("movie_tags"))
-    calls = open_stream(source, "service_calls", settings)
+    calls = open_stream(source, "service_calls", settings).where("route = 'newtag'")
+
+    def add_tags(batch: DataFrame, batch_id: int) -> None:
+        index.add(prepare_tags(batch, source.read("accounts")).accepted, batch_id)
+
     with Streams(output, settings.trigger) as streams:
-        new_tags = prepare_tags(calls, source.read("accounts")).accepted
-        streams.for_each_batch("tag_index", new_tags.select("mid", "tag"), index.add)
+        streams.for_each_batch("tag_index", calls, add_tags)
     return index.read()

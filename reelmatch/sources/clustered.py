@@ -17,6 +17,7 @@ from reelmatch.sources.sizes import input_bytes
 
 BYTES_PER_BUCKET = 128 * 2**20
 MIN_BUCKETS = 4
+MAX_BUCKETS = 16_384
 
 _BUCKETS_MARKER = "_BUCKETS_"
 
@@ -72,7 +73,8 @@ def write_clustered(
     still lets several tasks share the bucket of a hot key.
     """
     if n_buckets is None:
-        n_buckets = max(MIN_BUCKETS, math.ceil((input_bytes(rows) or 0) / BYTES_PER_BUCKET))
+        by_size = math.ceil((input_bytes(rows) or 0) / BYTES_PER_BUCKET)
+        n_buckets = min(max(by_size, MIN_BUCKETS), MAX_BUCKETS)
     bucketed = rows.withColumn("bucket", _bucket(F.col(keys[0]), n_buckets))
     tasks = spread(bucketed) if n_buckets <= MIN_BUCKETS else bucketed.hint("rebalance", "bucket")
     in_order = tasks.sortWithinPartitions("bucket", *keys)

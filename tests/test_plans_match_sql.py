@@ -107,6 +107,7 @@ EXPECTED = {
     live.streaming_recs_job: live_sql.LISTS_FROM_TOPIC,
     live.stream_upsert_user_lists: live_sql.UPSERTED_LISTS,
     live.rating_calls_to_stream_recs: live_sql.LISTS_FROM_CALLS,
+    live.republish_neighbours: live_sql.FIRST_PUBLISHED_LISTS,
     live.batch_candidate_scores: live_sql.CANDIDATE_SCORES,
     live.stream_replay_hit_rate: live_sql.REPLAY_HIT_RATE,
     streams.stream_extract_rating_events: streams_sql.LOGGED_PAYLOADS,

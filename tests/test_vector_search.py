@@ -8,14 +8,19 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelmatch.operators import factors, vector_search
-from reelmatch.operators.lists import ranked_lists
-from reelmatch.operators.live import ListSimilarity, VectorSimilarity, live_lists, recent_ratings
+from reelmatch.operators.live import (
+    FactorSimilarity,
+    ListSimilarity,
+    LiveRules,
+    live_lists,
+    recent_ratings,
+)
 from reelmatch.operators.tiles import Grid, best_matches
 from reelmatch.plans import factors as plans
 from reelmatch.plans import factors_sql
-from reelmatch.plans.inputs import read_events, read_model
-from reelmatch.plans.training import neighbour_lists
+from reelmatch.plans.inputs import read_events, read_movie_vectors
 from reelmatch.schemas import TABLES
+from reelmatch.sources.scratch import materialize_all
 from reelmatch.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
 
@@ -98,12 +103,19 @@ def test_recall_holds_on_vectors_without_structure(spark):
     assert 0.9 * n_true <= factors.approx_item_similarity(vectors).count() <= n_true
 
 
-def test_live_lists_from_vectors_equal_those_from_whole_lists(spark, odd_dir):
+@pytest.mark.parametrize("head_size", [3, 12])
+def test_live_lists_from_a_factor_model_equal_those_from_its_whole_lists(spark, odd_dir, head_size):
     source = Store(spark, odd_dir)
-    model, events = read_model(source, 32), read_events(source)
-    queues = recent_ratings(events)
-    from_lists = live_lists(queues, ListSimilarity(ranked_lists(neighbour_lists(model), "mid")), events)
-    from_vectors = live_lists(queues, VectorSimilarity(factors.unit_vectors(model.movies)), events)
-    expected = from_lists.toArrow()
+    vectors, events = read_movie_vectors(source, 32), read_events(source)
+    whole, heads, queues = materialize_all(
+        whole=factors.neighbour_lists(vectors, None),
+        heads=factors.neighbour_lists(vectors, head_size),
+        queues=recent_ratings(events),
+    )
+    model = FactorSimilarity(ListSimilarity(heads), factors.unit_vectors(vectors), head_size)
+    actual, expected = (
+        live_lists(queues, similarity, events, LiveRules(n_candidates=5)).toArrow()
+        for similarity in (model, ListSimilarity(whole))
+    )
     assert any(expected["recs"].to_pylist())
-    assert_same_rows(from_vectors.toArrow(), expected)
+    assert_same_rows(actual, expected)
