@@ -9,6 +9,7 @@ from reelmatch.functions.numeric import floor_div
 
 # Loaded rows carry epoch seconds; rows that the service wrote carry milliseconds, from here up.
 FIRST_MILLISECOND_TS = 100_000_000_000
+FIRST_SECOND_OF_YEAR_1 = -62_135_596_800
 LAST_SECOND_OF_9999 = 253_402_300_799
 SECONDS_PER_DAY = 86_400
 
@@ -29,7 +30,11 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def year_month(seconds: Column, time_zone: str = "UTC") -> Column:
-    """The calendar month of an instant in the given zone, as year * 100 + month."""
+    """The calendar month of an instant in the given zone, as year * 100 + month.
+
+    An instant outside the years 1 to 9999 has no month.
+    """
+    seconds = F.when(seconds.between(FIRST_SECOND_OF_YEAR_1, LAST_SECOND_OF_9999), seconds)
     if time_zone != "UTC":
         seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), time_zone))
     day = F.date_from_unix_date(floor_div(seconds, SECONDS_PER_DAY).cast("int"))

@@ -18,9 +18,10 @@ def trim_padding(text: Column) -> Column:
 
 def split_pieces(text: Column, separator: str) -> Column:
     """Split at a character. Trailing empty pieces drop, but an empty text is one empty piece."""
-    body = F.rtrim(text, F.lit(separator))
+    pattern = re.escape(separator)
+    body = F.regexp_replace(text, rf"(?<!{pattern}){pattern}++\z", "")
     only_separators = (body == "") & (text != "")
-    return F.when(only_separators, F.array()).otherwise(F.split(body, re.escape(separator)))
+    return F.when(only_separators, F.array()).otherwise(F.split(body, pattern))
 
 
 def search_tokens(text: Column) -> Column:

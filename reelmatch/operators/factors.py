@@ -12,7 +12,7 @@ from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply
 from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
-from reelmatch.operators.vector_search import approximate_matches, exact_matches
+from reelmatch.operators.vector_search import approximate_matches, exact_matches, exact_pairs
 from reelmatch.sources.scratch import materialize, materialize_all
 
 STORED_RANK = 32
@@ -107,6 +107,8 @@ def item_similarity(
     """The pairs `(mid, sim_mid, score)` above `threshold`; with `k`, each movie's best with `pos`."""
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {sorted(FORMULAS)}, not {formula!r}")
+    if formula == "cosine" and k is None:
+        return _both_ways(exact_pairs(unit_vectors(vectors), threshold))
     owners, listed = unit_vectors(vectors), _scaled(vectors, formula)
     # A movie may match itself, so one more than k is fetched.
     matches = exact_matches(owners, listed, threshold, None if k is None else k + 1)
@@ -124,11 +126,9 @@ def approx_item_similarity(
     """At least about the share `recall` of the cosine pairs. One found direction gives both."""
     units = materialize(unit_vectors(vectors), "unit-vectors")
     found = approximate_matches(units, units, threshold, None, recall, seed)
-    pairs = found.where("id != match").groupBy(
-        F.least("id", "match").alias("low"), F.greatest("id", "match").alias("high")
-    )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("mid", "sim_mid")
-    return pairs.agg(F.max("score").alias("score")).select(both_ways, "score")
+    lower, higher = F.least("id", "match").alias("id"), F.greatest("id", "match").alias("match")
+    pairs = found.where("id != match").groupBy(lower, higher).agg(F.max("score").alias("score"))
+    return _both_ways(pairs)
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -146,6 +146,11 @@ def other_movies(matches: DataFrame, k: int | None) -> DataFrame:
     return ranked.select("mid", "sim_mid", "pos", "score")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = F.stack(F.lit(2), "id", "match", "match", "id").alias("mid", "sim_mid")
+    return pairs.select(directions, "score")
+
+
 def _points(vectors: DataFrame, key: str) -> DataFrame:
     """The non-zero vectors as `(id, features)`; a zero vector has no direction and no match."""
     return vectors.where(peak(F.col("features")) > 0).select(F.col(key).alias("id"), "features")

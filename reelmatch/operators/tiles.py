@@ -75,17 +75,17 @@ class Tiling:
     def tile(self, left_block: Column | int, right_block: Column | int) -> Column:
         return self._end - (self._n_left - left_block) * self._n_right + right_block
 
-    def to_left_tiles(self, rows: DataFrame) -> DataFrame:
-        """Copy each left row to every `tile` of the block of its `id`."""
+    def to_left_tiles(self, rows: DataFrame, triangle: bool = False) -> DataFrame:
+        """Copy each left row to every `tile` of its block, or to those from the diagonal on."""
         block = self.left_block("id")
-        tiles = F.sequence(self.tile(block, 0), self.tile(block, self._n_right - 1))
-        return rows.withColumn("tile", F.explode(tiles))
+        first, last = self.tile(block, block if triangle else 0), self.tile(block, self._n_right - 1)
+        return rows.withColumn("tile", F.explode(F.sequence(first, last)))
 
-    def to_right_tiles(self, rows: DataFrame) -> DataFrame:
-        """Copy each right row to every `tile` of the block of its `id`."""
+    def to_right_tiles(self, rows: DataFrame, triangle: bool = False) -> DataFrame:
+        """Copy each right row to every `tile` of its block, or to those up to the diagonal."""
         block = self.right_block("id")
-        tiles = F.sequence(self.tile(0, block), self.tile(self._n_left - 1, block), self._n_right)
-        return rows.withColumn("tile", F.explode(tiles))
+        first, last = self.tile(0, block), self.tile(block if triangle else self._n_left - 1, block)
+        return rows.withColumn("tile", F.explode(F.sequence(first, last, self._n_right)))
 
     def score(self, left: DataFrame, right: DataFrame, scorer: TileScorer) -> DataFrame:
         """Run `scorer` on the two sides of every tile; it returns `(id, match, score)` rows."""

@@ -51,6 +51,18 @@ def exact_matches(
     return _match(Tiling(_grid(*sizes, k, min_tiles=cores)), queries, items, floor, k, banned)
 
 
+def exact_pairs(vectors: DataFrame, floor: float) -> DataFrame:
+    """Each pair of different `vectors` that scores above `floor`, once. Half the tiles suffice."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(vectors.count() / ITEMS_PER_UNCAPPED_BLOCK), math.isqrt(2 * cores))
+    tiling = Tiling(Grid(n_blocks, n_blocks))
+    left = tiling.to_left_tiles(vectors, triangle=True)
+    right = tiling.to_right_tiles(vectors, triangle=True)
+    off_diagonal = tiling.left_block("id") != tiling.right_block("match")
+    matches = tiling.score(left, right, _dot_products(floor, None))
+    return matches.where(off_diagonal | (F.col("id") < F.col("match")))
+
+
 def approximate_matches(
     queries: DataFrame,
     items: DataFrame,

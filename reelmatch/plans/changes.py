@@ -1,7 +1,8 @@
 """Jobs that apply the service's write requests to the stored tables.
 
 Each reads one snapshot and writes the next into its own output folder. A rerun starts from the same
-snapshot again, so no request is ever applied twice.
+snapshot again, so no request is ever applied twice. The jobs that append also record which calls
+they have applied, so a later run on their output skips those.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from reelmatch.operators.feeds import cold_start_recs
 from reelmatch.operators.live import recent_ratings
 from reelmatch.operators.search import search_documents
 from reelmatch.plans.inputs import read_averages, read_genre_charts, read_rating_counts
-from reelmatch.sources.scratch import materialize
+from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.store import Store, open_stores, write_table
 
 
@@ -60,10 +61,13 @@ def statistics_after_changes(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     ratings, calls = source.read("ratings"), source.read("service_calls")
-    counts, averages = read_rating_counts(source), read_averages(source)
     rated = events.prepare_ratings(calls, source.read("accounts")).accepted
     removed = on_route(calls, "remove_rating", *CALL_ORDER, "uid", "mid")
-    deltas = materialize(changes.rating_deltas(ratings, rated, removed), "deltas")
+    counts, averages, deltas = materialize_all(
+        counts=read_rating_counts(source),
+        averages=read_averages(source),
+        deltas=changes.rating_deltas(ratings, rated, removed),
+    )
     updated = output.write_all(
         rating_counts=statistics.add_up_counts(counts, deltas),
         average_scores=statistics.add_up_averages(averages, deltas),
@@ -87,13 +91,15 @@ def tag_submission_job(
     """Apply the new tags: append them to the tag table and extend the movies' search documents."""
     source, output = open_stores(spark, data_dir, output_dir)
     tags = source.read("movie_tags")
-    calls = changes.prepare_tags(source.read("service_calls"), source.read("accounts"))
+    applied, pending = _applied_and_pending(source, "applied_tag_calls")
+    calls = changes.prepare_tags(pending, source.read("accounts"))
     documents = source.read_or(
         "search_documents", lambda: search_documents(source.read("movies"), tags)
     )
     tables = {
         "movie_tags": changes.append_tags(tags, calls.accepted),
         "search_documents": changes.append_document_tags(documents, calls.accepted),
+        "applied_tag_calls": applied.union(calls.accepted.select("seq")),
         "quarantine/tag_calls": calls.refused,
     }
     stored = output.write_all(**tables)
@@ -122,9 +128,11 @@ def update_preferences_job(
     """Add the users' genre choices to their accounts and clear the first-visit flag."""
     source, output = open_stores(spark, data_dir, output_dir)
     accounts = source.read("accounts")
-    calls = users.prepare_preferences(source.read("service_calls"), accounts)
+    applied, pending = _applied_and_pending(source, "applied_pref_calls")
+    calls = users.prepare_preferences(pending, accounts)
     tables = {
         "accounts": users.update_preferences(accounts, calls.accepted),
+        "applied_pref_calls": applied.union(calls.accepted.select("seq")),
         "quarantine/pref_calls": calls.refused,
     }
     return output.write_all(**tables)["accounts"]
@@ -159,5 +167,11 @@ def delete_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def _applied_and_pending(source: Store, ledger: str) -> tuple[DataFrame, DataFrame]:
+    calls = source.read("service_calls")
+    applied = source.read_or(ledger, lambda: calls.select("seq").limit(0))
+    return applied, calls.join(applied, "seq", "anti")
+
+
 def _write_log(emitted: DataFrame, output: Store) -> None:
     write_table(emitted.select("line"), output.folder("rating_log").path, "text")

@@ -15,6 +15,13 @@ DISTINCT_ENTITIES = """
     SELECT 'user' AS side, uid AS entity_id FROM ratings UNION SELECT 'movie', mid FROM ratings
 """
 
+EXACT_ACTIVITY = f"""
+    SELECT period, count(*) AS n_ratings, count(DISTINCT uid) AS n_users,
+           count(DISTINCT mid) AS n_movies
+    FROM (SELECT uid, mid, unnest([{UTC_MONTH}::VARCHAR, 'all']) AS period FROM ratings)
+    WHERE period IS NOT NULL GROUP BY period
+"""
+
 GENRE_MEMBERSHIP = f"""
     SELECT genre, mid FROM {CATALOGUE} JOIN {GENRE_NAMES} ON contains(lower(genres), lower(genre))
 """

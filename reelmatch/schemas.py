@@ -33,6 +33,9 @@ TABLES = {
         "seq bigint, called_ms bigint, route string, username string, uid bigint, mid bigint, "
         "score double, arg string"
     ),
+    # The calls that a snapshot's tags and preferences already contain.
+    "applied_tag_calls": "seq bigint",
+    "applied_pref_calls": "seq bigint",
     # Model state.
     "movie_vectors": "mid bigint, features array<double>",
     "user_vectors": "uid bigint, features array<double>",

@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Split an oversized join partition even when that costs the next step its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark frees the shuffle files of finished iterations only after a garbage collection.
+    "spark.cleaner.periodicGC.interval": "3min",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "reelmatch",
@@ -19,14 +29,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. The library also works in any session that the caller built."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    # Split an oversized join partition even when that costs the next step its own shuffle.
-    builder = builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

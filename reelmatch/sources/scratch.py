@@ -25,10 +25,7 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and gives the planner a true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
@@ -37,9 +34,35 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return run_together(spark, (partial(materialize, rows, name) for name, rows in tables.items()))
 
 
+class LoopCheckpoint:
+    """`materialize` for the state of a loop, of which only the latest version is kept."""
+
+    def __init__(self) -> None:
+        self._latest: Folder | None = None
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """Store `state`, and then remove the scratch table that the previous call made."""
+        spark = state.sparkSession
+        folder = Folder(spark, scratch_path(spark, "loop"))
+        stored = _write_and_scan(state, folder.path)
+        if self._latest:
+            _remove_own(self._latest)
+        self._latest = folder
+        return stored
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made. DataFrames that read from it stop working."""
-    file_system, path = _run_folder(spark).hadoop()
+    _remove_own(_run_folder(spark))
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(folder: Folder) -> None:
+    file_system, path = folder.hadoop()
     file_system.delete(path, True)
 
 

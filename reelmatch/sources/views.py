@@ -6,7 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.functions.dates import FIRST_MILLISECOND_TS, SECONDS_PER_DAY
+from reelmatch.functions.dates import (
+    FIRST_MILLISECOND_TS,
+    FIRST_SECOND_OF_YEAR_1,
+    LAST_SECOND_OF_9999,
+    SECONDS_PER_DAY,
+)
 
 # SQL functions are inlined into the query plan, so they cost no more than built-in ones.
 _FUNCTIONS = (
@@ -16,10 +21,12 @@ _FUNCTIONS = (
     """,
     f"""
     local_date(ts BIGINT, time_zone STRING DEFAULT 'UTC') RETURNS DATE
-    RETURN date_from_unix_date(CAST(floor(
-        unix_seconds(from_utc_timestamp(timestamp_seconds(epoch_seconds(ts)), time_zone))
-        / {SECONDS_PER_DAY}
-    ) AS INT))
+    RETURN CASE WHEN epoch_seconds(ts) BETWEEN {FIRST_SECOND_OF_YEAR_1} AND {LAST_SECOND_OF_9999}
+        THEN date_from_unix_date(CAST(floor(
+            unix_seconds(from_utc_timestamp(timestamp_seconds(epoch_seconds(ts)), time_zone))
+            / {SECONDS_PER_DAY}
+        ) AS INT))
+    END
     """,
     """
     year_month(ts BIGINT, time_zone STRING DEFAULT 'UTC') RETURNS INT

@@ -105,7 +105,7 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
         "tags.csv": lambda: line(",", pick(TAGS[:-1]), ["\t"]).replace("\r,", ","),
         "notes.txt": lambda: "1^2^3^4",
     }
-    lines = [(name, "\ufeff1^2^3^4") for name in files]
+    lines = [(name, "\ufeff1^2^3^4") for name in files] + [("ratings.csv", f"1^1^4^{2**62}")]
     lines += [(name, make()) for name, make in files.items() for _ in range(150)]
     texts = "name descri timelong issue shoot language genres actors directors".split()
     return {

@@ -15,6 +15,7 @@ from reelmatch.plans import (
     loading,
     loading_sql,
     statistics,
+    statistics_sql,
     storage,
     streams_sql,
     workflows,
@@ -22,7 +23,7 @@ from reelmatch.plans import (
 from reelmatch.sources.clustered import write_clustered
 from reelmatch.sources.delivery import BadLineError
 from reelmatch.sources.folders import Folder
-from reelmatch.sources.scratch import materialize
+from reelmatch.sources.scratch import LoopCheckpoint, materialize
 from reelmatch.sources.serving import Connector, ServingStores
 from reelmatch.sources.store import Store
 from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_rows
@@ -96,6 +97,42 @@ def test_submitting_ratings_twice_stores_them_once(spark, odd_dir, tmp_path):
     assert refused.count() + len(logged) == n_calls
 
 
+@pytest.mark.parametrize(
+    ("job", "counter"),
+    [(changes.tag_submission_job, "n_added"), (changes.update_preferences_job, "n_calls")],
+)
+def test_a_run_on_its_own_output_appends_nothing_again(spark, odd_dir, tmp_path, job, counter):
+    first = job(spark, odd_dir, str(tmp_path))
+    second = job(spark, [str(tmp_path), odd_dir])
+    assert_same_rows(second.drop(counter).toArrow(), first.drop(counter).toArrow())
+    assert second.where(f"{counter} > 0").isEmpty()
+
+
+def test_sql_users_can_bring_their_own_statement(spark, odd_dir):
+    statement = f"SELECT year_month({2**62}), year_month(1577835000999), count(*) FROM accounts"
+    result = storage.sql_monthly_rating_counts(spark, odd_dir, statement)
+    assert sorted_rows(result) == [(None, 201912, run_sql("FROM accounts", odd_dir).num_rows)]
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
+def test_activity_estimates_are_close(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = run_sql(statistics_sql.EXACT_ACTIVITY, data_dir).to_pylist()
+    estimates = sorted_rows(statistics.approx_active_users_and_movies(spark, data_dir))
+    for estimate, true in zip(estimates, sorted(tuple(row.values()) for row in exact), strict=True):
+        assert estimate[:2] == true[:2]
+        assert estimate[2:] == pytest.approx(true[2:], rel=0.03)
+
+
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    checkpoint = LoopCheckpoint()
+    first = checkpoint.save(spark.range(1))
+    first_files = first.inputFiles()
+    second = checkpoint.save(first.selectExpr("id + 1 AS id"))
+    assert not any(Folder(spark, path).exists() for path in first_files)
+    assert sorted_rows(second) == [(1,)]
+
+
 def test_registering_again_creates_no_second_account(spark, odd_dir, tmp_path):
     assert not changes.user_registration_job(spark, odd_dir, str(tmp_path)).where("accepted").isEmpty()
     assert changes.user_registration_job(spark, [str(tmp_path), odd_dir]).where("accepted").isEmpty()
