@@ -21,7 +21,7 @@ def signups(calls: DataFrame) -> DataFrame:
 def register_users(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The accounts that the `signups` create, each with the `seq` of its call.
 
-    The first request for a free name gets it. The uid is the name's hash, so two names can share one.
+    The first request for a free name gets it. The uid is the name's hash, so names can share one.
     """
     first = top_k(requests, ["username"], CALL_ORDER, 1)
     return first.join(accounts, "username", "anti").select(
@@ -56,7 +56,7 @@ def prepare_preferences(calls: DataFrame, accounts: DataFrame) -> CheckedCalls:
 
 
 def update_preferences(accounts: DataFrame, choices: DataFrame) -> DataFrame:
-    """Append the chosen genres in call order, clear `is_first`, and count the calls as `n_calls`."""
+    """Append the chosen genres in call order, clear `is_first`, and count the calls."""
     pieces = collect_in_order(split_pieces(F.col("arg"), ","), *CALL_ORDER)
     chosen = choices.groupBy("username").agg(
         F.flatten(pieces).alias("chosen"), F.count("*").alias("n_calls")

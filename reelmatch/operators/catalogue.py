@@ -40,7 +40,7 @@ def distinct_movies(movies: DataFrame, *columns: str) -> DataFrame:
 
 
 def reconcile_movies(movies: DataFrame) -> DataFrame:
-    """One row per mid from loaded lines that may disagree: the first in the order of their texts."""
+    """One row per mid from loaded lines that may disagree: the one whose texts sort first."""
     texts = F.struct(*(column for column in movies.columns if column != "mid"))
     return movies.groupBy("mid").agg(F.min(texts).alias("texts")).select("mid", "texts.*")
 
@@ -65,7 +65,8 @@ def distinct_tags(tags: DataFrame) -> DataFrame:
 def tag_rollup(tags: DataFrame) -> DataFrame:
     """Each tagged movie's distinct tags, sorted and pipe-joined, and their number."""
     joined = F.array_join(F.sort_array(F.collect_list("tag")), "|")
-    return distinct_tags(tags).groupBy("mid").agg(joined.alias("tags"), F.count("*").alias("n_tags"))
+    by_movie = distinct_tags(tags).groupBy("mid")
+    return by_movie.agg(joined.alias("tags"), F.count("*").alias("n_tags"))
 
 
 def movies_with_tags(movies: DataFrame, tags: DataFrame, *columns: str) -> DataFrame:

@@ -79,7 +79,7 @@ def rmse(predicted: DataFrame, *keys: str) -> DataFrame:
 
 def user_recs(model: FactorModel, k: int = LIST_SIZE, seen: DataFrame | None = None) -> DataFrame:
     """Each user's `k` highest positive predictions over all movies, less the `seen` pairs."""
-    banned = None if seen is None else seen.select("uid", "mid").toDF("id", "banned_match").distinct()
+    banned = None if seen is None else seen.select("uid", "mid").toDF("id", "banned_match")
     users, movies = _points(model.users, "uid"), _points(model.movies, "mid")
     return _as_user_recs(exact_matches(users, movies, 0.0, k, banned))
 
@@ -104,7 +104,7 @@ def item_similarity(
     k: int | None = None,
     formula: str = "cosine",
 ) -> DataFrame:
-    """The pairs `(mid, sim_mid, score)` above `threshold`; with `k`, each movie's best with `pos`."""
+    """The pairs `(mid, sim_mid, score)` above `threshold`, or each movie's best `k` with `pos`."""
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {sorted(FORMULAS)}, not {formula!r}")
     if formula == "cosine" and k is None:

@@ -1,4 +1,4 @@
-"""Recommendation lists: nesting and opening them, cutting them, and joining them to other tables."""
+"""Recommendation lists: nesting, opening and cutting them, and joining them to other tables."""
 
 from __future__ import annotations
 

@@ -74,7 +74,7 @@ class ListSimilarity:
         return self.lists.select("mid", close.alias("close"))
 
     def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """For each `(uid, trigger_mid)`, its `k` most similar unseen `mid` and their `similarity`."""
+        """For each `(uid, trigger_mid)`, the `k` nearest unseen `mid` and their `similarity`."""
         unseen = self.reachable(triggers, seen, k).join(seen, ["uid", "mid"], "anti")
         return top_k(unseen, ["uid"], [F.desc("similarity"), "mid"], k).drop("pos")
 
@@ -122,7 +122,8 @@ class FactorSimilarity:
         cosines = F.transform("vectors", lambda vector: dot(vector, F.col("features")))
         rounded = F.transform(cosines, round_score)
         similarities = F.transform(rounded, lambda cosine: F.when(cosine > floor, cosine))
-        return paired.join(histories.join(rated, "uid"), "uid").withColumn("similarities", similarities)
+        with_history = paired.join(histories.join(rated, "uid"), "uid")
+        return with_history.withColumn("similarities", similarities)
 
 
 Similarity = ListSimilarity | FactorSimilarity
@@ -133,11 +134,14 @@ def stream_candidates(
 ) -> DataFrame:
     """The `k` movies most similar to each user's newest one that are not among the `seen` pairs."""
     triggers = queues.select("uid", F.col("events")[0].mid.alias("trigger_mid"))
-    return similarity.nearest_unseen(spread(triggers, "uid"), seen.select("uid", "mid").distinct(), k)
+    return similarity.nearest_unseen(spread(triggers, "uid"), seen.select("uid", "mid"), k)
 
 
 def score_candidates(
-    candidates: DataFrame, queues: DataFrame, similarity: Similarity, rules: LiveRules = DEFAULT_RULES
+    candidates: DataFrame,
+    queues: DataFrame,
+    similarity: Similarity,
+    rules: LiveRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add `n_likes`, `n_dislikes`, `base_score` and `score` to each candidate.
 
@@ -153,7 +157,7 @@ def score_candidates(
     events = F.arrays_zip(F.col("history.score").alias("score"), "similarities")
     hits = F.filter(events, lambda event: event.similarities.isNotNull())
     n_likes = F.size(F.filter("hits", lambda hit: hit.score > rules.like_above)).cast("bigint")
-    total = F.aggregate("hits", F.lit(0.0), lambda so_far, hit: so_far + hit.similarities * hit.score)
+    total = dot(F.col("hits.similarities"), F.col("hits.score"))
     boost, penalty = (F.log10(F.greatest(n, F.lit(1))) for n in ("n_likes", "n_dislikes"))
     return (
         paired.select(*candidates.columns, hits.alias("hits"))

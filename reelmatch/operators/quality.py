@@ -25,7 +25,9 @@ def catalogue_exposure(movies: DataFrame, ratings: DataFrame, **lists: DataFrame
     Each keyword names a count column and gives a table with a column `recs`.
     """
     listed = F.explode(F.array_distinct(valid_entries(F.col("recs"))["mid"])).alias("mid")
-    mentions = (spread(rows).select(listed, F.lit(kind).alias("kind")) for kind, rows in lists.items())
+    mentions = (
+        spread(rows).select(listed, F.lit(kind).alias("kind")) for kind, rows in lists.items()
+    )
     counts = (
         reduce(DataFrame.union, mentions)
         .groupBy("mid")
@@ -43,7 +45,7 @@ def catalogue_exposure(movies: DataFrame, ratings: DataFrame, **lists: DataFrame
 def list_quality(
     recs: DataFrame, events: DataFrame, like_above: float = DEFAULT_RULES.like_above
 ) -> DataFrame:
-    """Precision and recall of each user's `(pos, mid)` list against the movies they came to like."""
+    """Precision and recall of each user's `(pos, mid)` list against what they came to like."""
     liked = net_ratings(events).where(F.col("score") > like_above)
     liked = liked.select("uid", "mid", F.lit(True).alias("liked"))
     found_pos = F.when(F.col("liked"), F.col("pos"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmatch.sources.scratch import materialize
-from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, fills_all_cores, input_bytes
+from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, input_bytes, n_cores
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
@@ -18,6 +18,8 @@ PROBE_BYTES = 2**30
 _SMALL_INPUT_LIMITS = 8
 
 _TRIVIAL_BYTES = 256 * 2**10
+_BYTES_PER_CORE = 64 * 2**20
+_MAX_GROUPS_PER_TASK = 256
 
 
 def balanced_join(
@@ -111,14 +113,25 @@ def with_shards(rows: DataFrame, key: str, member: str, large: DataFrame | None)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores, evenly or by `keys`, ahead of work that is costly per row.
+    """Share a small input among all cores, evenly or by `keys`, ahead of costly work per row.
 
     Spark sizes tasks by their bytes, so it would leave such work to few cores. A large input has
     enough tasks already and is returned as it is.
     """
-    if fills_all_cores(rows) or input_bytes(rows) <= _TRIVIAL_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    size = input_bytes(rows)
+    is_compact = size is not None and _TRIVIAL_BYTES < size < n_cores(rows) * _BYTES_PER_CORE
+    return rows.repartition(n_cores(rows), *keys) if is_compact else rows
+
+
+def numbered_groups(rows: DataFrame, number: str, n_groups: int, per_core: int = 8) -> GroupedData:
+    """Group by a column that numbers bounded blocks of work, dealt out evenly among the tasks.
+
+    A block is little data and much work, so neither hashing nor the data's size places it.
+    """
+    few = min(n_groups, per_core * n_cores(rows))
+    n_tasks = max(few, n_groups // _MAX_GROUPS_PER_TASK)
+    # Renaming gives the columns new identities, which keeps a table apart from itself in a cogroup.
+    return rows.toDF(*rows.columns).repartitionById(n_tasks, number).groupBy(number)
 
 
 def _may_be_lopsided(left: DataFrame, right: DataFrame) -> bool:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.numeric import SCORE_SCALE
+from reelmatch.operators.skew import numbered_groups
 
 # A task scores this many pairs at a time.
 PAIRS_PER_STEP = 2**21
 
-_TILES_PER_TASK = 256
 _MARGIN = 1 / SCORE_SCALE
 
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
@@ -64,6 +64,7 @@ class Tiling:
             F.lit(values)[cell].cast("int") for values in (*shapes.T, ends)
         )
         self._n_tiles = int(ends[-1])
+        # The tiles of cells are small, so fewer and longer tasks serve them better.
         self._tasks_per_core = 8 if len(grids) == 1 else 2
 
     def left_block(self, column: str) -> Column:
@@ -78,7 +79,8 @@ class Tiling:
     def to_left_tiles(self, rows: DataFrame, triangle: bool = False) -> DataFrame:
         """Copy each left row to every `tile` of its block, or to those from the diagonal on."""
         block = self.left_block("id")
-        first, last = self.tile(block, block if triangle else 0), self.tile(block, self._n_right - 1)
+        first = self.tile(block, block if triangle else 0)
+        last = self.tile(block, self._n_right - 1)
         return rows.withColumn("tile", F.explode(F.sequence(first, last)))
 
     def to_right_tiles(self, rows: DataFrame, triangle: bool = False) -> DataFrame:
@@ -89,12 +91,8 @@ class Tiling:
 
     def score(self, left: DataFrame, right: DataFrame, scorer: TileScorer) -> DataFrame:
         """Run `scorer` on the two sides of every tile; it returns `(id, match, score)` rows."""
-        # A tile is little data and much work, so the task count is not left to the data's size.
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(self._n_tiles, self._tasks_per_core * cores), self._n_tiles // _TILES_PER_TASK)
-        # Renaming gives the columns new identities, which keeps a table apart from itself.
         left_tiles, right_tiles = (
-            side.toDF(*side.columns).repartitionById(n_tasks, "tile").groupBy("tile")
+            numbered_groups(side, "tile", self._n_tiles, self._tasks_per_core)
             for side in (left, right)
         )
         schema = f"id {left.schema['id'].dataType.simpleString()}, match bigint, score double"

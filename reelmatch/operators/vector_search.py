@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import uniform
 from reelmatch.functions.vectors import divide_by_norm
 from reelmatch.operators.ranking import top_k
+from reelmatch.operators.skew import keep_keys
 from reelmatch.operators.tiles import Grid, TileScorer, Tiling, best_matches, steps
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize, materialize_all
+from reelmatch.sources.sizes import n_cores
 
 QUERIES_PER_BLOCK = 8192
 ITEMS_PER_BLOCK = 65536
@@ -46,15 +48,15 @@ def exact_matches(
 
     `banned` lists `(id, banned_match)` pairs, which are taken out before the cut.
     """
-    cores = queries.sparkSession.sparkContext.defaultParallelism
     sizes = run_together(queries.sparkSession, [queries.count, items.count])
-    return _match(Tiling(_grid(*sizes, k, min_tiles=cores)), queries, items, floor, k, banned)
+    tiling = Tiling(_grid(*sizes, k, min_tiles=n_cores(queries)))
+    return _match(tiling, queries, items, floor, k, banned)
 
 
 def exact_pairs(vectors: DataFrame, floor: float) -> DataFrame:
     """Each pair of different `vectors` that scores above `floor`, once. Half the tiles suffice."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(vectors.count() / ITEMS_PER_UNCAPPED_BLOCK), math.isqrt(2 * cores))
+    by_size = math.ceil(vectors.count() / ITEMS_PER_UNCAPPED_BLOCK)
+    n_blocks = max(by_size, math.isqrt(2 * n_cores(vectors)))
     tiling = Tiling(Grid(n_blocks, n_blocks))
     left = tiling.to_left_tiles(vectors, triangle=True)
     right = tiling.to_right_tiles(vectors, triangle=True)
@@ -84,10 +86,11 @@ def approximate_matches(
         return exact_matches(queries, items, floor, k)
 
     sample = _sample(queries, CALIBRATION_QUERIES / n_queries, seed + 1)
+    item_sample = _sample(items, _SCALE_SAMPLE / n_items, seed)
     cells, truth = run_together(
         spark,
         [
-            lambda: _Cells.fit(queries, n_queries, _sample(items, _SCALE_SAMPLE / n_items, seed), seed),
+            lambda: _Cells.fit(queries, n_queries, item_sample, seed),
             lambda: materialize(exact_matches(sample, items, floor, k), "true-matches"),
         ],
     )
@@ -160,7 +163,7 @@ class _Cells:
     def appeal_quantile(
         self, matches: DataFrame, queries: DataFrame, items: DataFrame, share: float
     ) -> float:
-        """The standard score that all but `share` of the matched items reach in their query's cell."""
+        """The standard score that all but `share` of the matches reach in their query's cell."""
 
         @F.arrow_udf("double")
         def appeal(features: pa.Array, cell: pa.Array) -> pa.Array:
@@ -191,6 +194,8 @@ def _match(
 ) -> DataFrame:
     left = tiling.to_left_tiles(queries)
     if banned is not None:
+        banned = keep_keys(banned, items.withColumnRenamed("id", "banned_match"), ["banned_match"])
+        banned = keep_keys(banned, queries, ["id"]).distinct()
         # A banned pair travels as an extra left row, to the one tile where that pair is scored.
         tile = tiling.tile(tiling.left_block("id"), tiling.right_block("banned_match"))
         left = left.unionByName(banned.withColumn("tile", tile), allowMissingColumns=True)

@@ -25,7 +25,7 @@ from reelmatch.sources.store import Store, open_stores, write_table
 def rating_submission_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the rating requests: upsert the ratings, and feed the recent queues and the event log."""
+    """Apply the rating requests: upsert the ratings, and feed the recent queues and event log."""
     source, output = open_stores(spark, data_dir, output_dir)
     calls = events.prepare_ratings(source.read("service_calls"), source.read("accounts"))
     accepted = materialize(calls.accepted, "rating-events")

@@ -106,7 +106,8 @@ FIRST_FEEDS = f"""
         WHERE (c.called_ms, c.seq) > (a.called_ms, a.seq) GROUP BY username, uid
     )
     SELECT username, mid, uid, genre, pos, score, name
-    FROM ({cold_start_sql("onboarded")}) JOIN onboarded USING (username) JOIN {CATALOGUE} USING (mid)
+    FROM ({cold_start_sql("onboarded")})
+    JOIN onboarded USING (username) JOIN {CATALOGUE} USING (mid)
 """
 
 ROWS_AFTER_DELETES = """

@@ -23,6 +23,7 @@ NEAREST_BY_GENRE = f"""
         SELECT a.mid, b.mid AS sim_mid, round(sum(a.weight * b.weight), 6) AS score
         FROM units a JOIN units b USING (term) WHERE a.mid <> b.mid GROUP BY ALL
     )
-    SELECT mid, sim_mid, row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) AS pos, score
+    SELECT mid, sim_mid,
+           row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) AS pos, score
     FROM scores WHERE score > 0.6 QUALIFY pos <= 20
 """

@@ -57,7 +57,7 @@ def approx_user_recs(
     recall: float = 0.96,
     rank: int = STORED_RANK,
 ) -> DataFrame:
-    """Nearly exact personal lists, for when scoring every user against every movie costs too much."""
+    """Nearly exact personal lists, for when scoring all users against all movies costs too much."""
     return factors.approx_user_recs(read_model(Store(spark, data_dir), rank), k, recall)
 
 
@@ -75,7 +75,7 @@ def item_similarity_top_k(
     threshold: float = MIN_SIMILARITY,
     rank: int = STORED_RANK,
 ) -> DataFrame:
-    """Each movie's nearest movies under the cosine and under the legacy formula, to compare them."""
+    """Each movie's nearest movies under the cosine and the legacy formula, to compare the two."""
     vectors = read_movie_vectors(Store(spark, data_dir), rank)
 
     def nearest(formula: str) -> DataFrame:

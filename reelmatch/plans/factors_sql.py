@@ -35,7 +35,8 @@ USER_RECS = f"""
 """
 
 UNSEEN_USER_RECS = f"""
-    SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS pos, score, name
+    SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS pos,
+           score, name
     FROM {ALL_PREDICTIONS} JOIN {CATALOGUE} USING (mid) ANTI JOIN ratings USING (uid, mid)
     WHERE score > 0 QUALIFY pos <= 20
 """

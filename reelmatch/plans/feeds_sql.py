@@ -26,7 +26,8 @@ def cold_start_sql(accounts: str) -> str:
 def _blend(content: str) -> str:
     return f"""
         WITH seeds AS (
-            SELECT uid, first(mid ORDER BY ts DESC NULLS LAST, mid) AS seed FROM ratings GROUP BY uid
+            SELECT uid, first(mid ORDER BY ts DESC NULLS LAST, mid) AS seed
+            FROM ratings GROUP BY uid
         ),
         offers AS (
             SELECT uid, mid, 'similar' AS source, round(score * 0.3, 6) AS score
@@ -78,7 +79,8 @@ NEWEST_MOVIES = f"""
            issue_date, avg_score
     FROM (
         SELECT mid, if(
-            regexp_full_match(issue, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}') AND issue NOT LIKE '%0000',
+            regexp_full_match(issue, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}')
+                AND issue NOT LIKE '%0000',
             try_strptime(issue, '%B %d, %Y')::DATE, NULL
         ) AS issue_date
         FROM {CATALOGUE}

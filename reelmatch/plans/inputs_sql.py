@@ -17,7 +17,8 @@ def decimal_sql(text: str) -> str:
     """A finite decimal number, or null."""
     number = f"try_cast({trimmed_sql(text)} AS DOUBLE)"
     form = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
-    return f"if(regexp_full_match({trimmed_sql(text)}, {form}) AND isfinite({number}), {number}, NULL)"
+    is_decimal = f"regexp_full_match({trimmed_sql(text)}, {form})"
+    return f"if({is_decimal} AND isfinite({number}), {number}, NULL)"
 
 
 def pieces_sql(text: str, separator: str) -> str:

@@ -59,7 +59,7 @@ def offline_list_quality(spark: SparkSession, data_dir: str, n: int = LIST_SIZE)
 
 
 def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each kind of list recommends each movie, to find the movies that are never shown."""
+    """How often each kind of list recommends each movie, to find those that are never shown."""
     source = Store(spark, data_dir)
     return quality.catalogue_exposure(
         source.read("movies"),

@@ -9,7 +9,9 @@ from reelmatch.plans.inputs_sql import (
 
 SIMILARITY_EDGES = """
     SELECT mid, pos, item.mid AS sim_mid, item.score AS score
-    FROM (SELECT mid, generate_subscripts(recs, 1) AS pos, unnest(recs) AS item FROM movie_neighbours)
+    FROM (
+        SELECT mid, generate_subscripts(recs, 1) AS pos, unnest(recs) AS item FROM movie_neighbours
+    )
 """
 
 REVERSE_NEIGHBOURS = f"""
@@ -45,7 +47,8 @@ RECOMMENDATION_REASONS = f"""
 
 OFFLINE_LIST_QUALITY = f"""
     WITH liked AS (
-        SELECT uid, mid FROM {TOPIC_EVENTS} GROUP BY uid, mid HAVING last(score ORDER BY ts, seq) > 3
+        SELECT uid, mid FROM {TOPIC_EVENTS}
+        GROUP BY uid, mid HAVING last(score ORDER BY ts, seq) > 3
     ),
     listed AS (
         SELECT owner AS uid, count(*) AS n_listed, count(liked.mid) AS n_found,

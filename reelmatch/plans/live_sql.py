@@ -25,15 +25,17 @@ def _scored_candidates(events: str, triggers: str, edges: str = NEIGHBOUR_ENTRIE
                    count(*) FILTER (recent.score > 3) AS likes,
                    count(*) FILTER (recent.score <= 3) AS dislikes
             FROM candidates c
-            JOIN (SELECT uid, mid, score, unnest(range(step, step + 20)) AS step FROM timeline) recent
-                USING (uid, step)
+            JOIN (
+                SELECT uid, mid, score, unnest(range(step, step + 20)) AS step FROM timeline
+            ) recent USING (uid, step)
             JOIN edges e ON e.owner = c.mid AND e.mid = recent.mid AND e.score > 0.7
             GROUP BY ALL
         ),
         scored AS (
             SELECT *, coalesce(likes, 0) AS n_likes, coalesce(dislikes, 0) AS n_dislikes,
                    round(mean, 6) AS base_score,
-                   round(mean + log10(greatest(likes, 1)) - log10(greatest(dislikes, 1)), 6) AS score
+                   round(mean + log10(greatest(likes, 1)) - log10(greatest(dislikes, 1)), 6)
+                       AS score
             FROM candidates LEFT JOIN hits USING (uid, step, mid)
         )
     """
@@ -86,6 +88,7 @@ REPLAY_HIT_RATE = f"""
     WITH {_scored_candidates(TOPIC_EVENTS, "t.next_mid IS NOT NULL")},
     lists AS (SELECT uid, step, list(mid) AS mids FROM scored WHERE score IS NOT NULL GROUP BY ALL)
     SELECT uid, count(*) AS n_trials, count(mids) AS n_with_list,
-           count(*) FILTER (list_contains(mids, next_mid)) AS n_found, n_found / n_trials AS hit_rate
+           count(*) FILTER (list_contains(mids, next_mid)) AS n_found,
+           n_found / n_trials AS hit_rate
     FROM timeline LEFT JOIN lists USING (uid, step) WHERE next_mid IS NOT NULL GROUP BY uid
 """

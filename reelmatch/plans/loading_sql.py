@@ -33,7 +33,8 @@ LOADED_RATINGS = f"""
 """
 
 LOADED_TAGS = f"""
-    SELECT f[1]::BIGINT AS uid, f[2]::BIGINT AS mid, {trimmed_sql("f[3]")} AS tag, f[4]::BIGINT AS ts
+    SELECT f[1]::BIGINT AS uid, f[2]::BIGINT AS mid, {trimmed_sql("f[3]")} AS tag,
+           f[4]::BIGINT AS ts
     FROM {CHECKED_LINES} WHERE file_name = 'tags.csv' AND reason IS NULL
 """
 

@@ -57,7 +57,7 @@ def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_detail_pages(spark: SparkSession, data_dir: str, n_similar: int = FEED_SIZE) -> DataFrame:
-    """Assemble each requested movie page: score, similar movies, tag count and the viewer's tags."""
+    """Assemble each requested movie page: score, similar movies, tag count and own tags."""
     source = Store(spark, data_dir)
     tags, neighbours = source.read("movie_tags"), source.read("movie_neighbours")
     return lookups.movie_pages(_page_views(source), read_cards(source), tags, neighbours, n_similar)

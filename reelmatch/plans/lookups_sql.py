@@ -43,8 +43,11 @@ OWN_MOVIE_TAGS = f"""
 USER_RATED_MOVIES = f"""
     SELECT username, mid, name, genres, score AS own_score
     FROM accounts JOIN ratings USING (uid) JOIN {CATALOGUE} USING (mid)
-    WHERE isfinite(score) AND username IN (SELECT username FROM service_calls WHERE route = 'myrate')
-    QUALIFY row_number() OVER (PARTITION BY username, mid ORDER BY ts DESC NULLS LAST, score DESC) = 1
+    WHERE isfinite(score)
+        AND username IN (SELECT username FROM service_calls WHERE route = 'myrate')
+    QUALIFY row_number() OVER (
+        PARTITION BY username, mid ORDER BY ts DESC NULLS LAST, score DESC
+    ) = 1
 """
 
 MOVIE_DETAIL_PAGES = f"""

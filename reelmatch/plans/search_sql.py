@@ -65,7 +65,8 @@ FUZZY_GENRE_RESULTS = _best_hundred(f"""
         JOIN (SELECT DISTINCT term FROM words) ON abs(length(typed) - length(term)) <= 2
     ),
     distances AS (
-        SELECT *, levenshtein(translate(typed, alphabet, bytes), translate(term, alphabet, bytes)) AS d
+        SELECT *,
+               levenshtein(translate(typed, alphabet, bytes), translate(term, alphabet, bytes)) AS d
         FROM pairs
     )
     SELECT arg AS query_text, mid,
@@ -88,6 +89,7 @@ TEXT_LOOK_ALIKES = f"""
         FROM picked JOIN postings other USING (field_name, term)
         WHERE other.mid <> picked.mid GROUP BY ALL
     )
-    SELECT mid, sim_mid, row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) AS pos, score
+    SELECT mid, sim_mid,
+           row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) AS pos, score
     FROM scores QUALIFY pos <= 6
 """

@@ -36,7 +36,8 @@ GENRE_TOP_MOVIES = f"""
 POPULARITY_TABLES = f"""
     SELECT 'count' AS kind, 'all' AS grp, mid, n_ratings, NULL::DOUBLE AS avg_score
     FROM ({RATING_COUNTS})
-    UNION ALL SELECT 'month', yearmonth::VARCHAR, mid, n_ratings, NULL FROM ({MONTHLY_RATING_COUNTS})
+    UNION ALL SELECT 'month', yearmonth::VARCHAR, mid, n_ratings, NULL
+    FROM ({MONTHLY_RATING_COUNTS})
     UNION ALL SELECT 'average', 'all', mid, NULL, avg_score FROM {AVERAGES}
     UNION ALL SELECT 'genre', genre, mid, NULL, avg_score
     FROM ({GENRE_TOP_MOVIES}) JOIN {AVERAGES} USING (mid)
@@ -46,7 +47,8 @@ RATING_HISTOGRAM = """
     SELECT username, bucket, bucket / 2 AS stars, coalesce(n_ratings, 0) AS n_ratings
     FROM (SELECT username, uid, unnest(range(1, 11)) AS bucket FROM accounts)
     LEFT JOIN (
-        SELECT uid, least(10, greatest(1, round(score * 2)))::BIGINT AS bucket, count(*) AS n_ratings
+        SELECT uid, least(10, greatest(1, round(score * 2)))::BIGINT AS bucket,
+               count(*) AS n_ratings
         FROM ratings WHERE isfinite(score) GROUP BY ALL
     ) USING (uid, bucket)
 """

@@ -5,7 +5,8 @@ from reelmatch.plans.inputs_sql import SECONDS
 COLLECTION_AUDIT = """
     SELECT 'movies_repeated' AS check_name, count(*) AS n_rows,
            count(*) - count(DISTINCT mid) AS n_bad FROM movies
-    UNION ALL SELECT 'ratings_repeated', count(*), count(*) - count(DISTINCT (uid, mid)) FROM ratings
+    UNION ALL SELECT 'ratings_repeated', count(*),
+        count(*) - count(DISTINCT (uid, mid)) FROM ratings
     UNION ALL SELECT 'ratings_unknown_movie', count(*),
         count(*) FILTER (mid NOT IN (SELECT mid FROM movies)) FROM ratings
     UNION ALL SELECT 'tags_unknown_movie', count(*),

@@ -100,7 +100,7 @@ def stream_movie_statistics(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Keep each movie's live rater count and mean current; a re-rating replaces the earlier score."""
+    """Keep each movie's live rater count and mean current; a re-rating replaces the old score."""
     source, output = open_stores(spark, data_dir, output_dir)
     statistics = LiveMovieStatistics(output)
     net_ratings = events.net_ratings(events.parse_rating_events(rating_stream(source, settings)))

@@ -1,11 +1,9 @@
-"""What Spark's planner knows about the size of a DataFrame, without running it."""
+"""What Spark's planner knows about the size of a DataFrame and of the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BYTES_PER_CORE = 64 * 2**20
-
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The total size of the tables behind `rows`, or None if one of them is of unknown size."""
@@ -14,12 +12,6 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < _settings(rows.sparkSession).defaultSizeInBytes() else None
 
 
-def fills_all_cores(rows: DataFrame) -> bool:
-    """Whether the tables behind `rows` may be large enough to give every core a task."""
-    size = input_bytes(rows)
-    return size is None or size >= _BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate for `rows` itself, the figure by which it decides to broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -30,5 +22,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _settings(spark).autoBroadcastJoinThreshold()
 
 
+def n_cores(rows: DataFrame) -> int:
+    """How many tasks the cluster that will compute `rows` runs at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

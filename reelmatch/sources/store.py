@@ -87,7 +87,8 @@ def open_stores(spark: SparkSession, data_dir: str, output_dir: str | None) -> t
     Jobs never write where they read. A rerun after a stop therefore starts from the same input
     and replaces whatever the stopped run left, so nothing is applied twice.
     """
-    source, output = Store(spark, data_dir), Store(spark, output_dir or scratch_path(spark, "output"))
+    source = Store(spark, data_dir)
+    output = Store(spark, output_dir or scratch_path(spark, "output"))
     if output.layers[0].qualified() in (layer.qualified() for layer in source.layers):
         raise ValueError(f"The output folder must not be an input folder: {output_dir}")
     return source, output

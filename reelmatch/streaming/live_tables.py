@@ -77,7 +77,7 @@ class LiveHotLists:
         self._size = size
 
     def update(self, monthly_counts: DataFrame, batch_id: int) -> None:
-        """Counts only grow, so a month's new list lies within its old list and the changed counts."""
+        """Counts only grow, so a new list lies within the old list and the changed counts."""
         changed = self.counts.upsert(monthly_counts, batch_id)
         listed = self._charts.read(batch_id, wanted=changed).select("yearmonth", F.inline("chart"))
         contenders = (

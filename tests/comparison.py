@@ -34,7 +34,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     floats = [f'"{field.name}"' for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [f'"{name}"' for name in actual.column_names if f'"{name}"' not in floats]
     differences = [f"a.{name} IS DISTINCT FROM e.{name}" for name in exact] + [
-        f"(a.{name} IS DISTINCT FROM e.{name} AND (abs(a.{name} - e.{name}) <= {TOLERANCE}) IS NOT TRUE)"
+        f"(a.{name} IS DISTINCT FROM e.{name}"
+        f" AND (abs(a.{name} - e.{name}) <= {TOLERANCE}) IS NOT TRUE)"
         for name in floats
     ]
     place = f"row_number() OVER (ORDER BY {', '.join(exact + floats)}) AS place"
@@ -43,7 +44,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         connection.register("expected", expected)
         mismatches = connection.sql(f"""
             SELECT a, e
-            FROM (SELECT *, {place} FROM actual) a JOIN (SELECT *, {place} FROM expected) e USING (place)
+            FROM (SELECT *, {place} FROM actual) a
+            JOIN (SELECT *, {place} FROM expected) e USING (place)
             WHERE {" OR ".join(differences)} ORDER BY place LIMIT 2
         """).fetchall()
     assert not mismatches, f"first (actual, expected) rows that differ: {mismatches}"

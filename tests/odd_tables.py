@@ -10,8 +10,26 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelmatch.schemas import MOVIE_TEXTS
+
 LONG, DOUBLE, TEXT = pa.int64(), pa.float64(), pa.string()
 RECS = pa.list_(pa.struct({"mid": LONG, "score": DOUBLE}))
+COLUMNS = {
+    "movies": {"mid": LONG, **dict.fromkeys(MOVIE_TEXTS, TEXT)},
+    "ratings": {"uid": LONG, "mid": LONG, "score": DOUBLE, "ts": LONG},
+    "movie_tags": {"uid": LONG, "mid": LONG, "tag": TEXT, "ts": LONG},
+    "accounts": {"username": TEXT, "uid": LONG, "is_first": pa.bool_()}
+    | {"created_ms": LONG, "pref_genres": pa.list_(TEXT)},
+    "import_lines": {"file_name": TEXT, "line": TEXT},
+    "service_log": {"seq": LONG, "line": TEXT},
+    "rating_topic": {"seq": LONG, "payload": TEXT},
+    "service_calls": {"seq": LONG, "called_ms": LONG, "route": TEXT, "username": TEXT}
+    | {"uid": LONG, "mid": LONG, "score": DOUBLE, "arg": TEXT},
+    "movie_vectors": {"mid": LONG, "features": pa.list_(DOUBLE)},
+    "user_vectors": {"uid": LONG, "features": pa.list_(DOUBLE)},
+    "movie_neighbours": {"mid": LONG, "recs": RECS},
+    "user_lists": {"uid": LONG, "offline_recs": RECS, "stream_recs": RECS},
+}
 
 MIDS = [*range(1, 61), 0, -7, 2**40, 2**63 - 1]
 UIDS = [*range(1, 25), 2112, -5, -(2**63), 2**35]
@@ -19,138 +37,37 @@ NAMES = [*(f"user{n}" for n in range(26)), "Aa", "USER1", "user1 ", "", "zoë 
 NEW_NAMES = ["abc", "BB", "polygenelubricants", "AaAa", "BBBB", "🎬 fan", " ", "user1", None]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 STARS = [0.5, 1.0, 2.5, 3.0, 3.0, 3.5, 4.0, 4.5, 5.0, 5.0, 3.25, 0.0, -0.5, 7.0]
+POINTS = [1.0, 6.0, 7.0, 7.25, 10.0, -7.25, -0.001, 0.0]
+SIMILARITIES = [0.65, 0.7, 0.7, 0.75, 0.8, 0.9, 0.9, 0.95]
 TIMES = [None, -86_401, 0, 1_577_835_000, 1_577_835_000_999, 1_706_745_599, 1_706_745_600, 10**11]
-WORDS = "harbor Harbor light night pilot the the the of of café 映画 42 r2d2 don't 𝒜rt x² a_b".split()
-TAGS = ["b", "a", "B", "", " slow burn ", "x|y", "a,b", '"odd"', "🎬", "￮", "night pilot", None]
-GENRE_TEXTS = [
-    *["Drama", "Drama|Comedy", "Comedy|Drama", "Action|Sci-Fi", "Science Fiction|War"] * 2,
-    *["MUSICAL", "Drama|drama", "|Crime||Horror|", " Tv movie", "Post-War\tRomance", "||", "", None],
-]
-ISSUES = [
-    *["March 3, 2001", "march 03, 2001", "SEPTEMBER 1, 1990", "April 1, 2010", "February 29, 2020"],
-    *["February 30, 2001", "Mar 3, 2021", "March 3, 2022\n", " May 1, 2023", "2024-01-01", "", None],
-]
-BAD_INTEGERS = ["x12", "12.0", " 12", "", "9223372036854775808", "١٢", "+12", "012", "\ufeff12"]
-ODD_DECIMALS = ["3,5", "NaN", "Infinity", "1e999", "3.5f", "0x1p2", ".", " 4.5\t", "+.5", "5.", "35e-1"]
+WORDS = "harbor Harbor light night pilot the the the of of café 映画 42 don't 𝒜rt x² a_b".split()
+TAGS = ["b", "a", "B", "", " slow burn ", "x|y", "a,b", '"odd"', "🎬", "￮", "night pilot"]
+GENRE_TEXTS = ["Drama", "Drama|Comedy", "Comedy|Drama", "Action|Sci-Fi", "Science Fiction|War"] * 2
+GENRE_TEXTS += ["MUSICAL", "Drama|drama", "|Crime||Horror|", " Tv movie", "Post-War\tRomance"]
+GENRE_TEXTS += ["||", "", None]
+ISSUES = ["March 3, 2001", "march 03, 2001", "SEPTEMBER 1, 1990", "February 29, 2020", "", None]
+ISSUES += ["February 30, 2001", "Mar 3, 2021", "March 3, 2022\n", " May 1, 2023", "2024-01-01"]
+ODD_INTEGERS = ["x12", "12.0", " 12", "", "9223372036854775808", "١٢", "+12", "012", "\ufeff12"]
+ODD_DECIMALS = ["3,5", "NaN", "Infinity", "1e999", "3.5f", "0x1p2", "."]
+ODD_DECIMALS += [" 4.5\t", "+.5", "5.", "35e-1"]
+ODD_VECTORS = [None, [], [1.0] * 31, [0.0] * 32, [None] * 32, [math.nan] * 32, [-1.0] * 32]
+PREFERENCES = ["Drama", "Science fiction", "Tv movie", "War", "drama", " Drama", "", None]
+CHOICES = ["Drama", "War,Comedy", "Science fiction,,", ",Drama", ",", "", " Drama"]
+TYPOS = ["drama", "DRAMMA", "drma", "darma", "rama", "xxcomedy", "omed", "romnace", "dräma"]
+TYPOS += ["🎬rama", "tv", "t", "wa", "wir", "sci-fi", " drama", "science fiction", ""]
+ROUTES = ["rate"] * 6 + ["newtag", "register", "pref"] * 2
+ROUTES += "search genres info tag mytag login myrate find_user find_rating".split()
+ROUTES += "remove_movie remove_rating remove_tag remove_user".split()
 
 
 def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
     """All input tables. About a third of the rows go to the first user and the first movie."""
-    chance = random.Random(seed)
-    pick = chance.choice
-
-    def hot(values):
-        return values[0] if chance.random() < 1 / 3 else pick(values)
-
-    def mostly(value, odd_values):
-        return pick(odd_values) if chance.random() < 0.08 else value
-
-    def prose(length):
-        return mostly(" ".join(chance.choices(WORDS, k=length)), [None, "", "?!"])
-
-    def recs(length):
-        scores = [0.65, 0.7, 0.7, 0.75, 0.8, 0.9, 0.9, 0.95]
-        entries = [(mostly(hot(MIDS), [None]), mostly(pick(scores), ODD_NUMBERS)) for _ in range(length)]
-        return mostly([mostly(entry, [None]) for entry in entries], [None, []])
-
-    def line(separator, third, odd_thirds):
-        ids = (mostly(hot(values), BAD_INTEGERS) for values in (UIDS, MIDS))
-        ts = mostly(1_709_251_190 + chance.randrange(20), [*BAD_INTEGERS, -1, 2**62, "5\r"])
-        fields = [*ids, mostly(third, odd_thirds), ts, "extra"]
-        return separator.join(map(str, fields[: mostly(4, [0, 1, 3, 5])]))
-
-    def vectors(ids):
-        centres = [[chance.gauss(0.2, 1) for _ in range(32)] for _ in range(2)]
-        odd = [None, [], [1.0] * 31, [0.0] * 32, [None] * 32, [math.nan] * 32, [-1.0] * 32]
-        near = ([round(x + chance.gauss(0, 0.6), 3) for x in pick(centres)] for _ in ids)
-        return list(zip(ids, [*odd, *(hot([centres[0], *[own] * 9]) for own in near)]))
-
-    def call(seq):
-        route = pick(["rate"] * 6 + ["newtag", "register", "pref"] * 2 + _OTHER_ROUTES)
-        is_new = route == "register" or (route == "pref" and chance.random() < 0.5)
-        username = pick(NEW_NAMES) if is_new else mostly(hot(NAMES), [None, "nobody"])
-        arg = pick(_ARGUMENTS.get(route, TAGS)) if route != "search" else prose(chance.randint(1, 4))
-        score = mostly(pick([1.0, 6.0, 7.0, 7.25, 10.0, -7.25, -0.001, 0.0]), ODD_NUMBERS)
-        uid, mid = (mostly(hot(values), [None, 999]) for values in (UIDS, MIDS))
-        called_ms = mostly(1_709_251_190_000 + 400 * chance.randrange(30), [-1])
-        return seq, called_ms, route, username, uid, mid, score, arg
-
-    def movie(mid):
-        texts = prose(2), prose(chance.randint(1, 12)), "90 minutes", pick(ISSUES), "1998", None
-        return mid, *texts, hot(GENRE_TEXTS), prose(3), prose(1)
-
-    def movie_line():
-        texts = (f" {text or ''}\t".replace("\n", "") for text in movie(0)[1:])
-        fields = [str(mostly(hot(MIDS), BAD_INTEGERS)), *texts, "extra"]
-        return "^".join(fields[: mostly(10, [0, 9, 11])]) + pick(["", "\r"])
-
-    def payload():
-        return line("|", pick(STARS), ODD_DECIMALS)
-
-    def log_line():
-        marker = "MOVIE_RATING_PREFIX:"
-        return f"INFO {mostly(marker, [marker * 2, marker.lower(), marker[:-1], ''])} {payload()}\r"
-
-    def preferences():
-        choices = ["Drama", "Science fiction", "Tv movie", "War", "drama", " Drama", "", None]
-        return mostly(chance.choices(choices, k=chance.randint(1, 4)), [None, []])
-
-    movies = [movie(mid) for mid in MIDS if mid not in (2, 3)]
-    ratings = [(hot(UIDS[:-6]), hot(MIDS), mostly(pick(STARS), ODD_NUMBERS), pick(TIMES)) for _ in range(260)]
-    ratings += [(uid, pick(MIDS), 4.0, 0) for uid in UIDS[-4:]] + ratings[:1] * 30
-    arrival = chance.sample(range(5000), 900)
-    files = {
-        "movies.csv": movie_line,
-        "ratings.csv": lambda: line("^", pick(STARS), ODD_DECIMALS).replace("\r^", "^"),
-        "tags.csv": lambda: line(",", pick(TAGS[:-1]), ["\t"]).replace("\r,", ","),
-        "notes.txt": lambda: "1^2^3^4",
-    }
-    lines = [(name, "\ufeff1^2^3^4") for name in files] + [("ratings.csv", f"1^1^4^{2**62}")]
-    lines += [(name, make()) for name, make in files.items() for _ in range(150)]
-    texts = "name descri timelong issue shoot language genres actors directors".split()
+    maker = _RowMaker(seed)
     return {
-        "movies": _table(movies + movies[:5], mid=LONG, **dict.fromkeys(texts, TEXT)),
-        "ratings": _table(ratings, uid=LONG, mid=LONG, score=DOUBLE, ts=LONG),
-        "movie_tags": _table(
-            [(hot(UIDS), hot(MIDS), pick(TAGS), pick(TIMES)) for _ in range(150)],
-            uid=LONG,
-            mid=LONG,
-            tag=TEXT,
-            ts=LONG,
-        ),
-        "accounts": _table(
-            [(name, uid, pick([True, False]), pick([1, 2]), preferences()) for name, uid in zip(NAMES, UIDS * 2)],
-            username=TEXT,
-            uid=LONG,
-            is_first=pa.bool_(),
-            created_ms=LONG,
-            pref_genres=pa.list_(TEXT),
-        ),
-        "import_lines": _table(lines, file_name=TEXT, line=TEXT),
-        "service_log": _table([(seq, log_line()) for seq in arrival[:80]], seq=LONG, line=TEXT),
-        "rating_topic": _table(
-            [(seq, mostly(payload(), [None])) for seq in arrival[:400]], seq=LONG, payload=TEXT
-        ),
-        "service_calls": _table(
-            map(call, arrival),
-            seq=LONG,
-            called_ms=LONG,
-            route=TEXT,
-            username=TEXT,
-            uid=LONG,
-            mid=LONG,
-            score=DOUBLE,
-            arg=TEXT,
-        ),
-        "movie_vectors": _table(vectors(MIDS[10:] + MIDS[:5]), mid=LONG, features=pa.list_(DOUBLE)),
-        "user_vectors": _table(vectors(UIDS[5:] + UIDS[:2]), uid=LONG, features=pa.list_(DOUBLE)),
-        "movie_neighbours": _table([(mid, recs(pick([3, 20, 90]))) for mid in MIDS], mid=LONG, recs=RECS),
-        "user_lists": _table(
-            [(uid, recs(pick([2, 60])), recs(pick([1, 9]))) for uid in UIDS[::2]],
-            uid=LONG,
-            offline_recs=RECS,
-            stream_recs=RECS,
-        ),
+        name: pa.Table.from_pylist(
+            [dict(zip(columns, row)) for row in getattr(maker, name)()], pa.schema(columns)
+        )
+        for name, columns in COLUMNS.items()
     }
 
 
@@ -162,19 +79,108 @@ def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
-_OTHER_ROUTES = """
-    search genres info tag mytag login myrate find_user find_rating
-    remove_movie remove_rating remove_tag remove_user
-""".split()
-
-_ARGUMENTS = {
-    "pref": ["Drama", "War,Comedy", "Science fiction,,", ",Drama", ",", "", " Drama", None],
-    "genres": [
-        *["drama", "DRAMMA", "drma", "darma", "rama", "xxcomedy", "omed", "romnace", "dräma", "🎬rama"],
-        *["tv", "t", "wa", "wir", "sci-fi", " drama", "science fiction", "", None],
-    ],
-}
-
-
-def _table(rows, **types: pa.DataType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+class _RowMaker(random.Random):
+    """Has one method per table, which gives that table's rows."""
+
+    def movies(self):
+        rows = [(mid, *self._movie_texts()) for mid in MIDS if mid not in (2, 3)]
+        return rows + rows[:5]
+
+    def ratings(self):
+        for _ in range(260):
+            score = self._mostly(self.choice(STARS), ODD_NUMBERS)
+            yield self._hot(UIDS[:-6]), self._hot(MIDS), score, self.choice(TIMES)
+        yield from ((uid, self.choice(MIDS), 4.0, 0) for uid in UIDS[-4:])
+        yield from [(2, 1, 3.5, 0)] * 30
+
+    def movie_tags(self):
+        for _ in range(150):
+            yield self._hot(UIDS), self._hot(MIDS), self.choice([*TAGS, None]), self.choice(TIMES)
+
+    def accounts(self):
+        for name, uid in zip(NAMES, UIDS * 2):
+            genres = self._mostly(self.choices(PREFERENCES, k=self.randint(1, 4)), [None, []])
+            yield name, uid, self.choice([True, False]), self.choice([1, 2]), genres
+
+    def import_lines(self):
+        yield "ratings.csv", "\ufeff1^2^3^4"
+        yield "ratings.csv", f"1^1^4^{2**62}"
+        yield "notes.txt", "1^2^3^4"
+        for _ in range(150):
+            texts = (f" {text or ''}\t".replace("\n", "") for text in self._movie_texts())
+            fields = [str(self._mostly(self._hot(MIDS), ODD_INTEGERS)), *texts, "extra"]
+            ending = self.choice(["", "\r"])
+            yield "movies.csv", "^".join(fields[: self._mostly(10, [0, 9, 11])]) + ending
+            yield "ratings.csv", self._line("^", STARS, ODD_DECIMALS) + ending
+            yield "tags.csv", self._line(",", TAGS, ["\t"]) + ending
+
+    def service_log(self):
+        marker = "MOVIE_RATING_PREFIX:"
+        for seq in self._arrivals(80):
+            start = self._mostly(marker, [marker * 2, marker.lower(), marker[:-1], ""])
+            yield seq, f"INFO {start} {self._line('|', STARS, ODD_DECIMALS)}\r"
+
+    def rating_topic(self):
+        for seq in self._arrivals(400):
+            payload = self._line("|", STARS, ODD_DECIMALS)
+            yield seq, self._mostly(payload, [None, payload + "\r"])
+
+    def service_calls(self):
+        for seq in self._arrivals(900):
+            route = self.choice(ROUTES)
+            called_ms = self._mostly(1_709_251_190_000 + 400 * self.randrange(30), [-1])
+            username = self._mostly(self._hot(NAMES), [None, "nobody"])
+            if route == "register" or (route == "pref" and self.random() < 0.5):
+                username = self.choice(NEW_NAMES)
+            uid, mid = (self._mostly(self._hot(ids), [None, 999]) for ids in (UIDS, MIDS))
+            score = self._mostly(self.choice(POINTS), ODD_NUMBERS)
+            texts = {"pref": CHOICES, "genres": TYPOS, "search": [self._prose(4)]}.get(route, TAGS)
+            arg = self._mostly(self.choice(texts), [None])
+            yield seq, called_ms, route, username, uid, mid, score, arg
+
+    def movie_vectors(self):
+        return self._vectors(MIDS[10:] + MIDS[:5])
+
+    def user_vectors(self):
+        return self._vectors(UIDS[5:] + UIDS[:2])
+
+    def movie_neighbours(self):
+        return [(mid, self._recs([3, 20, 90])) for mid in MIDS]
+
+    def user_lists(self):
+        return [(uid, self._recs([2, 60]), self._recs([1, 9])) for uid in UIDS[::2]]
+
+    def _hot(self, values):
+        return values[0] if self.random() < 1 / 3 else self.choice(values)
+
+    def _mostly(self, value, odd_values):
+        return self.choice(odd_values) if self.random() < 0.08 else value
+
+    def _arrivals(self, count):
+        return self.sample(range(5000), count)
+
+    def _prose(self, max_words):
+        words = self.choices(WORDS, k=self.randint(1, max_words))
+        return self._mostly(" ".join(words), [None, "", "?!"])
+
+    def _movie_texts(self):
+        story = self._prose(2), self._prose(12), "90 minutes", self.choice(ISSUES), "1998", None
+        return *story, self._hot(GENRE_TEXTS), self._prose(4), self._prose(1)
+
+    def _line(self, separator, thirds, odd_thirds):
+        uid, mid = (self._mostly(self._hot(ids), ODD_INTEGERS) for ids in (UIDS, MIDS))
+        ts = self._mostly(1_709_251_190 + self.randrange(20), [*ODD_INTEGERS, -1, 2**62])
+        fields = [uid, mid, self._mostly(self.choice(thirds), odd_thirds), ts, "extra"]
+        return separator.join(map(str, fields[: self._mostly(4, [0, 1, 3, 5])]))
+
+    def _recs(self, lengths):
+        def entry():
+            score = self._mostly(self.choice(SIMILARITIES), ODD_NUMBERS)
+            return self._mostly((self._mostly(self._hot(MIDS), [None]), score), [None])
+
+        return self._mostly([entry() for _ in range(self.choice(lengths))], [None, []])
+
+    def _vectors(self, ids):
+        centres = [[self.gauss(0.2, 1) for _ in range(32)] for _ in range(2)]
+        near = ([round(x + self.gauss(0, 0.6), 3) for x in self.choice(centres)] for _ in ids)
+        return zip(ids, [*ODD_VECTORS, *(self._hot([centres[0], *[own] * 9]) for own in near)])

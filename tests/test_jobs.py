@@ -87,11 +87,12 @@ def test_submitting_ratings_twice_stores_them_once(spark, odd_dir, tmp_path):
     first = changes.rating_submission_job(spark, odd_dir, str(tmp_path / "1")).toArrow()
     rerun = changes.rating_submission_job(spark, odd_dir, str(tmp_path / "1"))
     assert_same_rows(rerun.toArrow(), first)
-    reapplied = changes.rating_submission_job(spark, [str(tmp_path / "1"), odd_dir], str(tmp_path / "2"))
+    reapplied = changes.rating_submission_job(spark, [str(tmp_path / "1"), odd_dir])
     assert_same_rows(reapplied.drop("outcome").toArrow(), first.drop("outcome"))
 
     logged = sorted(text_lines(tmp_path / "1" / "rating_log"))
-    assert logged == sorted(row.line for row in changes.emit_rating_events(spark, odd_dir).collect())
+    emitted = changes.emit_rating_events(spark, odd_dir).collect()
+    assert logged == sorted(event.line for event in emitted)
     refused = spark.read.parquet(str(tmp_path / "1" / "quarantine" / "rate_calls.parquet"))
     n_calls = run_sql("FROM service_calls WHERE route = 'rate'", odd_dir).num_rows
     assert refused.count() + len(logged) == n_calls
@@ -134,8 +135,10 @@ def test_a_loop_keeps_only_its_latest_checkpoint(spark):
 
 
 def test_registering_again_creates_no_second_account(spark, odd_dir, tmp_path):
-    assert not changes.user_registration_job(spark, odd_dir, str(tmp_path)).where("accepted").isEmpty()
-    assert changes.user_registration_job(spark, [str(tmp_path), odd_dir]).where("accepted").isEmpty()
+    first = changes.user_registration_job(spark, odd_dir, str(tmp_path))
+    second = changes.user_registration_job(spark, [str(tmp_path), odd_dir])
+    assert not first.where("accepted").isEmpty()
+    assert second.where("accepted").isEmpty()
 
 
 def test_feeds_read_stored_statistics(spark, odd_dir, tmp_path):
@@ -149,7 +152,8 @@ def test_home_pages_hold_the_shelves_in_order(spark, odd_dir, tmp_path):
     shelves = feeds.home_page_shelves(spark, odd_dir, str(tmp_path))
     slots = []
     for page in map(json.loads, text_lines(tmp_path / "home_pages.json")):
-        assert [s["shelf"] for s in page["shelves"]] == ["guess", "wish", "hot", "most_rated", "newest"]
+        names = [shelf["shelf"] for shelf in page["shelves"]]
+        assert names == ["guess", "wish", "hot", "most_rated", "newest"]
         for shelf in page["shelves"]:
             movies = [tuple(movie.values()) for movie in shelf["movies"]]
             assert movies == sorted(movies)
@@ -165,13 +169,15 @@ def test_published_files_hold_every_record(spark, odd_dir, tmp_path):
     assert counts["documents", "ratings"] == run_sql("FROM ratings", odd_dir).num_rows
 
     bulk = [json.loads(line) for line in text_lines(tmp_path / "serving" / "search" / "movies")]
-    assert [int(action["index"]["_id"]) for action in bulk[::2]] == [doc["mid"] for doc in bulk[1::2]]
+    for action, document in zip(bulk[::2], bulk[1::2], strict=True):
+        assert action == {"index": {"_index": "movies", "_id": str(document["mid"])}}
     assert sorted(document["mid"] for document in bulk[1::2]) == mids
 
     commands = text_lines(tmp_path / "serving" / "key_value" / "recent_ratings")
     expected = run_sql(
         f"""
-        SELECT 'RPUSH uid:' || uid || ' ' || string_agg(mid || ':' || score, ' ' ORDER BY pos) AS push
+        SELECT concat('RPUSH uid:', uid, ' ', string_agg(mid || ':' || score, ' ' ORDER BY pos))
+            AS push
         FROM ({streams_sql.RECENT_RATINGS}) GROUP BY uid ORDER BY push
         """,
         odd_dir,
@@ -205,7 +211,8 @@ def test_the_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monk
     published = {(row.store, row.collection): row.n_records for row in refresh().collect()}
     assert releases.newest_complete() == 1
     assert all(published.values())
-    assert published["documents", "ratings"] == run_sql(loading_sql.LOADED_RATINGS, odd_dir).num_rows
+    n_loaded = run_sql(loading_sql.LOADED_RATINGS, odd_dir).num_rows
+    assert published["documents", "ratings"] == n_loaded
     release = Store(spark, (releases / 1).path)
     lists = release.read("user_recs").selectExpr("uid", "inline(recs)")
     assert_same_rows(lists.toArrow(), run_sql(factors_sql.USER_RECS, release.root).drop("pos"))
@@ -215,14 +222,16 @@ def test_live_lists_and_feeds_follow_from_the_fresh_model(spark, odd_dir, tmp_pa
     feed = workflows.learned_live_recommendations(spark, odd_dir, str(tmp_path / "out"), 32, 2)
 
     # The same feed by brute force: whole cosine lists, live lists from them, then the blend.
-    tables = odd_tables()
-    entries = "list(struct_pack(mid := {}, score := score))"
-    tables["movie_neighbours"] = run_sql(
-        f"SELECT mid, {entries.format('sim_mid')} AS recs FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid",
-        tmp_path / "out",
-    )
+    whole_lists = f"""
+        SELECT mid, list(struct_pack(mid := sim_mid, score := score)) AS recs
+        FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
+    """
+    tables = odd_tables() | {"movie_neighbours": run_sql(whole_lists, tmp_path / "out")}
     folder = write_tables(tmp_path / "expected", tables)
-    live_lists = f"SELECT uid, {entries.format('mid')} AS stream_recs FROM ({live_sql.LISTS_FROM_TOPIC}) GROUP BY uid"
+    live_lists = f"""
+        SELECT uid, list(struct_pack(mid := mid, score := score)) AS stream_recs
+        FROM ({live_sql.LISTS_FROM_TOPIC}) GROUP BY uid
+    """
     seeding = f"""
         SELECT uid, mid, score, if(ts >= 100000000000, ts // 1000, ts) AS ts FROM ratings
         UNION ALL SELECT uid, mid, NULL, ts FROM {live_sql.TOPIC_EVENTS}
@@ -235,7 +244,8 @@ def test_live_lists_and_feeds_follow_from_the_fresh_model(spark, odd_dir, tmp_pa
 
 
 def test_the_command_line_runs_a_plan_with_options(spark, odd_dir, tmp_path):
-    command = ["most_rated_feed", "--data-dir", odd_dir, "--n", "1", "--result", str(tmp_path / "top")]
+    options = ["--n", "1", "--result", str(tmp_path / "top")]
+    command = ["most_rated_feed", "--data-dir", odd_dir, *options]
     cli.run(spark, cli.build_parser().parse_args(command))
     assert [row.mid for row in spark.read.parquet(str(tmp_path / "top")).collect()] == [1]
 

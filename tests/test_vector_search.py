@@ -24,6 +24,8 @@ from reelmatch.sources.scratch import materialize_all
 from reelmatch.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
 
+SCORES_NEAR_BOUNDS = [-np.inf, -1, 0, 4e-7, 6e-7, 0.6, 0.6000004, 0.6000006, 0.9, 1, 7e12]
+
 
 def scores_by_pair(table: pa.Table) -> dict:
     left, right = (table[at].to_pylist() for at in (0, 1))
@@ -37,7 +39,7 @@ def scores_by_pair(table: pa.Table) -> dict:
     arrays(
         float,
         array_shapes(min_dims=2, max_dims=2, min_side=0, max_side=70),
-        elements=st.sampled_from([-np.inf, -1, 0, 4e-7, 6e-7, 0.6, 0.6000004, 0.6000006, 0.9, 1, 7e12]),
+        elements=st.sampled_from(SCORES_NEAR_BOUNDS),
     ),
     st.sampled_from([0.0, 0.6]),
     st.sampled_from([None, 1, 2, 20]),

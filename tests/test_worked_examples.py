@@ -31,7 +31,8 @@ def evaluate(spark, function, value_type, values):
         (text.genre_words, "string", {"": [""], None: [""]}),
         (numeric.parse_integer, "string", {"+07": 7, "7\n": None, " 7": None, "7.0": None}),
         (numeric.parse_integer, "string", {str(-(2**63)): -(2**63), str(2**63): None}),
-        (numeric.parse_decimal, "string", {" 35e-1\t": 3.5, "3.5d": None, "NaN": None, "1e999": None}),
+        (numeric.parse_decimal, "string", {" 35e-1\t": 3.5, "3.5d": None}),
+        (numeric.parse_decimal, "string", {"NaN": None, "1e999": None}),
         (numeric.format_score, "double", {5.0: "5.0", 3.5: "3.5", 3.63: "3.63", 1e7: "10000000.0"}),
         (numeric.round_score, "double", {3.5078125: 3.507813, -3.5078125: -3.507813, 1e308: 1e308}),
         (dates.whole_seconds, "bigint", {1999: 1, -1: -1, -1000: -1}),
@@ -71,7 +72,8 @@ def test_the_highest_score_has_its_own_histogram_bucket(spark):
 @pytest.mark.parametrize(("order", "mids"), [("date", [2, 1, 3]), ("text", [1, 2, 3])])
 def test_newest_movies(spark, order, mids):
     issues = [(1, "September 1, 1990"), (2, "April 1, 2010"), (3, "")]
-    chart = statistics.newest_movies(spark.createDataFrame(issues, "mid long, issue string"), 5, order)
+    movies = spark.createDataFrame(issues, "mid bigint, issue string")
+    chart = statistics.newest_movies(movies, 5, order)
     assert [row.mid for row in chart.orderBy("pos").collect()] == mids
 
 
