@@ -32,6 +32,15 @@ def round_score(value: Column) -> Column:
     return F.when(F.abs(value) < 1e10, F.round(value * SCORE_SCALE) / SCORE_SCALE).otherwise(value)
 
 
+def round_decimal_mean(value: Column) -> Column:
+    """`round_score` for a mean of a few short decimals.
+
+    Such a mean often lies exactly on a half. The error of adding it up is rounded away first, or
+    it would decide the direction.
+    """
+    return F.round(F.round(value, 11), 6)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division that rounds down, also for negative values."""
     quotient = F.call_function("div", value, F.lit(divisor))

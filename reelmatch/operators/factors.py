@@ -110,14 +110,21 @@ def item_similarity(
     if formula == "cosine" and k is None:
         return _both_ways(exact_pairs(unit_vectors(vectors), threshold))
     owners, listed = unit_vectors(vectors), _scaled(vectors, formula)
-    # A movie may match itself, so one more than k is fetched.
-    matches = exact_matches(owners, listed, threshold, None if k is None else k + 1)
-    return other_movies(matches, k)
+    return other_movies(exact_matches(owners, listed, threshold, _with_self(k)), k)
 
 
-def neighbour_lists(vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS) -> DataFrame:
-    """Each movie's `k` most similar movies, or with None all of them, as the nested list `recs`."""
-    return pack_recs(item_similarity(vectors, k=k), "mid", "sim_mid")
+def neighbour_lists(
+    vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS, recall: float = 1.0
+) -> DataFrame:
+    """Each movie's `k` most similar movies, or with None all of them, as the nested list `recs`.
+
+    With a `recall` below 1 they are searched approximately.
+    """
+    if recall >= 1:
+        return pack_recs(item_similarity(vectors, k=k), "mid", "sim_mid")
+    units = materialize(unit_vectors(vectors), "unit-vectors")
+    matches = approximate_matches(units, units, MIN_SIMILARITY, _with_self(k), recall)
+    return pack_recs(other_movies(matches, k), "mid", "sim_mid")
 
 
 def approx_item_similarity(
@@ -146,6 +153,11 @@ def other_movies(matches: DataFrame, k: int | None) -> DataFrame:
     return ranked.select("mid", "sim_mid", "pos", "score")
 
 
+def _with_self(k: int | None) -> int | None:
+    """How many matches to fetch for `k` neighbours, since a movie may match itself."""
+    return None if k is None else k + 1
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     directions = F.stack(F.lit(2), "id", "match", "match", "id").alias("mid", "sim_mid")
     return pairs.select(directions, "score")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import collect_in_order, entry, or_empty
-from reelmatch.functions.numeric import round_score
+from reelmatch.functions.numeric import round_decimal_mean, round_score
 from reelmatch.functions.vectors import dot
 from reelmatch.operators.events import EVENT_ORDER
 from reelmatch.operators.factors import MIN_SIMILARITY, SERVED_NEIGHBOURS
@@ -51,22 +51,18 @@ class ListSimilarity:
 
     lists: DataFrame
 
-    def with_reach(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """Add to each `(uid, trigger_mid)` the movie's list `recs`, and the `reach` needed of it.
+    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """For each `(uid, trigger_mid)`, the neighbours that can be among its best `k` unseen ones.
 
-        A user who has seen n movies can lose at most n entries, so their best `k` unseen ones lie
-        within the first `k` + n.
+        A user who has seen n movies can lose at most n entries, so those lie within the first
+        `k` + n. The long list of a popular movie is thus not opened for each of its many raters.
         """
-        reach = seen.groupBy("uid").agg((F.count("*") + k).alias("reach"))
-        counted = balanced_join(triggers, reach, ["uid"], "left").fillna({"reach": k})
+        counted = balanced_join(triggers, _n_seen(seen), ["uid"], "left")
         lists = self.lists.toDF("trigger_mid", "recs")
-        return balanced_join(counted, lists, ["trigger_mid"], like=triggers)
-
-    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """The entries within reach. A popular movie's long list is not opened for each rater."""
-        within_reach = F.slice("recs", 1, F.least("reach", F.size("recs")).cast("int"))
-        neighbours = F.inline(within_reach).alias("mid", "similarity")
-        return self.with_reach(triggers, seen, k).select("uid", "trigger_mid", neighbours)
+        listed = balanced_join(counted, lists, ["trigger_mid"], like=triggers)
+        reach = F.least(F.zeroifnull("n_seen") + k, F.size("recs")).cast("int")
+        neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
+        return listed.select("uid", "trigger_mid", neighbours)
 
     def close_entries(self, floor: float) -> DataFrame:
         """Each movie's entries above `floor`, as the list `close`."""
@@ -101,9 +97,10 @@ class FactorSimilarity:
     threshold: float = MIN_SIMILARITY
 
     def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        may_run_out = (F.size("recs") >= self.head_size) & (F.col("reach") > F.size("recs"))
-        demanding = self.heads.with_reach(triggers, seen, k).where(may_run_out)
-        demanding = demanding.select("uid", "trigger_mid")
+        """From the heads, except for users who have seen enough to use a head up."""
+        demanding = triggers.join(
+            _n_seen(seen).where(F.col("n_seen") + k > self.head_size), "uid", "semi"
+        )
         vectors = self.units.toDF("trigger_mid", "features")
         queries = balanced_join(demanding, vectors, ["trigger_mid"], like=triggers)
         queries = queries.select(F.col("uid").alias("id"), "features")
@@ -114,6 +111,7 @@ class FactorSimilarity:
         return listed.unionByName(searched.join(triggers, "uid"))
 
     def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
+        """From the vectors, since a recent movie may lie anywhere in a candidate's list."""
         vectors = self.units.toDF("mid", "features")
         events = histories.select("uid", F.posexplode("history.mid").alias("at", "mid"))
         in_order = collect_in_order(F.col("features"), "at").alias("vectors")
@@ -163,8 +161,8 @@ def score_candidates(
         paired.select(*candidates.columns, hits.alias("hits"))
         .withColumns({"n_likes": n_likes, "mean": F.try_divide(total, F.size("hits"))})
         .withColumn("n_dislikes", F.size("hits") - F.col("n_likes"))
-        .withColumn("base_score", round_score(F.col("mean")))
-        .withColumn("score", round_score(F.col("mean") + boost - penalty))
+        .withColumn("base_score", round_decimal_mean(F.col("mean")))
+        .withColumn("score", round_decimal_mean(F.col("mean") + boost - penalty))
         .drop("hits", "mean")
     )
 
@@ -181,3 +179,7 @@ def live_lists(
     with_hit = F.filter("recs", lambda item: item.score.isNotNull())
     lists = queues.select("uid").join(pack_recs(scores, "uid"), "uid", "left")
     return lists.select("uid", or_empty(with_hit).alias("recs"))
+
+
+def _n_seen(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("uid").agg(F.count("*").alias("n_seen"))

@@ -33,9 +33,9 @@ def _scored_candidates(events: str, triggers: str, edges: str = NEIGHBOUR_ENTRIE
         ),
         scored AS (
             SELECT *, coalesce(likes, 0) AS n_likes, coalesce(dislikes, 0) AS n_dislikes,
-                   round(mean, 6) AS base_score,
-                   round(mean + log10(greatest(likes, 1)) - log10(greatest(dislikes, 1)), 6)
-                       AS score
+                   mean + log10(greatest(likes, 1)) - log10(greatest(dislikes, 1)) AS boosted,
+                   round(mean::DECIMAL(38, 11), 6)::DOUBLE AS base_score,
+                   round(boosted::DECIMAL(38, 11), 6)::DOUBLE AS score
             FROM candidates LEFT JOIN hits USING (uid, step, mid)
         )
     """

@@ -17,7 +17,12 @@ _RUN_NAME = f"reelmatch-{uuid.uuid4().hex}"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach."""
-    return (_run_folder(spark) / f"{label}-{uuid.uuid4().hex}").path
+    context = spark.sparkContext
+    if not _shared_folder(spark):
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmatch-"))
+    return (_shared_folder(spark) / _RUN_NAME / f"{label}-{uuid.uuid4().hex}").path
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
@@ -53,7 +58,8 @@ class LoopCheckpoint:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made. DataFrames that read from it stop working."""
-    _remove_own(_run_folder(spark))
+    if _shared_folder(spark):
+        _remove_own(_shared_folder(spark) / _RUN_NAME)
 
 
 def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
@@ -66,12 +72,6 @@ def _remove_own(folder: Folder) -> None:
     file_system.delete(path, True)
 
 
-def _run_folder(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmatch-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / _RUN_NAME
+def _shared_folder(spark: SparkSession) -> Folder | None:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return Folder(spark, path) if path else None

@@ -32,7 +32,7 @@ class UpsertTable:
 
     def start_from(self, build: Callable[[], DataFrame]) -> None:
         """Store the rows that the table has before its first batch, unless that has been done."""
-        if not (self._snapshots / 0).is_complete():
+        if self._snapshots.newest_complete() is None:
             write_clustered(build(), self._snapshots / 0, self.keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
