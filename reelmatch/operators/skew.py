@@ -52,12 +52,15 @@ def salted_join(
     cheaper table with the same hot keys.
     """
     keys = list(keys)
-    hot = hot_keys(left if like is None else like, keys)
+    probed = left if like is None else like
+    hot = hot_keys(probed, keys)
     if not hot:
         return left.join(right, keys, how)
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
     n_salts = min(MAX_SALTS, 4 * _shuffle_partitions(left))
-    is_hot = F.xxhash64(*keys).isin(hot)
+    # Equal keys of different types hash differently, so both sides are hashed as the probed type.
+    types = dict(probed.dtypes)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(hot)
     # The partition id tells exact copies apart, and unlike a random salt it survives a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.lit(n_salts))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))

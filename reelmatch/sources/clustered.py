@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +18,7 @@ from reelmatch.sources.sizes import input_bytes
 BYTES_PER_BUCKET = 128 * 2**20
 MIN_BUCKETS = 4
 MAX_BUCKETS = 16_384
+MAX_PUSHED_KEYS = 1000
 
 _BUCKETS_MARKER = "_BUCKETS_"
 
@@ -38,18 +39,22 @@ class ClusteredTable:
         """All rows."""
         return self._scan.drop("bucket")
 
-    def read_key(self, value: int | str) -> DataFrame:
-        """The rows of one key."""
-        key = F.lit(value).cast(self._scan.schema[self.key].dataType)
-        in_bucket = F.col("bucket") == _bucket(key, self._n_buckets)
-        return self._scan.where(in_bucket & (F.col(self.key) == key)).drop("bucket")
-
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in `keys`. Only bucket numbers are collected."""
+        """The rows whose key occurs in `keys`.
+
+        Up to `MAX_PUSHED_KEYS` keys become a filter of the scan. Of more, only the bucket numbers
+        are collected, and the keys are joined.
+        """
         key = F.col(self.key).cast(self._scan.schema[self.key].dataType)
-        buckets = keys.agg(F.collect_set(_bucket(key, self._n_buckets))).first()[0]
-        opened = self._scan.where(F.col("bucket").isin(buckets)).drop("bucket")
-        return keep_keys(opened, keys, [self.key])
+        wanted = keys.select(key, _bucket(key, self._n_buckets).alias("bucket"))
+        few = dict(wanted.distinct().take(MAX_PUSHED_KEYS + 1))
+        if len(few) <= MAX_PUSHED_KEYS:
+            return self._open(few.values()).where(F.col(self.key).isin(list(few)))
+        buckets = wanted.agg(F.collect_set("bucket")).first()[0]
+        return keep_keys(self._open(buckets), keys, [self.key])
+
+    def _open(self, buckets: Iterable[int]) -> DataFrame:
+        return self._scan.where(F.col("bucket").isin(set(buckets))).drop("bucket")
 
     @cached_property
     def _scan(self) -> DataFrame:

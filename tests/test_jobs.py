@@ -74,13 +74,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert Folder(spark, path).qualified().startswith(Folder(spark, shared).qualified())
 
 
-def test_reading_one_key_opens_one_bucket(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("max_pushed", [0, 1])
+def test_reading_one_key_opens_one_bucket(spark, odd_dir, tmp_path, monkeypatch, max_pushed):
+    monkeypatch.setattr("reelmatch.sources.clustered.MAX_PUSHED_KEYS", max_pushed)
     ratings = Store(spark, odd_dir).read("ratings")
     table = write_clustered(ratings, Folder(spark, str(tmp_path)), ["uid", "mid"], n_buckets=16)
-    assert_same_rows(table.read_key(1).toArrow(), run_sql("FROM ratings WHERE uid = 1", odd_dir))
-    plan = physical_plan(table.read_key(1))
-    assert "PartitionFilters: [isnotnull(bucket" in plan
-    assert "EqualTo(uid,1)" in plan
+    own = table.read_keys(spark.createDataFrame([(1,)], "uid int"))
+    assert_same_rows(own.toArrow(), run_sql("FROM ratings WHERE uid = 1", odd_dir))
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(own)
+    assert ("EqualTo(uid,1)" in physical_plan(own)) == bool(max_pushed)
 
 
 def test_submitting_ratings_twice_stores_them_once(spark, odd_dir, tmp_path):

@@ -22,7 +22,7 @@ def lopsided(spark):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_balanced_join_returns_the_rows_of_a_plain_one(spark, lopsided, how):
-    right = spark.range(3000).select((F.col("id") % 2000).alias("key"), "id")
+    right = spark.range(3000).select((F.col("id") % 2000).cast("int").alias("key"), "id")
     balanced = skew.balanced_join(lopsided, right, ["key"], how)
     assert_same_rows(balanced.toArrow(), lopsided.join(right, "key", how).toArrow())
 
