@@ -12,79 +12,96 @@ from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import keep_keys
 from reelmatch.sources.clustered import ClusteredTable, write_clustered
 from reelmatch.sources.folders import Folder
+from reelmatch.sources.sizes import input_bytes
 
-BATCHES_PER_SNAPSHOT = 50
+BATCHES_PER_FOLD = 30
+MAX_OVERLAY_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per `keys`: a snapshot, overlaid by the rows of the batches since.
+    """A table with one row per `keys`, of which a batch writes only the rows that it changes.
 
-    A batch writes only the rows that it changes, into a folder named after it. Batches read only
-    what earlier ones wrote, and a finished batch is never written again, so a replay changes
-    nothing. Snapshot n holds the state before batch n, clustered by the first key.
+    Batch n writes `batches/n` and reads only what earlier batches wrote. A finished batch is never
+    written again, so a replay changes nothing. Now and then the batches before n are folded into
+    `overlays/n`, which holds all changes since the last snapshot, or, once those are a large share
+    of the table, into the whole new `snapshots/n`. Both are clustered by the first key.
     """
 
     folder: Folder
     schema: str
     keys: Sequence[str]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    batches_per_fold: int = BATCHES_PER_FOLD
 
     def start_from(self, build: Callable[[], DataFrame]) -> None:
         """Store the rows that the table has before its first batch, unless that has been done."""
-        if self._snapshots.newest_complete() is None:
-            write_clustered(build(), self._snapshots / 0, self.keys)
+        if (self.folder / "snapshots").newest_complete() is None:
+            write_clustered(build(), self.folder / "snapshots" / 0, self.keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace `rows` as the work of one batch, and return a scan of them."""
-        target = self._batches / batch_id
+        target = self.folder / "batches" / batch_id
         if not target.is_complete():
-            rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
-                target.path, mode="overwrite"
-            )
+            stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            stamped.write.parquet(target.path, mode="overwrite")
             target.mark_complete()
-        if batch_id + 1 - (self._snapshots.newest_complete() or 0) >= self.batches_per_snapshot:
-            write_clustered(self.read(batch_id + 1), self._snapshots / (batch_id + 1), self.keys)
-        return self._read_batches([batch_id]).drop("_batch")
+        self._fold_if_due(batch_id + 1)
+        return self._read_batches(range(batch_id, batch_id + 1))
 
     def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The table now or before a batch; with `wanted`, only the rows of its first keys."""
-        snapshot_id = self._snapshots.newest_complete(None if before is None else before + 1)
-        candidates = self._batches.versions() if before is None else range(snapshot_id or 0, before)
-        batch_ids = [
-            batch_id
-            for batch_id in candidates
-            if batch_id >= (snapshot_id or 0) and (self._batches / batch_id).is_complete()
-        ]
-        changes = self._read_batches(batch_ids)
-        if wanted is not None and batch_ids:
-            changes = keep_keys(changes, wanted, self.keys[:1])
-        if len(batch_ids) > 1:
-            changes = top_k(changes, self.keys, [F.desc("_batch")], 1).drop("pos")
-        changes = changes.drop("_batch")
-        if snapshot_id is None:
-            return changes
-
-        snapshot = ClusteredTable(self._snapshots / snapshot_id, self.schema, self.keys[0])
-        old = snapshot.read() if wanted is None else snapshot.read_keys(wanted)
-        return changes.unionByName(old.join(changes, list(self.keys), "anti"))
+        before = self._next_batch() if before is None else before
+        first_batch, folded = self._folded(before)
+        recent = self._read_batches(range(first_batch, before), wanted)
+        return self._lay_over(recent, folded, wanted)
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a restart needs any more, for a retention job."""
-        newest = self._snapshots.newest_complete()
-        kept = (newest and self._snapshots.newest_complete(newest)) or 0
-        parts = (self._snapshots, self._batches)
-        return [(part / n).path for part in parts for n in part.versions() if n < kept]
-
-    @property
-    def _snapshots(self) -> Folder:
-        return self.folder / "snapshots"
-
-    @property
-    def _batches(self) -> Folder:
-        return self.folder / "batches"
-
-    def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        paths = [(self._batches / batch_id).path for batch_id in batch_ids]
+        """The folders that were out of use a whole fold ago, for a retention job to remove."""
+        first_batch, folded = self._folded(self._next_batch() - self.batches_per_fold)
+        parts = (self.folder / name for name in ("batches", "overlays", "snapshots"))
+        older = (part / n for part in parts for n in part.versions() if n < first_batch)
+        return [folder.path for folder in older if folder not in (t.folder for t in folded)]
+
+    def _next_batch(self) -> int:
+        last = (self.folder / "batches").newest_complete()
+        return 0 if last is None else last + 1
+
+    def _folded(self, before: int) -> tuple[int, list[ClusteredTable]]:
+        """The first unfolded batch, and the overlay and snapshot with all earlier ones."""
+        first_batch, tables = -1, []
+        for part in (self.folder / "snapshots", self.folder / "overlays"):
+            version = part.newest_complete(below=before + 1)
+            if version is not None and version > first_batch:
+                first_batch = version
+                tables.insert(0, ClusteredTable(part / version, self.schema, self.keys[0]))
+        return max(first_batch, 0), tables
+
+    def _fold_if_due(self, before: int) -> None:
+        first_batch, folded = self._folded(before)
+        if before - first_batch < self.batches_per_fold:
+            return
+        overlay, snapshot = folded[:-1], folded[-1:]
+        rows = self._lay_over(self._read_batches(range(first_batch, before)), overlay)
+        if snapshot and input_bytes(rows) < MAX_OVERLAY_SHARE * input_bytes(snapshot[0].read()):
+            write_clustered(rows, self.folder / "overlays" / before, self.keys)
+        else:
+            whole = self._lay_over(rows, snapshot)
+            write_clustered(whole, self.folder / "snapshots" / before, self.keys)
+
+    def _read_batches(self, batch_ids: range, wanted: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key that the batches changed."""
+        paths = [(self.folder / "batches" / batch_id).path for batch_id in batch_ids]
         rows = self.folder.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if wanted is not None and paths:
+            rows = keep_keys(rows, wanted, self.keys[:1])
+        if len(paths) > 1:
+            rows = top_k(rows, self.keys, [F.desc("_batch")], 1).drop("pos")
+        return rows.drop("_batch")
+
+    def _lay_over(
+        self, rows: DataFrame, older: Sequence[ClusteredTable], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        for table in older:
+            old = table.read() if wanted is None else table.read_keys(wanted)
+            rows = rows.unionByName(old.join(rows, list(self.keys), "anti"))
+        return rows
