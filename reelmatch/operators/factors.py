@@ -128,11 +128,11 @@ def neighbour_lists(
 
 
 def approx_item_similarity(
-    vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.94, seed: int = 0
+    vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """At least about the share `recall` of the cosine pairs. One found direction gives both."""
+    """About the share `recall` of the cosine pairs. One found direction gives both."""
     units = materialize(unit_vectors(vectors), "unit-vectors")
-    found = approximate_matches(units, units, threshold, None, recall, seed)
+    found = approximate_matches(units, units, threshold, None, recall, seed, symmetric=True)
     lower, higher = F.least("id", "match").alias("id"), F.greatest("id", "match").alias("match")
     pairs = found.where("id != match").groupBy(lower, higher).agg(F.max("score").alias("score"))
     return _both_ways(pairs)

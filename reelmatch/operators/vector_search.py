@@ -72,6 +72,7 @@ def approximate_matches(
     k: int | None = None,
     recall: float = 0.96,
     seed: int = 0,
+    symmetric: bool = False,
 ) -> DataFrame:
     """About the share `recall` of the `exact_matches` of non-zero queries, with exact scores.
 
@@ -79,6 +80,8 @@ def approximate_matches(
     that appeal to its centre. How much appeal is enough is measured on the exact matches of a
     sample of queries. On data without structure the cells thus grow until the search is exact; it
     becomes slower, not worse. Both sides are read several times and should be stored tables.
+
+    With `symmetric`, both sides are one table, and a pair counts as found in either direction.
     """
     spark = queries.sparkSession
     n_queries, n_items = run_together(spark, [queries.count, items.count])
@@ -94,7 +97,9 @@ def approximate_matches(
             lambda: materialize(exact_matches(sample, items, floor, k), "true-matches"),
         ],
     )
-    min_appeal = cells.appeal_quantile(truth, sample, items, 1 - recall)
+    true_pairs = truth.join(sample.toDF("id", "query"), "id")
+    true_pairs = true_pairs.join(items.toDF("match", "item"), "match")
+    min_appeal = cells.appeal_quantile(true_pairs, 1 - recall, symmetric)
     homed, offered = materialize_all(
         queries=cells.with_home_cell(queries), items=cells.with_appealing_cells(items, min_appeal)
     )
@@ -138,8 +143,7 @@ class _Cells:
 
         @F.arrow_udf("int")
         def nearest(features: pa.Array) -> pa.Array:
-            cells = [scores.argmax(axis=1) for scores in self._scores(features)]
-            return pa.array(np.concatenate(cells), pa.int32())
+            return pa.array(self._homes(as_matrix(features)), pa.int32())
 
         return queries.withColumn("cell", nearest("features"))
 
@@ -152,7 +156,7 @@ class _Cells:
                 [
                     (scores >= self.means + min_appeal * self.spreads)
                     | (scores == scores.max(axis=1, keepdims=True))
-                    for scores in self._scores(features)
+                    for scores in self._scores(as_matrix(features))
                 ]
             )
             offsets = np.append(0, chosen.sum(axis=1).cumsum())
@@ -160,26 +164,31 @@ class _Cells:
 
         return items.withColumn("cells", appealing("features"))
 
-    def appeal_quantile(
-        self, matches: DataFrame, queries: DataFrame, items: DataFrame, share: float
-    ) -> float:
-        """The standard score that all but `share` of the matches reach in their query's cell."""
+    def appeal_quantile(self, pairs: DataFrame, share: float, symmetric: bool) -> float:
+        """The appeal that all but `share` of the `(query, item)` pairs reach."""
 
         @F.arrow_udf("double")
-        def appeal(features: pa.Array, cell: pa.Array) -> pa.Array:
-            at = cell.to_numpy()
-            scores = (as_matrix(features) * self.centres[at]).sum(axis=1)
-            return pa.array((scores - self.means[at]) / self.spreads[at])
-
-        homes = self.with_home_cell(queries).select("id", "cell")
-        pairs = matches.join(homes, "id").join(items.withColumnRenamed("id", "match"), "match")
-        appeals = pairs.select(appeal("features", "cell").alias("appeal"))
+        def appeal(query: pa.Array, item: pa.Array) -> pa.Array:
+            queries, items = as_matrix(query), as_matrix(item)
+            appeals = self._appeal(queries, items)
+            if symmetric:
+                appeals = np.maximum(appeals, self._appeal(items, queries))
+            return pa.array(appeals)
+
+        appeals = pairs.select(appeal("query", "item").alias("appeal"))
         quantile = appeals.agg(F.percentile_approx("appeal", share)).first()[0]
         # Without a single match in the sample nothing is known, so every item goes everywhere.
         return -math.inf if quantile is None else quantile - 1e-9
 
-    def _scores(self, features: pa.Array) -> Iterator[np.ndarray]:
-        vectors = as_matrix(features)
+    def _appeal(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Each item's standard score in the home cell of the query in the same row."""
+        homes = self._homes(queries)
+        return (np.vecdot(items, self.centres[homes]) - self.means[homes]) / self.spreads[homes]
+
+    def _homes(self, vectors: np.ndarray) -> np.ndarray:
+        return np.concatenate([scores.argmax(axis=1) for scores in self._scores(vectors)])
+
+    def _scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         for start, stop in steps(len(vectors), len(self.centres)):
             yield vectors[start:stop] @ self.centres.T
 

@@ -90,7 +90,7 @@ def approx_item_similarity(
     spark: SparkSession,
     data_dir: str,
     threshold: float = MIN_SIMILARITY,
-    recall: float = 0.94,
+    recall: float = 0.95,
     rank: int = STORED_RANK,
 ) -> DataFrame:
     """Nearly all similar pairs of movies, for a catalogue too large to compare every pair."""
