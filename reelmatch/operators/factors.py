@@ -61,15 +61,15 @@ def predict_ratings(model: FactorModel, pairs: DataFrame, how: str = "inner") ->
     return with_vectors(pairs, model, how).select(*pairs.columns, prediction)
 
 
-def rmse(predicted: DataFrame, *keys: str) -> DataFrame:
-    """The error of `prediction` against `score`, overall or per `keys`.
+def rmse(predicted: DataFrame) -> DataFrame:
+    """The error of `prediction` against `score`, as one row.
 
     Rows without a prediction or a finite score count as `n_skipped`. `baseline_rmse` is the error
     of predicting the mean of the scored rows.
     """
     score = F.when(F.col("prediction").isNotNull(), finite_or_null(F.col("score")))
-    errors = predicted.select(*keys, score.alias("score"), "prediction")
-    return errors.groupBy(*keys).agg(
+    errors = predicted.select(score.alias("score"), "prediction")
+    return errors.agg(
         F.count("score").alias("n_scored"),
         F.count_if(F.col("score").isNull()).alias("n_skipped"),
         F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2)).alias("rmse"),

@@ -18,6 +18,8 @@ from reelmatch.sources.scratch import materialize
 
 EVENTS_PER_CHUNK = 1000
 
+_TRIGGER = ["uid", "trigger_mid"]
+
 
 def catalogue_exposure(movies: DataFrame, ratings: DataFrame, **lists: DataFrame) -> DataFrame:
     """Per movie: `n_ratings`, how many lists of each kind hold it, and `never_listed`.
@@ -81,35 +83,14 @@ def replay_hit_rate(
     numbered = number_rows(events.drop("score"), ["uid", *EVENT_ORDER])
     chunk_size = max(chunk_size, rules.history_size)
     trials = materialize(_trials(numbered, rules.history_size, chunk_size), "trials")
-
-    rated = keep_keys(ratings.select("uid", "mid"), numbered, ["uid"])
-    seen = (
-        numbered.select("uid", "mid", "row_no")
-        .union(rated.withColumn("row_no", F.lit(-1)))
-        .groupBy("uid", "mid")
-        .agg(F.min("row_no").alias("seen_from"))
-    )
-    # A user's view of a neighbour list is built once, however often they rate that movie.
-    trigger = ["uid", "trigger_mid"]
-    triggers = numbered.select("uid", "mid").toDF(*trigger).distinct()
-    neighbours = similarity.reachable(spread(triggers, *trigger), seen, rules.n_candidates)
-    closest_first = Window.partitionBy(*trigger).orderBy(F.desc("similarity"), "mid")
-    never_seen = F.count_if(F.col("seen_from").isNull()).over(closest_first)
-    options = (
-        neighbours.join(seen, ["uid", "mid"], "left")
-        .where("seen_from IS NULL OR seen_from >= 0")
-        # No list ever reaches past as many never-seen neighbours as it has places.
-        .withColumn("n_never_seen", never_seen)
-        .where(F.col("n_never_seen") <= rules.n_candidates)
-        .groupBy(trigger)
-        .agg(collect_in_order(F.struct("mid", "seen_from"), -F.col("similarity")).alias("options"))
-    )
+    options = _options(numbered, ratings, similarity, rules.n_candidates)
 
     unseen = F.filter(
         "options", lambda item: item.seen_from.isNull() | (item.seen_from >= F.col("row_no"))
     )
     shortlist = F.slice(unseen, 1, rules.n_candidates)["mid"].alias("shortlist")
-    shortlisted = salted_join(trials, options, trigger, "left").select(*trials.columns, shortlist)
+    # A busy user's options can be long, so their trials are shared out at any size of input.
+    shortlisted = salted_join(trials, options, _TRIGGER, "left").select(*trials.columns, shortlist)
     candidates = spread(shortlisted, "row_no").withColumn("mid", F.explode_outer("shortlist"))
     is_listed = F.arrays_overlap("close.mid", "history")
     return (
@@ -130,6 +111,34 @@ def replay_hit_rate(
     )
 
 
+def _options(
+    numbered: DataFrame, ratings: DataFrame, similarity: ListSimilarity, k: int
+) -> DataFrame:
+    """Per user and rated movie, the neighbours that are ever candidates, each with `seen_from`.
+
+    This is built once, however often the user rates that movie. No list of `k` candidates reaches
+    past `k` neighbours that the user never sees, or holds one that they saw before the first event.
+    """
+    rated = keep_keys(ratings.select("uid", "mid"), numbered, ["uid"])
+    seen = (
+        numbered.select("uid", "mid", "row_no")
+        .union(rated.withColumn("row_no", F.lit(-1)))
+        .groupBy("uid", "mid")
+        .agg(F.min("row_no").alias("seen_from"))
+    )
+    triggers = spread(numbered.select("uid", "mid").toDF(*_TRIGGER).distinct(), *_TRIGGER)
+    closest_first = Window.partitionBy(*_TRIGGER).orderBy(F.desc("similarity"), "mid")
+    return (
+        similarity.reachable(triggers, seen, k)
+        .join(seen, ["uid", "mid"], "left")
+        .where("seen_from IS NULL OR seen_from >= 0")
+        .withColumn("n_never_seen", F.count_if(F.col("seen_from").isNull()).over(closest_first))
+        .where(F.col("n_never_seen") <= k)
+        .groupBy(_TRIGGER)
+        .agg(collect_in_order(F.struct("mid", "seen_from"), -F.col("similarity")).alias("options"))
+    )
+
+
 def _trials(numbered: DataFrame, history_size: int, chunk_size: int) -> DataFrame:
     """Each event that has a predecessor, with the movies of the events just before it.
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import round_score
 from reelmatch.operators import factors
 from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
-from reelmatch.operators.factors import LIST_SIZE, MIN_SIMILARITY, STORED_RANK, FactorModel
+from reelmatch.operators.factors import LIST_SIZE, MIN_SIMILARITY, FactorModel
 from reelmatch.plans.inputs import read_model, read_movie_vectors
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
 
 
-def predict_ratings(spark: SparkSession, data_dir: str, rank: int = STORED_RANK) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
     """Score every rated pair of user and movie with the stored model."""
     source = Store(spark, data_dir)
     pairs = source.read("ratings").select("uid", "mid").distinct()
@@ -25,7 +25,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, rank: int = STORED_RANK)
     return predicted.withColumn("prediction", round_score(F.col("prediction")))
 
 
-def model_rmse(spark: SparkSession, data_dir: str, rank: int = STORED_RANK) -> DataFrame:
+def model_rmse(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
     """The stored model's error against the observed ratings, beside that of their mean."""
     source = Store(spark, data_dir)
     ratings = source.read("ratings").drop("ts")
@@ -33,14 +33,14 @@ def model_rmse(spark: SparkSession, data_dir: str, rank: int = STORED_RANK) -> D
 
 
 def user_recs_from_vectors(
-    spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int = STORED_RANK
+    spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int | None = None
 ) -> DataFrame:
     """Each user's highest predicted movies among all movies, without retraining."""
     return factors.user_recs(read_model(Store(spark, data_dir), rank), k)
 
 
 def unseen_user_recs(
-    spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int = STORED_RANK
+    spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int | None = None
 ) -> DataFrame:
     """Each user's highest predicted movies among those in the catalogue that they haven't rated."""
     source = Store(spark, data_dir)
@@ -55,14 +55,14 @@ def approx_user_recs(
     data_dir: str,
     k: int = LIST_SIZE,
     recall: float = 0.96,
-    rank: int = STORED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Nearly exact personal lists, for when scoring all users against all movies costs too much."""
     return factors.approx_user_recs(read_model(Store(spark, data_dir), rank), k, recall)
 
 
 def item_similarity(
-    spark: SparkSession, data_dir: str, threshold: float = MIN_SIMILARITY, rank: int = STORED_RANK
+    spark: SparkSession, data_dir: str, threshold: float = MIN_SIMILARITY, rank: int | None = None
 ) -> DataFrame:
     """All pairs of movies whose vectors have a cosine above the threshold."""
     return factors.item_similarity(read_movie_vectors(Store(spark, data_dir), rank), threshold)
@@ -73,7 +73,7 @@ def item_similarity_top_k(
     data_dir: str,
     k: int = LIST_SIZE,
     threshold: float = MIN_SIMILARITY,
-    rank: int = STORED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Each movie's nearest movies under the cosine and the legacy formula, to compare the two."""
     vectors = read_movie_vectors(Store(spark, data_dir), rank)
@@ -91,7 +91,7 @@ def approx_item_similarity(
     data_dir: str,
     threshold: float = MIN_SIMILARITY,
     recall: float = 0.95,
-    rank: int = STORED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Nearly all similar pairs of movies, for a catalogue too large to compare every pair."""
     vectors = read_movie_vectors(Store(spark, data_dir), rank)

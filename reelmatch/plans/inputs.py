@@ -1,7 +1,7 @@
 """Views of the input store that many plans start from.
 
-Statistics and the search index are read from the store if their jobs have put them there, as in a
-nightly release. Otherwise they are derived from the collections on the spot.
+Statistics, the search index and the lists are read from the tables of the jobs that build them, if
+the store has those. Otherwise they are derived on the spot or taken from the older stored lists.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from reelmatch.operators import statistics
 from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
-from reelmatch.operators.factors import FactorModel, usable_vectors
+from reelmatch.operators.factors import STORED_RANK, FactorModel, usable_vectors
 from reelmatch.operators.search import INDEXED_FIELDS, build_postings
 from reelmatch.operators.skew import spread
 from reelmatch.sources.store import Store
+from reelmatch.streaming.live_lists import LiveLists
 
 
 def read_rating_counts(source: Store) -> DataFrame:
@@ -65,17 +66,37 @@ def read_events(source: Store) -> DataFrame:
     return parse_rating_events(spread(source.read("rating_topic"), "seq"))
 
 
-def read_user_lists(source: Store, column: str) -> DataFrame:
-    """The users who have a stored list in `column`, with that list as `recs`."""
-    return source.read("user_lists").select("uid", F.col(column).alias("recs")).dropna()
+def read_offline_lists(source: Store) -> DataFrame:
+    """The users who have a list from the batch model, with that list as `recs`."""
+    return source.read_or("user_recs", lambda: _stored_lists(source, "offline_recs"))
+
+
+def read_live_lists(source: Store) -> DataFrame:
+    """The users who have a list from live scoring, with that list as `recs`."""
+    table = LiveLists(source).table
+    if table.folder.exists():
+        return table.read().select("uid", "recs")
+    return _stored_lists(source, "stream_recs")
+
 
+def read_rank(source: Store, rank: int | None = None) -> int:
+    """The length of the stored vectors: `rank` if given, or else what their training recorded."""
+    if rank is None and source.location("model_info").exists():
+        rank = source.read("model_info").first().model_rank
+    return rank or STORED_RANK
 
-def read_movie_vectors(source: Store, rank: int) -> DataFrame:
+
+def read_movie_vectors(source: Store, rank: int | None = None) -> DataFrame:
     """The usable movie vectors of the stored factor model."""
-    return usable_vectors(source.read("movie_vectors"), rank)
+    return usable_vectors(source.read("movie_vectors"), read_rank(source, rank))
 
 
-def read_model(source: Store, rank: int) -> FactorModel:
+def read_model(source: Store, rank: int | None = None) -> FactorModel:
     """The usable user and movie vectors of the stored factor model."""
+    rank = read_rank(source, rank)
     users = usable_vectors(source.read("user_vectors"), rank)
     return FactorModel(users, read_movie_vectors(source, rank))
+
+
+def _stored_lists(source: Store, column: str) -> DataFrame:
+    return source.read("user_lists").select("uid", F.col(column).alias("recs")).dropna()

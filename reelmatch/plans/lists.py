@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lists, quality
 from reelmatch.operators.factors import LIST_SIZE
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_events, read_user_lists
+from reelmatch.plans.inputs import read_events, read_live_lists, read_offline_lists
 from reelmatch.sources.store import Store
 
 
@@ -23,7 +23,7 @@ def pack_reverse_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stream_recs(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -> DataFrame:
     """The best entries of each user's stored live list, in order."""
-    return lists.top_recs(read_user_lists(Store(spark, data_dir), "stream_recs"), "uid", n=n)
+    return lists.top_recs(read_live_lists(Store(spark, data_dir)), "uid", n=n)
 
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalogue_exposure(
         source.read("movies"),
         source.read("ratings"),
-        n_offline=read_user_lists(source, "offline_recs"),
-        n_stream=read_user_lists(source, "stream_recs"),
+        n_offline=read_offline_lists(source),
+        n_stream=read_live_lists(source),
         n_similar=source.read("movie_neighbours"),
     )
 
 
 def _offline_recs(source: Store, n: int | None = None) -> DataFrame:
-    return lists.top_recs(read_user_lists(source, "offline_recs"), "uid", n=n)
+    return lists.top_recs(read_offline_lists(source), "uid", n=n)

@@ -39,6 +39,7 @@ TABLES = {
     # Model state.
     "movie_vectors": "mid bigint, features array<double>",
     "user_vectors": "uid bigint, features array<double>",
+    "model_info": "model_rank int",
     "movie_neighbours": f"mid bigint, recs {RECS}",
     "genre_profiles": "mid bigint, profile bigint",
     "profile_similarity": "profile bigint, sim_profile bigint, score double",

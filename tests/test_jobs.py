@@ -8,9 +8,12 @@ import pytest
 from reelmatch import cli
 from reelmatch.plans import (
     changes,
+    factors,
     factors_sql,
     feeds,
     feeds_sql,
+    lists,
+    live,
     live_sql,
     loading,
     loading_sql,
@@ -18,6 +21,7 @@ from reelmatch.plans import (
     statistics_sql,
     storage,
     streams_sql,
+    training,
     workflows,
 )
 from reelmatch.sources.clustered import write_clustered
@@ -150,6 +154,22 @@ def test_feeds_read_stored_statistics(spark, odd_dir, tmp_path):
     assert_same_rows(hot.toArrow(), run_sql(feeds_sql.HOT_MOVIES, odd_dir))
 
 
+def test_later_plans_use_a_freshly_trained_model(spark, odd_dir, tmp_path):
+    recs = training.offline_recs_job(spark, odd_dir, str(tmp_path), rank=5, iterations=1)
+    layers = [str(tmp_path), odd_dir]
+    assert_same_rows(factors.user_recs_from_vectors(spark, layers).toArrow(), recs.toArrow())
+    feed = feeds.wish_feed(spark, layers).where("username = 'user0'")
+    shown = sorted_rows(feed.select("mid", "pos", "rec_score"))
+    assert shown
+    assert set(shown) <= set(sorted_rows(recs.where("uid = 1").drop("uid")))
+
+
+def test_later_plans_use_the_lists_of_the_live_job(spark, odd_dir, tmp_path):
+    current = live.streaming_recs_job(spark, odd_dir, str(tmp_path))
+    served = lists.top_stream_recs(spark, [str(tmp_path), odd_dir], n=20)
+    assert_same_rows(served.select(current.columns).toArrow(), current.toArrow())
+
+
 def test_home_pages_hold_the_shelves_in_order(spark, odd_dir, tmp_path):
     shelves = feeds.home_page_shelves(spark, odd_dir, str(tmp_path))
     slots = []
@@ -216,8 +236,8 @@ def test_the_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monk
     n_loaded = run_sql(loading_sql.LOADED_RATINGS, odd_dir).num_rows
     assert published["documents", "ratings"] == n_loaded
     release = Store(spark, (releases / 1).path)
-    lists = release.read("user_recs").selectExpr("uid", "inline(recs)")
-    assert_same_rows(lists.toArrow(), run_sql(factors_sql.USER_RECS, release.root).drop("pos"))
+    recs = release.read("user_recs").selectExpr("uid", "inline(recs)")
+    assert_same_rows(recs.toArrow(), run_sql(factors_sql.USER_RECS, release.root).drop("pos"))
 
 
 def test_live_lists_and_feeds_follow_from_the_fresh_model(spark, odd_dir, tmp_path):

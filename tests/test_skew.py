@@ -7,7 +7,7 @@ from reelmatch.operators import lists, quality, skew
 from reelmatch.operators.live import ListSimilarity
 from reelmatch.operators.ranking import number_rows, top_k
 from reelmatch.plans import lists_sql, live_sql, statistics
-from reelmatch.plans.inputs import read_events, read_user_lists
+from reelmatch.plans.inputs import read_events, read_offline_lists
 from reelmatch.sources.store import Store
 from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_rows
 
@@ -63,7 +63,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_reasons_do_not_depend_on_the_page_size(spark, odd_dir):
     source = Store(spark, odd_dir)
-    recs = lists.top_recs(read_user_lists(source, "offline_recs"), "uid")
+    recs = lists.top_recs(read_offline_lists(source), "uid")
     paged = lists.explain_recs(recs, source.read("ratings"), source.read("movie_neighbours"), 3)
     assert_same_rows(paged.toArrow(), run_sql(lists_sql.RECOMMENDATION_REASONS, odd_dir))
 
