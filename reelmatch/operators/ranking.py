@@ -19,10 +19,18 @@ def top_k(
 ) -> DataFrame:
     """The first `k` rows of each key, numbered by `pos` from 1.
 
-    Spark applies the limit before the shuffle as well, so a key sends at most `k` rows per task.
+    Each task's rows are cut to `k` per key first, so a key gathers at most `k` rows per task. Spark
+    does that by itself before the shuffle, but only up to a limit; a larger `k` takes a second one.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("pos", position).where(F.col("pos") <= k)
+
+    def first_rows(source: DataFrame, groups: Sequence[str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return source.withColumn("pos", position).where(F.col("pos") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = first_rows(by_task, [*keys, "_task"]).drop("_task", "pos")
+    return first_rows(rows, keys)
 
 
 def top_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

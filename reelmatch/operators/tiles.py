@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import SCORE_SCALE
 from reelmatch.operators.skew import numbered_groups
 
-# A task scores this many pairs at a time.
-PAIRS_PER_STEP = 2**21
+# A task scores this many pairs at a time, which keeps them in the processor's cache.
+PAIRS_PER_STEP = 2**19
 
 _MARGIN = 1 / SCORE_SCALE
+_COLUMNS_PER_LANE = 32
+# Above these shares of a matrix, going through all of it is faster than picking out single cells.
+_MAX_OPEN_LANES = 1 / 8
+_MAX_RESCORED = 1 / 64
 
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
+RowScorer = Callable[[int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -99,56 +104,101 @@ class Tiling:
         return left_tiles.cogroup(right_tiles).applyInArrow(scorer, schema)
 
 
-def steps(n_left: int, n_right: int) -> Iterable[tuple[int, int]]:
+@dataclass(frozen=True)
+class Screen:
+    """Cheap estimates that rule out most of a tile's pairs, so that few need an exact score.
+
+    `errors` holds, per left row, the most by which an estimate can be off.
+    """
+
+    estimate_rows: RowScorer
+    errors: np.ndarray
+    score_pairs: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def steps(n_left: int, n_right: int, min_rows: int = 1) -> Iterable[tuple[int, int]]:
     """The ranges of left rows that a task scores at a time."""
-    size = max(1, PAIRS_PER_STEP // max(1, n_right))
+    size = max(min_rows, PAIRS_PER_STEP // max(1, n_right))
     return ((start, min(start + size, n_left)) for start in range(0, n_left * (n_right > 0), size))
 
 
 def best_matches(
     ids: pa.Array,
     match_ids: np.ndarray,
-    score_rows: Callable[[int, int], np.ndarray],
+    score_rows: RowScorer,
     floor: float,
     k: int | None,
+    screen: Screen | None = None,
+    min_rows: int = 1,
 ) -> pa.Table:
     """A tile's result: per left row, the matches scoring above `floor`, or the best `k` of them.
 
     `score_rows(start, stop)` gives the scores of a range of left rows against all of `match_ids`,
-    which must ascend, so that ties go to the lower id.
+    which must ascend, so that ties go to the lower id. A `screen` changes the speed only, and is
+    given up once it lets too many pairs through.
     """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, stop in steps(len(ids), len(match_ids)):
-        rows, columns, scores = _select(score_rows(start, stop), floor, k)
-        found.append((rows + start, columns, scores))
+    for start, stop in steps(len(ids), len(match_ids), min_rows):
+        if screen:
+            estimates = screen.estimate_rows(start, stop)
+            rows, columns, cut = _contenders(estimates, floor, k, screen.errors[start:stop])
+            screen = screen if len(rows) <= _MAX_RESCORED * estimates.size else None
+        if screen:
+            scores = _round(screen.score_pairs(rows + start, columns))
+        else:
+            matrix = score_rows(start, stop)
+            rows, columns, cut = _contenders(matrix, floor, k)
+            scores = _round(matrix[rows, columns])
+        best = _winners(rows, scores, cut, floor, k)
+        found.append((rows[best] + start, columns[best], scores[best]))
     rows, columns, scores = map(np.concatenate, zip(*found))
     return pa.table({"id": ids.take(rows), "match": match_ids[columns], "score": scores})
 
 
-def _select(matrix: np.ndarray, floor: float, k: int | None) -> tuple[np.ndarray, ...]:
+def _contenders(
+    matrix: np.ndarray, floor: float, k: int | None, errors: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, ...]:
+    """The rows and columns, in order, of the cells that may win, and per row a bound they reach.
+
+    Columns are dealt into lanes. The k-th best of a row's lane peaks is a lower bound of its k-th
+    best score, and a lane whose peak is below the bound need not be opened.
+    """
     n_rows, n_columns = matrix.shape
+    n_lanes = min(n_columns, max(16 * (k or 1), n_columns // _COLUMNS_PER_LANE))
+    dealt, rest = np.split(matrix, [n_columns - n_columns % n_lanes], axis=1)
+    peaks = np.fmax.reduce(dealt.reshape(n_rows, -1, n_lanes), axis=1, initial=-np.inf)
+    peaks[:, : rest.shape[1]] = np.fmax(peaks[:, : rest.shape[1]], rest)
+
     cut = np.full(n_rows, floor, dtype=np.float64)
     if k is not None and n_columns > k:
-        # The k-th best of a row's lane maxima is a cheap lower bound of its k-th best score.
-        n_lanes = min(n_columns, 16 * k)
-        lanes = matrix[:, : n_columns - n_columns % n_lanes].reshape(n_rows, -1, n_lanes)
-        cut = np.fmax(cut, _round(np.partition(lanes.max(axis=1), -k)[:, -k]))
-
+        cut = np.fmax(cut, _round(np.partition(peaks, -k)[:, -k] - errors))
     # Only scores that can round to the bound or above it are looked at; a zero never passes zero.
-    lowest = np.maximum(cut - _MARGIN * np.maximum(1, np.abs(cut)), floor - _MARGIN * (floor != 0))
-    rows, columns = np.divmod(np.flatnonzero(matrix > lowest[:, None]), n_columns)
-    scores = _round(matrix[rows, columns])
+    near_cut = np.minimum(cut - _MARGIN, np.nan_to_num(cut) * (1 - _MARGIN))
+    lowest = (np.maximum(near_cut, floor - _MARGIN * (floor != 0)) - errors)[:, None]
+
+    open_lanes = np.flatnonzero(peaks > lowest)
+    if len(open_lanes) > _MAX_OPEN_LANES * peaks.size:
+        return *np.divmod(np.flatnonzero(matrix > lowest), n_columns), cut
+    rows, lanes = np.divmod(open_lanes, n_lanes)
+    columns = lanes[:, None] + np.arange(0, n_columns, n_lanes)
+    cells = rows[:, None] * n_columns + columns
+    passes = (columns < n_columns) & (matrix.take(cells, mode="clip") > lowest[rows])
+    return *np.divmod(np.sort(cells[passes]), n_columns), cut
+
+
+def _winners(
+    rows: np.ndarray, scores: np.ndarray, cut: np.ndarray, floor: float, k: int | None
+) -> np.ndarray:
+    """The indexes of those `_contenders` that belong to the result, given their rounded scores."""
     keep = scores > cut[rows]
     if k is None:
-        return rows[keep], columns[keep], scores[keep]
-
+        return np.flatnonzero(keep)
     # Of many equal scores at the bound, only the first k can matter, and only those get sorted.
     tied = np.flatnonzero((scores == cut[rows]) & (scores > floor))
     keep[tied[_places(rows[tied]) < k]] = True
     kept = np.flatnonzero(keep)
     ranked = kept[np.lexsort((-scores[kept], rows[kept]))]
-    best = ranked[_places(rows[ranked]) < k]
-    return rows[best], columns[best], scores[best]
+    return ranked[_places(rows[ranked]) < k]
 
 
 def _places(sorted_rows: np.ndarray) -> np.ndarray:

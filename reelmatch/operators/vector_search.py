@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,15 @@ from reelmatch.functions.numeric import uniform
 from reelmatch.functions.vectors import divide_by_norm
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import keep_keys
-from reelmatch.operators.tiles import Grid, TileScorer, Tiling, best_matches, steps
+from reelmatch.operators.tiles import (
+    Grid,
+    RowScorer,
+    Screen,
+    TileScorer,
+    Tiling,
+    best_matches,
+    steps,
+)
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.sizes import n_cores
@@ -36,6 +45,11 @@ CALIBRATION_QUERIES = 1000
 _QUERIES_PER_CENTRE = 64
 _SCALE_SAMPLE = 2000
 
+# A matrix product needs this many rows to pay for reading the items.
+_QUERIES_PER_STEP = 128
+# Products of vectors up to this length can't overflow in single precision.
+_MAX_SCREENED_NORM = 1e15
+
 
 def exact_matches(
     queries: DataFrame,
@@ -48,8 +62,10 @@ def exact_matches(
 
     `banned` lists `(id, banned_match)` pairs, which are taken out before the cut.
     """
-    sizes = run_together(queries.sparkSession, [queries.count, items.count])
-    tiling = Tiling(_grid(*sizes, k, min_tiles=n_cores(queries)))
+    n_queries, n_items = run_together(queries.sparkSession, [queries.count, items.count])
+    if not n_queries:
+        items, n_items = items.limit(0), 0
+    tiling = Tiling(_grid(n_queries, n_items, k, min_tiles=n_cores(queries)))
     return _match(tiling, queries, items, floor, k, banned)
 
 
@@ -213,22 +229,40 @@ def _match(
 
 
 def _dot_products(floor: float, k: int | None) -> TileScorer:
+    """Scores in double precision, after a screen in single precision, which is twice as fast."""
+
     def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        queries = left.filter(left["features"].is_valid())
-        right = right.sort_by("id")
-        query_matrix = as_matrix(queries["features"])
-        item_columns = np.ascontiguousarray(as_matrix(right["features"]).T)
-        banned_rows, banned_columns = _banned_cells(left, queries["id"], right["id"])
+        asking, right = left.filter(left["features"].is_valid()), right.sort_by("id")
+        queries, items = as_matrix(asking["features"]), as_matrix(right["features"])
+        banned = _banned_cells(left, asking["id"], right["id"])
+        query_norms = np.linalg.norm(queries, axis=1)
+        item_norm = np.linalg.norm(items, axis=1).max(initial=0)
+        screen = None
+        if max(query_norms.max(initial=0), item_norm) < _MAX_SCREENED_NORM:
+            screen = Screen(
+                _products(queries.astype(np.float32), items.astype(np.float32), *banned),
+                query_norms * item_norm * (items.shape[1] + 2) * np.finfo(np.float32).eps,
+                lambda rows, columns: np.vecdot(queries[rows], items[columns]),
+            )
+        exact, item_ids = _products(queries, items, *banned), right["id"].to_numpy()
+        return best_matches(asking["id"], item_ids, exact, floor, k, screen, _QUERIES_PER_STEP)
 
-        def score_rows(start: int, stop: int) -> np.ndarray:
-            scores = query_matrix[start:stop] @ item_columns
-            within = slice(*np.searchsorted(banned_rows, [start, stop]))
-            scores[banned_rows[within] - start, banned_columns[within]] = -np.inf
-            return scores
+    return score_tile
 
-        return best_matches(queries["id"], right["id"].to_numpy(), score_rows, floor, k)
 
-    return score_tile
+def _products(
+    queries: np.ndarray, items: np.ndarray, banned_rows: np.ndarray, banned_columns: np.ndarray
+) -> RowScorer:
+    """Scores ranges of queries. Each call reuses the memory of the one before."""
+    buffer = cache(lambda n_rows: np.empty((n_rows, len(items)), items.dtype))
+
+    def score_rows(start: int, stop: int) -> np.ndarray:
+        scores = np.matmul(queries[start:stop], items.T, out=buffer(stop - start))
+        within = slice(*np.searchsorted(banned_rows, [start, stop]))
+        scores[banned_rows[within] - start, banned_columns[within]] = -np.inf
+        return scores
+
+    return score_rows
 
 
 def _banned_cells(

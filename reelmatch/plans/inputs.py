@@ -58,7 +58,7 @@ def read_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> Data
         return build_postings(source.read("movies"), tags, [f for f in fields if f != "tags"])
 
     postings = source.read_or("search_postings", build)
-    return postings.where(F.col("field_name").isin(*fields)).drop("df")
+    return postings.where(F.col("field_name").isin(*fields))
 
 
 def read_events(source: Store) -> DataFrame:

@@ -52,6 +52,13 @@ def test_top_k_cuts_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in physical_plan(ranked)
 
 
+def test_a_very_long_top_k_is_cut_per_task_too(spark):
+    rows = spark.range(0, 9000, 1, 3).withColumn("key", F.col("id") % 2)
+    ranked = top_k(rows, ["key"], ["id"], 1200)
+    assert sorted_rows(ranked) == [(n, n % 2, n // 2 + 1) for n in range(2400)]
+    assert "_task" in physical_plan(ranked)
+
+
 def test_rows_are_numbered_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

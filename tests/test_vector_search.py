@@ -55,6 +55,31 @@ def test_a_tile_selects_like_a_full_sort(matrix, floor, k):
     assert scores_by_pair(found) == expected
 
 
+@pytest.mark.parametrize(
+    ("floor", "k", "scale", "n_copies"),
+    [(0.0, 5, 1, 0), (0.0, 5, 1e3, 20), (0.0, 5, 1, 1000), (0.0, 5, 1e20, 0), (12.0, None, 1, 20)],
+    ids=["plain", "near-ties", "many-copies", "beyond-single-precision", "threshold"],
+)
+def test_screening_in_single_precision_loses_no_match(spark, floor, k, scale, n_copies):
+    chance = np.random.default_rng(7)
+    queries, items = chance.normal(size=(300, 16)) * scale, chance.normal(size=(3001, 16)) * scale
+    # These items are long and differ by less than single precision can tell.
+    items[1 : 3 * n_copies : 3] = 3 * items[0] * (1 + 1e-9 * chance.random((n_copies, 16)))
+    left, right = (
+        spark.createDataFrame(pa.table({"id": range(len(side)), "features": side.tolist()}))
+        for side in (queries, items)
+    )
+    expected = {
+        (row, match): scores[match]
+        for row, scores in enumerate((queries @ items.T).round(6))
+        for match in np.argsort(-scores, kind="stable")[:k]
+        if scores[match] > floor
+    }
+    found = scores_by_pair(vector_search.exact_matches(left, right, floor, k).toArrow())
+    assert expected
+    assert found == pytest.approx(expected, rel=1e-12, abs=1.1e-6)
+
+
 def test_a_grid_bounds_its_blocks_and_fills_the_cores():
     assert Grid.fit([1000, 250], [100, 100]) == Grid(10, 3)
     assert Grid.fit([10, 10], [100, 100], min_tiles=8, left_cost=20) == Grid(8, 1)
