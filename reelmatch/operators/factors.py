@@ -127,6 +127,18 @@ def neighbour_lists(
     return pack_recs(other_movies(matches, k), "mid", "sim_mid")
 
 
+def neighbour_tables(
+    vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS, recall: float = 1.0
+) -> dict[str, DataFrame]:
+    """The `neighbour_lists` by table name, with what it takes to continue them beyond `k`."""
+    head_size = F.lit(k).cast("int").alias("head_size")
+    return {
+        "movie_neighbours": neighbour_lists(vectors, k, recall),
+        "neighbour_vectors": unit_vectors(vectors),
+        "neighbour_info": vectors.sparkSession.range(0, 1, 1, 1).select(head_size),
+    }
+
+
 def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:

@@ -170,12 +170,16 @@ def score_candidates(
 def live_lists(
     queues: DataFrame, similarity: Similarity, seen: DataFrame, rules: LiveRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The new list `recs` of every user in `queues`: the candidates with a hit, best first.
+    """The new list `recs` of every user in `queues`: the candidates with a hit, best first."""
+    candidates = stream_candidates(queues, similarity, seen, rules.n_candidates)
+    return pack_live_lists(score_candidates(candidates, queues, similarity, rules), queues)
+
+
+def pack_live_lists(scores: DataFrame, queues: DataFrame) -> DataFrame:
+    """Nest the scored candidates that have a hit into one list per user in `queues`.
 
     A user without any gets an empty list, which must replace their old one all the same.
     """
-    candidates = stream_candidates(queues, similarity, seen, rules.n_candidates)
-    scores = score_candidates(candidates, queues, similarity, rules)
     with_hit = F.filter("recs", lambda item: item.score.isNotNull())
     lists = queues.select("uid").join(pack_recs(scores, "uid"), "uid", "left")
     return lists.select("uid", or_empty(with_hit).alias("recs"))

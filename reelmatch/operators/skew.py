@@ -137,13 +137,16 @@ def numbered_groups(rows: DataFrame, number: str, n_groups: int, per_core: int =
     return rows.toDF(*rows.columns).repartitionById(n_tasks, number).groupBy(number)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the tables behind `rows` fit into one task, so that no layout or skew matters."""
+    size = input_bytes(rows)
+    return size is not None and size <= _SMALL_INPUT_LIMITS * broadcast_limit(rows.sparkSession)
+
+
 def _may_be_lopsided(left: DataFrame, right: DataFrame) -> bool:
-    if left.isStreaming:
+    if left.isStreaming or is_small(left):
         return False
-    limit = broadcast_limit(left.sparkSession)
-    size = input_bytes(left)
-    is_small = size is not None and size <= _SMALL_INPUT_LIMITS * limit
-    return not is_small and estimated_bytes(right) > limit
+    return estimated_bytes(right) > broadcast_limit(left.sparkSession)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

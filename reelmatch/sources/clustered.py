@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmatch.operators.skew import keep_keys, spread
+from reelmatch.operators.skew import is_small, keep_keys, spread
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.sizes import input_bytes
 
@@ -53,6 +53,10 @@ class ClusteredTable:
         buckets = wanted.agg(F.collect_set("bucket")).first()[0]
         return keep_keys(self._open(buckets), keys, [self.key])
 
+    def read_at_least(self, keys: DataFrame) -> DataFrame:
+        """`read_keys`, or all rows if the table is too small for a lookup to pay."""
+        return self.read() if is_small(self._scan) else self.read_keys(keys)
+
     def _open(self, buckets: Iterable[int]) -> DataFrame:
         return self._scan.where(F.col("bucket").isin(set(buckets))).drop("bucket")
 

@@ -61,6 +61,10 @@ class Store:
         """Where the table `name` lies."""
         return self.folder(f"{name}.{self.format}")
 
+    def layer_of(self, name: str) -> Store:
+        """The one folder from which the table `name` is read, with the tables written beside it."""
+        return Store(self.spark, self.location(name).path.rpartition(f"/{name}")[0], self.format)
+
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Scan a table; `schema` is needed only if none is declared for its name."""
         path = self.location(name).path

@@ -47,21 +47,38 @@ class LiveRatings:
 
 
 class LiveMovieStatistics:
-    """Each movie's number of events and raters, and the mean of its raters' current scores."""
+    """Each movie's number of events and raters, and the mean of its raters' current scores.
+
+    A movie is summed up as a tally of raters per score, and a re-rating moves one rater from the
+    old score to the new. A batch thus reads only its own pairs, however many raters a movie has,
+    and since the tallies are whole numbers, no rounding error builds up.
+    """
 
     def __init__(self, output: Store) -> None:
         schema = "mid bigint, n_events bigint, n_raters bigint, avg_score double"
+        tallies = "mid bigint, score double, n_raters bigint, n_events bigint"
+        scores = f"{_NET_RATINGS}, pair bigint"
         self.table = UpsertTable(output.folder("movie_statistics"), schema, ["mid"])
-        self._scores = UpsertTable(output.folder("current_scores"), _NET_RATINGS, ["mid", "uid"])
+        self._tallies = UpsertTable(output.folder("score_tallies"), tallies, ["mid", "score"])
+        self._scores = UpsertTable(output.folder("current_scores"), scores, ["pair", "uid", "mid"])
 
     def update(self, net_ratings: DataFrame, batch_id: int) -> None:
-        """Store the changed scores, then average the touched movies anew, so no error builds up."""
-        touched = self._scores.upsert(net_ratings, batch_id)
-        by_movie = self._scores.read(batch_id + 1, wanted=touched).groupBy("mid")
+        """Take the changed pairs' old scores out of the tallies, and put their new ones in."""
+        keyed = net_ratings.withColumn("pair", F.xxhash64("uid", "mid"))
+        new = self._scores.upsert(keyed, batch_id)
+        old = self._scores.read(batch_id, wanted=new).join(new, ["uid", "mid"], "semi")
+        tallies = (
+            self._tallies.read(batch_id, wanted=new)
+            .unionByName(_as_tallies(new, 1))
+            .unionByName(_as_tallies(old, -1))
+            .groupBy("mid", "score")
+            .agg(F.sum("n_raters").alias("n_raters"), F.sum("n_events").alias("n_events"))
+        )
+        by_movie = self._tallies.upsert(tallies, batch_id).groupBy("mid")
         statistics = by_movie.agg(
             F.sum("n_events").alias("n_events"),
-            F.count("*").alias("n_raters"),
-            F.avg("score").alias("avg_score"),
+            F.sum("n_raters").alias("n_raters"),
+            (F.sum(F.col("score") * F.col("n_raters")) / F.sum("n_raters")).alias("avg_score"),
         )
         self.table.upsert(statistics, batch_id)
 
@@ -112,3 +129,8 @@ class LiveTagIndex:
 
     def read(self) -> DataFrame:
         return with_df(self._postings.read(), ["term"])
+
+
+def _as_tallies(pairs: DataFrame, sign: int) -> DataFrame:
+    n_raters, n_events = F.lit(sign).cast("bigint"), sign * F.col("n_events")
+    return pairs.select("mid", "score", n_raters.alias("n_raters"), n_events.alias("n_events"))

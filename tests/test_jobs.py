@@ -33,6 +33,11 @@ from reelmatch.sources.store import Store
 from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_rows
 from tests.odd_tables import odd_tables, write_tables
 
+WHOLE_LISTS = f"""
+    SELECT mid, list(struct_pack(mid := sim_mid, score := score)) AS recs
+    FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
+"""
+
 
 def text_lines(folder: Path) -> list[str]:
     return [line for part in folder.glob("part-*") for line in part.read_text().split("\n") if line]
@@ -164,6 +169,19 @@ def test_later_plans_use_a_freshly_trained_model(spark, odd_dir, tmp_path):
     assert set(shown) <= set(sorted_rows(recs.where("uid = 1").drop("uid")))
 
 
+def test_cutting_the_learned_lists_changes_no_live_score(spark, odd_dir, tmp_path):
+    training.offline_recs_job(spark, odd_dir, str(tmp_path / "model"), 32, 1, n_neighbours=2)
+    tables = odd_tables() | {"movie_neighbours": run_sql(WHOLE_LISTS, tmp_path / "model")}
+    uncut, cut = write_tables(tmp_path / "uncut", tables), [str(tmp_path / "model"), odd_dir]
+    for plan, statement in [
+        (live.streaming_recs_job, live_sql.LISTS_FROM_TOPIC),
+        (live.batch_candidate_scores, live_sql.CANDIDATE_SCORES),
+    ]:
+        expected = run_sql(statement, uncut)
+        assert expected.num_rows > 0
+        assert_same_rows(plan(spark, cut).toArrow(), expected)
+
+
 def test_later_plans_use_the_lists_of_the_live_job(spark, odd_dir, tmp_path):
     current = live.streaming_recs_job(spark, odd_dir, str(tmp_path))
     served = lists.top_stream_recs(spark, [str(tmp_path), odd_dir], n=20)
@@ -244,11 +262,7 @@ def test_live_lists_and_feeds_follow_from_the_fresh_model(spark, odd_dir, tmp_pa
     feed = workflows.learned_live_recommendations(spark, odd_dir, str(tmp_path / "out"), 32, 2)
 
     # The same feed by brute force: whole cosine lists, live lists from them, then the blend.
-    whole_lists = f"""
-        SELECT mid, list(struct_pack(mid := sim_mid, score := score)) AS recs
-        FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
-    """
-    tables = odd_tables() | {"movie_neighbours": run_sql(whole_lists, tmp_path / "out")}
+    tables = odd_tables() | {"movie_neighbours": run_sql(WHOLE_LISTS, tmp_path / "out")}
     folder = write_tables(tmp_path / "expected", tables)
     live_lists = f"""
         SELECT uid, list(struct_pack(mid := mid, score := score)) AS stream_recs
