@@ -105,14 +105,14 @@ def large_keys(rows: DataFrame, key: str, shard_size: int) -> DataFrame | None:
 
 
 def with_shards(rows: DataFrame, key: str, member: str, large: DataFrame | None) -> DataFrame:
-    """Add `shard`, which cuts the rows of each of the `large_keys` into groups of bounded size.
+    """Add `n_shards` and `shard`, which cut each of the `large_keys` into groups of bounded size.
 
     `member` must tell the rows of a key apart. `(key, shard)` is then safe to collect into lists.
     """
     if large is None:
-        return rows.withColumn("shard", F.lit(0))
-    shard = F.pmod(F.xxhash64(member), F.coalesce("n_shards", F.lit(1))).alias("shard")
-    return balanced_join(rows, large, [key], "left").select(*rows.columns, shard)
+        return rows.withColumns({"n_shards": F.lit(1), "shard": F.lit(0)})
+    counted = balanced_join(rows, large, [key], "left").fillna({"n_shards": 1})
+    return counted.withColumn("shard", F.pmod(F.xxhash64(member), "n_shards"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
