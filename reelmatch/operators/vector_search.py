@@ -37,6 +37,10 @@ from reelmatch.sources.sizes import n_cores
 
 QUERIES_PER_BLOCK = 8192
 ITEMS_PER_BLOCK = 65536
+# Every block of queries needs its own copy of the items, so in a large job those blocks grow: up to
+# this factor, and as long as a tile returns no more than this many rows.
+MAX_BLOCK_GROWTH = 16
+RESULTS_PER_TILE = 2**22
 # Without a top k a tile may have to return every one of its pairs, so it is kept smaller.
 ITEMS_PER_UNCAPPED_BLOCK = 8192
 
@@ -45,6 +49,7 @@ CALIBRATION_QUERIES = 1000
 _QUERIES_PER_CENTRE = 64
 _SCALE_SAMPLE = 2000
 
+_MIN_TILES_PER_CORE = 4
 # A matrix product needs this many rows to pay for reading the items.
 _QUERIES_PER_STEP = 128
 # Products of vectors up to this length can't overflow in single precision.
@@ -280,8 +285,13 @@ def _banned_cells(
 
 
 def _grid(n_queries: int, n_items: int, k: int | None, min_tiles: int = 1) -> Grid:
-    item_block = ITEMS_PER_UNCAPPED_BLOCK if k is None else ITEMS_PER_BLOCK
-    return Grid.fit([n_queries, n_items], [QUERIES_PER_BLOCK, item_block], min_tiles, k or 1)
+    rows = [n_queries, n_items]
+    if k is None:
+        return Grid.fit(rows, [QUERIES_PER_BLOCK, ITEMS_PER_UNCAPPED_BLOCK], min_tiles)
+    tiles_per_core = n_queries / QUERIES_PER_BLOCK * n_items / ITEMS_PER_BLOCK / min_tiles
+    by_results = RESULTS_PER_TILE / (QUERIES_PER_BLOCK * max(k, 1))
+    growth = max(1, int(min(tiles_per_core / _MIN_TILES_PER_CORE, by_results, MAX_BLOCK_GROWTH)))
+    return Grid.fit(rows, [growth * QUERIES_PER_BLOCK, ITEMS_PER_BLOCK], min_tiles, k)
 
 
 def _sample(vectors: DataFrame, share: float, seed: int) -> DataFrame:

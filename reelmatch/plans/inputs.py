@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from reelmatch.operators import statistics
 from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
-from reelmatch.operators.factors import STORED_RANK, FactorModel, usable_vectors
+from reelmatch.operators.factors import STORED_RANK, FactorModel, neighbour_lists, usable_vectors
 from reelmatch.operators.search import INDEXED_FIELDS, build_postings
 from reelmatch.operators.skew import spread
 from reelmatch.sources.store import Store
 from reelmatch.streaming.live_lists import LiveLists
+from reelmatch.streaming.models import stored_head_size
 
 
 def read_rating_counts(source: Store) -> DataFrame:
@@ -66,6 +67,18 @@ def read_events(source: Store) -> DataFrame:
     return parse_rating_events(spread(source.read("rating_topic"), "seq"))
 
 
+def read_neighbours(source: Store, n: int | None = None) -> DataFrame:
+    """The similar-movie lists, whole or to at least `n` entries.
+
+    Lists that a training job cut shorter than that are computed again from its vectors.
+    """
+    layer = source.layer_of("movie_neighbours")
+    head_size = stored_head_size(layer)
+    if head_size is None or (n is not None and n <= head_size):
+        return layer.read("movie_neighbours")
+    return neighbour_lists(layer.read("neighbour_vectors").toDF("mid", "features"), n)
+
+
 def read_offline_lists(source: Store) -> DataFrame:
     """The users who have a list from the batch model, with that list as `recs`."""
     return source.read_or("user_recs", lambda: _stored_lists(source, "offline_recs"))

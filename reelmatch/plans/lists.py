@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lists, quality
 from reelmatch.operators.factors import LIST_SIZE
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_events, read_live_lists, read_offline_lists
+from reelmatch.plans.inputs import read_events, read_live_lists, read_neighbours, read_offline_lists
 from reelmatch.sources.store import Store
 
 
@@ -48,7 +48,7 @@ def neighbour_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_similarity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each offline recommendation by the most similar movie that the user has rated."""
     source = Store(spark, data_dir)
-    ratings, neighbours = source.read("ratings"), source.read("movie_neighbours")
+    ratings, neighbours = source.read("ratings"), read_neighbours(source)
     return lists.explain_recs(_offline_recs(source), ratings, neighbours)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lookups
 from reelmatch.operators.calls import calling_accounts, on_route
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_averages, read_cards
+from reelmatch.plans.inputs import read_averages, read_cards, read_neighbours
 from reelmatch.sources.store import Store
 
 
@@ -59,7 +59,7 @@ def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_detail_pages(spark: SparkSession, data_dir: str, n_similar: int = FEED_SIZE) -> DataFrame:
     """Assemble each requested movie page: score, similar movies, tag count and own tags."""
     source = Store(spark, data_dir)
-    tags, neighbours = source.read("movie_tags"), source.read("movie_neighbours")
+    tags, neighbours = source.read("movie_tags"), read_neighbours(source, n_similar)
     return lookups.movie_pages(_page_views(source), read_cards(source), tags, neighbours, n_similar)
 
 

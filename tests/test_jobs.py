@@ -169,13 +169,15 @@ def test_later_plans_use_a_freshly_trained_model(spark, odd_dir, tmp_path):
     assert set(shown) <= set(sorted_rows(recs.where("uid = 1").drop("uid")))
 
 
-def test_cutting_the_learned_lists_changes_no_live_score(spark, odd_dir, tmp_path):
+def test_cutting_the_learned_lists_changes_no_later_result(spark, odd_dir, tmp_path):
     training.offline_recs_job(spark, odd_dir, str(tmp_path / "model"), 32, 1, n_neighbours=2)
     tables = odd_tables() | {"movie_neighbours": run_sql(WHOLE_LISTS, tmp_path / "model")}
     uncut, cut = write_tables(tmp_path / "uncut", tables), [str(tmp_path / "model"), odd_dir]
     for plan, statement in [
         (live.streaming_recs_job, live_sql.LISTS_FROM_TOPIC),
         (live.batch_candidate_scores, live_sql.CANDIDATE_SCORES),
+        (live.stream_replay_hit_rate, live_sql.REPLAY_HIT_RATE),
+        (feeds.similar_movies_feed, feeds_sql.SIMILAR_MOVIES),
     ]:
         expected = run_sql(statement, uncut)
         assert expected.num_rows > 0

@@ -80,6 +80,11 @@ def test_screening_in_single_precision_loses_no_match(spark, floor, k, scale, n_
     assert found == pytest.approx(expected, rel=1e-12, abs=1.1e-6)
 
 
+def test_a_large_job_copies_the_items_less_often():
+    small, large = (vector_search._grid(n, 65536, 20, min_tiles=8) for n in (2**17, 2**27))
+    assert (small, large) == (Grid(16, 1), Grid(1024, 1))
+
+
 def test_a_grid_bounds_its_blocks_and_fills_the_cores():
     assert Grid.fit([1000, 250], [100, 100]) == Grid(10, 3)
     assert Grid.fit([10, 10], [100, 100], min_tiles=8, left_cost=20) == Grid(8, 1)
