@@ -25,7 +25,12 @@ from reelmatch.sources.store import Store, open_stores, write_table
 def rating_submission_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the rating requests: upsert the ratings, and feed the recent queues and event log."""
+    """Apply the rating requests: upsert the ratings, and feed the recent queues and event log.
+
+    A request scores out of ten and is halved to stars. The last request for a pair sets its score,
+    and a stored row keeps its time. Returns the whole new table, with each row's `outcome`: `kept`,
+    `updated` or `inserted`.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     calls = events.prepare_ratings(source.read("service_calls"), source.read("accounts"))
     accepted = materialize(calls.accepted, "rating-events")
@@ -43,7 +48,11 @@ def rating_submission_job(
 def emit_rating_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the rating requests into events, and write the marked log lines that feed the stream."""
+    """Turn the rating requests into events, and write the marked log lines that feed the stream.
+
+    A request needs a known user, a movie and a finite score. Returns the events, each with the
+    `line` that was written for it.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     calls = events.prepare_ratings(source.read("service_calls"), source.read("accounts"))
     emitted = events.emit_rating_events(calls.accepted.drop("called_ms"))
@@ -88,7 +97,11 @@ def statistics_after_changes(
 def tag_submission_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the new tags: append them to the tag table and extend the movies' search documents."""
+    """Apply the new tags: append them to the tag table and extend the movies' search documents.
+
+    New tags follow a document's old ones in call order, even if it has them already. Returns each
+    movie's `tags`, how many were added, and its rows in the new tag table.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     tags = source.read("movie_tags")
     applied, pending = _applied_and_pending(source, "applied_tag_calls")
@@ -114,7 +127,11 @@ def tag_submission_job(
 def user_registration_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Create accounts from the sign-ups, refusing taken names and flagging shared user ids."""
+    """Create accounts from the sign-ups, refusing taken names and flagging shared user ids.
+
+    The first sign-up for a free name is `accepted`. Its `uid` is a 32-bit hash of the name, so two
+    names can collide; the account is created anyway and marked `uid_shared`.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     accounts, requests = source.read("accounts"), users.signups(source.read("service_calls"))
     created = users.register_users(accounts, requests)
@@ -125,7 +142,11 @@ def user_registration_job(
 def update_preferences_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the users' genre choices to their accounts and clear the first-visit flag."""
+    """Add the users' genre choices to their accounts and clear the first-visit flag.
+
+    Choices are appended as typed, repeats included, which makes a genre likelier to be picked for
+    the cold-start feed. Returns all accounts, with the `n_calls` applied to each.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     accounts = source.read("accounts")
     applied, pending = _applied_and_pending(source, "applied_pref_calls")
@@ -141,7 +162,11 @@ def update_preferences_job(
 def new_user_onboarding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Take all new users from sign-up through choosing genres to their first feed."""
+    """Take all new users from sign-up through choosing genres to their first feed.
+
+    Only choices made after the sign-up count. The grown account table is stored, and the new
+    accounts' cold-start movies are returned with their names.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     accounts = source.read("accounts")
     created = materialize(users.onboard_users(accounts, source.read("service_calls")), "accounts")
@@ -152,7 +177,11 @@ def new_user_onboarding(
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the delete requests to movies, ratings, tags and accounts, and list what remains."""
+    """Apply the delete requests to movies, ratings, tags and accounts, and list what remains.
+
+    All rows with a requested key go, and nothing cascades: the ratings of a removed movie stay. In
+    the result, `label` is a movie's name, a tag or a username.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     tables = {name: source.read(name) for name in changes.DELETE_ROUTES}
     kept = output.write_all(**changes.delete_by_keys(tables, source.read("service_calls")))

@@ -18,7 +18,11 @@ from reelmatch.sources.store import Store
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
-    """Score every rated pair of user and movie with the stored model."""
+    """Score every rated pair of user and movie with the stored model.
+
+    `prediction` is the dot product of the two vectors and may leave the star scale. Pairs that lack
+    a usable vector drop.
+    """
     source = Store(spark, data_dir)
     pairs = source.read("ratings").select("uid", "mid").distinct()
     predicted = factors.predict_ratings(read_model(source, rank), pairs)
@@ -26,7 +30,11 @@ def predict_ratings(spark: SparkSession, data_dir: str, rank: int | None = None)
 
 
 def model_rmse(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
-    """The stored model's error against the observed ratings, beside that of their mean."""
+    """The stored model's error against the observed ratings, beside that of their mean.
+
+    One row. A model is only worth serving if its `rmse` is below `baseline_rmse`; `n_skipped`
+    counts the ratings that it could not be judged on.
+    """
     source = Store(spark, data_dir)
     ratings = source.read("ratings").drop("ts")
     return factors.rmse(factors.predict_ratings(read_model(source, rank), ratings, "left"))
@@ -35,14 +43,21 @@ def model_rmse(spark: SparkSession, data_dir: str, rank: int | None = None) -> D
 def user_recs_from_vectors(
     spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int | None = None
 ) -> DataFrame:
-    """Each user's highest predicted movies among all movies, without retraining."""
+    """Each user's highest predicted movies among all movies, without retraining.
+
+    Only positive predictions are listed, and rated movies are not left out; `unseen_user_recs` does
+    that.
+    """
     return factors.user_recs(read_model(Store(spark, data_dir), rank), k)
 
 
 def unseen_user_recs(
     spark: SparkSession, data_dir: str, k: int = LIST_SIZE, rank: int | None = None
 ) -> DataFrame:
-    """Each user's highest predicted movies among those in the catalogue that they haven't rated."""
+    """Each user's highest predicted movies among those in the catalogue that they haven't rated.
+
+    Rated movies are taken out before the list is cut, so even the busiest user gets `k`.
+    """
     source = Store(spark, data_dir)
     model, movies = read_model(source, rank), source.read("movies")
     on_offer = FactorModel(model.users, model.movies.join(movies, "mid", "semi"))
@@ -57,14 +72,22 @@ def approx_user_recs(
     recall: float = 0.96,
     rank: int | None = None,
 ) -> DataFrame:
-    """Nearly exact personal lists, for when scoring all users against all movies costs too much."""
+    """Nearly exact personal lists, for when scoring all users against all movies costs too much.
+
+    About the share `recall` of the true entries is found, each with its exact score. The other
+    places go to the next best movies.
+    """
     return factors.approx_user_recs(read_model(Store(spark, data_dir), rank), k, recall)
 
 
 def item_similarity(
     spark: SparkSession, data_dir: str, threshold: float = MIN_SIMILARITY, rank: int | None = None
 ) -> DataFrame:
-    """All pairs of movies whose vectors have a cosine above the threshold."""
+    """All pairs of movies whose vectors have a cosine above the threshold.
+
+    Both directions of a pair are returned and no list is cut, so the result can be far larger than
+    the catalogue.
+    """
     return factors.item_similarity(read_movie_vectors(Store(spark, data_dir), rank), threshold)
 
 
@@ -75,7 +98,11 @@ def item_similarity_top_k(
     threshold: float = MIN_SIMILARITY,
     rank: int | None = None,
 ) -> DataFrame:
-    """Each movie's nearest movies under the cosine and the legacy formula, to compare the two."""
+    """Each movie's nearest movies under the cosine and the legacy formula, to compare the two.
+
+    The `legacy` formula multiplies by the listed vector's length where the cosine divides, and so
+    favours long vectors. Older lists were built with it.
+    """
     vectors = read_movie_vectors(Store(spark, data_dir), rank)
 
     def nearest(formula: str) -> DataFrame:
@@ -93,6 +120,10 @@ def approx_item_similarity(
     recall: float = 0.95,
     rank: int | None = None,
 ) -> DataFrame:
-    """Nearly all similar pairs of movies, for a catalogue too large to compare every pair."""
+    """Nearly all similar pairs of movies, for a catalogue too large to compare every pair.
+
+    Every row is a true pair with its exact cosine and comes with its reverse. About the share
+    `recall` of all true pairs is found.
+    """
     vectors = read_movie_vectors(Store(spark, data_dir), rank)
     return factors.approx_item_similarity(vectors, threshold, recall)

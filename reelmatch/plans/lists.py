@@ -12,12 +12,19 @@ from reelmatch.sources.store import Store
 
 
 def unpack_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the stored similar-movie lists into an edge table, entry for entry."""
+    """Open the stored similar-movie lists into an edge table, entry for entry.
+
+    Nothing is cleaned or sorted, so this shows what is really stored; `pos` is the stored place.
+    """
     return lists.unpack_recs(Store(spark, data_dir).read("movie_neighbours"), "mid", "sim_mid")
 
 
 def pack_reverse_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the movies that recommend it, as one sorted nested list."""
+    """For each movie, the movies that recommend it, as one sorted nested list.
+
+    This tells which pages lead to a movie. `recs` holds each listing movie with the score of that
+    entry, best first and uncut.
+    """
     return lists.reverse_neighbours(Store(spark, data_dir).read("movie_neighbours"))
 
 
@@ -27,7 +34,11 @@ def top_stream_recs(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -> D
 
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's stored offline list without the movies that they have already rated."""
+    """Each user's stored offline list without the movies that they have already rated.
+
+    The batch model ranks rated movies like any others. Any rating row counts as seen, even one
+    without a score, and `pos` is counted anew.
+    """
     source = Store(spark, data_dir)
     unseen = lists.exclude_seen(_offline_recs(source).drop("pos"), source.read("ratings"))
     renumbered = lists.unpack_recs(lists.pack_recs(unseen, "uid"), "uid")
@@ -46,20 +57,32 @@ def neighbour_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_similarity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each offline recommendation by the most similar movie that the user has rated."""
+    """Explain each offline recommendation by the most similar movie that the user has rated.
+
+    This gives the line "because you rated ..." as `because_mid` and `similarity`. `n_links` counts
+    the rated movies in the recommended movie's list; without any there is no reason.
+    """
     source = Store(spark, data_dir)
     ratings, neighbours = source.read("ratings"), read_neighbours(source)
     return lists.explain_recs(_offline_recs(source), ratings, neighbours)
 
 
 def offline_list_quality(spark: SparkSession, data_dir: str, n: int = LIST_SIZE) -> DataFrame:
-    """Judge the offline lists by the movies that users went on to like in the live stream."""
+    """Judge the offline lists by the movies that users went on to like in the live stream.
+
+    A movie is liked if its last live score is above three stars. Users with both a list and a like
+    get their precision, recall and the place of the first liked entry.
+    """
     source = Store(spark, data_dir)
     return quality.list_quality(_offline_recs(source, n), read_events(source))
 
 
 def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each kind of list recommends each movie, to find those that are never shown."""
+    """How often each kind of list recommends each movie, to find those that are never shown.
+
+    One row per catalogue movie, with its `n_ratings` for comparison. `never_listed` marks those
+    that no offline, live or similar-movie list holds.
+    """
     source = Store(spark, data_dir)
     return quality.catalogue_exposure(
         source.read("movies"),

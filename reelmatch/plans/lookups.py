@@ -12,21 +12,33 @@ from reelmatch.sources.store import Store
 
 
 def movie_info_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every movie detail request with the movie and its mean score."""
+    """Answer every movie detail request with the movie and its mean score.
+
+    One row per `info` call. An unrated movie shows 0.0; for an unknown one `found` is false and the
+    rest is null.
+    """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "info", "seq", "mid")
     return lookups.lookup_movies(requests, source.read("movies"), read_averages(source))
 
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the stored rating for each requested user and movie."""
+    """Look up the stored rating for each requested user and movie.
+
+    One row per `find_rating` call, with `found`. If a pair is stored more than once, its oldest row
+    answers.
+    """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "find_rating", "seq", "uid", "mid")
     return lookups.lookup_ratings(requests, source.read("ratings"))
 
 
 def user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each login name and each requested user id to its account."""
+    """Resolve each login name and each requested user id to its account.
+
+    One row per `login` or `find_user` call, with `found`. Names must match exactly, and of several
+    accounts with one uid the oldest answers.
+    """
     source = Store(spark, data_dir)
     calls, accounts = source.read("service_calls"), source.read("accounts")
     by_name, by_id = (
@@ -37,27 +49,41 @@ def user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch all tags of the requested movies."""
+    """Fetch all tags of the requested movies.
+
+    The stored tag rows come back as they are, once, however many `tag` calls name their movie.
+    """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "tag", "mid")
     return lookups.movie_tags(requests, source.read("movie_tags"))
 
 
 def user_movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the tags that each requesting user gave to the requested movie."""
+    """Fetch the tags that each requesting user gave to the requested movie.
+
+    Answers the `mytag` calls of known accounts. A repeated call adds no rows.
+    """
     source = Store(spark, data_dir)
     return lookups.user_movie_tags(_page_views(source), source.read("movie_tags"))
 
 
 def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that each requesting user has rated, with that user's own score."""
+    """The movies that each requesting user has rated, with that user's own score.
+
+    Answers the `myrate` calls. `own_score` is the latest valid score, and movies that have left the
+    catalogue are not shown.
+    """
     source = Store(spark, data_dir)
     accounts = calling_accounts(source.read("service_calls"), "myrate", source.read("accounts"))
     return lookups.user_rated_movies(accounts, source.read("ratings"), source.read("movies"))
 
 
 def movie_detail_pages(spark: SparkSession, data_dir: str, n_similar: int = FEED_SIZE) -> DataFrame:
-    """Assemble each requested movie page: score, similar movies, tag count and own tags."""
+    """Assemble each requested movie page: score, similar movies, tag count and own tags.
+
+    One row per known viewer and movie in the `mytag` calls. `own_tags` is sorted and `similar_mids`
+    runs best first; both are empty when there is nothing to show.
+    """
     source = Store(spark, data_dir)
     tags, neighbours = source.read("movie_tags"), read_neighbours(source, n_similar)
     return lookups.movie_pages(_page_views(source), read_cards(source), tags, neighbours, n_similar)

@@ -16,7 +16,12 @@ from reelmatch.sources.store import Store, open_stores
 def statistics_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, time_zone: str = "UTC"
 ) -> DataFrame:
-    """Rebuild the four popularity tables, and return them as one, told apart by `kind`."""
+    """Rebuild the four popularity tables, and return them as one, told apart by `kind`.
+
+    They hold the ratings per movie (`count`), per movie and month (`month`), the mean scores
+    (`average`) and each genre's best ten (`genre`); `grp` names the month or genre. The charts and
+    the cold-start feed are served from them.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     tables = rebuild_statistics(source.read("movies"), source.read("ratings"), output, time_zone)
     averages = tables["average_scores"]
@@ -76,25 +81,40 @@ def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_users_and_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users and movies have ratings, per month and overall, to size the model."""
+    """Estimate how many users and movies have ratings, per month and overall, to size the model.
+
+    `period` is a UTC month such as `202402`, or `all`. `n_ratings` is exact, while `n_users` and
+    `n_movies` come from sketches with a standard error below 1%.
+    """
     return statistics.activity_estimates(Store(spark, data_dir).read("ratings"))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's ratings in ten half-star buckets, for the chart on its profile."""
+    """Each account's ratings in ten half-star buckets, for the chart on its profile.
+
+    Every account gets all ten rows, empty buckets included. A score off the half-star scale counts
+    for the nearest bucket.
+    """
     source = Store(spark, data_dir)
     return statistics.rating_histogram(source.read("accounts"), source.read("ratings"))
 
 
 def genre_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign movies to the chart genres whose names their genre text contains."""
+    """Assign movies to the chart genres whose names their genre text contains.
+
+    The match is by substring and ignores case, so `Musical` counts as `Music`, while `Sci-Fi`
+    counts as nothing.
+    """
     return catalogue.genre_membership(Store(spark, data_dir).read("movies"))
 
 
 def genre_top_movies(
     spark: SparkSession, data_dir: str, k: int = statistics.GENRE_CHART_SIZE
 ) -> DataFrame:
-    """The best-rated movies of each genre, in order; the list behind every cold-start feed."""
+    """The best-rated movies of each genre, in order; the list behind every cold-start feed.
+
+    `score` is the plain mean, with no minimum number of ratings, and `pos` the place in the chart.
+    """
     movies = Store(spark, data_dir).read("movies")
     return statistics.genre_top_movies(movies, average_scores(spark, data_dir), k=k)
 
@@ -111,7 +131,11 @@ def tag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with each movie's distinct user tags in one column."""
+    """The catalogue with each movie's distinct user tags in one column.
+
+    `tags` is sorted and pipe-joined, and null for an untagged movie. Tags that differ only in case
+    or padding stay apart.
+    """
     source = Store(spark, data_dir)
     movies, tags = source.read("movies"), source.read("movie_tags")
     return catalogue.movies_with_tags(movies, tags, "name", "genres")

@@ -31,7 +31,11 @@ def stream_extract_rating_events(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Ship the rating payloads from the mixed application log to the rating topic."""
+    """Ship the rating payloads from the mixed application log to the rating topic.
+
+    A payload is whatever follows a line's last marker. Damaged ones are shipped too, so that the
+    topic's readers decide what to do with them.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     log = open_stream(source, "service_log", settings)
     with Streams(output, settings.trigger) as streams:
@@ -45,7 +49,11 @@ def stream_parse_rating_events(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Turn the topic's messages into a table of typed events, setting malformed ones aside."""
+    """Turn the topic's messages into a table of typed events, setting malformed ones aside.
+
+    One bad message never stops the stream. Returns every message with its `status`, which is `ok`
+    or its first fault.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     topic = rating_stream(source, settings)
     good, bad = events.parse_rating_events(topic), events.malformed_messages(topic)
@@ -66,7 +74,11 @@ def stream_recent_ratings(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Keep each user's queue of their last live ratings, of which the newest feed the scoring."""
+    """Keep each user's queue of their last live ratings, of which the newest feed the scoring.
+
+    A queue holds 40 events by event time, re-ratings included. `pos` 1 is the newest, and
+    `is_served` marks the 20 that scoring reads.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     queues = RecentQueues(output)
     topic = events.parse_rating_events(rating_stream(source, settings))
@@ -82,7 +94,11 @@ def stream_rating_upsert(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Merge live rating events into the stored rating table as they arrive."""
+    """Merge live rating events into the stored rating table as they arrive.
+
+    The latest event of a pair sets its score, and a stored row keeps its time. Returns the whole
+    table, with each row's `outcome`: `kept`, `updated` or `inserted`.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     ratings = LiveRatings(output)
     ratings.start_from(source.read("ratings"))
@@ -100,7 +116,11 @@ def stream_movie_statistics(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Keep each movie's live rater count and mean current; a re-rating replaces the old score."""
+    """Keep each movie's live rater count and mean current; a re-rating replaces the old score.
+
+    Only live events count, not the stored ratings. An event that arrives after a newer one of the
+    same pair adds to `n_events` and changes no score.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     statistics = LiveMovieStatistics(output)
     net_ratings = events.net_ratings(events.parse_rating_events(rating_stream(source, settings)))
@@ -115,7 +135,11 @@ def stream_monthly_hot_movies(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Keep each month's hot list current from live ratings, by the time of the event."""
+    """Keep each month's hot list current from live ratings, by the time of the event.
+
+    No month is ever closed, so a late event still counts for its own. Returns the 100 movies with
+    the most events in each UTC month.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     hot_lists = LiveHotLists(output)
     counts = (
@@ -135,7 +159,11 @@ def stream_tag_index_update(
     output_dir: str | None = None,
     settings: StreamSettings = DRAIN,
 ) -> DataFrame:
-    """Make new tags searchable as they arrive, by re-indexing only the tagged movies."""
+    """Make new tags searchable as they arrive, by re-indexing only the tagged movies.
+
+    The index starts from the stored distinct tags, and every accepted `newtag` call adds to it,
+    even if the movie has that tag. Returns the postings of the tags field.
+    """
     source, output = open_stores(spark, data_dir, output_dir)
     index = LiveTagIndex(output, source.read("movies"))
     index.start_from(source.read("movie_tags"))
