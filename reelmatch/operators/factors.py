@@ -13,6 +13,8 @@ from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
 from reelmatch.operators.vector_search import approximate_matches, exact_matches, exact_pairs
+from reelmatch.schemas import TABLES
+from reelmatch.session import literal_table
 from reelmatch.sources.scratch import materialize, materialize_all
 
 STORED_RANK = 32
@@ -131,11 +133,10 @@ def neighbour_tables(
     vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS, recall: float = 1.0
 ) -> dict[str, DataFrame]:
     """The `neighbour_lists` by table name, with what it takes to continue them beyond `k`."""
-    head_size = F.lit(k).cast("int").alias("head_size")
     return {
         "movie_neighbours": neighbour_lists(vectors, k, recall),
         "neighbour_vectors": unit_vectors(vectors),
-        "neighbour_info": vectors.sparkSession.range(0, 1, 1, 1).select(head_size),
+        "neighbour_info": literal_table(vectors.sparkSession, [(k,)], TABLES["neighbour_info"]),
     }
 
 

@@ -41,7 +41,8 @@ def recent_ratings(
 ) -> DataFrame:
     """Each user's queue: their newest `keep` events as the nested list `events`, newest first."""
     newest = top_k(events, ["uid"], [F.desc(column) for column in order], keep)
-    queue = collect_in_order(F.struct("seq", "mid", "score", "ts"), "pos")
+    fields = dict.fromkeys(["seq", "mid", "score", "ts", *order])
+    queue = collect_in_order(F.struct(*fields), "pos")
     return newest.groupBy("uid").agg(queue.alias("events"))
 
 

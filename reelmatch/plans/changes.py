@@ -16,8 +16,9 @@ from reelmatch.operators.calls import CALL_ORDER, on_route
 from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.feeds import cold_start_recs
 from reelmatch.operators.live import recent_ratings
-from reelmatch.operators.search import search_documents
+from reelmatch.operators.search import extend_tag_postings, search_documents, with_tag_field
 from reelmatch.plans.inputs import read_averages, read_genre_charts, read_rating_counts
+from reelmatch.plans.search import index_tables
 from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.store import Store, open_stores, write_table
 
@@ -37,7 +38,7 @@ def rating_submission_job(
     net_changes = events.net_ratings(accepted, CALL_ORDER)
     tables = {
         "ratings": changes.upsert_ratings(source.read("ratings"), net_changes),
-        "recent_ratings": recent_ratings(accepted, order=CALL_ORDER),
+        "recent_ratings": recent_ratings(_with_queued(accepted, source), order=CALL_ORDER),
         "quarantine/rate_calls": calls.refused,
     }
     ratings = output.write_all(**tables)["ratings"]
@@ -114,6 +115,7 @@ def tag_submission_job(
         "search_documents": changes.append_document_tags(documents, calls.accepted),
         "applied_tag_calls": applied.union(calls.accepted.select("seq")),
         "quarantine/tag_calls": calls.refused,
+        **_index_with_tags(source, calls.accepted),
     }
     stored = output.write_all(**tables)
     tag_counts = stored["movie_tags"].groupBy("mid").count()
@@ -202,5 +204,23 @@ def _applied_and_pending(source: Store, ledger: str) -> tuple[DataFrame, DataFra
     return applied, calls.join(applied, "seq", "anti")
 
 
+def _with_queued(accepted: DataFrame, source: Store) -> DataFrame:
+    """The accepted ratings, and the others that an earlier run left in the recent queues."""
+    if not source.location("recent_ratings").exists():
+        return accepted
+    queued = source.read("recent_ratings").select("uid", F.inline("events"))
+    return accepted.unionByName(queued.join(accepted, "seq", "anti"))
+
+
+def _index_with_tags(source: Store, new_tags: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the stored search index, if there is one, with the new tags counted in."""
+    if not source.location("search_postings").exists():
+        return {}
+    postings = source.read("search_postings")
+    old = postings.where(F.col("field_name") == "tags")
+    tagged = materialize(extend_tag_postings(old, source.read("movies"), new_tags), "tag-postings")
+    return index_tables(with_tag_field(postings, tagged))
+
+
 def _write_log(emitted: DataFrame, output: Store) -> None:
     write_table(emitted.select("line"), output.folder("rating_log").path, "text")

@@ -15,10 +15,12 @@ from reelmatch.operators import statistics
 from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
 from reelmatch.operators.factors import STORED_RANK, FactorModel, neighbour_lists, usable_vectors
-from reelmatch.operators.search import INDEXED_FIELDS, build_postings
+from reelmatch.operators.search import INDEXED_FIELDS, build_postings, with_tag_field
 from reelmatch.operators.skew import spread
+from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
 from reelmatch.streaming.live_lists import LiveLists
+from reelmatch.streaming.live_tables import LiveTagIndex
 from reelmatch.streaming.models import stored_head_size
 
 
@@ -52,13 +54,15 @@ def read_genre_charts(source: Store, k: int = statistics.GENRE_CHART_SIZE) -> Da
 
 
 def read_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
-    """The search postings of the given fields, as a stored table."""
+    """The search postings of the given fields, with the tags that a stream keeps current."""
 
     def build() -> DataFrame:
         tags = source.read("movie_tags") if "tags" in fields else None
         return build_postings(source.read("movies"), tags, [f for f in fields if f != "tags"])
 
     postings = source.read_or("search_postings", build)
+    if "tags" in fields and (live_tags := LiveTagIndex(source, source.read("movies"))).exists():
+        postings = with_tag_field(postings, materialize(live_tags.read(), "tag-postings"))
     return postings.where(F.col("field_name").isin(*fields))
 
 

@@ -36,6 +36,11 @@ TABLES = {
     # The calls that a snapshot's tags and preferences already contain.
     "applied_tag_calls": "seq bigint",
     "applied_pref_calls": "seq bigint",
+    # Each user's newest accepted rating requests, newest first.
+    "recent_ratings": (
+        "uid bigint, events array<struct<"
+        "seq:bigint,mid:bigint,score:double,ts:bigint,called_ms:bigint>>"
+    ),
     # Model state.
     "movie_vectors": "mid bigint, features array<double>",
     "user_vectors": "uid bigint, features array<double>",

@@ -1,14 +1,16 @@
-"""Starting a Spark session, running several actions at once, and caching for a while."""
+"""Starting a Spark session, running actions side by side, caching, and making tiny tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -52,3 +54,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few given rows as part of the plan, so that reading them starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

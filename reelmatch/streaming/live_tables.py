@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.operators.changes import upsert_ratings
 from reelmatch.operators.ranking import top_k
-from reelmatch.operators.search import tag_postings, tag_term_counts, with_df, with_doc_len
-from reelmatch.operators.skew import keep_keys
+from reelmatch.operators.search import extend_tag_postings, tag_postings, with_df
 from reelmatch.schemas import TABLES
 from reelmatch.sources.clustered import ClusteredTable, write_clustered
 from reelmatch.sources.store import Store
@@ -122,10 +121,11 @@ class LiveTagIndex:
         self._postings.start_from(lambda: tag_postings(self._movies, tags))
 
     def add(self, new_tags: DataFrame, batch_id: int) -> None:
-        added = tag_term_counts(keep_keys(new_tags, self._movies, ["mid"]))
-        indexed = self._postings.read(batch_id, wanted=new_tags).drop("doc_len")
-        counts = indexed.unionByName(added).groupBy("term", "mid").agg(F.sum("tf").alias("tf"))
-        self._postings.upsert(with_doc_len(counts), batch_id)
+        indexed = self._postings.read(batch_id, wanted=new_tags)
+        self._postings.upsert(extend_tag_postings(indexed, self._movies, new_tags), batch_id)
+
+    def exists(self) -> bool:
+        return self._postings.folder.exists()
 
     def read(self) -> DataFrame:
         return with_df(self._postings.read(), ["term"])

@@ -17,13 +17,17 @@ from reelmatch.plans import (
     live_sql,
     loading,
     loading_sql,
+    search,
+    search_sql,
     statistics,
     statistics_sql,
     storage,
+    streams,
     streams_sql,
     training,
     workflows,
 )
+from reelmatch.plans.inputs import read_postings
 from reelmatch.sources.clustered import write_clustered
 from reelmatch.sources.delivery import BadLineError
 from reelmatch.sources.folders import Folder
@@ -109,6 +113,30 @@ def test_submitting_ratings_twice_stores_them_once(spark, odd_dir, tmp_path):
     assert refused.count() + len(logged) == n_calls
 
 
+def test_recent_queues_carry_over_from_run_to_run(spark, odd_dir, tmp_path):
+    calls, layers = odd_tables()["service_calls"], [odd_dir]
+    for run, part in enumerate([calls[::2], calls[1::2], calls[::3]]):
+        layers.insert(0, write_tables(tmp_path / f"calls{run}", {"service_calls": part}))
+        changes.rating_submission_job(spark, layers, str(tmp_path / f"out{run}"))
+        layers.insert(0, str(tmp_path / f"out{run}"))
+    changes.rating_submission_job(spark, odd_dir, str(tmp_path / "at_once"))
+    in_turns, at_once = (run_sql("FROM recent_ratings", tmp_path / n) for n in ("out2", "at_once"))
+    assert_same_rows(in_turns, at_once)
+
+
+@pytest.mark.parametrize("job", [changes.tag_submission_job, streams.stream_tag_index_update])
+def test_new_tags_reach_the_stored_search_index(spark, odd_dir, tmp_path, job):
+    index, tagged = str(tmp_path / "index"), str(tmp_path / "tagged")
+    search.search_index_job(spark, odd_dir, index)
+    job(spark, [index, odd_dir], tagged)
+    expected = f"""
+        FROM ({search_sql.POSTINGS}) WHERE field_name <> 'tags'
+        UNION ALL SELECT 'tags', * FROM ({streams_sql.LIVE_TAG_POSTINGS})
+    """
+    postings = read_postings(Store(spark, [tagged, index, odd_dir]))
+    assert_same_rows(postings.toArrow(), run_sql(expected, odd_dir))
+
+
 @pytest.mark.parametrize(
     ("job", "counter"),
     [(changes.tag_submission_job, "n_added"), (changes.update_preferences_job, "n_calls")],
@@ -189,6 +217,11 @@ def test_later_plans_use_the_lists_of_the_live_job(spark, odd_dir, tmp_path):
     served = lists.top_stream_recs(spark, [str(tmp_path), odd_dir], n=20)
     assert_same_rows(served.select(current.columns).toArrow(), current.toArrow())
 
+    storage.publish_to_serving_stores(spark, [str(tmp_path), odd_dir], str(tmp_path / "out"))
+    documents = map(json.loads, text_lines(tmp_path / "out/serving/documents/stream_recs"))
+    published = sorted((user["uid"], entry["mid"]) for user in documents for entry in user["recs"])
+    assert published == sorted_rows(current.select("uid", "mid"))
+
 
 def test_home_pages_hold_the_shelves_in_order(spark, odd_dir, tmp_path):
     shelves = feeds.home_page_shelves(spark, odd_dir, str(tmp_path))
