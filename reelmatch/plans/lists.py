@@ -68,7 +68,7 @@ def pair_similarity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offline_list_quality(spark: SparkSession, data_dir: str, n: int = LIST_SIZE) -> DataFrame:
-    """Judge the offline lists by the movies that users went on to like in the live stream.
+    """Score the offline lists by the movies that users went on to like in the live stream.
 
     A movie is liked if its last live score is above three stars. Users with both a list and a like
     get their precision, recall and the place of the first liked entry.

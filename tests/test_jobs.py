@@ -22,6 +22,7 @@ from reelmatch.plans import (
     statistics,
     statistics_sql,
     storage,
+    storage_sql,
     streams,
     streams_sql,
     training,
@@ -148,6 +149,12 @@ def test_a_run_on_its_own_output_appends_nothing_again(spark, odd_dir, tmp_path,
     assert second.where(f"{counter} > 0").isEmpty()
 
 
+def test_many_users_are_read_from_the_database_by_range(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("reelmatch.sources.relational.MAX_LISTED_IDS", 1)
+    users = storage.relational_user_read(spark, odd_dir)
+    assert_same_rows(users.toArrow(), run_sql(storage_sql.REQUESTED_USERS, odd_dir))
+
+
 def test_sql_users_can_bring_their_own_statement(spark, odd_dir):
     statement = f"SELECT year_month({2**62}), year_month(1577835000999), count(*) FROM accounts"
     result = storage.sql_monthly_rating_counts(spark, odd_dir, statement)
