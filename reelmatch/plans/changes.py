@@ -17,8 +17,15 @@ from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.feeds import cold_start_recs
 from reelmatch.operators.live import recent_ratings
 from reelmatch.operators.search import extend_tag_postings, search_documents, with_tag_field
-from reelmatch.plans.inputs import read_averages, read_genre_charts, read_rating_counts
+from reelmatch.plans.inputs import (
+    read_averages,
+    read_collections,
+    read_genre_charts,
+    read_rating_counts,
+    read_ratings,
+)
 from reelmatch.plans.search import index_tables
+from reelmatch.sources.layouts import write_successors
 from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.store import Store, open_stores, write_table
 
@@ -37,11 +44,11 @@ def rating_submission_job(
     accepted = materialize(calls.accepted, "rating-events")
     net_changes = events.net_ratings(accepted, CALL_ORDER)
     tables = {
-        "ratings": changes.upsert_ratings(source.read("ratings"), net_changes),
+        "ratings": changes.upsert_ratings(read_ratings(source), net_changes),
         "recent_ratings": recent_ratings(_with_queued(accepted, source), order=CALL_ORDER),
         "quarantine/rate_calls": calls.refused,
     }
-    ratings = output.write_all(**tables)["ratings"]
+    ratings = write_successors(source, output, **tables)["ratings"]
     _write_log(events.emit_rating_events(accepted), output)
     return ratings
 
@@ -70,7 +77,7 @@ def statistics_after_changes(
     the input store, or are computed from its ratings if it has none.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    ratings, calls = source.read("ratings"), source.read("service_calls")
+    ratings, calls = read_ratings(source), source.read("service_calls")
     rated = events.prepare_ratings(calls, source.read("accounts")).accepted
     removed = on_route(calls, "remove_rating", *CALL_ORDER, "uid", "mid")
     counts, averages, deltas = materialize_all(
@@ -117,7 +124,7 @@ def tag_submission_job(
         "quarantine/tag_calls": calls.refused,
         **_index_with_tags(source, calls.accepted),
     }
-    stored = output.write_all(**tables)
+    stored = write_successors(source, output, **tables)
     tag_counts = stored["movie_tags"].groupBy("mid").count()
     return (
         stored["search_documents"]
@@ -185,8 +192,8 @@ def delete_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     the result, `label` is a movie's name, a tag or a username.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    tables = {name: source.read(name) for name in changes.DELETE_ROUTES}
-    kept = output.write_all(**changes.delete_by_keys(tables, source.read("service_calls")))
+    remaining = changes.delete_by_keys(read_collections(source), source.read("service_calls"))
+    kept = write_successors(source, output, **remaining)
     absent = F.lit(None)
     return (
         kept["movie_tags"]
@@ -206,7 +213,7 @@ def _applied_and_pending(source: Store, ledger: str) -> tuple[DataFrame, DataFra
 
 def _with_queued(accepted: DataFrame, source: Store) -> DataFrame:
     """The accepted ratings, and the others that an earlier run left in the recent queues."""
-    if not source.location("recent_ratings").exists():
+    if not source.has("recent_ratings"):
         return accepted
     queued = source.read("recent_ratings").select("uid", F.inline("events"))
     return accepted.unionByName(queued.join(accepted, "seq", "anti"))
@@ -214,7 +221,7 @@ def _with_queued(accepted: DataFrame, source: Store) -> DataFrame:
 
 def _index_with_tags(source: Store, new_tags: DataFrame) -> dict[str, DataFrame]:
     """The tables of the stored search index, if there is one, with the new tags counted in."""
-    if not source.location("search_postings").exists():
+    if not source.has("search_postings"):
         return {}
     postings = source.read("search_postings")
     old = postings.where(F.col("field_name") == "tags")

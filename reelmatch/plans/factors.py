@@ -11,7 +11,7 @@ from reelmatch.functions.numeric import round_score
 from reelmatch.operators import factors
 from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.factors import LIST_SIZE, MIN_SIMILARITY, FactorModel
-from reelmatch.plans.inputs import read_model, read_movie_vectors
+from reelmatch.plans.inputs import read_model, read_movie_vectors, read_ratings
 from reelmatch.session import run_together
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
@@ -24,7 +24,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, rank: int | None = None)
     a usable vector drop.
     """
     source = Store(spark, data_dir)
-    pairs = source.read("ratings").select("uid", "mid").distinct()
+    pairs = read_ratings(source).select("uid", "mid").distinct()
     predicted = factors.predict_ratings(read_model(source, rank), pairs)
     return predicted.withColumn("prediction", round_score(F.col("prediction")))
 
@@ -36,7 +36,7 @@ def model_rmse(spark: SparkSession, data_dir: str, rank: int | None = None) -> D
     counts the ratings that it could not be judged on.
     """
     source = Store(spark, data_dir)
-    ratings = source.read("ratings").drop("ts")
+    ratings = read_ratings(source).drop("ts")
     return factors.rmse(factors.predict_ratings(read_model(source, rank), ratings, "left"))
 
 
@@ -61,7 +61,7 @@ def unseen_user_recs(
     source = Store(spark, data_dir)
     model, movies = read_model(source, rank), source.read("movies")
     on_offer = FactorModel(model.users, model.movies.join(movies, "mid", "semi"))
-    recs = factors.user_recs(on_offer, k, seen=source.read("ratings"))
+    recs = factors.user_recs(on_offer, k, seen=read_ratings(source))
     return hydrate_recs(materialize(recs, "user-recs"), distinct_movies(movies, "name"))
 
 

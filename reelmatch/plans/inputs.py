@@ -15,31 +15,54 @@ from reelmatch.operators import statistics
 from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
 from reelmatch.operators.factors import STORED_RANK, FactorModel, neighbour_lists, usable_vectors
+from reelmatch.operators.lists import unpack_recs
 from reelmatch.operators.search import INDEXED_FIELDS, build_postings, with_tag_field
 from reelmatch.operators.skew import spread
+from reelmatch.sources.layouts import LAYOUTS, read_keyed
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
 from reelmatch.streaming.live_lists import LiveLists
-from reelmatch.streaming.live_tables import LiveTagIndex
+from reelmatch.streaming.live_tables import LiveRatings, LiveTagIndex
 from reelmatch.streaming.models import stored_head_size
 
 
+def read_ratings(source: Store, wanted: DataFrame | None = None) -> DataFrame:
+    """The rating table, with all that a stream has merged into it.
+
+    With `wanted`, a table of only `uid` or only `mid`, other keys' rows may be left unread.
+    """
+    layer = source.layer_of("ratings")
+    loaded = layer.read("ratings") if wanted is None else read_keyed(layer, "ratings", wanted)
+    live = LiveRatings(layer)
+    return live.applied_to(loaded, wanted).drop("outcome") if live.has_changes() else loaded
+
+
+def read_current(source: Store, name: str) -> DataFrame:
+    """Any declared table as it stands now."""
+    return read_ratings(source) if name == "ratings" else source.read(name)
+
+
+def read_collections(source: Store) -> dict[str, DataFrame]:
+    """The movies, ratings, tags and accounts, by table name."""
+    return {name: read_current(source, name) for name in LAYOUTS}
+
+
 def read_rating_counts(source: Store) -> DataFrame:
     """The number of ratings per movie."""
-    return source.read_or("rating_counts", lambda: statistics.rating_counts(source.read("ratings")))
+    return source.read_or("rating_counts", lambda: statistics.rating_counts(read_ratings(source)))
 
 
 def read_monthly_counts(source: Store) -> DataFrame:
     """The number of ratings per month and movie."""
     return source.read_or(
-        "monthly_rating_counts", lambda: statistics.monthly_rating_counts(source.read("ratings"))
+        "monthly_rating_counts", lambda: statistics.monthly_rating_counts(read_ratings(source))
     )
 
 
-def read_averages(source: Store) -> DataFrame:
-    """The mean score per movie."""
+def read_averages(source: Store, wanted: DataFrame | None = None) -> DataFrame:
+    """The mean score of every movie, or at least of each `mid` in `wanted`."""
     return source.read_or(
-        "average_scores", lambda: statistics.average_scores(source.read("ratings"))
+        "average_scores", lambda: statistics.average_scores(read_ratings(source, wanted))
     )
 
 
@@ -49,7 +72,11 @@ def read_cards(source: Store) -> DataFrame:
 
 
 def read_genre_charts(source: Store, k: int = statistics.GENRE_CHART_SIZE) -> DataFrame:
-    """The best-rated movies of each genre."""
+    """The best-rated movies of each genre: the stored charts, unless too short or out of date."""
+    layer = source.layer_of("genre_top_movies", "average_scores", "movies")
+    if layer.has("genre_top_movies") and k <= statistics.GENRE_CHART_SIZE:
+        charts = unpack_recs(layer.read("genre_top_movies"), "genre")
+        return charts.where(F.col("pos") <= k).select("genre", "mid", "pos", "score")
     return statistics.genre_top_movies(source.read("movies"), read_averages(source), k=k)
 
 
@@ -98,7 +125,7 @@ def read_live_lists(source: Store) -> DataFrame:
 
 def read_rank(source: Store, rank: int | None = None) -> int:
     """The length of the stored vectors: `rank` if given, or else what their training recorded."""
-    if rank is None and source.location("model_info").exists():
+    if rank is None and source.has("model_info"):
         rank = source.read("model_info").first().model_rank
     return rank or STORED_RANK
 

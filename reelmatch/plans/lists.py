@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lists, quality
 from reelmatch.operators.factors import LIST_SIZE
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_events, read_live_lists, read_neighbours, read_offline_lists
+from reelmatch.plans.inputs import (
+    read_events,
+    read_live_lists,
+    read_neighbours,
+    read_offline_lists,
+    read_ratings,
+)
 from reelmatch.sources.store import Store
 
 
@@ -40,7 +46,7 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     without a score, and `pos` is counted anew.
     """
     source = Store(spark, data_dir)
-    unseen = lists.exclude_seen(_offline_recs(source).drop("pos"), source.read("ratings"))
+    unseen = lists.exclude_seen(_offline_recs(source).drop("pos"), read_ratings(source))
     renumbered = lists.unpack_recs(lists.pack_recs(unseen, "uid"), "uid")
     return renumbered.select("uid", "mid", "pos", "score")
 
@@ -63,7 +69,7 @@ def pair_similarity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     the rated movies in the recommended movie's list; without any there is no reason.
     """
     source = Store(spark, data_dir)
-    ratings, neighbours = source.read("ratings"), read_neighbours(source)
+    ratings, neighbours = read_ratings(source), read_neighbours(source)
     return lists.explain_recs(_offline_recs(source), ratings, neighbours)
 
 
@@ -86,7 +92,7 @@ def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Store(spark, data_dir)
     return quality.catalogue_exposure(
         source.read("movies"),
-        source.read("ratings"),
+        read_ratings(source),
         n_offline=read_offline_lists(source),
         n_stream=read_live_lists(source),
         n_similar=source.read("movie_neighbours"),

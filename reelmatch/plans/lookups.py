@@ -1,4 +1,7 @@
-"""The service's read requests, all answered at once."""
+"""The service's read requests, all answered at once.
+
+Where a collection is laid out by key, as after loading, only the requested keys' buckets are read.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lookups
 from reelmatch.operators.calls import calling_accounts, on_route
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_averages, read_cards, read_neighbours
+from reelmatch.plans.inputs import read_averages, read_cards, read_neighbours, read_ratings
+from reelmatch.sources.layouts import read_keyed
 from reelmatch.sources.store import Store
 
 
@@ -19,7 +23,9 @@ def movie_info_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "info", "seq", "mid")
-    return lookups.lookup_movies(requests, source.read("movies"), read_averages(source))
+    wanted = requests.select("mid")
+    movies, averages = read_keyed(source, "movies", wanted), read_averages(source, wanted)
+    return lookups.lookup_movies(requests, movies, averages)
 
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,7 @@ def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "find_rating", "seq", "uid", "mid")
-    return lookups.lookup_ratings(requests, source.read("ratings"))
+    return lookups.lookup_ratings(requests, read_ratings(source, requests.select("uid")))
 
 
 def user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +61,7 @@ def movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     requests = on_route(source.read("service_calls"), "tag", "mid")
-    return lookups.movie_tags(requests, source.read("movie_tags"))
+    return lookups.movie_tags(requests, read_keyed(source, "movie_tags", requests))
 
 
 def user_movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,8 @@ def user_movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Answers the `mytag` calls of known accounts. A repeated call adds no rows.
     """
     source = Store(spark, data_dir)
-    return lookups.user_movie_tags(_page_views(source), source.read("movie_tags"))
+    views = _page_views(source)
+    return lookups.user_movie_tags(views, read_keyed(source, "movie_tags", views.select("uid")))
 
 
 def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +82,8 @@ def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     accounts = calling_accounts(source.read("service_calls"), "myrate", source.read("accounts"))
-    return lookups.user_rated_movies(accounts, source.read("ratings"), source.read("movies"))
+    ratings = read_ratings(source, accounts.select("uid"))
+    return lookups.user_rated_movies(accounts, ratings, source.read("movies"))
 
 
 def movie_detail_pages(spark: SparkSession, data_dir: str, n_similar: int = FEED_SIZE) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.operators import catalogue, statistics
 from reelmatch.operators.lists import pack_recs, unpack_recs
+from reelmatch.plans.inputs import read_ratings
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store, open_stores
 
@@ -23,7 +24,7 @@ def statistics_job(
     the cold-start feed are served from them.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    tables = rebuild_statistics(source.read("movies"), source.read("ratings"), output, time_zone)
+    tables = rebuild_statistics(source.read("movies"), read_ratings(source), output, time_zone)
     averages = tables["average_scores"]
     charted = unpack_recs(tables["genre_top_movies"], "genre").join(averages, "mid")
 
@@ -56,23 +57,23 @@ def rebuild_statistics(
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings of every movie."""
-    return statistics.rating_counts(Store(spark, data_dir).read("ratings"))
+    return statistics.rating_counts(read_ratings(Store(spark, data_dir)))
 
 
 def monthly_rating_counts(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """The number of ratings of every movie in every calendar month."""
-    return statistics.monthly_rating_counts(Store(spark, data_dir).read("ratings"), time_zone)
+    return statistics.monthly_rating_counts(read_ratings(Store(spark, data_dir)), time_zone)
 
 
 def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score of every rated movie."""
-    ratings = Store(spark, data_dir).read("ratings")
+    ratings = read_ratings(Store(spark, data_dir))
     return statistics.average_scores(ratings).select("mid", "avg_score")
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and the movies that have ratings: the rows and columns of the model's matrix."""
-    ratings = Store(spark, data_dir).read("ratings")
+    ratings = read_ratings(Store(spark, data_dir))
     users, movies = (
         statistics.distinct_entities(ratings, key).select(F.lit(side), key)
         for side, key in [("user", "uid"), ("movie", "mid")]
@@ -86,7 +87,7 @@ def approx_active_users_and_movies(spark: SparkSession, data_dir: str) -> DataFr
     `period` is a UTC month such as `202402`, or `all`. `n_ratings` is exact, while `n_users` and
     `n_movies` come from sketches with a standard error below 1%.
     """
-    return statistics.activity_estimates(Store(spark, data_dir).read("ratings"))
+    return statistics.activity_estimates(read_ratings(Store(spark, data_dir)))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for the nearest bucket.
     """
     source = Store(spark, data_dir)
-    return statistics.rating_histogram(source.read("accounts"), source.read("ratings"))
+    return statistics.rating_histogram(source.read("accounts"), read_ratings(source))
 
 
 def genre_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from reelmatch.operators import events
 from reelmatch.operators.changes import prepare_tags
 from reelmatch.operators.live import DEFAULT_RULES
 from reelmatch.operators.ranking import explode_ranked
+from reelmatch.plans.inputs import read_ratings
 from reelmatch.sources.store import open_stores
 from reelmatch.streaming.live_lists import RecentQueues
 from reelmatch.streaming.live_tables import (
@@ -96,18 +97,24 @@ def stream_rating_upsert(
 ) -> DataFrame:
     """Merge live rating events into the stored rating table as they arrive.
 
-    The latest event of a pair sets its score, and a stored row keeps its time. Returns the whole
-    table, with each row's `outcome`: `kept`, `updated` or `inserted`.
+    The latest event of a pair sets its score, and a stored row keeps its time. Every plan that
+    has the output among its data folders sees the merged table. Returns the whole table, with each
+    row's `outcome`: `kept`, `updated` or `inserted`.
     """
     source, output = open_stores(spark, data_dir, output_dir)
+    return merge_topic_into_ratings(source, output, settings).applied_to(output.read("ratings"))
+
+
+def merge_topic_into_ratings(source: Store, output: Store, settings: StreamSettings) -> LiveRatings:
+    """Feed the rating topic into the rating table of `output`, and quarantine what is malformed."""
     ratings = LiveRatings(output)
-    ratings.start_from(source.read("ratings"))
+    ratings.start_from(read_ratings(source))
     topic = rating_stream(source, settings)
     with Streams(output, settings.trigger) as streams:
         net_ratings = events.net_ratings(events.parse_rating_events(topic))
         streams.for_each_batch("live_ratings", net_ratings, ratings.merge)
         streams.append("quarantine/rating_topic", events.malformed_messages(topic))
-    return ratings.read()
+    return ratings
 
 
 def stream_movie_statistics(

@@ -61,9 +61,13 @@ class Store:
         """Where the table `name` lies."""
         return self.folder(f"{name}.{self.format}")
 
-    def layer_of(self, name: str) -> Store:
-        """The one folder from which the table `name` is read, with the tables written beside it."""
-        return Store(self.spark, self.location(name).path.rpartition(f"/{name}")[0], self.format)
+    def has(self, name: str) -> bool:
+        return self.location(name).exists()
+
+    def layer_of(self, *names: str) -> Store:
+        """The newest folder that has any of the tables, with the tables written beside them."""
+        *upper, lowest = (Store(self.spark, layer.path, self.format) for layer in self.layers)
+        return next((layer for layer in upper if any(map(layer.has, names))), lowest)
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Scan a table; `schema` is needed only if none is declared for its name."""
@@ -72,7 +76,7 @@ class Store:
 
     def read_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """Scan a derived table if the store holds it, and otherwise derive it now."""
-        return self.read(name) if self.location(name).exists() else derive()
+        return self.read(name) if self.has(name) else derive()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return a scan of what was stored."""

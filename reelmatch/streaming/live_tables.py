@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from reelmatch.operators.changes import upsert_ratings
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.search import extend_tag_postings, tag_postings, with_df
+from reelmatch.operators.skew import keep_keys
 from reelmatch.schemas import TABLES
-from reelmatch.sources.clustered import ClusteredTable, write_clustered
+from reelmatch.sources.layouts import LAYOUTS, write_keyed
 from reelmatch.sources.store import Store
 from reelmatch.streaming.upserts import UpsertTable
 
@@ -29,20 +30,28 @@ class LiveRatings:
     """
 
     def __init__(self, output: Store) -> None:
-        folder = output.folder("live_ratings")
-        self._loaded = ClusteredTable(folder / "loaded", TABLES["ratings"], "uid")
-        self._changes = UpsertTable(folder / "changes", _NET_RATINGS, ["uid", "mid"])
+        self._output = output
+        self._changes = UpsertTable(output.folder("rating_changes"), _NET_RATINGS, ["uid", "mid"])
 
     def start_from(self, ratings: DataFrame) -> None:
-        if not self._loaded.folder.is_complete():
-            write_clustered(ratings, self._loaded.folder, ["uid", "mid"])
+        if not all(self._output.location(copy).is_complete() for copy in LAYOUTS["ratings"]):
+            write_keyed(self._output, "ratings", ratings)
 
     def merge(self, net_ratings: DataFrame, batch_id: int) -> None:
         self._changes.upsert(net_ratings, batch_id)
 
-    def read(self) -> DataFrame:
-        """The whole table as of the last finished batch, with each row's `outcome`."""
-        return upsert_ratings(self._loaded.read(), self._changes.read())
+    def has_changes(self) -> bool:
+        return self._changes.folder.exists()
+
+    def applied_to(self, loaded: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The `loaded` rows as of the last finished batch, with each row's `outcome`.
+
+        With `wanted`, a table of one key column, only the rows of its keys are needed and returned.
+        """
+        changes = self._changes.read()
+        if wanted is not None:
+            loaded, changes = (keep_keys(rows, wanted, wanted.columns) for rows in (loaded, changes))
+        return upsert_ratings(loaded, changes)
 
 
 class LiveMovieStatistics:
