@@ -35,8 +35,10 @@ def check_calls(calls: DataFrame, accounts: DataFrame, **faults: Column) -> Chec
     """Give each call its account's `uid`, and refuse it if it has no account or shows a fault.
 
     `faults` maps each reason to its condition. A refused call carries the first that applies.
+    If `accounts` has a `seq`, it gives the account that each single call found.
     """
-    resolved = balanced_join(calls, accounts.select("username", "uid"), ["username"], "left")
+    key = "seq" if "seq" in accounts.columns else "username"
+    resolved = balanced_join(calls, accounts.select(key, "uid"), [key], "left")
     faults = {"unknown_user": F.col("uid").isNull(), **faults}
     reason = F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
     return CheckedCalls(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.dates import epoch_seconds, whole_seconds
 from reelmatch.functions.lists import collect_in_order
-from reelmatch.functions.numeric import finite_or_null
 from reelmatch.operators.calls import CALL_ORDER, CheckedCalls, check_calls, on_route
 from reelmatch.operators.events import net_ratings
 from reelmatch.operators.skew import balanced_join, drop_keys, keep_keys
 from reelmatch.operators.statistics import scored
+from reelmatch.sources.scratch import materialize
 
 _PAIR = ["uid", "mid"]
 
@@ -50,42 +50,22 @@ def compact_ratings(ratings: DataFrame) -> DataFrame:
     return net_ratings(in_seconds, ["ts"]).withColumnRenamed("n_events", "n_rows")
 
 
-def rating_deltas(ratings: DataFrame, rated: DataFrame, removed: DataFrame) -> DataFrame:
-    """How rating events and removals, in call order, change each touched movie's statistics.
+def apply_rating_calls(ratings: DataFrame, rated: DataFrame, removed: DataFrame) -> DataFrame:
+    """The ratings after rating events and removals of pairs, taken in call order.
 
-    Gives the differences in `n_ratings`, `n_scored` and `score_sum`. A pair's history needs no
-    replay: all that matters is its last call, and whether any call removed the stored rows.
+    A pair's history needs no replay: a removal undoes everything before it.
     """
-    calls = rated.unionByName(removed, allowMissingColumns=True).dropna(subset=_PAIR)
-    effects = calls.groupBy(_PAIR).agg(
-        F.max(F.struct(*CALL_ORDER, "score"))["score"].alias("last_score"),
-        F.bool_or(F.col("score").isNull()).alias("was_removed"),
-    )
-    score = finite_or_null(F.col("score"))
-    before = (
-        keep_keys(ratings.select(*_PAIR, "score"), calls, _PAIR)
-        .groupBy(_PAIR)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(score).alias("n_scored"),
-            F.sum(score).alias("score_sum"),
-        )
-    )
-    n_after = (
-        F.when(F.col("last_score").isNull(), 0)
-        .when(F.col("was_removed"), 1)
-        .otherwise(F.coalesce("n_rows", F.lit(1)))
-    )
-    sum_after = n_after * F.zeroifnull("last_score")
-    return (
-        effects.join(before, _PAIR, "left")
-        .groupBy("mid")
-        .agg(
-            F.sum(n_after - F.zeroifnull("n_rows")).alias("n_ratings"),
-            F.sum(n_after - F.zeroifnull("n_scored")).alias("n_scored"),
-            F.sum(sum_after - F.zeroifnull("score_sum")).alias("score_sum"),
-        )
-    )
+    standing = net_ratings(after_last_removal(rated, removed, _PAIR), CALL_ORDER)
+    standing = materialize(standing, "standing-ratings")
+    return upsert_ratings(drop_keys(ratings, removed, _PAIR), standing).drop("outcome")
+
+
+def after_last_removal(calls: DataFrame, removals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The calls that come after all removals with the same keys."""
+    moment = F.struct(*CALL_ORDER)
+    last = removals.groupBy(*keys).agg(F.max(moment).alias("removed_at"))
+    is_standing = F.col("removed_at").isNull() | (moment > F.col("removed_at"))
+    return balanced_join(calls, last, keys, "left").where(is_standing).select(calls.columns)
 
 
 def prepare_tags(calls: DataFrame, accounts: DataFrame) -> CheckedCalls:

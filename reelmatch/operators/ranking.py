@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmatch.sources.scratch import materialize
 
+ROWS_PER_CHUNK = 100_000
+
 # `monotonically_increasing_id` holds the row's number within its partition in these low bits.
 _ROW_BITS = 33
 
@@ -60,3 +62,27 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     offsets = np.cumsum([0] + [sizes.get(at, 0) for at in range(max(sizes, default=0))])
     row_no = F.lit(offsets)[partition] + F.col("_id") % 2**_ROW_BITS
     return marked.withColumn("row_no", row_no).drop("_id")
+
+
+def last_earlier(
+    rows: DataFrame, key: str, order: Sequence[str], **conditions: Column
+) -> DataFrame:
+    """Add `row_no`, and per keyword that of the key's last earlier row that meets the condition.
+
+    The window runs over chunks of the sorted rows, and one row per chunk carries the rest over.
+    """
+
+    def before(groups: Sequence[str], by: str) -> WindowSpec:
+        return Window.partitionBy(*groups).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+
+    chunk = [key, "_chunk"]
+    numbered = number_rows(rows, [key, *order])
+    numbered = numbered.withColumn("_chunk", F.expr(f"row_no DIV {ROWS_PER_CHUNK}"))
+    lasts = {name: F.max(F.when(holds, F.col("row_no"))) for name, holds in conditions.items()}
+    carried = (
+        numbered.groupBy(chunk)
+        .agg(*(last.alias(name) for name, last in lasts.items()))
+        .withColumns({name: F.max(name).over(before([key], "_chunk")) for name in lasts})
+    )
+    found = {name: F.nvl(last.over(before(chunk, "row_no")), name) for name, last in lasts.items()}
+    return numbered.join(carried, chunk, "left").withColumns(found).drop("_chunk")

@@ -69,12 +69,12 @@ def monthly_totals(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 
 def add_up_counts(*parts: DataFrame) -> DataFrame:
-    """The `rating_counts` from partial counts or differences. A movie without rows drops out."""
-    return _add_up(parts, ["n_ratings"]).where("n_ratings > 0")
+    """The `rating_counts` from partial counts."""
+    return _add_up(parts, ["n_ratings"])
 
 
 def add_up_averages(*parts: DataFrame) -> DataFrame:
-    """The `average_scores` from partial counts and sums, or differences of them."""
+    """The `average_scores` from partial counts and sums."""
     totals = _add_up(parts, ["n_scored", "score_sum"]).where("n_scored > 0")
     return totals.selectExpr("mid", "score_sum / n_scored AS avg_score", "n_scored", "score_sum")
 

@@ -1,12 +1,15 @@
 """Jobs that apply the service's write requests to the stored tables.
 
 Each reads one snapshot and writes the next into its own output folder. A rerun starts from the same
-snapshot again, so no request is ever applied twice. The jobs that append also record which calls
-they have applied, so a later run on their output skips those.
+snapshot again, so no request is ever applied twice. Jobs that would not give the same result twice
+also record which calls they have applied, so a later job on their output skips those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from reelmatch.operators.catalogue import distinct_movies, hydrate_recs
 from reelmatch.operators.feeds import cold_start_recs
 from reelmatch.operators.live import recent_ratings
 from reelmatch.operators.search import extend_tag_postings, search_documents, with_tag_field
+from reelmatch.operators.skew import drop_keys, keep_keys
+from reelmatch.operators.writes import WRITE_ROUTES, apply_writes
 from reelmatch.plans.inputs import (
     read_averages,
     read_collections,
@@ -25,10 +30,12 @@ from reelmatch.plans.inputs import (
     read_ratings,
 )
 from reelmatch.plans.search import index_tables
-from reelmatch.sources.layouts import write_successors
+from reelmatch.sources.layouts import write_keyed, write_successors
 from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.store import Store, open_stores, write_table
 
+_ALL_WRITES = "applied_write_calls"
+
 
 def rating_submission_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -40,7 +47,7 @@ def rating_submission_job(
     `updated` or `inserted`.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    calls = events.prepare_ratings(source.read("service_calls"), source.read("accounts"))
+    calls = events.prepare_ratings(_pending_calls(source), source.read("accounts"))
     accepted = materialize(calls.accepted, "rating-events")
     net_changes = events.net_ratings(accepted, CALL_ORDER)
     tables = {
@@ -73,21 +80,27 @@ def statistics_after_changes(
 ) -> DataFrame:
     """Bring rating counts and mean scores up to date from rating and delete requests.
 
-    Only the differences of the touched movies are merged in. The tables to merge into are those of
-    the input store, or are computed from its ratings if it has none.
+    Only the touched movies are counted again, from their surviving rows; subtracting a huge score
+    from a stored sum would lose the small ones. The tables to merge into are those of the input
+    store, or are computed from its ratings if it has none. The ratings are not rewritten, so the
+    calls that they lack are stored beside the figures, for the next run.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    ratings, calls = read_ratings(source), source.read("service_calls")
-    rated = events.prepare_ratings(calls, source.read("accounts")).accepted
-    removed = on_route(calls, "remove_rating", *CALL_ORDER, "uid", "mid")
-    counts, averages, deltas = materialize_all(
+    calls = output.write("counted_rating_calls", _uncommitted_rating_calls(source))
+    touched = calls.select("mid")
+    survivors = changes.apply_rating_calls(
+        keep_keys(read_ratings(source, touched), touched, ["mid"]),
+        rated=calls.where("score IS NOT NULL"),
+        removed=calls.where("score IS NULL"),
+    )
+    counts, averages, totals = materialize_all(
         counts=read_rating_counts(source),
         averages=read_averages(source),
-        deltas=changes.rating_deltas(ratings, rated, removed),
+        totals=statistics.monthly_totals(survivors),
     )
     updated = output.write_all(
-        rating_counts=statistics.add_up_counts(counts, deltas),
-        average_scores=statistics.add_up_averages(averages, deltas),
+        rating_counts=statistics.add_up_counts(drop_keys(counts, touched, ["mid"]), totals),
+        average_scores=statistics.add_up_averages(drop_keys(averages, touched, ["mid"]), totals),
     )
 
     def figures(counts: DataFrame, averages: DataFrame, moment: str) -> DataFrame:
@@ -112,7 +125,7 @@ def tag_submission_job(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     tags = source.read("movie_tags")
-    applied, pending = _applied_and_pending(source, "applied_tag_calls")
+    pending = _pending_calls(source, "applied_tag_calls")
     calls = changes.prepare_tags(pending, source.read("accounts"))
     documents = source.read_or(
         "search_documents", lambda: search_documents(source.read("movies"), tags)
@@ -120,7 +133,7 @@ def tag_submission_job(
     tables = {
         "movie_tags": changes.append_tags(tags, calls.accepted),
         "search_documents": changes.append_document_tags(documents, calls.accepted),
-        "applied_tag_calls": applied.union(calls.accepted.select("seq")),
+        **_ledger(source, "applied_tag_calls", calls.accepted),
         "quarantine/tag_calls": calls.refused,
         **_index_with_tags(source, calls.accepted),
     }
@@ -142,7 +155,7 @@ def user_registration_job(
     names can collide; the account is created anyway and marked `uid_shared`.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    accounts, requests = source.read("accounts"), users.signups(source.read("service_calls"))
+    accounts, requests = source.read("accounts"), users.signups(_pending_calls(source))
     created = users.register_users(accounts, requests)
     stored = output.write("accounts", users.add_accounts(accounts, created))
     return users.signup_outcomes(requests, created, stored)
@@ -158,11 +171,10 @@ def update_preferences_job(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     accounts = source.read("accounts")
-    applied, pending = _applied_and_pending(source, "applied_pref_calls")
-    calls = users.prepare_preferences(pending, accounts)
+    calls = users.prepare_preferences(_pending_calls(source, "applied_pref_calls"), accounts)
     tables = {
         "accounts": users.update_preferences(accounts, calls.accepted),
-        "applied_pref_calls": applied.union(calls.accepted.select("seq")),
+        **_ledger(source, "applied_pref_calls", calls.accepted),
         "quarantine/pref_calls": calls.refused,
     }
     return output.write_all(**tables)["accounts"]
@@ -173,13 +185,17 @@ def new_user_onboarding(
 ) -> DataFrame:
     """Take all new users from sign-up through choosing genres to their first feed.
 
-    Only choices made after the sign-up count. The grown account table is stored, and the new
-    accounts' cold-start movies are returned with their names.
+    Only choices made after the sign-up count, now or in a later job. The grown account table is
+    stored, and the new accounts' cold-start movies are returned with their names.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    accounts = source.read("accounts")
-    created = materialize(users.onboard_users(accounts, source.read("service_calls")), "accounts")
-    output.write("accounts", users.add_accounts(accounts, created))
+    accounts, calls = source.read("accounts"), _pending_calls(source, "applied_pref_calls")
+    created = materialize(users.onboard_users(accounts, calls), "accounts")
+    settled = users.prepare_preferences(calls, created).accepted
+    output.write_all(
+        accounts=users.add_accounts(accounts, created),
+        **_ledger(source, "applied_pref_calls", settled),
+    )
     recs = cold_start_recs(created, read_genre_charts(source), seed=seed)
     recs = recs.select("username", "mid", "uid", "genre", "pos", "score")
     return hydrate_recs(recs, distinct_movies(source.read("movies"), "name"))
@@ -192,23 +208,66 @@ def delete_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     the result, `label` is a movie's name, a tag or a username.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    remaining = changes.delete_by_keys(read_collections(source), source.read("service_calls"))
+    remaining = changes.delete_by_keys(read_collections(source), _pending_calls(source))
     kept = write_successors(source, output, **remaining)
-    absent = F.lit(None)
-    return (
-        kept["movie_tags"]
-        .select(F.lit("movie_tags"), "uid", "mid", "tag")
-        .union(kept["movies"].select(F.lit("movies"), absent, "mid", "name"))
-        .union(kept["ratings"].select(F.lit("ratings"), "uid", "mid", absent))
-        .union(kept["accounts"].select(F.lit("accounts"), "uid", absent, "username"))
-        .toDF("table_name", "uid", "mid", "label")
+    return _as_one_table(kept).select("table_name", "uid", "mid", "label")
+
+
+def service_writes_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply all sign-ups, genre choices, ratings, tags and deletes, as if one by one in call order.
+
+    A new account can rate at once, a removed one not until it signs up again, and a pair that is
+    rated after its removal is a new row. The four collections are stored in their key layouts, for
+    the lookups. Returns all their rows, where `label` is a movie's name, a tag or a username, and
+    the `ts` of an account is its time of creation.
+    """
+    source, output = open_stores(spark, data_dir, output_dir)
+    calls = _pending_calls(source, "applied_tag_calls", "applied_pref_calls")
+    calls = calls.where(F.col("route").isin(*WRITE_ROUTES))
+    collections, refused = apply_writes(read_collections(source), calls)
+    records = {**_ledger(source, _ALL_WRITES, calls), "quarantine/write_calls": refused}
+    writes = [partial(write_keyed, output, name, rows) for name, rows in collections.items()]
+    run_together(spark, [*writes, partial(output.write_all, **records)])
+    return _as_one_table(read_collections(output))
+
+
+def _as_one_table(collections: Mapping[str, DataFrame]) -> DataFrame:
+    common = {"name": "label", "tag": "label", "username": "label", "created_ms": "ts"}
+    parts = (
+        rows.withColumnsRenamed(common).withColumn("table_name", F.lit(name))
+        for name, rows in collections.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        "table_name", "uid", "mid", "label", "score", "ts", "is_first", "pref_genres"
     )
 
 
-def _applied_and_pending(source: Store, ledger: str) -> tuple[DataFrame, DataFrame]:
+def _pending_calls(source: Store, *ledgers: str) -> DataFrame:
+    """The calls that are neither in the `ledgers` nor settled by `service_writes_job`."""
     calls = source.read("service_calls")
-    applied = source.read_or(ledger, lambda: calls.select("seq").limit(0))
-    return applied, calls.join(applied, "seq", "anti")
+    for ledger in filter(source.has, [*ledgers, _ALL_WRITES]):
+        calls = calls.join(source.read(ledger), "seq", "anti")
+    return calls
+
+
+def _ledger(source: Store, name: str, settled: DataFrame) -> dict[str, DataFrame]:
+    """The ledger `name` with the `settled` calls added."""
+    added = settled.select("seq")
+    return {name: source.read(name).union(added) if source.has(name) else added}
+
+
+def _uncommitted_rating_calls(source: Store) -> DataFrame:
+    """Rating events, and removals without a score, that the stored ratings may not contain."""
+    pending = _pending_calls(source)
+    rated = events.prepare_ratings(pending, source.read("accounts")).accepted
+    removed = on_route(pending, "remove_rating", *CALL_ORDER, "uid", "mid").dropna()
+    calls = rated.unionByName(removed, allowMissingColumns=True)
+    layer = source.layer_of("counted_rating_calls", "ratings")
+    if layer.has("counted_rating_calls"):
+        return calls.unionByName(layer.read("counted_rating_calls")).distinct()
+    return calls
 
 
 def _with_queued(accepted: DataFrame, source: Store) -> DataFrame:

@@ -36,6 +36,12 @@ TABLES = {
     # The calls that a snapshot's tags and preferences already contain.
     "applied_tag_calls": "seq bigint",
     "applied_pref_calls": "seq bigint",
+    # The calls of any route that were applied or refused in call order.
+    "applied_write_calls": "seq bigint",
+    # Ratings and removals (without a score) that the statistics contain, but not the rating table.
+    "counted_rating_calls": (
+        "seq bigint, uid bigint, mid bigint, score double, ts bigint, called_ms bigint"
+    ),
     # Each user's newest accepted rating requests, newest first.
     "recent_ratings": (
         "uid bigint, events array<struct<"
