@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.numeric import finite_or_null
 from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply_by_norm, peak
-from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
 from reelmatch.operators.vector_search import approximate_matches, exact_matches, exact_pairs
-from reelmatch.schemas import TABLES
-from reelmatch.session import literal_table
 from reelmatch.sources.scratch import materialize, materialize_all
 
 STORED_RANK = 32
 LIST_SIZE = 20
 MIN_SIMILARITY = 0.6
-# The longest list of similar movies that a page shows.
-SERVED_NEIGHBOURS = 100
 
 # How each similarity formula scales the listed movie's vector. The owner's is always a unit vector.
 # `legacy` is the cosine without its brackets, dot / |a| * |b|, which older models were served with.
@@ -110,36 +105,11 @@ def item_similarity(
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {sorted(FORMULAS)}, not {formula!r}")
     if formula == "cosine" and k is None:
-        return _both_ways(exact_pairs(unit_vectors(vectors), threshold))
+        return both_ways(exact_pairs(unit_vectors(vectors), threshold))
     owners, listed = unit_vectors(vectors), _scaled(vectors, formula)
     return other_movies(exact_matches(owners, listed, threshold, _with_self(k)), k)
 
 
-def neighbour_lists(
-    vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS, recall: float = 1.0
-) -> DataFrame:
-    """Each movie's `k` most similar movies, or with None all of them, as the nested list `recs`.
-
-    With a `recall` below 1 they are searched approximately.
-    """
-    if recall >= 1:
-        return pack_recs(item_similarity(vectors, k=k), "mid", "sim_mid")
-    units = materialize(unit_vectors(vectors), "unit-vectors")
-    matches = approximate_matches(units, units, MIN_SIMILARITY, _with_self(k), recall)
-    return pack_recs(other_movies(matches, k), "mid", "sim_mid")
-
-
-def neighbour_tables(
-    vectors: DataFrame, k: int | None = SERVED_NEIGHBOURS, recall: float = 1.0
-) -> dict[str, DataFrame]:
-    """The `neighbour_lists` by table name, with what it takes to continue them beyond `k`."""
-    return {
-        "movie_neighbours": neighbour_lists(vectors, k, recall),
-        "neighbour_vectors": unit_vectors(vectors),
-        "neighbour_info": literal_table(vectors.sparkSession, [(k,)], TABLES["neighbour_info"]),
-    }
-
-
 def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
@@ -148,7 +118,7 @@ def approx_item_similarity(
     found = approximate_matches(units, units, threshold, None, recall, seed, symmetric=True)
     lower, higher = F.least("id", "match").alias("id"), F.greatest("id", "match").alias("match")
     pairs = found.where("id != match").groupBy(lower, higher).agg(F.max("score").alias("score"))
-    return _both_ways(pairs)
+    return both_ways(pairs)
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -166,16 +136,17 @@ def other_movies(matches: DataFrame, k: int | None) -> DataFrame:
     return ranked.select("mid", "sim_mid", "pos", "score")
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of `(id, match, score)` as two edges of `(mid, sim_mid, score)`."""
+    directions = F.stack(F.lit(2), "id", "match", "match", "id").alias("mid", "sim_mid")
+    return pairs.select(directions, "score")
+
+
 def _with_self(k: int | None) -> int | None:
     """How many matches to fetch for `k` neighbours, since a movie may match itself."""
     return None if k is None else k + 1
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = F.stack(F.lit(2), "id", "match", "match", "id").alias("mid", "sim_mid")
-    return pairs.select(directions, "score")
-
-
 def _points(vectors: DataFrame, key: str) -> DataFrame:
     """The non-zero vectors as `(id, features)`; a zero vector has no direction and no match."""
     return vectors.where(peak(F.col("features")) > 0).select(F.col(key).alias("id"), "features")

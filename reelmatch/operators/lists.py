@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.functions.lists import collect_in_order, entry, ranked_entries
+from reelmatch.functions.lists import collect_in_order, entry, ranked_entries, valid_entries
 from reelmatch.operators.ranking import explode_ranked
 from reelmatch.operators.skew import balanced_join, drop_keys, large_keys, spread, with_shards
 
@@ -42,11 +42,22 @@ def top_recs(
     return explode_ranked(spread(packed, key), [key], best).toDF(key, "pos", movie, "score")
 
 
-def reverse_neighbours(neighbours: DataFrame) -> DataFrame:
+def with_positions(edges: DataFrame) -> DataFrame:
+    """Add `pos`, each edge's place from 1 in the list of its `mid`, ties to the lower `sim_mid`."""
+    best_first = Window.partitionBy("mid").orderBy(F.desc("score"), "sim_mid")
+    return edges.withColumn("pos", F.row_number().over(best_first))
+
+
+def reverse_neighbours(edges: DataFrame) -> DataFrame:
     """For every listed movie, the movies whose lists hold it, as one nested list."""
-    edges = top_recs(neighbours.withColumnRenamed("mid", "owner"), "owner")
     n_recs = F.size("recs").cast("bigint").alias("n_recs")
-    return pack_recs(edges, "mid", "owner").select("mid", n_recs, "recs")
+    return pack_recs(edges, "sim_mid").select(F.col("sim_mid").alias("mid"), n_recs, "recs")
+
+
+def listed_movies(packed: DataFrame) -> DataFrame:
+    """One `mid` for each list `recs` that validly holds it."""
+    mids = F.array_distinct(valid_entries(F.col("recs"))["mid"])
+    return spread(packed).select(F.explode(mids).alias("mid"))
 
 
 def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -54,9 +65,8 @@ def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
     return drop_keys(candidates, ratings, ["uid", "mid"])
 
 
-def pair_similarity(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
+def pair_similarity(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `similarity`: the score of `sim_mid` in the list of `mid`, or 0.0. It is directed."""
-    edges = top_recs(neighbours, "mid", movie="sim_mid")
     edges = edges.select("mid", "sim_mid", F.col("score").alias("similarity"))
     return balanced_join(pairs, edges, ["mid", "sim_mid"], "left").fillna({"similarity": 0.0})
 

@@ -15,11 +15,11 @@ from reelmatch.functions.lists import collect_in_order, entry, or_empty
 from reelmatch.functions.numeric import round_decimal_mean, round_score
 from reelmatch.functions.vectors import dot
 from reelmatch.operators.events import EVENT_ORDER
-from reelmatch.operators.factors import MIN_SIMILARITY, SERVED_NEIGHBOURS
 from reelmatch.operators.lists import pack_recs
+from reelmatch.operators.neighbours import LearnedNeighbours
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
-from reelmatch.operators.vector_search import exact_matches
+from reelmatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -65,55 +65,63 @@ class ListSimilarity:
         neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
         return listed.select("uid", "trigger_mid", neighbours)
 
-    def close_entries(self, floor: float) -> DataFrame:
-        """Each movie's entries above `floor`, as the list `close`."""
-        close = F.filter("recs", lambda item: item.score > floor)
-        return self.lists.select("mid", close.alias("close"))
-
-    def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """For each `(uid, trigger_mid)`, the `k` nearest unseen `mid` and their `similarity`."""
-        unseen = self.reachable(triggers, seen, k).join(seen, ["uid", "mid"], "anti")
-        return top_k(unseen, ["uid"], [F.desc("similarity"), "mid"], k).drop("pos")
+    def with_resemblance(self, candidates: DataFrame, floor: float) -> DataFrame:
+        """Add `resembles`: whether `mid` is above `floor` for any movie in the list `history`."""
+        paired = balanced_join(candidates, self._close_entries(floor), ["mid"], "left")
+        return paired.withColumn("resembles", F.arrays_overlap("close.mid", "history"))
 
     def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
         """Add the user's `history` and the candidate's `similarities` to it, if above `floor`."""
-        close = self.close_entries(floor).withColumn("close", F.map_from_entries("close"))
+        close = self._close_entries(floor).withColumn("close", F.map_from_entries("close"))
         paired = candidates.join(histories, "uid")
         paired = balanced_join(paired, close, ["mid"], "left", like=candidates)
         similarities = F.transform("history.mid", lambda mid: F.try_element_at("close", mid))
         return paired.withColumn("similarities", similarities)
 
+    def _close_entries(self, floor: float) -> DataFrame:
+        close = F.filter("recs", lambda item: item.score > floor)
+        return self.lists.select("mid", close.alias("close"))
+
 
 @dataclass(frozen=True)
 class FactorSimilarity:
-    """The same answers as from a factor model's whole cosine lists, which are never stored.
-
-    In a well-fitted model most pairs of movies pass the threshold. `heads` holds only the first
-    `head_size` entries of each list, and whatever lies beyond is computed from the `unit_vectors`.
-    """
+    """The same answers as from a factor model's whole cosine lists, which are never made."""
 
-    heads: ListSimilarity
-    units: DataFrame
-    head_size: int = SERVED_NEIGHBOURS
-    threshold: float = MIN_SIMILARITY
+    model: LearnedNeighbours
 
-    def nearest_unseen(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """From the heads, except for users who have seen enough to use a head up."""
-        demanding = triggers.join(
-            _n_seen(seen).where(F.col("n_seen") + k > self.head_size), "uid", "semi"
+    def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """From the cached heads. A movie is searched, once, only if some user uses its head up."""
+        heads, head_size = ListSimilarity(self.model.heads), self.model.head_size
+        reaches = _n_seen(seen).select("uid", (F.col("n_seen") + k).alias("reach"))
+        demanding = balanced_join(triggers, reaches.where(F.col("reach") > head_size), ["uid"])
+        full = heads.lists.where(F.size("recs") == head_size).toDF("trigger_mid", "recs")
+        used_up = (
+            balanced_join(demanding, full, ["trigger_mid"], like=triggers)
+            .withColumn("mid", F.explode("recs.mid"))
+            .join(seen, ["uid", "mid"], "semi" if k <= head_size else "left")
+            .groupBy("uid", "trigger_mid", "reach")
+            .count()
+            .where(head_size - F.col("count") < k)
         )
-        vectors = self.units.toDF("trigger_mid", "features")
-        queries = balanced_join(demanding, vectors, ["trigger_mid"], like=triggers)
-        queries = queries.select(F.col("uid").alias("id"), "features")
-        banned = seen.toDF("id", "banned_match")
-        searched = exact_matches(queries, self.units, self.threshold, k, banned)
-        searched = searched.select("id", "match", "score").toDF("uid", "mid", "similarity")
-        listed = self.heads.nearest_unseen(triggers.join(demanding, "uid", "anti"), seen, k)
-        return listed.unionByName(searched.join(triggers, "uid"))
+        used_up = materialize(used_up, "used-up-heads")
+        depth = used_up.agg(F.max("reach")).first()[0]
+        if depth is None:
+            return heads.reachable(triggers, seen, k)
+        edges = self.model.nearest(depth, used_up.select(F.col("trigger_mid").alias("mid")))
+        edges = edges.toDF("trigger_mid", "mid", "pos", "similarity")
+        searched = balanced_join(used_up, edges, ["trigger_mid"]).where("pos <= reach")
+        listed = heads.reachable(triggers.join(used_up, ["uid", "trigger_mid"], "anti"), seen, k)
+        return listed.unionByName(searched.select(listed.columns))
+
+    def with_resemblance(self, candidates: DataFrame, floor: float) -> DataFrame:
+        """Every candidate once without `resembles`, and with it for each movie that it is like."""
+        pairs = candidates.withColumn("sim_mid", F.explode(F.array_distinct("history")))
+        close = self.model.similar_among(pairs).withColumn("resembles", F.col("similarity") > floor)
+        return candidates.unionByName(close, allowMissingColumns=True)
 
     def to_history(self, candidates: DataFrame, histories: DataFrame, floor: float) -> DataFrame:
         """From the vectors, since a recent movie may lie anywhere in a candidate's list."""
-        vectors = self.units.toDF("mid", "features")
+        vectors = self.model.units.toDF("mid", "features")
         events = histories.select("uid", F.posexplode("history.mid").alias("at", "mid"))
         in_order = collect_in_order(F.col("features"), "at").alias("vectors")
         rated = balanced_join(events, vectors, ["mid"], "left").groupBy("uid").agg(in_order)
@@ -133,7 +141,9 @@ def stream_candidates(
 ) -> DataFrame:
     """The `k` movies most similar to each user's newest one that are not among the `seen` pairs."""
     triggers = queues.select("uid", F.col("events")[0].mid.alias("trigger_mid"))
-    return similarity.nearest_unseen(spread(triggers, "uid"), seen.select("uid", "mid"), k)
+    reachable = similarity.reachable(spread(triggers, "uid"), seen.select("uid", "mid"), k)
+    unseen = reachable.join(seen, ["uid", "mid"], "anti")
+    return top_k(unseen, ["uid"], [F.desc("similarity"), "mid"], k).drop("pos")
 
 
 def score_candidates(

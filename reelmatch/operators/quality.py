@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.functions.lists import collect_in_order, valid_entries
+from reelmatch.functions.lists import collect_in_order
 from reelmatch.operators.catalogue import distinct_movies
 from reelmatch.operators.events import EVENT_ORDER, net_ratings
-from reelmatch.operators.live import DEFAULT_RULES, ListSimilarity, LiveRules
+from reelmatch.operators.live import DEFAULT_RULES, LiveRules, Similarity
 from reelmatch.operators.ranking import number_rows
-from reelmatch.operators.skew import balanced_join, keep_keys, salted_join, spread
+from reelmatch.operators.skew import keep_keys, salted_join, spread
 from reelmatch.operators.statistics import rating_counts
 from reelmatch.sources.scratch import materialize
 
@@ -24,12 +24,9 @@ _TRIGGER = ["uid", "trigger_mid"]
 def catalogue_exposure(movies: DataFrame, ratings: DataFrame, **lists: DataFrame) -> DataFrame:
     """Per movie: `n_ratings`, how many lists of each kind hold it, and `never_listed`.
 
-    Each keyword names a count column and gives a table with a column `recs`.
+    Each keyword names a count column and gives one `mid` for each mention in such a list.
     """
-    listed = F.explode(F.array_distinct(valid_entries(F.col("recs"))["mid"])).alias("mid")
-    mentions = (
-        spread(rows).select(listed, F.lit(kind).alias("kind")) for kind, rows in lists.items()
-    )
+    mentions = (rows.select("mid", F.lit(kind).alias("kind")) for kind, rows in lists.items())
     counts = (
         reduce(DataFrame.union, mentions)
         .groupBy("mid")
@@ -69,7 +66,7 @@ def list_quality(
 
 def replay_hit_rate(
     events: DataFrame,
-    similarity: ListSimilarity,
+    similarity: Similarity,
     ratings: DataFrame,
     rules: LiveRules = DEFAULT_RULES,
     chunk_size: int = EVENTS_PER_CHUNK,
@@ -92,14 +89,13 @@ def replay_hit_rate(
     # A busy user's options can be long, so their trials are shared out at any size of input.
     shortlisted = salted_join(trials, options, _TRIGGER, "left").select(*trials.columns, shortlist)
     candidates = spread(shortlisted, "row_no").withColumn("mid", F.explode_outer("shortlist"))
-    is_listed = F.arrays_overlap("close.mid", "history")
     return (
-        balanced_join(candidates, similarity.close_entries(rules.min_similarity), ["mid"], "left")
-        .select("uid", "row_no", is_listed.alias("listed"), F.expr("mid = next_mid AS is_next"))
+        similarity.with_resemblance(candidates, rules.min_similarity)
+        .select("uid", "row_no", "resembles", F.expr("mid = next_mid AS is_next"))
         .groupBy("uid", "row_no")
         .agg(
-            F.bool_or("listed").alias("has_list"),
-            F.bool_or(F.col("listed") & F.col("is_next")).alias("found"),
+            F.bool_or("resembles").alias("has_list"),
+            F.bool_or(F.col("resembles") & F.col("is_next")).alias("found"),
         )
         .groupBy("uid")
         .agg(
@@ -111,9 +107,7 @@ def replay_hit_rate(
     )
 
 
-def _options(
-    numbered: DataFrame, ratings: DataFrame, similarity: ListSimilarity, k: int
-) -> DataFrame:
+def _options(numbered: DataFrame, ratings: DataFrame, similarity: Similarity, k: int) -> DataFrame:
     """Per user and rated movie, the neighbours that are ever candidates, each with `seen_from`.
 
     This is built once, however often the user rates that movie. No list of `k` candidates reaches

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lists, quality
 from reelmatch.operators.factors import LIST_SIZE
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import (
-    read_events,
-    read_live_lists,
-    read_neighbours,
-    read_offline_lists,
-    read_ratings,
-)
+from reelmatch.operators.neighbours import read_neighbours
+from reelmatch.plans.inputs import read_events, read_live_lists, read_offline_lists, read_ratings
 from reelmatch.sources.store import Store
 
 
@@ -21,8 +16,9 @@ def unpack_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the stored similar-movie lists into an edge table, entry for entry.
 
     Nothing is cleaned or sorted, so this shows what is really stored; `pos` is the stored place.
+    A learned model gives its whole lists, best first.
     """
-    return lists.unpack_recs(Store(spark, data_dir).read("movie_neighbours"), "mid", "sim_mid")
+    return read_neighbours(Store(spark, data_dir)).entries()
 
 
 def pack_reverse_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +27,7 @@ def pack_reverse_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells which pages lead to a movie. `recs` holds each listing movie with the score of that
     entry, best first and uncut.
     """
-    return lists.reverse_neighbours(Store(spark, data_dir).read("movie_neighbours"))
+    return lists.reverse_neighbours(read_neighbours(Store(spark, data_dir)).edges())
 
 
 def top_stream_recs(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -> DataFrame:
@@ -53,10 +49,9 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each similarity edge beside the score of its reverse, which is 0.0 if that is not stored."""
-    neighbours = Store(spark, data_dir).read("movie_neighbours")
-    reversed_edges = lists.top_recs(neighbours.toDF("sim_mid", "recs"), "sim_mid").drop("pos")
+    edges = read_neighbours(Store(spark, data_dir)).edges()
     return (
-        lists.pair_similarity(reversed_edges, neighbours)
+        lists.pair_similarity(edges.toDF("sim_mid", "mid", "score"), edges)
         .select("sim_mid", "mid", "score", "similarity")
         .toDF("mid", "sim_mid", "score", "reverse_score")
     )
@@ -69,8 +64,7 @@ def pair_similarity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     the rated movies in the recommended movie's list; without any there is no reason.
     """
     source = Store(spark, data_dir)
-    ratings, neighbours = read_ratings(source), read_neighbours(source)
-    return lists.explain_recs(_offline_recs(source), ratings, neighbours)
+    return read_neighbours(source).explain(_offline_recs(source), read_ratings(source))
 
 
 def offline_list_quality(spark: SparkSession, data_dir: str, n: int = LIST_SIZE) -> DataFrame:
@@ -93,9 +87,9 @@ def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalogue_exposure(
         source.read("movies"),
         read_ratings(source),
-        n_offline=read_offline_lists(source),
-        n_stream=read_live_lists(source),
-        n_similar=source.read("movie_neighbours"),
+        n_offline=lists.listed_movies(read_offline_lists(source)),
+        n_stream=lists.listed_movies(read_live_lists(source)),
+        n_similar=read_neighbours(source).edges().selectExpr("sim_mid AS mid"),
     )
 
 

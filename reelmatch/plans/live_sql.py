@@ -58,7 +58,7 @@ COSINE_ENTRIES = f"""(
 
 FIRST_PUBLISHED_LISTS = f"""
     SELECT owner AS mid, pos, mid AS sim_mid, score, 1 AS model_version
-    FROM {COSINE_ENTRIES} WHERE pos <= 100
+    FROM {COSINE_ENTRIES}
 """
 
 LISTS_FROM_TOPIC = live_lists_sql(TOPIC_EVENTS)

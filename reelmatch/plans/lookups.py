@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.operators import lookups
 from reelmatch.operators.calls import calling_accounts, on_route
 from reelmatch.operators.feeds import FEED_SIZE
-from reelmatch.plans.inputs import read_averages, read_cards, read_neighbours, read_ratings
+from reelmatch.operators.neighbours import read_neighbours
+from reelmatch.plans.inputs import read_averages, read_cards, read_ratings
 from reelmatch.sources.layouts import read_keyed
 from reelmatch.sources.store import Store
 
@@ -93,7 +94,7 @@ def movie_detail_pages(spark: SparkSession, data_dir: str, n_similar: int = FEED
     runs best first; both are empty when there is nothing to show.
     """
     source = Store(spark, data_dir)
-    tags, neighbours = source.read("movie_tags"), read_neighbours(source, n_similar)
+    tags, neighbours = source.read("movie_tags"), read_neighbours(source).first(n_similar)
     return lookups.movie_pages(_page_views(source), read_cards(source), tags, neighbours, n_similar)
 
 

@@ -52,8 +52,9 @@ TABLES = {
     "user_vectors": "uid bigint, features array<double>",
     "model_info": "model_rank int",
     "movie_neighbours": f"mid bigint, recs {RECS}",
-    # If the lists were cut: to what length, and the unit vectors from which the rest follows.
-    "neighbour_info": "head_size int",
+    # Learned similar movies are all pairs of unit vectors above a threshold. Heads are a cache.
+    "neighbour_info": "threshold double, head_size int",
+    "neighbour_heads": f"mid bigint, recs {RECS}",
     "neighbour_vectors": "id bigint, features array<double>",
     "genre_profiles": "mid bigint, profile bigint",
     "profile_similarity": "profile bigint, sim_profile bigint, score double",
