@@ -58,7 +58,8 @@ TABLES = {
     "neighbour_vectors": "id bigint, features array<double>",
     "genre_profiles": "mid bigint, profile bigint",
     "profile_similarity": "profile bigint, sim_profile bigint, score double",
-    "content_neighbours": f"mid bigint, recs {RECS}",
+    "hashed_genre_profiles": "mid bigint, profile bigint",
+    "hashed_profile_similarity": "profile bigint, sim_profile bigint, score double",
     "user_recs": f"uid bigint, recs {RECS}",
     "user_lists": f"uid bigint, offline_recs {RECS}, stream_recs {RECS}",
     "model_tuning": (
