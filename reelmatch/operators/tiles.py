@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.numeric import SCORE_SCALE
+from reelmatch.functions.ragged import places_in_runs
 from reelmatch.operators.skew import numbered_groups
 
 # A task scores this many pairs at a time, which keeps them in the processor's cache.
@@ -195,16 +196,10 @@ def _winners(
         return np.flatnonzero(keep)
     # Of many equal scores at the bound, only the first k can matter, and only those get sorted.
     tied = np.flatnonzero((scores == cut[rows]) & (scores > floor))
-    keep[tied[_places(rows[tied]) < k]] = True
+    keep[tied[places_in_runs(rows[tied]) < k]] = True
     kept = np.flatnonzero(keep)
     ranked = kept[np.lexsort((-scores[kept], rows[kept]))]
-    return ranked[_places(rows[ranked]) < k]
-
-
-def _places(sorted_rows: np.ndarray) -> np.ndarray:
-    """Each element's place, from 0, among the elements of its row."""
-    counts = np.bincount(sorted_rows)
-    return np.arange(len(sorted_rows)) - (np.cumsum(counts) - counts)[sorted_rows]
+    return ranked[places_in_runs(rows[ranked]) < k]
 
 
 def _round(scores: np.ndarray | float) -> np.ndarray:
