@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmatch.functions.ragged import chunk_slices, offsets_of, run_starts
+
 CHUNK_BYTES = 2 * 2**20
 
 
@@ -35,39 +37,10 @@ def text_function(
     return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
-def chunk_slices(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Cut a sequence into slices that exceed `limit` by their last element at most."""
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
-    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)])]
-
-
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of consecutive pieces starts, and then where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def owners_of(lengths: np.ndarray) -> np.ndarray:
-    """For each element of consecutive pieces, the number of its piece."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def ragged_range(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """`range(start, start + length)` for each pair, concatenated."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
 def nonzero_runs(labels: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of one non-zero label. No run crosses one of the `offsets`."""
     is_bound = np.append(run_starts(labels), True)

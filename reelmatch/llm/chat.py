@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.llm.tables import let, store_step, text_or_empty
-from reelmatch.operators.skew import balanced_join
+from reelmatch.functions.lists import bind
+from reelmatch.llm.tables import store_step, text_or_empty
+from reelmatch.operators.skew import salted_join
 
 TURNS_PER_PART = 128
 UNKNOWN_SPEAKER = "unknown"
@@ -73,7 +74,7 @@ def rotate_perspectives(
         "dialogue", F.col("speaker").alias("perspective")
     )
     parts = _parts(messages, turns_per_part)
-    views = balanced_join(parts, participants.distinct(), ["dialogue"], like=messages)
+    views = salted_join(parts, participants.distinct(), ["dialogue"], like=messages)
 
     def seen(said: Column) -> Column:
         role = (
@@ -87,7 +88,7 @@ def rotate_perspectives(
             template.escaped(said["text"]).alias("content"),
         )
 
-    rendered = let(F.transform("said", seen), lambda view: _render(view, template))
+    rendered = bind(F.transform("said", seen), lambda view: _render(view, template))
     return views.withColumn("rendered", rendered).select(
         "dialogue.conv_id", "perspective", "first_turn", "part", "rendered.*"
     )
@@ -101,7 +102,7 @@ def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / turns_per_part))
     said = F.struct(F.isnull("turn").alias("is_late"), "turn", "speaker", "text")
     return (
-        balanced_join(placed, crowded, ["stretch"], "left")
+        salted_join(placed, crowded, ["stretch"], "left")
         .groupBy(
             "dialogue",
             "stretch",

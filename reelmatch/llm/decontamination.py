@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.functions.ragged import offsets_of, owners_of, ragged_range, run_starts
 from reelmatch.llm import arrays
 from reelmatch.llm.fm_index import FmIndex
 from reelmatch.llm.tables import store_step, text_or_empty, unused_name
@@ -87,7 +88,7 @@ class _Words:
         folded = np.frombuffer(self.data.tobytes().translate(_FOLDED), np.uint8)
         self.starts, self.ends = arrays.nonzero_runs(folded != 0, self.byte_offsets)
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
-        bounds = arrays.offsets_of(self.ends - self.starts)
+        bounds = offsets_of(self.ends - self.starts)
         encoded = arrays.binary_array(folded[folded != 0], bounds).dictionary_encode()
         self.numbers, self.vocabulary = encoded.indices.to_numpy(), encoded.dictionary
 
@@ -102,8 +103,8 @@ class _Windows:
         n_words = np.diff(words.offsets)
         lengths = np.minimum(n_words, window_words)
         counts = (n_words - lengths + 1) * (n_words > 0)
-        self.items = arrays.owners_of(counts).astype(np.int32)
-        self.starts = arrays.ragged_range(words.offsets[:-1], counts).astype(np.int32)
+        self.items = owners_of(counts).astype(np.int32)
+        self.starts = ragged_range(words.offsets[:-1], counts).astype(np.int32)
         self.lengths = lengths[self.items].astype(np.int32)
 
 
@@ -119,21 +120,21 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, windows: _Windows) -
     # Equal windows of different items are one phrase, which is located once.
     hit = np.flatnonzero(counts)
     hit = hit[np.lexsort([windows.lengths[hit], rows[hit]])]
-    firsts = np.flatnonzero(arrays.run_starts(rows[hit]) | arrays.run_starts(windows.lengths[hit]))
+    firsts = np.flatnonzero(run_starts(rows[hit]) | run_starts(windows.lengths[hit]))
     n_equal, phrases = np.diff(firsts, append=len(hit)), hit[firsts]
-    starts = index.locate(arrays.ragged_range(rows[phrases], counts[phrases]))
+    starts = index.locate(ragged_range(rows[phrases], counts[phrases]))
     in_order = np.argsort(starts)
-    starts, occurring = starts[in_order], arrays.owners_of(counts[phrases])[in_order]
+    starts, occurring = starts[in_order], owners_of(counts[phrases])[in_order]
 
     items = [listed or [] for listed in pc.struct_field(earlier, "items").to_pylist()]
     for text, (first, stop) in enumerate(pairwise(np.searchsorted(starts, text_starts))):
         if first < stop:
             own = np.unique(occurring[first:stop])
-            numbers = windows.items[hit[arrays.ragged_range(firsts[own], n_equal[own])]]
+            numbers = windows.items[hit[ragged_range(firsts[own], n_equal[own])]]
             items[text] = sorted({*items[text], *windows.item_ids[np.unique(numbers)]} - {None})
 
     old_spans = pc.struct_field(earlier, "spans")
-    old_owners, old_spans = arrays.owners_of(_list_lengths(old_spans)), old_spans.flatten()
+    old_owners, old_spans = owners_of(_list_lengths(old_spans)), old_spans.flatten()
     starts = np.append(starts, text_starts[old_owners] + old_spans.field("first_word").to_numpy())
     lengths = np.append(windows.lengths[phrases[occurring]], old_spans.field("n_words").to_numpy())
     starts, ends = _merged(starts, starts + lengths)
@@ -169,8 +170,8 @@ def _describe(
 
     n_hit, sizes = per_text(stops - firsts), np.diff(words.byte_offsets)
     stays = np.repeat(n_hit > 0, sizes)
-    stays[arrays.ragged_range(starts, ends - starts)] = False
-    bounds = arrays.offsets_of(sizes * (n_hit > 0) - per_text(ends - starts))
+    stays[ragged_range(starts, ends - starts)] = False
+    bounds = offsets_of(sizes * (n_hit > 0) - per_text(ends - starts))
     origins = in_code_points(words.byte_offsets[owners])
     spans = arrays.struct_array(
         first_word=firsts - words.offsets[owners],

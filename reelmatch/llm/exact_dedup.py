@@ -7,8 +7,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.llm.tables import indices, let, store_step, text_or_empty
-from reelmatch.operators.skew import balanced_join
+from reelmatch.functions.lists import bind
+from reelmatch.llm.tables import indices, store_step, text_or_empty
+from reelmatch.operators.skew import salted_join
 
 FAN_IN = 4
 RUN_LENGTH = 1024
@@ -54,7 +55,7 @@ def exact_copies(
     groups = store_step(_merge_tree(rows, fan_in, run_length), "digest-groups")
     if compare_texts:
         _require_equal_texts(docs, rows, groups)
-    return balanced_join(rows.drop("holder"), groups, ["content"]).select(
+    return salted_join(rows.drop("holder"), groups, ["content"]).select(
         "claim.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -90,7 +91,7 @@ def _merge_tree(rows: DataFrame, fan_in: int, run_length: int) -> DataFrame:
         # Spark's array sort finds the sorted runs in its input and merges them.
         merged = F.sort_array(F.flatten(F.collect_list("run")))
         runs = runs.groupBy("range", receiver).agg(merged.alias("run"))
-        runs = runs.withColumn("run", let(F.col("run"), _one_entry_per_text))
+        runs = runs.withColumn("run", bind(F.col("run"), _one_entry_per_text))
     return runs.select(F.inline("run"))
 
 
@@ -114,7 +115,7 @@ def _one_entry_per_text(run: Column) -> Column:
 def _require_equal_texts(docs: DataFrame, rows: DataFrame, groups: DataFrame) -> None:
     texts = docs.select(_content().alias("content"), text_or_empty().alias("text"))
     repeated = groups.where("group_size > 1").select("content")
-    copies = balanced_join(texts, repeated, ["content"], "semi", like=rows)
+    copies = salted_join(texts, repeated, ["content"], "semi", like=rows)
     extremes = copies.groupBy("content").agg((F.min("text") != F.max("text")).alias("differ"))
     collision = store_step(extremes.where("differ").select("content.sha256"), "collisions").first()
     if collision:

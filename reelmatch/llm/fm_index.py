@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelmatch.llm import arrays
+from reelmatch.functions.ragged import offsets_of, run_starts
 
 SAMPLE_RATE = 8
 
@@ -15,7 +15,7 @@ class RankedBits:
     def __init__(self, bits: np.ndarray) -> None:
         packed = np.packbits(bits, bitorder="little")
         self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
-        self._before = arrays.offsets_of(np.bitwise_count(self._words))
+        self._before = offsets_of(np.bitwise_count(self._words))
         self.n_zeros = len(bits) - self._before[-1]
 
     def at(self, positions: np.ndarray) -> np.ndarray:
@@ -40,7 +40,7 @@ class WaveletTree:
             is_right = symbols & (1 << bit) != 0
             self._levels[bit] = RankedBits(is_right)
             symbols = np.concatenate([symbols.compress(~is_right), symbols.compress(is_right)])
-        leaves = np.flatnonzero(arrays.run_starts(symbols))
+        leaves = np.flatnonzero(run_starts(symbols))
         self._leaf_starts = np.zeros(n_symbols, np.int64)
         self._leaf_starts[symbols[leaves]] = leaves
 
@@ -76,7 +76,7 @@ class FmIndex:
         text = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(text)
         counts = np.bincount(text)
-        self._first_rows = arrays.offsets_of(counts)
+        self._first_rows = offsets_of(counts)
         self._preceding = WaveletTree(text[suffixes - 1], len(counts))
         is_sampled = suffixes % sample_rate == 0
         self._is_sampled, self._samples = RankedBits(is_sampled), suffixes[is_sampled]
@@ -121,7 +121,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(tied_rows):
         by_key = np.argsort(keys)
         order[tied_rows] = suffixes = order[tied_rows[by_key]]
-        is_first = arrays.run_starts(keys[by_key])
+        is_first = run_starts(keys[by_key])
         ranks[suffixes] = np.maximum.accumulate(tied_rows * is_first)
         tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
         tied_rows, suffixes = tied_rows[tied], suffixes[tied]

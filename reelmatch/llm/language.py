@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.functions.ragged import chunk_slices, offsets_of, owners_of, ragged_range, run_starts
 from reelmatch.llm import arrays
 from reelmatch.llm.tables import text_or_empty
 
@@ -52,7 +53,9 @@ _MIN_SCRIPT_SHARE = 0.01
 # No word counts against a language by more than this, so a lone name or loan word starts no span.
 _MAX_EVIDENCE = 6.0
 _RULED_OUT = -1e4
-_RESULT = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
+_RESULT = """struct<
+    lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>
+>"""
 
 
 @dataclass(frozen=True)
@@ -131,9 +134,9 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -
     """
     longest_first = np.argsort(-lengths)
     widths = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    first_rows = arrays.offsets_of(lengths)[longest_first]
-    rows = first_rows[arrays.ragged_range(0, widths)] + arrays.owners_of(widths)
-    starts = arrays.offsets_of(widths).tolist()
+    first_rows = offsets_of(lengths)[longest_first]
+    rows = first_rows[ragged_range(0, widths)] + owners_of(widths)
+    starts = offsets_of(widths).tolist()
     steps = list(zip(starts, starts[1:], widths[1:].tolist()))
 
     # For each label and word, the score of the best path that ends there.
@@ -161,7 +164,7 @@ class _Words:
         points, self.text_offsets = arrays.flat_code_points(texts)
         scripts = arrays.per_character(points, _script, np.uint8)
         self.starts, self.ends = arrays.nonzero_runs(scripts, self.text_offsets)
-        bounds = arrays.offsets_of(self.ends - self.starts)
+        bounds = offsets_of(self.ends - self.starts)
         encoded = arrays.binary_array(points[scripts != 0], bounds).dictionary_encode()
         self.kinds = encoded.indices.to_numpy()
 
@@ -178,8 +181,8 @@ class _Words:
 
         The places are those of the distinct words, lower-cased and framed by a mark on each side.
         """
-        owners = arrays.owners_of(self.framed_lengths).astype(np.int32)
-        is_inner = ~arrays.run_starts(owners) & (owners == np.roll(owners, -1))
+        owners = owners_of(self.framed_lengths).astype(np.int32)
+        is_inner = ~run_starts(owners) & (owners == np.roll(owners, -1))
         is_inner[-1:] = False
         framed = np.zeros(len(owners), np.uint32)
         framed[is_inner] = arrays.per_character(self._points, _lower_case, np.uint32)
@@ -196,8 +199,8 @@ def _script(character: str) -> int:
     """The number of the script of a letter or combining mark, from 1; 0 for anything else."""
     if unicodedata.category(character)[0] not in "LM":
         return 0
-    numbered = enumerate(SCRIPT_RANGES.values(), 1)
-    return next(n for n, ranges in numbered for low, high in ranges if low <= ord(character) <= high)
+    point, numbered = ord(character), enumerate(SCRIPT_RANGES.values(), 1)
+    return next(n for n, ranges in numbered for low, high in ranges if low <= point <= high)
 
 
 def _lower_case(character: str) -> int:
@@ -215,7 +218,7 @@ def _count_features(
         for number, language in enumerate(labels.dictionary.to_pylist()):
             grams, letters = np.split(counts[languages.index(language)], [n_buckets])
             rows = np.flatnonzero(labels.indices.to_numpy() == number)
-            for part in arrays.chunk_slices(sizes[rows], arrays.CHUNK_BYTES):
+            for part in chunk_slices(sizes[rows], arrays.CHUNK_BYTES):
                 words = _Words(batch["text"].take(rows[part]))
                 uses = np.bincount(words.kinds)
                 letters += np.bincount(words.scripts, uses * words.n_letters, _N_SCRIPTS)
@@ -234,7 +237,7 @@ def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
         weights[np.flatnonzero(~fits)] = 0
         by_place += weights
     # Every character is part of n-grams of each length, and would otherwise count that often.
-    scores = np.add.reduceat(by_place, arrays.offsets_of(words.framed_lengths)[:-1]) / _LONGEST_GRAM
+    scores = np.add.reduceat(by_place, offsets_of(words.framed_lengths)[:-1]) / _LONGEST_GRAM
     is_candidate = (model.writes | ~model.writes.any(axis=1, keepdims=True))[words.scripts]
     scores -= scores.max(axis=1, keepdims=True, where=is_candidate, initial=-np.inf)
     return np.where(is_candidate, np.maximum(scores, -_MAX_EVIDENCE), _RULED_OUT)

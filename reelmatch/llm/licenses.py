@@ -13,7 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.llm.tables import indices, let, store_step, text_or_empty
+from reelmatch.functions.lists import bind
+from reelmatch.llm.tables import indices, store_step, text_or_empty
 
 THRESHOLD = 0.9
 # A block ends at a blank line or where a line ends a sentence, so a wrapped notice stays whole.
@@ -100,10 +101,10 @@ def scan_licenses(
         def known(words: Column) -> Column:
             return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
-        totals = let(F.flatten(blocks), lambda words: _count_phrases(words, phrases))
+        totals = bind(F.flatten(blocks), lambda words: _count_phrases(words, phrases))
         return totals.withField("blocks", F.transform(blocks, known))
 
-    described = let(F.transform(F.split(text_or_empty(), block_break), _words), describe)
+    described = bind(F.transform(F.split(text_or_empty(), block_break), _words), describe)
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", described.alias("found")
     )

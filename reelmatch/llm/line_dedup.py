@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.llm import arrays
+from reelmatch.functions.lists import bind
+from reelmatch.functions.ragged import chunk_slices, offsets_of
 from reelmatch.llm.buckets import comparison_tiles
 from reelmatch.llm.components import LINKS, connected_components, spanning_links
 from reelmatch.llm.minhash import Banding, ShingleSets, shared_buckets
-from reelmatch.llm.tables import document_key, indices, let, store_step, unused_name
+from reelmatch.llm.tables import document_key, indices, store_step, unused_name
 from reelmatch.operators.skew import balanced_join
 
 TILE_SIZE = 1024
@@ -158,12 +159,12 @@ def _verified_links(
 
 def _alike(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[np.ndarray]:
     for batch in batches:
-        for part in arrays.chunk_slices(batch["n_bytes"].to_numpy(), _VERIFY_BYTES):
+        for part in chunk_slices(batch["n_bytes"].to_numpy(), _VERIFY_BYTES):
             tiles = batch[part]
             seats = tiles["seats"].flatten()
             items = seats.field("item").to_numpy()
             sets = ShingleSets(seats.field("line"), banding.shingle_length)
-            bounds = arrays.offsets_of(tiles["seats"].value_lengths().to_numpy()).tolist()
+            bounds = offsets_of(tiles["seats"].value_lengths().to_numpy()).tolist()
             for start, stop, n_probes in zip(bounds, bounds[1:], tiles["n_probes"].to_pylist()):
                 first = start + n_probes
                 for probe in range(start, first):
@@ -199,5 +200,5 @@ def _without_lines(text: Column, line_numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         return F.transform(F.array_except(indices(lines), line_numbers), lambda at: lines[at])
 
-    rebuilt = F.array_join(let(F.split(text, "\n"), remaining), "\n")
+    rebuilt = F.array_join(bind(F.split(text, "\n"), remaining), "\n")
     return F.when(line_numbers.isNull(), text).otherwise(rebuilt)

@@ -13,6 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from reelmatch.functions.ragged import chunk_slices, owners_of, ragged_range, run_starts
 from reelmatch.llm import arrays
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -90,8 +91,8 @@ class ShingleSets:
         shingles = sliding_window_view(points, shingle_length)[starts].ravel()
         bounds = np.arange(len(starts) + 1) * shingle_length
         numbered = arrays.binary_array(shingles, bounds).dictionary_encode()
-        pairs = np.sort(arrays.owners_of(counts) << 32 | numbered.indices.to_numpy())
-        pairs = pairs[arrays.run_starts(pairs)]
+        pairs = np.sort(owners_of(counts) << 32 | numbered.indices.to_numpy())
+        pairs = pairs[run_starts(pairs)]
         self._shingles = pairs & 0xFFFFFFFF
         self._offsets = np.searchsorted(pairs, np.arange(len(lines) + 1) << 32)
         self._is_marked = np.zeros(len(numbered.dictionary), np.int32)
@@ -109,7 +110,7 @@ class ShingleSets:
 
 def _shingle_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
-    return arrays.ragged_range(offsets[:-1], counts), counts
+    return ragged_range(offsets[:-1], counts), counts
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -146,7 +147,7 @@ def _entry_flushes(batches: Iterator[pa.RecordBatch], banding: Banding) -> Itera
     """Arrays of bounded size whose rows are `bucket, line_hash`."""
     pending, n_pending = [], 0
     for batch in batches:
-        for part in arrays.chunk_slices(arrays.byte_lengths(batch["line"]), _SKETCH_BYTES):
+        for part in chunk_slices(arrays.byte_lengths(batch["line"]), _SKETCH_BYTES):
             signed, keys = band_keys(batch["line"][part], banding)
             line_hashes = batch["line_hash"][part].to_numpy()[signed]
             pending.append(np.column_stack([keys.ravel(), line_hashes.repeat(banding.n_bands)]))
@@ -169,7 +170,7 @@ def _pack_entries(
     for own_parcel, entries in enumerate(_entry_flushes(batches, banding), own_parcels):
         delegates, shared = _group_by_bucket(entries)
         parcels = (delegates[:, 0] >> 2) // (2**62 // n_parcels)
-        starts = np.flatnonzero(arrays.run_starts(parcels))
+        starts = np.flatnonzero(run_starts(parcels))
         bounds = np.append(starts, [len(delegates), len(delegates) + len(shared)])
         packed = arrays.binary_array(np.concatenate([delegates, shared]).ravel(), 2 * bounds)
         yield pa.record_batch(
@@ -186,11 +187,11 @@ def _shared_entries(parcel: pa.Table) -> pa.Table:
 def _group_by_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One entry of each bucket, in order, and the distinct entries of buckets with several."""
     entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    is_first = arrays.run_starts(entries[:, 0])
+    is_first = run_starts(entries[:, 0])
     numbers = np.cumsum(is_first)
     is_mixed = np.zeros(len(entries) + 1, bool)
-    is_mixed[numbers[arrays.run_starts(entries[:, 1]) & ~is_first]] = True
+    is_mixed[numbers[run_starts(entries[:, 1]) & ~is_first]] = True
     shared = entries.compress(is_mixed[numbers], axis=0)
     shared = shared[np.lexsort(shared.T)]
-    is_new = arrays.run_starts(shared[:, 0]) | arrays.run_starts(shared[:, 1])
+    is_new = run_starts(shared[:, 0]) | run_starts(shared[:, 1])
     return entries.compress(is_first, axis=0), shared[is_new]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.llm import arrays
+from reelmatch.functions.ragged import owners_of
 from reelmatch.llm.tables import store_step
 from reelmatch.operators.skew import numbered_groups
 
@@ -111,7 +111,7 @@ def _every(step: int, limit: Column) -> Column:
 
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-    pieces = shard.take(arrays.owners_of(shard["n_copies"].to_numpy())).sort_by(order)
+    pieces = shard.take(owners_of(shard["n_copies"].to_numpy())).sort_by(order)
     sizes = pieces["n_tokens"].to_numpy()
     places = np.zeros((len(sizes), 3), np.int64)
     places[sizes > 0] = np.reshape(best_fit(sizes[sizes > 0].tolist(), costs), (-1, 3))

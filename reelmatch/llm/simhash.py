@@ -25,7 +25,7 @@ from reelmatch.llm import arrays
 from reelmatch.llm.buckets import comparison_tiles
 from reelmatch.llm.components import LINKS, connected_components, spanning_links
 from reelmatch.llm.tables import document_key, store_step, unused_name
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -103,8 +103,8 @@ def _with_leaders(
         "component", F.coalesce("component", "fingerprint")
     )
     leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    led = balanced_join(labelled.drop("first"), leaders, ["component"], like=components)
-    return balanced_join(hashed, led.drop("component"), ["fingerprint"])
+    led = salted_join(labelled.drop("first"), leaders, ["component"], like=components)
+    return salted_join(hashed, led.drop("component"), ["fingerprint"])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

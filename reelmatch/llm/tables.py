@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +53,6 @@ def document_key() -> Column:
     )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Inlined into a lambda it would run once per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indices(values: Column) -> Column:
     """The positions of an array, from 0."""
     return F.transform(values, lambda _, at: at)

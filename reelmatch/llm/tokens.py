@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
+from reelmatch.functions.ragged import offsets_of
 from reelmatch.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -78,7 +79,7 @@ class BytePairMerges:
         if not self.special_tokens:
             return pa.array(self._count_ordinary(texts))
         split = pc.split_pattern_regex(texts, "|".join(map(re.escape, self.special_tokens)))
-        totals = arrays.offsets_of(self._count_ordinary(split.flatten()) + 1)
+        totals = offsets_of(self._count_ordinary(split.flatten()) + 1)
         return pa.array(np.diff(totals[split.offsets.to_numpy()]) - 1)
 
     def surviving_symbols(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ class BytePairMerges:
         unfinished = np.arange(len(lengths))
         symbols = self.byte_symbols[data]
         while len(unfinished):
-            offsets = arrays.offsets_of(lengths)
+            offsets = offsets_of(lengths)
             # An unknown pair has index -1, which turns into the largest rank.
             ranks = self.pairs.get_indexer(symbols << 32 | np.roll(symbols, -1)).astype(np.uint32)
             ranks[offsets[1:] - 1] = _NO_RANK
@@ -116,7 +117,7 @@ class BytePairMerges:
         pieces = arrays.binary_array(data, bounds).dictionary_encode()
         distinct, distinct_offsets = arrays.flat_bytes(pieces.dictionary)
         counts = self.surviving_symbols(distinct, np.diff(distinct_offsets))
-        totals = arrays.offsets_of(counts[pieces.indices.to_numpy()])
+        totals = offsets_of(counts[pieces.indices.to_numpy()])
         return np.diff(totals[np.searchsorted(bounds, offsets)])
 
 
@@ -151,8 +152,8 @@ def _pre_token_starts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _character_class(character: str) -> int:
     """The class by the library's own Unicode tables: that of the run which `character` extends."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    examples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-    return next((kind for kind, run in examples.items() if len(split(run + character)) == 1), _SPACE)
+    runs = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
+    return next((kind for kind, run in runs.items() if len(split(run + character)) == 1), _SPACE)
 
 
 def _byte_characters() -> list[str]:
