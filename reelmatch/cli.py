@@ -6,9 +6,10 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,10 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             _add_options(command, StreamSettings)
         elif name == "output_dir":
             command.add_argument(flag, required=True, help="where the job's tables go")
+        elif get_origin(hint) is Mapping and get_args(hint) == (str, str):
+            command.add_argument(flag, type=json.loads, default={}, help="a JSON object")
+        elif get_origin(hint) is Mapping:
+            continue
         elif hint is bool:
             command.add_argument(flag, action="store_true")
         elif default is not parameter.empty and value_type in (int, float, str):

@@ -85,11 +85,11 @@ class LearnedNeighbours:
 
     def tables(self) -> dict[str, DataFrame]:
         """What `read_neighbours` reads, by table name."""
-        info = [(self.threshold, self.head_size)]
+        spark, info = self.units.sparkSession, [(self.threshold, self.head_size)]
         return {
             "neighbour_vectors": self.units,
             "neighbour_heads": self.heads,
-            "neighbour_info": literal_table(self.units.sparkSession, info, TABLES["neighbour_info"]),
+            "neighbour_info": literal_table(spark, info, TABLES["neighbour_info"]),
         }
 
     def edges(self) -> DataFrame:

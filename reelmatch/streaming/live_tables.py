@@ -50,7 +50,8 @@ class LiveRatings:
         """
         changes = self._changes.read()
         if wanted is not None:
-            loaded, changes = (keep_keys(rows, wanted, wanted.columns) for rows in (loaded, changes))
+            loaded = keep_keys(loaded, wanted, wanted.columns)
+            changes = keep_keys(changes, wanted, wanted.columns)
         return upsert_ratings(loaded, changes)
 
 
