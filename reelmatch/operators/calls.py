@@ -31,14 +31,17 @@ def calling_accounts(calls: DataFrame, route: str, accounts: DataFrame) -> DataF
     return keep_keys(accounts, on_route(calls, route, "username"), ["username"])
 
 
-def check_calls(calls: DataFrame, accounts: DataFrame, **faults: Column) -> CheckedCalls:
+def check_calls(
+    calls: DataFrame, accounts: DataFrame, like: DataFrame | None = None, **faults: Column
+) -> CheckedCalls:
     """Give each call its account's `uid`, and refuse it if it has no account or shows a fault.
 
     `faults` maps each reason to its condition. A refused call carries the first that applies.
-    If `accounts` has a `seq`, it gives the account that each single call found.
+    If `accounts` has a `seq`, it gives the account that each single call found. For a stream, the
+    busy accounts are looked for in a table of calls `like` it.
     """
     key = "seq" if "seq" in accounts.columns else "username"
-    resolved = balanced_join(calls, accounts.select(key, "uid"), [key], "left")
+    resolved = balanced_join(calls, accounts.select(key, "uid"), [key], "left", like)
     faults = {"unknown_user": F.col("uid").isNull(), **faults}
     reason = F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
     return CheckedCalls(

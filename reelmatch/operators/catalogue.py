@@ -92,7 +92,12 @@ def movie_cards(
     )
 
 
-def hydrate_recs(recs: DataFrame, cards: DataFrame, movie: str = "mid") -> DataFrame:
-    """Append its movie's card to every row. Unknown movies drop, and nothing is renumbered."""
-    shown = balanced_join(recs, cards.withColumnRenamed("mid", movie), [movie])
+def hydrate_recs(
+    recs: DataFrame, cards: DataFrame, movie: str = "mid", like: DataFrame | None = None
+) -> DataFrame:
+    """Append its movie's card to every row. Unknown movies drop, and nothing is renumbered.
+
+    `like` is a cheaper table with the same hot movies as `recs`.
+    """
+    shown = balanced_join(recs, cards.withColumnRenamed("mid", movie), [movie], like=like)
     return shown.select(*recs.columns, *cards.drop("mid").columns)

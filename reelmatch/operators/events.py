@@ -25,11 +25,14 @@ PAYLOAD = LineFormat("|", RATING_FIELDS)
 EVENT_ORDER = ("ts", "seq")
 
 
-def prepare_ratings(calls: DataFrame, accounts: DataFrame) -> CheckedCalls:
+def prepare_ratings(
+    calls: DataFrame, accounts: DataFrame, like: DataFrame | None = None
+) -> CheckedCalls:
     """Turn `rate` requests into events: the user resolved, the ten-point score halved to stars."""
     checked = check_calls(
         on_route(calls, "rate", *CALL_ORDER, "username", "mid", "score"),
         accounts,
+        like,
         missing_mid=F.col("mid").isNull(),
         bad_score=finite_or_null(F.col("score")).isNull(),
     )

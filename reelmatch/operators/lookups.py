@@ -62,11 +62,11 @@ def user_movie_tags(views: DataFrame, tags: DataFrame) -> DataFrame:
 
 def user_rated_movies(accounts: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The known movies that each account has rated, with its latest score as `own_score`."""
-    own = keep_keys(scored(ratings), accounts, ["uid"])
+    own = scored(keep_keys(ratings, accounts, ["uid"]))
     latest = top_k(own, ["uid", "mid"], [F.desc_nulls_last("ts"), F.desc("score")], 1)
     latest = latest.select("uid", "mid", F.col("score").alias("own_score"))
-    named = hydrate_recs(latest, distinct_movies(movies, "name", "genres"))
-    return balanced_join(named, accounts.select("username", "uid"), ["uid"]).select(
+    named = hydrate_recs(latest, distinct_movies(movies, "name", "genres"), like=ratings)
+    return balanced_join(named, accounts.select("username", "uid"), ["uid"], like=ratings).select(
         "username", "mid", "name", "genres", "own_score"
     )
 

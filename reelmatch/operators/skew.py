@@ -21,6 +21,9 @@ _TRIVIAL_BYTES = 256 * 2**10
 _BYTES_PER_CORE = 64 * 2**20
 _MAX_GROUPS_PER_TASK = 256
 
+_MAX_KNOWN_PROBES = 1024
+_known_hot_keys: dict[tuple, list[int]] = {}
+
 
 def balanced_join(
     left: DataFrame,
@@ -32,9 +35,10 @@ def balanced_join(
     """An inner, left, semi or anti join in which any key may dominate `left`.
 
     If `left` is small or the planner will broadcast `right`, this is a plain join; otherwise it is
-    a `salted_join`. The rows returned are the same either way.
+    a `salted_join`. The rows returned are the same either way. A stream can be salted only by the
+    hot keys of a table `like` it.
     """
-    if _may_be_lopsided(left, right):
+    if _may_be_lopsided(like if left.isStreaming else left, right):
         return salted_join(left, right, keys, how, like)
     return left.join(right, list(keys), how)
 
@@ -82,16 +86,24 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would fill over half of an average shuffle partition alone.
 
-    A large input is judged by a sample; a misjudged key costs time, never a row.
+    A large input is judged by a sample, and the answer is kept for later joins on the same table
+    and keys. A misjudged key costs time, never a row.
     """
     size = input_bytes(rows)
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    identity = (hashes.semanticHash(), size, _shuffle_partitions(rows))
+    if (known := _known_hot_keys.get(identity)) is not None:
+        return known
     if size and size > PROBE_BYTES:
         hashes = hashes.sample(PROBE_BYTES / size, seed=0)
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(heaviest.collect())
     fair_share = counts.pop(None, 0) / _shuffle_partitions(rows)
-    return [key for key, count in counts.items() if count > max(1, fair_share / 2)]
+    hot = [key for key, count in counts.items() if count > max(1, fair_share / 2)]
+    if len(_known_hot_keys) >= _MAX_KNOWN_PROBES:
+        _known_hot_keys.clear()
+    _known_hot_keys[identity] = hot
+    return hot
 
 
 def large_keys(rows: DataFrame, key: str, shard_size: int) -> DataFrame | None:
@@ -143,8 +155,8 @@ def is_small(rows: DataFrame) -> bool:
     return size is not None and size <= _SMALL_INPUT_LIMITS * broadcast_limit(rows.sparkSession)
 
 
-def _may_be_lopsided(left: DataFrame, right: DataFrame) -> bool:
-    if left.isStreaming or is_small(left):
+def _may_be_lopsided(left: DataFrame | None, right: DataFrame) -> bool:
+    if left is None or is_small(left):
         return False
     return estimated_bytes(right) > broadcast_limit(left.sparkSession)
 
