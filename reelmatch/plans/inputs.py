@@ -16,7 +16,12 @@ from reelmatch.operators.catalogue import movie_cards
 from reelmatch.operators.events import parse_rating_events
 from reelmatch.operators.factors import STORED_RANK, FactorModel, usable_vectors
 from reelmatch.operators.lists import unpack_recs
-from reelmatch.operators.search import INDEXED_FIELDS, build_postings, with_tag_field
+from reelmatch.operators.search import (
+    INDEXED_FIELDS,
+    build_postings,
+    with_field_statistics,
+    with_tag_field,
+)
 from reelmatch.operators.skew import spread
 from reelmatch.sources.layouts import LAYOUTS, read_keyed
 from reelmatch.sources.scratch import materialize
@@ -92,6 +97,21 @@ def read_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> Data
     return postings.where(F.col("field_name").isin(*fields))
 
 
+def read_ranking_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """`read_postings`, with the stored field statistics if those are still true."""
+    postings = read_postings(source, fields)
+    if index := current_index(source, "search_fields"):
+        return with_field_statistics(postings, index.read("search_fields"))
+    return postings
+
+
+def current_index(source: Store, table: str) -> Store | None:
+    """The folder of the stored index, if it has `table` and no stream has added tags since."""
+    layer = source.layer_of("search_postings")
+    is_current = layer.has(table) and not LiveTagIndex(source, source.read("movies")).exists()
+    return layer if is_current else None
+
+
 def read_events(source: Store) -> DataFrame:
     """The well-formed events of the rating topic so far."""
     return parse_rating_events(spread(source.read("rating_topic"), "seq"))

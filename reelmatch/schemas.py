@@ -80,6 +80,7 @@ TABLES = {
         "field_name string, term string, mid bigint, tf bigint, doc_len bigint, df bigint"
     ),
     "search_fields": "field_name string, n_docs bigint, avg_doc_len double",
+    "feed_look_alikes": f"mid bigint, recs {RECS}",
     # What a release has published.
     "manifest": "store string, collection string, n_records bigint",
 }
