@@ -26,6 +26,7 @@ from reelmatch.plans.inputs import (
     read_averages,
     read_collections,
     read_genre_charts,
+    read_pending_calls,
     read_rating_counts,
     read_ratings,
 )
@@ -35,8 +36,6 @@ from reelmatch.sources.layouts import write_keyed, write_successors
 from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.store import Store, open_stores, write_table
 
-_ALL_WRITES = "applied_write_calls"
-
 
 def rating_submission_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -48,7 +47,7 @@ def rating_submission_job(
     `updated` or `inserted`.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    calls = events.prepare_ratings(_pending_calls(source), source.read("accounts"))
+    calls = events.prepare_ratings(read_pending_calls(source), source.read("accounts"))
     accepted = materialize(calls.accepted, "rating-events")
     net_changes = events.net_ratings(accepted, CALL_ORDER)
     tables = {
@@ -126,7 +125,7 @@ def tag_submission_job(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     tags = source.read("movie_tags")
-    pending = _pending_calls(source, "applied_tag_calls")
+    pending = read_pending_calls(source, "applied_tag_calls")
     calls = changes.prepare_tags(pending, source.read("accounts"))
     documents = source.read_or(
         "search_documents", lambda: search_documents(source.read("movies"), tags)
@@ -156,7 +155,7 @@ def user_registration_job(
     names can collide; the account is created anyway and marked `uid_shared`.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    accounts, requests = source.read("accounts"), users.signups(_pending_calls(source))
+    accounts, requests = source.read("accounts"), users.signups(read_pending_calls(source))
     created = users.register_users(accounts, requests)
     stored = output.write("accounts", users.add_accounts(accounts, created))
     return users.signup_outcomes(requests, created, stored)
@@ -172,7 +171,7 @@ def update_preferences_job(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     accounts = source.read("accounts")
-    calls = users.prepare_preferences(_pending_calls(source, "applied_pref_calls"), accounts)
+    calls = users.prepare_preferences(read_pending_calls(source, "applied_pref_calls"), accounts)
     tables = {
         "accounts": users.update_preferences(accounts, calls.accepted),
         **_ledger(source, "applied_pref_calls", calls.accepted),
@@ -190,7 +189,7 @@ def new_user_onboarding(
     stored, and the new accounts' cold-start movies are returned with their names.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    accounts, calls = source.read("accounts"), _pending_calls(source, "applied_pref_calls")
+    accounts, calls = source.read("accounts"), read_pending_calls(source, "applied_pref_calls")
     created = materialize(users.onboard_users(accounts, calls), "accounts")
     settled = users.prepare_preferences(calls, created).accepted
     output.write_all(
@@ -209,7 +208,7 @@ def delete_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     the result, `label` is a movie's name, a tag or a username.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    remaining = changes.delete_by_keys(read_collections(source), _pending_calls(source))
+    remaining = changes.delete_by_keys(read_collections(source), read_pending_calls(source))
     kept = write_successors(source, output, **remaining)
     return _as_one_table(kept).select("table_name", "uid", "mid", "label")
 
@@ -225,10 +224,10 @@ def service_writes_job(
     the `ts` of an account is its time of creation.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    calls = _pending_calls(source, "applied_tag_calls", "applied_pref_calls")
+    calls = read_pending_calls(source, "applied_tag_calls", "applied_pref_calls")
     calls = calls.where(F.col("route").isin(*WRITE_ROUTES))
     collections, refused = apply_writes(read_collections(source), calls)
-    records = {**_ledger(source, _ALL_WRITES, calls), "quarantine/write_calls": refused}
+    records = {**_ledger(source, "applied_write_calls", calls), "quarantine/write_calls": refused}
     writes = [partial(write_keyed, output, name, rows) for name, rows in collections.items()]
     run_together(spark, [*writes, partial(output.write_all, **records)])
     return _as_one_table(read_collections(output))
@@ -245,14 +244,6 @@ def _as_one_table(collections: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _pending_calls(source: Store, *ledgers: str) -> DataFrame:
-    """The calls that are neither in the `ledgers` nor settled by `service_writes_job`."""
-    calls = source.read("service_calls")
-    for ledger in filter(source.has, [*ledgers, _ALL_WRITES]):
-        calls = calls.join(source.read(ledger), "seq", "anti")
-    return calls
-
-
 def _ledger(source: Store, name: str, settled: DataFrame) -> dict[str, DataFrame]:
     """The ledger `name` with the `settled` calls added."""
     added = settled.select("seq")
@@ -261,7 +252,7 @@ def _ledger(source: Store, name: str, settled: DataFrame) -> dict[str, DataFrame
 
 def _uncommitted_rating_calls(source: Store) -> DataFrame:
     """Rating events, and removals without a score, that the stored ratings may not contain."""
-    pending = _pending_calls(source)
+    pending = read_pending_calls(source)
     rated = events.prepare_ratings(pending, source.read("accounts")).accepted
     removed = on_route(pending, "remove_rating", *CALL_ORDER, "uid", "mid").dropna()
     calls = rated.unionByName(removed, allowMissingColumns=True)

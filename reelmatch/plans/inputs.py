@@ -51,6 +51,14 @@ def read_collections(source: Store) -> dict[str, DataFrame]:
     return {name: read_current(source, name) for name in LAYOUTS}
 
 
+def read_pending_calls(source: Store, *ledgers: str) -> DataFrame:
+    """The calls that are neither in the `ledgers` nor settled by `service_writes_job`."""
+    calls = source.read("service_calls")
+    for ledger in filter(source.has, [*ledgers, "applied_write_calls"]):
+        calls = calls.join(source.read(ledger), "seq", "anti")
+    return calls
+
+
 def read_rating_counts(source: Store) -> DataFrame:
     """The number of ratings per movie."""
     return source.read_or("rating_counts", lambda: statistics.rating_counts(read_ratings(source)))
