@@ -10,6 +10,8 @@ from reelmatch.functions.numeric import floor_div
 # Loaded rows carry epoch seconds; rows that the service wrote carry milliseconds, from here up.
 FIRST_MILLISECOND_TS = 100_000_000_000
 FIRST_SECOND_OF_YEAR_1 = -62_135_596_800
+FIRST_SECOND_OF_1900 = -2_208_988_800
+LAST_SECOND_OF_2100 = 4_133_980_799
 LAST_SECOND_OF_9999 = 253_402_300_799
 SECONDS_PER_DAY = 86_400
 

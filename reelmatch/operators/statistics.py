@@ -12,7 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.dates import epoch_seconds, release_date, year_month
+from reelmatch.functions.dates import (
+    FIRST_SECOND_OF_1900,
+    LAST_SECOND_OF_2100,
+    epoch_seconds,
+    release_date,
+    year_month,
+)
 from reelmatch.functions.numeric import finite_or_null, is_finite, round_score
 from reelmatch.operators.catalogue import GENRES, distinct_movies, genre_membership
 from reelmatch.operators.ranking import top_k, top_n
@@ -36,9 +42,8 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_rating_counts(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """The number of rows per calendar month and movie. Rows without a time are skipped."""
-    dated = ratings.where(F.col("ts").isNotNull())
-    return monthly_totals(dated, time_zone).select("yearmonth", "mid", "n_ratings")
+    """The number of rows per calendar month and movie. Rows without a month are skipped."""
+    return monthly_totals(ratings, time_zone).select("yearmonth", "mid", "n_ratings").dropna()
 
 
 def average_scores(ratings: DataFrame) -> DataFrame:
@@ -58,8 +63,11 @@ def monthly_totals(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """`n_ratings`, `n_scored` and `score_sum` per movie and month, which is null without a time.
 
     All popularity tables can be added up from these, so together they read the ratings only once.
+    A time outside the years 1900 to 2100, as a damaged live event may bring, is in no month.
     """
-    month = year_month(epoch_seconds(F.col("ts")), time_zone).alias("yearmonth")
+    seconds = epoch_seconds(F.col("ts"))
+    plausible = F.when(seconds.between(FIRST_SECOND_OF_1900, LAST_SECOND_OF_2100), seconds)
+    month = year_month(plausible, time_zone).alias("yearmonth")
     score = finite_or_null(F.col("score"))
     return ratings.groupBy(month, "mid").agg(
         F.count("*").alias("n_ratings"),

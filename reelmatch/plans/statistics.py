@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,11 @@ def statistics_job(
     """
     source, output = open_stores(spark, data_dir, output_dir)
     tables = rebuild_statistics(source.read("movies"), read_ratings(source), output, time_zone)
+    return as_one_table(tables)
+
+
+def as_one_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of `rebuild_statistics` as rows of `kind, grp, mid, n_ratings, avg_score`."""
     averages = tables["average_scores"]
     charted = unpack_recs(tables["genre_top_movies"], "genre").join(averages, "mid")
 

@@ -1,6 +1,12 @@
 """DuckDB SQL for the results of the storage plans."""
 
-from reelmatch.plans.inputs_sql import SECONDS
+from reelmatch.plans.inputs_sql import AVERAGES, CATALOGUE, SECONDS
+from reelmatch.plans.statistics_sql import (
+    GENRE_TOP_MOVIES,
+    MONTHLY_RATING_COUNTS,
+    MOVIES_WITH_TAGS,
+    RATING_COUNTS,
+)
 
 COLLECTION_AUDIT = """
     SELECT 'movies_repeated' AS check_name, count(*) AS n_rows,
@@ -58,3 +64,34 @@ SHANGHAI_MONTHLY_COUNTS = f"""
            mid, count(*) AS n_ratings
     FROM ratings WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+SYNCED_DOCUMENTS = f"""
+    WITH calls AS (SELECT route, username, uid, mid, arg AS tag FROM service_calls),
+    m AS (FROM movies ANTI JOIN (FROM calls WHERE route = 'remove_movie') USING (mid)),
+    r AS (FROM ratings ANTI JOIN (FROM calls WHERE route = 'remove_rating') USING (uid, mid)),
+    t AS (FROM movie_tags ANTI JOIN (FROM calls WHERE route = 'remove_tag') USING (uid, mid, tag)),
+    a AS (FROM accounts ANTI JOIN (FROM calls WHERE route = 'remove_user') USING (username))
+    FROM (
+        WITH movies AS (FROM m), ratings AS (FROM r), movie_tags AS (FROM t)
+        SELECT 'Rating' AS collection, uid, mid, NULL::VARCHAR AS label, score AS amount,
+               ts AS time_value, NULL::BIGINT[] AS rec_mids
+        FROM r
+        UNION ALL SELECT 'Tag', uid, mid, tag, NULL, ts, NULL FROM t
+        UNION ALL SELECT 'User', uid, NULL, username, NULL, created_ms, NULL FROM a
+        UNION ALL SELECT 'Movie', NULL, mid, name, NULL, NULL, NULL FROM {CATALOGUE}
+        UNION ALL SELECT 'Search', NULL, mid, tags, NULL, NULL, NULL FROM ({MOVIES_WITH_TAGS})
+        UNION ALL SELECT 'RateMoreMovies', NULL, mid, NULL, n_ratings, NULL, NULL
+        FROM ({RATING_COUNTS})
+        UNION ALL SELECT 'RateMoreRecentlyMovies', NULL, mid, NULL, n_ratings, yearmonth, NULL
+        FROM ({MONTHLY_RATING_COUNTS})
+        UNION ALL SELECT 'AverageMovies', NULL, mid, NULL, avg_score, NULL, NULL FROM {AVERAGES}
+        UNION ALL SELECT 'GenresTopMovies', NULL, NULL, genre, NULL, NULL, list(mid ORDER BY pos)
+        FROM ({GENRE_TOP_MOVIES}) GROUP BY genre
+        UNION ALL SELECT collection, uid, mid, NULL, NULL, NULL, [item.mid FOR item IN recs]
+        FROM (
+            SELECT 'MovieRecs' AS collection, NULL AS uid, mid, recs FROM movie_neighbours
+            UNION ALL SELECT 'UserRecs', uid, NULL, offline_recs FROM user_lists
+            UNION ALL SELECT 'StreamRecs', uid, NULL, stream_recs FROM user_lists
+        ) WHERE recs IS NOT NULL
+    )
+"""

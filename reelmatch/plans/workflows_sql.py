@@ -1,7 +1,10 @@
 """DuckDB SQL for the genre charts of a delivery."""
 
-from reelmatch.plans.inputs_sql import GENRE_NAMES
+from reelmatch.plans.feeds_sql import COLD_START_RECS
+from reelmatch.plans.inputs_sql import GENRE_NAMES, SECONDS
 from reelmatch.plans.loading_sql import LOADED_MOVIES, LOADED_RATINGS
+from reelmatch.plans.statistics_sql import POPULARITY_TABLES
+from reelmatch.plans.streams_sql import RATINGS_AFTER_EVENTS
 
 DELIVERY_GENRE_CHARTS = f"""
     WITH loaded AS MATERIALIZED ({LOADED_MOVIES}), rated AS MATERIALIZED ({LOADED_RATINGS})
@@ -16,3 +19,16 @@ DELIVERY_GENRE_CHARTS = f"""
         USING (mid)
     QUALIFY pos <= 10
 """
+
+CHARTS_AFTER_EVENTS = f"""
+    WITH merged AS ({RATINGS_AFTER_EVENTS})
+    FROM (
+        WITH ratings AS (
+            SELECT uid, mid, score, if({SECONDS} BETWEEN epoch(DATE '1900-01-01')
+                AND epoch(DATE '2101-01-01') - 1, ts, NULL) AS ts
+            FROM merged
+        )
+        {POPULARITY_TABLES}
+        UNION ALL SELECT 'cold_start', username, mid, NULL, score FROM ({COLD_START_RECS})
+    )
+"""

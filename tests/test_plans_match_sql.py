@@ -47,6 +47,7 @@ EXPECTED = {
     storage.json_documents_round_trip: storage_sql.ACCOUNT_DOCUMENTS,
     storage.relational_user_read: storage_sql.REQUESTED_USERS,
     storage.sql_monthly_rating_counts: storage_sql.SHANGHAI_MONTHLY_COUNTS,
+    storage.service_collections_sync: storage_sql.SYNCED_DOCUMENTS,
     statistics.statistics_job: statistics_sql.POPULARITY_TABLES,
     statistics.rating_counts: statistics_sql.RATING_COUNTS,
     statistics.monthly_rating_counts: statistics_sql.MONTHLY_RATING_COUNTS,
@@ -118,6 +119,7 @@ EXPECTED = {
     streams.stream_monthly_hot_movies: streams_sql.MONTHLY_HOT_MOVIES,
     streams.stream_tag_index_update: streams_sql.LIVE_TAG_POSTINGS,
     workflows.files_to_genre_charts: workflows_sql.DELIVERY_GENRE_CHARTS,
+    workflows.live_ratings_to_charts: workflows_sql.CHARTS_AFTER_EVENTS,
 }
 
 each_plan = pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
