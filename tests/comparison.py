@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.schemas import TABLES
 
@@ -61,3 +63,25 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+
+    def newest_executions() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().toIndexedSeq()
+        return (runs.apply(at) for at in reversed(range(runs.size())))
+
+    last = next((run.executionId() for run in newest_executions()), -1)
+    plans = []
+    yield plans
+    runs = takewhile(lambda run: run.executionId() > last, newest_executions())
+    plans += [run.physicalPlanDescription() for run in runs]
+
+
+def costly_steps(plans: list[str]) -> set[str]:
+    """The cross joins and row-by-row Python calls in some plans."""
+    steps = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    return {step for step in steps for plan in plans if step in plan}

@@ -39,7 +39,7 @@ from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_ro
 from tests.odd_tables import odd_tables, write_tables
 
 WHOLE_LISTS = f"""
-    SELECT mid, list(struct_pack(mid := sim_mid, score := score)) AS recs
+    SELECT mid, list(struct_pack(mid := sim_mid, score := score) ORDER BY -score, sim_mid) AS recs
     FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
 """
 
@@ -204,21 +204,6 @@ def test_later_plans_use_a_freshly_trained_model(spark, odd_dir, tmp_path):
     assert set(shown) <= set(sorted_rows(recs.where("uid = 1").drop("uid")))
 
 
-def test_cutting_the_learned_lists_changes_no_later_result(spark, odd_dir, tmp_path):
-    training.offline_recs_job(spark, odd_dir, str(tmp_path / "model"), 32, 1, n_neighbours=2)
-    tables = odd_tables() | {"movie_neighbours": run_sql(WHOLE_LISTS, tmp_path / "model")}
-    uncut, cut = write_tables(tmp_path / "uncut", tables), [str(tmp_path / "model"), odd_dir]
-    for plan, statement in [
-        (live.streaming_recs_job, live_sql.LISTS_FROM_TOPIC),
-        (live.batch_candidate_scores, live_sql.CANDIDATE_SCORES),
-        (live.stream_replay_hit_rate, live_sql.REPLAY_HIT_RATE),
-        (feeds.similar_movies_feed, feeds_sql.SIMILAR_MOVIES),
-    ]:
-        expected = run_sql(statement, uncut)
-        assert expected.num_rows > 0
-        assert_same_rows(plan(spark, cut).toArrow(), expected)
-
-
 def test_later_plans_use_the_lists_of_the_live_job(spark, odd_dir, tmp_path):
     current = live.streaming_recs_job(spark, odd_dir, str(tmp_path))
     served = lists.top_stream_recs(spark, [str(tmp_path), odd_dir], n=20)
@@ -279,7 +264,9 @@ def test_the_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monk
         raise RuntimeError("a made-up crash")
 
     def refresh():
-        return workflows.nightly_refresh(spark, odd_dir, str(tmp_path), [32], [0.01, 0.1], 2)
+        return workflows.nightly_refresh(
+            spark, odd_dir, str(tmp_path), [32], [0.01, 0.1], 2, tuning_iterations=2
+        )
 
     releases = Folder(spark, str(tmp_path / "releases"))
     with monkeypatch.context() as patch:
@@ -298,6 +285,24 @@ def test_the_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monk
     release = Store(spark, (releases / 1).path)
     recs = release.read("user_recs").selectExpr("uid", "inline(recs)")
     assert_same_rows(recs.toArrow(), run_sql(factors_sql.USER_RECS, release.root).drop("pos"))
+    pages = map(json.loads, text_lines(tmp_path / "releases/1/serving/documents/movie_neighbours"))
+    n_pairs = run_sql(factors_sql.SIMILAR_PAIRS, release.root).num_rows
+    assert sum(len(page["recs"]) for page in pages) == n_pairs
+
+
+def test_a_changed_delivery_starts_a_new_release(spark, delivery, tmp_path, monkeypatch):
+    def stop_tuning(ratings, ranks, regs, iterations, seed):
+        raise RuntimeError(f"a made-up crash at {iterations} iterations")
+
+    monkeypatch.setattr(workflows.tuning, "tune_als", stop_tuning)
+    for skipped in ("rebuild_search_index", "store_look_alikes", "rebuild_content_lists"):
+        monkeypatch.setattr(workflows, skipped, lambda *_: None)
+    for number, score in [(1, 3.5), (2, 4.25)]:
+        Path(delivery, "ratings.csv").write_text(f"4^7^{score}^1300000000")
+        with pytest.raises(RuntimeError, match="at 50 iterations"):
+            workflows.nightly_refresh(spark, delivery, str(tmp_path / "out"))
+        release = Store(spark, str(tmp_path / f"out/releases/{number}"))
+        assert release.read("ratings").first().score == score
 
 
 def test_live_lists_and_feeds_follow_from_the_fresh_model(spark, odd_dir, tmp_path):

@@ -32,7 +32,8 @@ from reelmatch.plans import (
     workflows,
     workflows_sql,
 )
-from tests.comparison import assert_same_rows, physical_plan, run_sql
+from reelmatch.sources.scratch import materialize
+from tests.comparison import assert_same_rows, costly_steps, executed_plans, run_sql
 
 EXPECTED = {
     loading.data_loader_job: loading_sql.LOAD_REPORT,
@@ -133,8 +134,15 @@ def test_on_sample_tables(spark, small_dir, plan):
 @each_plan
 @pytest.mark.usefixtures("no_broadcast")
 def test_on_odd_rows_with_salted_joins(spark, odd_dir, plan):
-    result, expected = plan(spark, odd_dir), run_sql(EXPECTED[plan], odd_dir)
+    with executed_plans(spark) as executed:
+        result = plan(spark, odd_dir).toArrow()
+    expected = run_sql(EXPECTED[plan], odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in physical_plan(result)
+    assert_same_rows(result, expected)
+    assert executed and not costly_steps(executed)
+
+
+def test_a_cross_join_is_noticed_behind_a_stored_step(spark):
+    with executed_plans(spark) as executed:
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other"))).collect()
+    assert costly_steps(executed)

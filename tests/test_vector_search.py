@@ -1,5 +1,7 @@
 """Tiled and approximate vector matching against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelmatch.operators import factors, vector_search
+from reelmatch.operators.lists import pack_recs
 from reelmatch.operators.live import (
     FactorSimilarity,
     ListSimilarity,
@@ -15,6 +18,7 @@ from reelmatch.operators.live import (
     live_lists,
     recent_ratings,
 )
+from reelmatch.operators.neighbours import LearnedNeighbours
 from reelmatch.operators.tiles import Grid, best_matches
 from reelmatch.plans import factors as plans
 from reelmatch.plans import factors_sql
@@ -135,16 +139,17 @@ def test_recall_holds_on_vectors_without_structure(spark):
     assert 0.9 * n_true <= factors.approx_item_similarity(vectors).count() <= n_true
 
 
-@pytest.mark.parametrize("head_size", [3, 12])
+@pytest.mark.parametrize("head_size", [3, 7, 12])
 def test_live_lists_from_a_factor_model_equal_those_from_its_whole_lists(spark, odd_dir, head_size):
     source = Store(spark, odd_dir)
     vectors, events = read_movie_vectors(source, 32), read_events(source)
+    learned = LearnedNeighbours.of(vectors, head_size)
     whole, heads, queues = materialize_all(
-        whole=factors.neighbour_lists(vectors, None),
-        heads=factors.neighbour_lists(vectors, head_size),
+        whole=pack_recs(factors.item_similarity(vectors), "mid", "sim_mid"),
+        heads=learned.heads,
         queues=recent_ratings(events),
     )
-    model = FactorSimilarity(ListSimilarity(heads), factors.unit_vectors(vectors), head_size)
+    model = FactorSimilarity(replace(learned, heads=heads))
     actual, expected = (
         live_lists(queues, similarity, events, LiveRules(n_candidates=5)).toArrow()
         for similarity in (model, ListSimilarity(whole))
