@@ -13,13 +13,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.numeric import uniform
-from reelmatch.functions.vectors import divide_by_norm
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import keep_keys
 from reelmatch.operators.tiles import (
@@ -47,6 +44,7 @@ ITEMS_PER_UNCAPPED_BLOCK = 8192
 MAX_CELLS = 4096
 CALIBRATION_QUERIES = 1000
 _QUERIES_PER_CENTRE = 64
+_CLUSTERING_ROUNDS = 8
 _SCALE_SAMPLE = 2000
 
 _MIN_TILES_PER_CORE = 4
@@ -148,14 +146,15 @@ class _Cells:
 
     @classmethod
     def fit(cls, queries: DataFrame, n_queries: int, item_sample: DataFrame, seed: int) -> _Cells:
+        """Spherical k-means on a sample of at most `_QUERIES_PER_CENTRE` queries per cell."""
         n_cells = min(MAX_CELLS, max(2, round(math.sqrt(n_queries) / 2)))
-        directions = _sample(queries, n_cells * _QUERIES_PER_CENTRE / n_queries, seed).select(
-            array_to_vector(divide_by_norm(F.col("features"))).alias("features")
-        )
-        # The default block solver fails when copies of one vector are drawn as starting centres.
-        clustering = KMeans(k=n_cells, initMode="random", maxIter=3, seed=seed, solver="row")
-        centres = np.array(clustering.fit(directions).clusterCenters())
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        sample = _sample(queries, n_cells * _QUERIES_PER_CENTRE / n_queries, seed).toArrow()
+        directions = _directions(as_matrix(sample.sort_by("id")["features"]))
+        centres = np.random.default_rng(seed).permutation(directions)[:n_cells]
+        for _ in range(_CLUSTERING_ROUNDS):
+            sums = np.zeros_like(centres)
+            np.add.at(sums, _nearest(directions, centres), directions)
+            centres = _directions(sums[sums.any(axis=1)]) if sums.any() else centres
         scores = as_matrix(item_sample.toArrow()["features"]) @ centres.T
         return cls(centres, scores.mean(axis=0), np.maximum(scores.std(axis=0), 1e-12))
 
@@ -164,7 +163,7 @@ class _Cells:
 
         @F.arrow_udf("int")
         def nearest(features: pa.Array) -> pa.Array:
-            return pa.array(self._homes(as_matrix(features)), pa.int32())
+            return pa.array(_nearest(as_matrix(features), self.centres), pa.int32())
 
         return queries.withColumn("cell", nearest("features"))
 
@@ -177,7 +176,7 @@ class _Cells:
                 [
                     (scores >= self.means + min_appeal * self.spreads)
                     | (scores == scores.max(axis=1, keepdims=True))
-                    for scores in self._scores(as_matrix(features))
+                    for scores in _scores(as_matrix(features), self.centres)
                 ]
             )
             offsets = np.append(0, chosen.sum(axis=1).cumsum())
@@ -203,15 +202,22 @@ class _Cells:
 
     def _appeal(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Each item's standard score in the home cell of the query in the same row."""
-        homes = self._homes(queries)
+        homes = _nearest(queries, self.centres)
         return (np.vecdot(items, self.centres[homes]) - self.means[homes]) / self.spreads[homes]
 
-    def _homes(self, vectors: np.ndarray) -> np.ndarray:
-        return np.concatenate([scores.argmax(axis=1) for scores in self._scores(vectors)])
 
-    def _scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        for start, stop in steps(len(vectors), len(self.centres)):
-            yield vectors[start:stop] @ self.centres.T
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([scores.argmax(axis=1) for scores in _scores(vectors, centres)])
+
+
+def _scores(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    for start, stop in steps(len(vectors), len(centres)):
+        yield vectors[start:stop] @ centres.T
 
 
 def _match(
