@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions import dates, numeric, text
 from reelmatch.functions.lists import ranked_entries
-from reelmatch.operators import catalogue, changes, factors, feeds, live, search, statistics
+from reelmatch.operators import (
+    catalogue,
+    changes,
+    factors,
+    feeds,
+    live,
+    quality,
+    search,
+    statistics,
+)
 from reelmatch.operators.events import net_ratings
 from reelmatch.operators.lists import pack_recs
 from reelmatch.schemas import RECS, TABLES
@@ -131,3 +140,25 @@ def test_live_score(spark):
     lists = pack_recs(spark.createDataFrame(edges, ["mid", "sim_mid", "score"]), "mid", "sim_mid")
     result = live.live_lists(live.recent_ratings(events), live.ListSimilarity(lists), events)
     assert sorted_rows(result) == [(1, [(20, 3.617697), (22, 2.19897)]), (2, [])]
+
+
+def test_bm25_of_a_word_in_two_of_three_titles(spark):
+    titles = [(1, "sea sea sky"), (2, "Sea"), (3, "dry land")]
+    movies = spark.createDataFrame(titles, "mid bigint, name string")
+    postings = search.build_postings(movies, None, ["name"])
+    found = search.search_movies(spark.createDataFrame([("sea",)], "query_text string"), postings)
+    # The idf is ln(1.6) and the mean length 2, so the norms are 1.2 * 0.625 and 1.2 * 1.375.
+    assert sorted_rows(found.select("pos", "mid", "score")) == [
+        (1, 2, round(math.log(1.6) * 2.2 / 1.75, 6)),
+        (2, 1, round(math.log(1.6) * 4.4 / 3.65, 6)),
+    ]
+
+
+def test_a_backtest_of_four_ratings(spark):
+    lists = [(1, [(2, 0.9), (4, 0.8)]), (2, [(1, 0.9), (5, 0.8), (3, 0.7)]), (5, [(2, 0.8)])]
+    similarity = live.ListSimilarity(spark.createDataFrame(lists, TABLES["movie_neighbours"]))
+    events = spark.range(1, 5).selectExpr("id seq", "7L uid", "id mid", "4D score", "id ts")
+    no_ratings = events.select("uid", "mid").limit(0)
+    # After movie 1 the list is [2], a hit. After 2 it is [5], a miss. After 3 there is none.
+    report = quality.replay_hit_rate(events, similarity, no_ratings)
+    assert sorted_rows(report) == [(7, 3, 2, 1, 1 / 3)]
