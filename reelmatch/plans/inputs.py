@@ -100,7 +100,7 @@ def read_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS) -> Data
         return build_postings(source.read("movies"), tags, [f for f in fields if f != "tags"])
 
     postings = source.read_or("search_postings", build)
-    if "tags" in fields and (live_tags := LiveTagIndex(source, source.read("movies"))).exists():
+    if "tags" in fields and (live_tags := LiveTagIndex(source)).exists():
         postings = with_tag_field(postings, materialize(live_tags.read(), "tag-postings"))
     return postings.where(F.col("field_name").isin(*fields))
 
@@ -116,7 +116,7 @@ def read_ranking_postings(source: Store, fields: Sequence[str] = INDEXED_FIELDS)
 def current_index(source: Store, table: str) -> Store | None:
     """The folder of the stored index, if it has `table` and no stream has added tags since."""
     layer = source.layer_of("search_postings")
-    is_current = layer.has(table) and not LiveTagIndex(source, source.read("movies")).exists()
+    is_current = layer.has(table) and not LiveTagIndex(source).exists()
     return layer if is_current else None
 
 

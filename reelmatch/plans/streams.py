@@ -14,6 +14,7 @@ from reelmatch.operators.changes import prepare_tags
 from reelmatch.operators.live import DEFAULT_RULES
 from reelmatch.operators.ranking import explode_ranked
 from reelmatch.plans.inputs import read_ratings
+from reelmatch.sources.layouts import read_keyed
 from reelmatch.sources.store import Store, open_stores
 from reelmatch.streaming.live_lists import RecentQueues
 from reelmatch.streaming.live_tables import (
@@ -172,12 +173,14 @@ def stream_tag_index_update(
     even if the movie has that tag. Returns the postings of the tags field.
     """
     source, output = open_stores(spark, data_dir, output_dir)
-    index = LiveTagIndex(output, source.read("movies"))
-    index.start_from(source.read("movie_tags"))
+    index = LiveTagIndex(output)
+    index.start_from(source.read("movies"), source.read("movie_tags"))
     calls = open_stream(source, "service_calls", settings).where("route = 'newtag'")
 
     def add_tags(batch: DataFrame, batch_id: int) -> None:
-        index.add(prepare_tags(batch, source.read("accounts")).accepted, batch_id)
+        accounts = read_keyed(source, "accounts", batch.select("username"))
+        movies = read_keyed(source, "movies", batch.select("mid"))
+        index.add(movies, prepare_tags(batch, accounts).accepted, batch_id)
 
     with Streams(output, settings.trigger) as streams:
         streams.for_each_batch("tag_index", calls, add_tags)

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+KEYS_PER_FILTER = 500
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split an oversized join partition even when that costs the next step its own shuffle.
@@ -25,6 +27,8 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parquet skips pages key by key only in lists up to this long, and beyond by their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

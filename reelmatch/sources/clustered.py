@@ -5,21 +5,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmatch.operators.skew import is_small, keep_keys, spread
+from reelmatch.session import KEYS_PER_FILTER
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.sizes import input_bytes
 
 BYTES_PER_BUCKET = 128 * 2**20
 MIN_BUCKETS = 4
 MAX_BUCKETS = 16_384
-MAX_PUSHED_KEYS = 1000
+MAX_PUSHED_KEYS = 50_000
+MAX_SCANS = 256
 
+# Small pages that need no dictionary let a lookup read little more than its own rows.
+_PAGE_OPTIONS = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
+_BYTES_PER_LOOKUP = 8 * 2**10
 _BUCKETS_MARKER = "_BUCKETS_"
 
 
@@ -27,8 +33,8 @@ _BUCKETS_MARKER = "_BUCKETS_"
 class ClusteredTable:
     """One folder per hash bucket of `key`, with the rows of every file sorted by it.
 
-    Reading some keys opens only their buckets, and there Parquet's statistics skip the row groups
-    of other keys.
+    Reading some keys opens only their buckets, and there Parquet's page index skips the pages of
+    other keys.
     """
 
     folder: Folder
@@ -42,16 +48,24 @@ class ClusteredTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in `keys`.
 
-        Up to `MAX_PUSHED_KEYS` keys become a filter of the scan. Of more, only the bucket numbers
-        are collected, and the keys are joined.
+        Each bucket's keys become a filter of its own scan, so the cost follows the keys and not the
+        table. If they would touch most pages anyway, or exceed `MAX_PUSHED_KEYS`, only the bucket
+        numbers are collected, and the keys are joined.
         """
         key = F.col(self.key).cast(self._scan.schema[self.key].dataType)
-        wanted = keys.select(key, _bucket(key, self._n_buckets).alias("bucket"))
-        few = dict(wanted.distinct().take(MAX_PUSHED_KEYS + 1))
-        if len(few) <= MAX_PUSHED_KEYS:
-            return self._open(few.values()).where(F.col(self.key).isin(list(few)))
-        buckets = wanted.agg(F.collect_set("bucket")).first()[0]
-        return keep_keys(self._open(buckets), keys, [self.key])
+        wanted = keys.select(_bucket(key, self._n_buckets).alias("bucket"), key).dropna()
+        worthwhile = max(KEYS_PER_FILTER, input_bytes(self._scan) // _BYTES_PER_LOOKUP)
+        limit = min(worthwhile, MAX_PUSHED_KEYS)
+        few = sorted(wanted.distinct().take(limit + 1))
+        if len(few) > limit:
+            buckets = wanted.agg(F.collect_set("bucket")).first()[0]
+            return keep_keys(self._open(buckets), keys, [self.key])
+        scans = []
+        for _, neighbours in groupby(few, lambda row: row.bucket * MAX_SCANS // self._n_buckets):
+            while rows := list(islice(neighbours, KEYS_PER_FILTER)):
+                buckets, values = zip(*rows)
+                scans.append(self._open(buckets).where(F.col(self.key).isin(*values)))
+        return reduce(DataFrame.union, scans or [self.read().limit(0)])
 
     def read_at_least(self, keys: DataFrame) -> DataFrame:
         """`read_keys`, or all rows if the table is too small for a lookup to pay."""
@@ -87,7 +101,7 @@ def write_clustered(
     bucketed = rows.withColumn("bucket", _bucket(F.col(keys[0]), n_buckets))
     tasks = spread(bucketed) if n_buckets <= MIN_BUCKETS else bucketed.hint("rebalance", "bucket")
     in_order = tasks.sortWithinPartitions("bucket", *keys)
-    in_order.write.parquet(folder.path, mode="overwrite", partitionBy="bucket")
+    in_order.write.options(**_PAGE_OPTIONS).parquet(folder.path, "overwrite", partitionBy="bucket")
     folder.touch(f"{_BUCKETS_MARKER}{n_buckets}")
     folder.mark_complete()
     return ClusteredTable(folder, rows.schema, keys[0])

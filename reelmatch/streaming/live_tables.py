@@ -122,17 +122,16 @@ class LiveHotLists:
 class LiveTagIndex:
     """The postings of the tags field. A batch re-indexes only the movies that it tags."""
 
-    def __init__(self, output: Store, movies: DataFrame) -> None:
+    def __init__(self, output: Store) -> None:
         schema = "term string, mid bigint, tf bigint, doc_len bigint"
         self._postings = UpsertTable(output.folder("tag_postings"), schema, ["mid", "term"])
-        self._movies = movies
 
-    def start_from(self, tags: DataFrame) -> None:
-        self._postings.start_from(lambda: tag_postings(self._movies, tags))
+    def start_from(self, movies: DataFrame, tags: DataFrame) -> None:
+        self._postings.start_from(lambda: tag_postings(movies, tags))
 
-    def add(self, new_tags: DataFrame, batch_id: int) -> None:
+    def add(self, movies: DataFrame, new_tags: DataFrame, batch_id: int) -> None:
         indexed = self._postings.read(batch_id, wanted=new_tags)
-        self._postings.upsert(extend_tag_postings(indexed, self._movies, new_tags), batch_id)
+        self._postings.upsert(extend_tag_postings(indexed, movies, new_tags), batch_id)
 
     def exists(self) -> bool:
         return self._postings.folder.exists()

@@ -57,7 +57,7 @@ def test_change_jobs_keep_both_layouts_current_and_lookups_use_them(spark, odd_d
     )
     assert_same_rows(by_user, by_movie)
     for lookup in (lookups.rating_lookup, lookups.movie_info_lookup, lookups.user_rated_movies):
-        assert "PartitionFilters: [bucket" in physical_plan(lookup(spark, layers))
+        assert "PartitionFilters: [isnotnull(bucket" in physical_plan(lookup(spark, layers))
 
 
 def test_choices_made_during_onboarding_are_not_appended_again(spark, odd_dir, tmp_path):

@@ -29,6 +29,7 @@ from reelmatch.plans import (
     workflows,
 )
 from reelmatch.plans.inputs import read_postings
+from reelmatch.sources import clustered
 from reelmatch.sources.clustered import write_clustered
 from reelmatch.sources.delivery import BadLineError
 from reelmatch.sources.folders import Folder
@@ -99,6 +100,21 @@ def test_reading_one_key_opens_one_bucket(spark, odd_dir, tmp_path, monkeypatch,
     assert ("EqualTo(uid,1)" in physical_plan(own)) == bool(max_pushed)
 
 
+def test_a_lookup_reads_no_more_of_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(clustered._PAGE_OPTIONS, "parquet.page.row.count.limit", "100")
+    monkeypatch.setattr(clustered, "_BYTES_PER_LOOKUP", 100)
+
+    def n_rows_read(n_users):
+        pairs = spark.range(0, 4 * n_users, 1, 1).selectExpr("id DIV 4 AS uid", "id AS mid")
+        table = write_clustered(pairs, Folder(spark, f"{tmp_path}/{n_users}"), ["uid"], n_buckets=6)
+        found = table.read_keys(spark.range(0, n_users, n_users // 1200).toDF("uid"))
+        assert len(found.collect()) == 4 * 1200
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(scans.apply(n).longMetric("numOutputRows").value() for n in range(scans.size()))
+
+    assert n_rows_read(1_200_000) < 1.3 * n_rows_read(120_000)
+
+
 def test_submitting_ratings_twice_stores_them_once(spark, odd_dir, tmp_path):
     first = changes.rating_submission_job(spark, odd_dir, str(tmp_path / "1")).toArrow()
     rerun = changes.rating_submission_job(spark, odd_dir, str(tmp_path / "1"))
