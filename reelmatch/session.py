@@ -16,12 +16,8 @@ Result = TypeVar("Result")
 
 KEYS_PER_FILTER = 500
 
-_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    # Split an oversized join partition even when that costs the next step its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark frees the shuffle files of finished iterations only after a garbage collection.
-    "spark.cleaner.periodicGC.interval": "3min",
+# What streams need in any session.
+STREAM_SETTINGS = {
     # Streams have no watermark, so their state must not be bound to the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +25,15 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Parquet skips pages key by key only in lists up to this long, and beyond by their range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
+}
+
+_DEFAULTS = {
+    **STREAM_SETTINGS,
+    "spark.ui.enabled": "false",
+    # Split an oversized join partition even when that costs the next step its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark frees the shuffle files of finished iterations only after a garbage collection.
+    "spark.cleaner.periodicGC.interval": "3min",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,6 +49,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Until the exit, use those of the SQL `settings` that the session has not set itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks idle no cluster."""
     with ThreadPoolExecutor() as pool:
