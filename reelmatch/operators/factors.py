@@ -84,15 +84,14 @@ def user_recs(model: FactorModel, k: int = LIST_SIZE, seen: DataFrame | None = N
 def approx_user_recs(
     model: FactorModel, k: int = LIST_SIZE, recall: float = 0.96, seed: int = 0
 ) -> DataFrame:
-    """About the share `recall` of `user_recs`. Users left with a short list are redone exactly."""
+    """About the share `recall` of `user_recs`. Users left without a list are redone exactly."""
     users, movies = materialize_all(
         users=spread(_points(model.users, "uid"), "id"),
         movies=spread(_points(model.movies, "mid"), "id"),
     )
     found = materialize(approximate_matches(users, movies, 0.0, k, recall, seed), "user-recs")
-    served = found.where(F.col("pos") == k).select("id")
-    redone = exact_matches(users.join(served, "id", "anti"), movies, 0.0, k)
-    return _as_user_recs(found.join(served, "id", "semi").unionByName(redone))
+    redone = exact_matches(users.join(found.where("pos = 1"), "id", "anti"), movies, 0.0, k)
+    return _as_user_recs(found.unionByName(redone))
 
 
 def item_similarity(

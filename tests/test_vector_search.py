@@ -1,5 +1,6 @@
 """Tiled and approximate vector matching against brute force."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -128,7 +129,8 @@ def test_approximate_user_lists_are_nearly_exact(spark, request, data):
     every = scores_by_pair(run_sql(f"FROM {factors_sql.ALL_PREDICTIONS} WHERE score > 0", data_dir))
     assert found == pytest.approx({pair: every[pair] for pair in found}, abs=1.1e-6)
     assert len(found.keys() & true.keys()) >= 0.9 * len(true)
-    assert sorted(uid for uid, _ in found) == sorted(uid for uid, _ in true)
+    lengths = Counter(uid for uid, _ in found)
+    assert lengths.keys() == {uid for uid, _ in true} and max(lengths.values()) <= 20
 
 
 def test_recall_holds_on_vectors_without_structure(spark):
