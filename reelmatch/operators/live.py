@@ -98,10 +98,10 @@ class FactorSimilarity:
         used_up = (
             balanced_join(demanding, full, ["trigger_mid"], like=triggers)
             .withColumn("mid", F.explode("recs.mid"))
-            .join(seen, ["uid", "mid"], "semi" if k <= head_size else "left")
+            .join(seen.withColumn("is_seen", F.lit(True)), ["uid", "mid"], "left")
             .groupBy("uid", "trigger_mid", "reach")
-            .count()
-            .where(head_size - F.col("count") < k)
+            .agg(F.count_if(F.isnull("is_seen")).alias("n_unseen"))
+            .where(F.col("n_unseen") < k)
         )
         used_up = materialize(used_up, "used-up-heads")
         depth = used_up.agg(F.max("reach")).first()[0]

@@ -12,11 +12,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmatch.plans import factors_sql
 from reelmatch.schemas import TABLES
 
 # Two engines may round a score that lies on a half to neighbouring sixth decimals.
 TOLERANCE = 1.01e-6
 
+# The similar-movie lists of the stored vectors, spelled out.
+WHOLE_LISTS = f"""
+    SELECT mid, list(struct_pack(mid := sim_mid, score := score) ORDER BY -score, sim_mid) AS recs
+    FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
+"""
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a store."""
@@ -58,6 +65,11 @@ def sorted_rows(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()))
 
 
+def text_lines(folder: Path) -> list[str]:
+    """The lines of all files that Spark wrote into a folder."""
+    return [line for part in folder.glob("part-*") for line in part.read_text().split("\n") if line]
+
+
 def physical_plan(result: DataFrame) -> str:
     """What `explain` prints."""
     with redirect_stdout(io.StringIO()) as text:

@@ -27,9 +27,15 @@ from reelmatch.session import literal_table
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.serving import SERVICE_NAMES, Naming, ServingStores
 from reelmatch.sources.store import Store
-from tests.comparison import assert_same_rows, executed_plans, physical_plan, run_sql, sorted_rows
+from tests.comparison import (
+    assert_same_rows,
+    executed_plans,
+    physical_plan,
+    run_sql,
+    sorted_rows,
+    text_lines,
+)
 from tests.odd_tables import odd_tables, write_tables
-from tests.test_jobs import text_lines
 
 
 def test_later_plans_see_streamed_ratings(spark, odd_dir, tmp_path):

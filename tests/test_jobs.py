@@ -36,18 +36,16 @@ from reelmatch.sources.folders import Folder
 from reelmatch.sources.scratch import LoopCheckpoint, materialize
 from reelmatch.sources.serving import Connector, ServingStores
 from reelmatch.sources.store import Store
-from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_rows
+from tests.comparison import (
+    WHOLE_LISTS,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    sorted_rows,
+    text_lines,
+)
 from tests.odd_tables import odd_tables, write_tables
 
-WHOLE_LISTS = f"""
-    SELECT mid, list(struct_pack(mid := sim_mid, score := score) ORDER BY -score, sim_mid) AS recs
-    FROM ({factors_sql.SIMILAR_PAIRS}) GROUP BY mid
-"""
-
-
-def text_lines(folder: Path) -> list[str]:
-    return [line for part in folder.glob("part-*") for line in part.read_text().split("\n") if line]
-
 
 @pytest.fixture
 def delivery(tmp_path):
