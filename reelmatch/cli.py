@@ -9,7 +9,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,15 @@ Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """The public functions of `reelmatch.plans` that take `(spark, data_dir)`, by name."""
-    modules = (
+    """All plans of `reelmatch.plans`."""
+    return plans_in(
         importlib.import_module(info.name)
         for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     )
+
+
+def plans_in(modules: Iterable[ModuleType]) -> dict[str, Plan]:
+    """The public functions of some modules that take `(spark, data_dir)`, by name."""
     return {
         name: function
         for module in modules
@@ -38,10 +43,10 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Plan] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmatch", description="Run a query or job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
-    for name, plan in sorted(all_plans().items()):
+    for name, plan in sorted((offered or all_plans()).items()):
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -68,8 +73,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Plan] | None = None) -> None:
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelmatch").setLevel(logging.INFO)
     with build_session(f"reelmatch {arguments.plan.__name__}") as spark:
