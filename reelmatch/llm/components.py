@@ -12,35 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.llm.tables import store_step
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import salted_join
+from reelmatch.sources.sizes import n_cores
 
 LINKS = "a long, b long"
 LINKS_PER_TASK = 250_000
 
+_COMPONENTS = "node long, component long"
+
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`node, component` for each end of the links `a, b`. A component is named by one of its nodes.
 
     Every task unites a bounded share of the links. Sets of different tasks that have a node in
-    common are linked through their roots, and that smaller graph is solved in the same way.
-    Roots are chosen in a new shuffled order at each level, so a long chain also shrinks by a
-    constant factor. The links of a hot node are split among tasks like any others.
+    common are linked through their roots, and that smaller graph is solved in the same way, until
+    what is left of it is a single share. Roots are chosen in a new shuffled order at each level, so
+    a long chain also shrinks by a constant factor. The links of a hot node are split among tasks
+    like any others.
     """
 
     def solve(graph: DataFrame, level: int) -> DataFrame:
-        graph = store_step(graph, "links")
-        n_tasks = max(1, math.ceil(graph.count() / links_per_task))
-        sets = graph.repartitionByRange(n_tasks, "a", "b").mapInArrow(
-            partial(_unite_partition, seed=level), "node long, component long"
-        )
+        graph, unite = store_step(graph, "links"), partial(_unite_partition, seed=level)
+        n_tasks = max(math.ceil(graph.count() / links_per_task), 1 if level else n_cores(graph))
         if n_tasks == 1:
-            return store_step(sets, "components")
+            return store_step(graph.coalesce(1).mapInArrow(unite, _COMPONENTS), "components")
+        sets = graph.repartitionByRange(n_tasks, "a", "b").mapInArrow(unite, _COMPONENTS)
         # A node has at most one root in each task.
         nodes = sets.groupBy("node").agg(F.collect_set("component").alias("roots"))
         nodes = store_step(nodes.withColumn("parent", F.array_min("roots")), "roots")
         bridges = nodes.select(F.col("parent").alias("a"), F.explode("roots").alias("b"))
         upper = solve(bridges.where("a != b").distinct(), level + 1).toDF("parent", "component")
-        joined = balanced_join(nodes.drop("roots"), upper, ["parent"], "left")
+        joined = salted_join(nodes.drop("roots"), upper, ["parent"], "left")
         labelled = joined.select("node", F.coalesce("component", "parent").alias("component"))
         return store_step(labelled, "components")
 

@@ -8,7 +8,7 @@ import pytest
 from reelmatch.llm.buckets import comparison_tiles
 from reelmatch.llm.components import LINKS, connected_components
 from reelmatch.session import literal_table
-from tests.llm.corpus import least_reachable
+from tests.llm.brute_force import least_reachable
 
 
 @pytest.mark.parametrize("links_per_task", [250, 10**6])
@@ -31,6 +31,14 @@ def test_chains_stars_and_random_graphs_get_their_components(spark, links_per_ta
     assert len({row.component for row in found}) == len(set(expected.values()))
 
 
+def test_more_partitions_than_asked_for_change_nothing(spark, monkeypatch):
+    links = literal_table(spark, [(node, node + 1) for node in range(100)], LINKS)
+    deal = type(links).repartitionByRange
+    monkeypatch.setattr(type(links), "repartitionByRange", lambda rows, _, *by: deal(rows, 30, *by))
+    found = connected_components(links).collect()
+    assert len(found) == 101 and len({row.component for row in found}) == 1
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(literal_table(spark, [], LINKS)).count() == 0
 
