@@ -16,7 +16,7 @@ from reelmatch.llm.buckets import comparison_tiles
 from reelmatch.llm.components import LINKS, connected_components, spanning_links
 from reelmatch.llm.minhash import Banding, ShingleSets, shared_buckets
 from reelmatch.llm.tables import document_key, indices, store_step, unused_name
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import salted_join
 
 TILE_SIZE = 1024
 
@@ -79,18 +79,18 @@ def _components_of_alike_lines(
 ) -> DataFrame:
     """The digest and `component` of each distinct line that is like some other line.
 
-    A bucket's lines are first compared with its pivot alone, which settles a group of near copies
-    in linear time. Lines that then lie outside the bucket's largest component are compared with
-    all the others, so no pair that could still change a component goes unchecked.
+    Each line is first compared with one pivot alone, which settles a group of near copies in linear
+    time. Lines that then lie outside the largest component of a bucket are compared with all its
+    other lines, so no pair that could still change a component goes unchecked.
     """
     buckets = store_step(shared_buckets(lines, places.count(), banding), "line-buckets")
     candidates = _candidate_lines(lines, places, buckets)
     members = _buckets_by_pivot(buckets, candidates)
     verify = partial(_verified_links, candidates=candidates, banding=banding, tile_size=tile_size)
 
-    is_pivot = F.col("item") == F.col("bucket")
-    around_pivots = connected_components(verify(members.withColumn("is_probe", is_pivot)))
-    further = verify(_with_outsiders_as_probes(members.where(~is_pivot), around_pivots))
+    stars = members.withColumn("is_probe", F.expr("item = bucket")).where("is_probe OR is_home")
+    around_pivots = connected_components(verify(stars.drop("is_home")))
+    further = verify(_with_outsiders_as_probes(members, around_pivots))
     components = connected_components(further.union(around_pivots.select("component", "node")))
     return candidates.join(components.toDF("item", "component"), "item").select(
         *_DIGEST, "component"
@@ -100,7 +100,7 @@ def _components_of_alike_lines(
 def _candidate_lines(lines: DataFrame, places: DataFrame, buckets: DataFrame) -> DataFrame:
     """The distinct lines in shared buckets, with their text, `n_copies` and a number, `item`."""
     wanted = buckets.select("line_hash").distinct()
-    found = balanced_join(lines.drop("place"), wanted, ["line_hash"], "semi", like=places)
+    found = salted_join(lines.drop("place"), wanted, ["line_hash"], "semi", like=places)
     distinct = found.groupBy(*_DIGEST, "line").agg(F.count("*").alias("n_copies"))
     weight = 1 + F.floor(F.octet_length("line") / _BYTES_PER_WEIGHT)
     numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "weight": weight})
@@ -111,15 +111,17 @@ def _buckets_by_pivot(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
     """`bucket, item, weight`, where buckets are named by their most frequent line, the pivot.
 
     Alike lines meet in most bands. Buckets with one pivot merge, which spares those repeats.
+    `is_home` marks, among the buckets of a line, the one with the most frequent pivot.
     """
     members = buckets.join(candidates.drop("line"), "line_hash")
-    pivots = members.groupBy("bucket").agg(
-        F.max(F.struct("n_copies", *_DIGEST, "item"))["item"].alias("pivot")
+    rank = F.struct("n_copies", *_DIGEST, "item")
+    pivots = members.groupBy("bucket").agg(F.max(rank).alias("pivot"))
+    named = salted_join(members.drop("n_copies", *_DIGEST), pivots, ["bucket"], like=buckets)
+    # A line has at most one pivot per band.
+    lines = named.groupBy("item", "weight").agg(F.collect_set("pivot").alias("pivots"))
+    merged = lines.withColumn("bucket", F.explode("pivots.item")).select(
+        "bucket", "item", "weight", F.expr("bucket = array_max(pivots).item AS is_home")
     )
-    named = balanced_join(
-        members.select("bucket", "item", "weight"), pivots, ["bucket"], like=buckets
-    )
-    merged = named.select(F.col("pivot").alias("bucket"), "item", "weight").distinct()
     return store_step(merged, "pivot-buckets")
 
 
@@ -131,7 +133,7 @@ def _with_outsiders_as_probes(members: DataFrame, components: DataFrame) -> Data
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     sizes = labelled.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
-    return balanced_join(labelled, mixed, ["bucket"], like=members).select(
+    return salted_join(labelled, mixed, ["bucket"], like=members).select(
         "bucket", "item", "weight", (F.col("component") != F.col("largest")).alias("is_probe")
     )
 
@@ -144,10 +146,10 @@ def _verified_links(
     seats = store_step(tiles, "line-tiles").select(
         "tile",
         F.size("probes").alias("n_probes"),
-        F.posexplode(F.concat("probes", "items")).alias("seat", "item"),
+        F.posexplode(F.array_union("probes", "items")).alias("seat", "item"),
     )
     filled = (
-        balanced_join(seats, candidates.select("item", "line"), ["item"])
+        salted_join(seats, candidates.select("item", "line"), ["item"])
         .groupBy("tile", "n_probes")
         .agg(
             F.sort_array(F.collect_list(F.struct("seat", "item", "line"))).alias("seats"),
@@ -158,6 +160,7 @@ def _verified_links(
 
 
 def _alike(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[np.ndarray]:
+    """Probes have a tile's first seats, and each is compared with the seats after its own."""
     for batch in batches:
         for part in chunk_slices(batch["n_bytes"].to_numpy(), _VERIFY_BYTES):
             tiles = batch[part]
@@ -166,9 +169,9 @@ def _alike(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[np.n
             sets = ShingleSets(seats.field("line"), banding.shingle_length)
             bounds = offsets_of(tiles["seats"].value_lengths().to_numpy()).tolist()
             for start, stop, n_probes in zip(bounds, bounds[1:], tiles["n_probes"].to_pylist()):
-                first = start + n_probes
-                for probe in range(start, first):
-                    alike = items[first:stop][sets.jaccard(probe, first, stop) >= banding.threshold]
+                for probe in range(start, start + n_probes):
+                    is_alike = sets.jaccard(probe, probe + 1, stop) >= banding.threshold
+                    alike = items[probe + 1 : stop][is_alike]
                     yield np.array([np.full(len(alike), items[probe]), alike])
 
 
@@ -180,7 +183,7 @@ def _removals(places: DataFrame, components: DataFrame) -> DataFrame:
     linked = repeated.where("component IS NOT NULL")
     leaders = linked.groupBy("component").agg(F.min("first").alias("kept"))
     keepers = (
-        balanced_join(linked.drop("first"), leaders, ["component"])
+        salted_join(linked.drop("first"), leaders, ["component"])
         .select(*_DIGEST, "kept")
         .union(repeated.where("component IS NULL").select(*_DIGEST, "first"))
     )
@@ -189,7 +192,7 @@ def _removals(places: DataFrame, components: DataFrame) -> DataFrame:
         F.col("kept.document.doc_id").alias("kept_doc_id"),
         F.col("kept.line_no").alias("kept_line_no"),
     )
-    losers = balanced_join(places, keepers, _DIGEST).where("place != kept")
+    losers = salted_join(places, keepers, _DIGEST).where("place != kept")
     removals = losers.groupBy("place.document").agg(
         F.sort_array(F.collect_set(removal)).alias("removed")
     )
