@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.operators.skew import balanced_join
+from reelmatch.operators.skew import salted_join
 
 
 def comparison_tiles(members: DataFrame, tile_size: int) -> DataFrame:
@@ -36,7 +36,7 @@ def comparison_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     as_probe = F.transform(each_of("n_columns"), lambda column: seat(own_row, column, True))
     seats = F.when(F.col("is_probe"), F.concat(as_item, as_probe)).otherwise(as_item)
     return (
-        balanced_join(members.drop("weight"), busy, ["bucket"])
+        salted_join(members.drop("weight"), busy, ["bucket"])
         .select("bucket", "item", F.inline(seats))
         .groupBy("bucket", "row", "column")
         .agg(
