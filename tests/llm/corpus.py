@@ -1,9 +1,7 @@
-"""Small corpora for the tests, and brute-force helpers. All texts are made up."""
+"""Small corpora for the tests. All texts are made up."""
 
 import random
-import re
 import string
-from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -43,36 +41,5 @@ def prose(seed, n_words, letters=string.ascii_lowercase):
     )
 
 
-def ascii_lower(text):
-    return (text or "").encode().lower().decode()
-
-
-def word_matches(text):
-    return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
-
-
-def words(text):
-    return [match[0] for match in word_matches(text)]
-
-
-def least_reachable(nodes, links):
-    """For each node, the least node that the links lead to."""
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        smaller, larger = sorted([groups[a], groups[b]], key=len)
-        if smaller is not larger:
-            larger |= smaller
-            groups.update(dict.fromkeys(smaller, larger))
-    distinct = {id(group): group for group in groups.values()}
-    least = {key: min(group) for key, group in distinct.items()}
-    return {node: least[id(group)] for node, group in groups.items()}
-
-
-def classes(values, are_alike):
-    """For each key of `values`, the least key of its class, by comparing all pairs."""
-    pairs = combinations(values, 2)
-    return least_reachable(values, ((a, b) for a, b in pairs if are_alike(values[a], values[b])))
-
-
 def in_any_order(rows):
     return sorted((tuple(row) for row in rows), key=repr)

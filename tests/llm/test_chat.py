@@ -1,29 +1,11 @@
 """Rendered dialogues, read back into their turns. All chat turns are made up for the test."""
 
-import re
-from collections import defaultdict
-
 from reelmatch.llm.chat import rotate_perspectives
 from reelmatch.session import literal_table
+from tests.llm.brute_force import read_back
 from tests.llm.corpus import prose, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
-MESSAGE = re.compile(r"<\|im_start\|>(\w+)(?: name=(\S*))?\n((.*?)<\|im_end\|>)\n", re.DOTALL)
-
-
-def read_back(rows):
-    """The speakers and texts of each dialogue and perspective, after checking the masks."""
-    dialogues = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.first_turn is None, row.first_turn, row.part)):
-        messages = list(MESSAGE.finditer(row.text))
-        assert "".join(message[0] for message in messages) == row.text
-        assert row.loss_mask == [message[1] == "assistant" for message in messages]
-        assert row.loss_spans == [m.span(3) for m in messages if m[1] == "assistant"]
-        assert row.n_messages == len(messages)
-        for role, name, _, text in map(re.Match.groups, messages):
-            speaker = {"assistant": row.perspective, "user": name, "system": "system"}[role]
-            dialogues[row.conv_id, row.perspective].append((speaker, text))
-    return dialogues
 
 
 def test_each_participant_becomes_the_assistant(spark):

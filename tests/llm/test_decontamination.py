@@ -1,7 +1,6 @@
 """The FM-index and the spans it finds, against scanning for every window."""
 
 import random
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,37 +10,12 @@ from hypothesis import strategies as st
 from reelmatch.llm.decontamination import decontaminate
 from reelmatch.llm.fm_index import FmIndex
 from reelmatch.session import literal_table
-from tests.llm.corpus import (
-    assert_clashing_columns_kept,
-    documents,
-    prose,
-    with_clashing_columns,
-    word_matches,
-    words,
-)
+from tests.llm.brute_force import by_scanning
+from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
 
-def by_scanning(text, items):
-    windows = {}
-    for item_id, item in items:
-        own = words(item)
-        for at in range(max(1, len(own) - 9) if own else 0):
-            windows.setdefault(tuple(own[at : at + 10]), set()).add(item_id)
-    matches, own, hit, ids = word_matches(text), words(text), set(), set()
-    for length in set(map(len, windows)):
-        for at in range(len(own) - length + 1):
-            if owners := windows.get(tuple(own[at : at + length])):
-                hit.update(range(at, at + length))
-                ids |= owners
-    runs = [list(run) for is_hit, run in groupby(range(len(own)), hit.__contains__) if is_hit]
-    spans = [(run[0], len(run), matches[run[0]].start(), matches[run[-1]].end()) for run in runs]
-    for *_, start, end in reversed(spans):
-        text = text[:start] + text[end:]
-    return len(own), len(hit), sorted(map(str, ids - {None})), text, spans
-
-
 @given(st.lists(st.integers(1, 4), max_size=150), st.lists(st.integers(1, 4), min_size=1))
 @settings(max_examples=300, deadline=None)
 def test_the_index_locates_every_occurrence(text, phrase):

@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 
 from reelmatch.llm.licenses import scan_licenses
-from tests.llm.corpus import documents, in_any_order, prose, with_clashing_columns, words
+from tests.llm.brute_force import words
+from tests.llm.corpus import documents, in_any_order, prose, with_clashing_columns
 
 
 @pytest.mark.parametrize("threshold", ["0.5", "0.7", "1"])

@@ -7,9 +7,9 @@ import pytest
 
 from reelmatch.llm.line_dedup import deduplicate_lines
 from reelmatch.llm.minhash import Banding, ShingleSets, band_keys
+from tests.llm.brute_force import classes, jaccard, shingles
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
-    classes,
     documents,
     in_any_order,
     prose,
@@ -17,14 +17,6 @@ from tests.llm.corpus import (
 )
 
 
-def shingles(line):
-    return {line[at : at + 5] for at in range(max(1, len(line) - 4))}
-
-
-def jaccard(a, b):
-    return len(a & b) / len(a | b)
-
-
 def mistyped(line, n_typos, chance):
     """A deliberately corrupted copy, made up for the test."""
     characters = list(line)

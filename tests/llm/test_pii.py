@@ -1,12 +1,11 @@
 """Personal data, plain and disguised. Every address and number here is made up for the test."""
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmatch.llm.pii import TRANSDUCERS, find_personal_data, find_spans
+from tests.llm.brute_force import by_plain_patterns
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -20,28 +19,6 @@ PIECES = (
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
-def by_plain_patterns(text):
-    def digits(found):
-        return [int(digit) for digit in re.findall("[0-9]", found)]
-
-    def passes_luhn(found):
-        doubled = [digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(found)))]
-        return 12 <= len(doubled) <= 19 and sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", passes_luhn),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in rules.items()
-        for match in re.finditer(pattern, text)
-        if is_valid(match[0])
-    ]
-
-
 @given(TEXTS)
 @settings(max_examples=2000, deadline=None)
 def test_plain_spans_are_those_of_the_patterns(text):

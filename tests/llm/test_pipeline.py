@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelmatch.llm.tables import store_step
 from reelmatch.session import literal_table
+from tests.llm.brute_force import n_tokens
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
-from tests.llm.test_tokens import n_tokens
 from tests.test_executor_loss import N_LOSSES, lose_the_executor
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"

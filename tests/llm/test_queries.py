@@ -9,13 +9,17 @@ import pytest
 
 from reelmatch.llm import queries, queries_sql
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import classes
-from tests.llm.test_chat import read_back
-from tests.llm.test_decontamination import by_scanning
-from tests.llm.test_line_dedup import jaccard, shingles
-from tests.llm.test_pii import by_plain_patterns
-from tests.llm.test_simhash import distance, fingerprint
-from tests.llm.test_tokens import n_tokens
+from tests.llm.brute_force import (
+    by_plain_patterns,
+    by_scanning,
+    classes,
+    distance,
+    fingerprint,
+    jaccard,
+    n_tokens,
+    read_back,
+    shingles,
+)
 
 
 def table_rows(data_dir, name, *columns):

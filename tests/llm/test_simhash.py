@@ -3,37 +3,19 @@
 import random
 
 import pytest
-import xxhash
 
 from reelmatch.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates
 from reelmatch.session import literal_table
+from tests.llm.brute_force import classes, distance, fingerprint, least_reachable, signed
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
-    classes,
     documents,
     in_any_order,
-    least_reachable,
     prose,
     with_clashing_columns,
 )
 
 
-def signed(value):
-    return (value + 2**63) % 2**64 - 2**63
-
-
-def distance(a, b):
-    return ((a ^ b) % 2**64).bit_count()
-
-
-def fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[at : at + 3] for at in range(max(1, len(words) - 2)) if words]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
-    return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
-
-
 @pytest.mark.parametrize("max_distance, tile_size", [(3, 8), (1, 1024), (4, 1024)])
 def test_the_anchors_miss_no_link(spark, no_broadcast, max_distance, tile_size):
     chance = random.Random(max_distance)

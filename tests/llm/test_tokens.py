@@ -1,19 +1,14 @@
 """Token counts against the tokenizer's own library."""
 
-import os
-from pathlib import Path
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from reelmatch.llm.tokens import DEFAULT_TOKENIZER, BytePairMerges, count_tokens
+from tests.llm.brute_force import FOLDER, n_tokens
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
-FOLDER = Path(os.environ["TOKENIZER_DIR"])
-LIBRARY = Tokenizer.from_file(str(FOLDER / DEFAULT_TOKENIZER))
 MERGES = BytePairMerges.from_file(FOLDER / DEFAULT_TOKENIZER)
 PIECES = [
     *" \n\t \x1c'stmdS1².!é漢🙂\x00",
@@ -21,10 +16,6 @@ PIECES = [
 ]
 
 
-def n_tokens(text):
-    return len(LIBRARY.encode(text or "", add_special_tokens=False))
-
-
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
 @settings(max_examples=1000, deadline=None)
 def test_counts_are_those_of_the_library(texts):
