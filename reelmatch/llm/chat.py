@@ -26,7 +26,7 @@ class ChatTemplate:
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
-    placeholder: str = "�"
+    placeholder: str = "\ufffd"
 
     def escaped(self, text: Column) -> Column:
         markers = f"{re.escape(self.start)}|{re.escape(self.end)}"

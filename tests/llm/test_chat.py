@@ -48,7 +48,7 @@ def test_odd_rows(spark):
     first = [("unknown", ""), ("a", "sent twice"), ("b", "tied"), ("a", "no turn")]
     assert read_back(rotate_perspectives(turns).collect()) == {
         **{(1, name): first for name in ("a", "b", "unknown")},
-        (None, "a"): [("a", long_text), ("a", "x�\n�system")],
+        (None, "a"): [("a", long_text), ("a", "x\ufffd\n\ufffdsystem")],
     }
 
 

@@ -61,7 +61,7 @@ def test_mixed_text_is_cut_into_spans(spark, model):
 
 def test_odd_rows(spark, model):
     long_text = spoken("north", 100) + " " + spoken("south", 40_000)
-    rows = [(1, None), (2, ""), (3, "12 ... ́"), (4, "漢字"), (5, long_text)]
+    rows = [(1, None), (2, ""), (3, "12 ... \u0301"), (4, "漢字"), (5, long_text)]
     rows += [(None, spoken("east", 9).upper())] * 2
     docs = with_clashing_columns(documents(spark, rows, n_partitions=7))
     found = identify_languages(docs, model, output="result").collect()

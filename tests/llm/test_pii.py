@@ -13,9 +13,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-PIECES = (
-    "a|b.c|@|.|-| |+|(|0|1|25|256|1.2.3|4111 1111|11111111|+49 30|é|４|​|one|two| at | dot |[at]"
-).split("|")
+PIECES = [
+    *"a|b.c|@|.|-| |+|(|0|1|25|256|1.2.3|4111 1111|11111111|+49 30".split("|"),
+    *"é|４|\u200b|one|two| at | dot |[at]".split("|"),
+]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
@@ -41,7 +42,7 @@ def test_untouched_characters_map_back_to_themselves(text, transducer):
         ("email", "jo [at] example [dot] org"),
         ("email", "jo dot doe at mail dot example dot org"),
         ("email", "jo(dot)doe@example.org"),
-        ("email", "jо＠ехаmple​.org"),
+        ("email", "jо＠ехаmple\u200b.org"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -51,7 +52,7 @@ def test_untouched_characters_map_back_to_themselves(text, transducer):
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_characters(kind, disguise):
-    before = "🙂 Two​ fine ｄays; write to: "
+    before = "🙂 Two\u200b fine ｄays; write to: "
     added = [span for span in find_spans(f"{before}{disguise}; thanks") if span.disguised]
     assert added == [(kind, len(before), len(before + disguise), True)]
 
