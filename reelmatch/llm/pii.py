@@ -40,7 +40,8 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT_NAME = "|".join(_DIGITS)
+# With its first letter given in both cases, a name is ruled out much faster than by IGNORECASE.
+_DIGIT_NAME = "|".join(f"[{name[0]}{name[0].upper()}](?i:{name[1:]})" for name in _DIGITS)
 
 _DOT = r" ?[\[({<] ?(?:dot|point|punkt|punto|\.) ?[\])}>] ?| dot |_dot_"
 # A bare "at" is an ordinary word, unless the domain after it is disguised too.
@@ -51,6 +52,8 @@ _MARKS = {
     "+": r"\bplus ?(?=[0-9])",
     "-": r"(?<=[0-9]) dash (?=[0-9])",
 }
+# How all those disguises begin, which is quickly ruled out at most places.
+_MARK_START = r"[\[({<_]| [\[({<@]| at | d[ao]|plus"
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
@@ -136,11 +139,11 @@ def _as_ascii(match: re.Match) -> str:
 TRANSDUCERS = (
     Transducer(re.compile(r"[^\x00-\x7F]"), _as_ascii),
     Transducer(
-        re.compile(rf"\b({_DIGIT_NAME})\b(?:(?:, |[ -])(?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE),
+        re.compile(rf"(?<!\w)({_DIGIT_NAME})\b(?:(?:, |[ -])(?=(?:{_DIGIT_NAME})\b))?"),
         lambda match: _DIGITS.get(match[1].lower(), match[0]),
     ),
     Transducer(
-        re.compile("|".join(f"({disguise})" for disguise in _MARKS.values()), re.IGNORECASE),
+        re.compile(rf"(?={_MARK_START})(?:({')|('.join(_MARKS.values())}))", re.IGNORECASE),
         lambda match: list(_MARKS)[match.lastindex - 1],
     ),
 )
