@@ -12,7 +12,8 @@ from reelmatch.sources.sizes import broadcast_limit, estimated_bytes, input_byte
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
-PROBE_BYTES = 2**30
+# A key is hot by its share of a partition, so the sample that finds it follows their number.
+PROBE_BYTES_PER_PARTITION = 128 * 2**10
 
 # An input of up to this many broadcast limits fits into one task, however it is skewed.
 _SMALL_INPUT_LIMITS = 8
@@ -94,8 +95,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     identity = (hashes.semanticHash(), size, _shuffle_partitions(rows))
     if (known := _known_hot_keys.get(identity)) is not None:
         return known
-    if size and size > PROBE_BYTES:
-        hashes = hashes.sample(PROBE_BYTES / size, seed=0)
+    if size and (share := PROBE_BYTES_PER_PARTITION * _shuffle_partitions(rows) / size) < 1:
+        hashes = hashes.sample(share, seed=0)
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(heaviest.collect())
     fair_share = counts.pop(None, 0) / _shuffle_partitions(rows)
