@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ from reelmatch.llm import arrays
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.iinfo(np.uint32).max
 
-_SKETCH_BYTES = 2**18
+# The arrays of so many characters stay in the processor's cache.
+_CACHED_CHARACTERS = 2**15
+_SKETCH_BYTES = 2**19
 _ENTRIES_PER_FLUSH = 2**20
 _ENTRIES_PER_PARCEL = 2**15
 _MAX_FLUSHES_PER_TASK = 2**24
@@ -67,15 +70,10 @@ def shared_buckets(lines: DataFrame, n_lines: int, banding: Banding) -> DataFram
 
 def band_keys(lines: pa.Array, banding: Banding) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the lines that have a shingle, and one bucket per band for each."""
-    points, offsets = arrays.flat_code_points(lines)
-    starts, counts = _shingle_starts(offsets, banding.shingle_length)
-    hashes = np.zeros(max(0, len(points) - banding.shingle_length + 1), np.uint64)
-    for at in range(banding.shingle_length):
-        hashes += points[at : at + len(hashes)]
-        hashes *= _MULTIPLIER
-    signed = np.flatnonzero(counts)
-    n_hashes = banding.n_bands * banding.band_length
-    signatures = _signatures(_scrambled(hashes[starts]), counts[signed], n_hashes)
+    lengths = pc.utf8_length(lines).to_numpy()
+    signed = np.flatnonzero(lengths >= banding.shingle_length)
+    minima = [_minima(lines[part], banding) for part in chunk_slices(lengths, _CACHED_CHARACTERS)]
+    signatures = _densified(np.concatenate(minima)[signed])
     keys = np.arange(banding.n_bands, dtype=np.uint64) * _MULTIPLIER
     for values in np.split(signatures, banding.band_length, axis=1):
         keys = _scrambled(keys + values)
@@ -87,7 +85,8 @@ class ShingleSets:
 
     def __init__(self, lines: pa.Array, shingle_length: int) -> None:
         points, offsets = arrays.flat_code_points(lines)
-        starts, counts = _shingle_starts(offsets, shingle_length)
+        counts = np.diff(offsets) - shingle_length + 1
+        starts = ragged_range(offsets[:-1], counts)
         shingles = sliding_window_view(points, shingle_length)[starts].ravel()
         bounds = np.arange(len(starts) + 1) * shingle_length
         numbered = arrays.binary_array(shingles, bounds).dictionary_encode()
@@ -108,39 +107,48 @@ class ShingleSets:
         return shared / (len(own) + bounds[1:] - bounds[:-1] - shared)
 
 
-def _shingle_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.maximum(np.diff(offsets) - length + 1, 0)
-    return ragged_range(offsets[:-1], counts), counts
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values ^= values >> 32
+    values *= _MULTIPLIER
+    values ^= values >> 29
+    return values
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> 32) * _MULTIPLIER
-    return values ^ values >> 29
+def _minima(lines: pa.Array, banding: Banding) -> np.ndarray:
+    """One-permutation MinHash: a shingle's hash picks one slot and competes for its minimum."""
+    n_slots, overhang = banding.n_bands * banding.band_length, banding.shingle_length - 1
+    points, offsets = arrays.flat_code_points(lines)
+    points = np.pad(points, (0, overhang)).astype(np.uint64)
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for at in range(banding.shingle_length):
+        hashes += points[at : at + len(hashes)]
+        hashes *= _MULTIPLIER
+    values = _scrambled(hashes).astype(np.uint32) >> 1
+    # The shingles that run over the end of their line don't count.
+    n_cut = np.minimum(np.diff(offsets), overhang)
+    values[ragged_range(offsets[1:] - n_cut, n_cut)] = _EMPTY
 
+    slots = ((hashes >> 32) * n_slots >> 32).view(np.int64)
+    slots += np.repeat(np.arange(len(lines)) * n_slots, np.diff(offsets))
+    minima = np.full(len(lines) * n_slots, _EMPTY, np.uint32)
+    np.minimum.at(minima, slots, values)
+    return minima.reshape(len(lines), n_slots)
 
-def _signatures(hashes: np.ndarray, counts: np.ndarray, n_hashes: int) -> np.ndarray:
-    """One-permutation MinHash with optimal densification (Shrivastava, 2017).
 
-    A shingle's hash picks one slot of the signature and competes for its minimum. A slot that
-    stays empty borrows from the first filled one in a fixed random order of its own.
-    """
-    slots = ((hashes >> 32) * n_hashes >> 32).view(np.int64)
-    slots += np.repeat(np.arange(len(counts)) * n_hashes, counts)
-    minima = np.full(len(counts) * n_hashes, _EMPTY, np.uint32)
-    np.minimum.at(minima, slots, hashes.astype(np.uint32) >> 1)
+def _densified(minima: np.ndarray) -> np.ndarray:
+    """An empty slot borrows from the first filled one in a fixed random order of its own.
 
-    signatures = minima.copy()
+    This is optimal densification (Shrivastava, 2017).
+    """
+    signatures, every_slot = minima.copy(), np.arange(minima.shape[1])
+    orders = np.tile(every_slot[:, None], len(every_slot))
     empty = np.flatnonzero(minima == _EMPTY)
-    slots = empty % n_hashes
-    every_slot = np.arange(n_hashes)
-    lenders = np.random.default_rng(0).permuted(np.tile(every_slot[:, None], n_hashes), axis=0)
-    for distances in lenders - every_slot:
-        if not len(empty):
-            break
-        signatures[empty] = borrowed = minima[empty + distances[slots]]
+    slots = empty % len(every_slot)
+    for distances in np.random.default_rng(0).permuted(orders, axis=0) - every_slot:
+        signatures.ravel()[empty] = borrowed = minima.ravel()[empty + distances[slots]]
         unlucky = np.flatnonzero(borrowed == _EMPTY)
         empty, slots = empty[unlucky], slots[unlucky]
-    return signatures.reshape(len(counts), n_hashes)
+    return signatures
 
 
 def _entry_flushes(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[np.ndarray]:
