@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import bind
@@ -52,9 +52,10 @@ def deduplicate_lines(
     components = _components_of_alike_lines(lines, places, banding, tile_size)
     key, removed = unused_name(docs, "_document"), unused_name(docs, "_removed")
     removals = _removals(places, components).toDF(key, removed)
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     result = F.struct(
         _without_lines(F.col("text"), F.col(removed)["line_no"]).alias("text"),
-        F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0).alias("n_lines"),
+        F.when(F.col("text") != "", n_breaks + 1).otherwise(0).alias("n_lines"),
         F.coalesce(removed, F.array()).alias("removed"),
     )
     joined = docs.withColumn(key, document_key()).join(removals, key, "left").drop(key)
@@ -66,7 +67,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     numbered = keyed.select("document", F.posexplode_outer("lines").alias("line_no", "line"))
     line = F.trim("line")
-    return numbered.where(F.col("line").rlike(r"\S")).select(
+    # The comparison settles nearly every line without decoding it.
+    return numbered.where((F.col("line") >= "!") | F.col("line").rlike(r"\S")).select(
         F.struct("document", "line_no").alias("place"),
         F.xxhash64(line).alias("line_hash"),
         F.xxhash64(F.lit("check"), line).alias("line_check"),
@@ -90,7 +92,7 @@ def _components_of_alike_lines(
 
     stars = members.withColumn("is_probe", F.expr("item = bucket")).where("is_probe OR is_home")
     around_pivots = connected_components(verify(stars.drop("is_home")))
-    further = verify(_with_outsiders_as_probes(members, around_pivots))
+    further = verify(store_step(_with_outsiders_as_probes(members, around_pivots), "open-buckets"))
     components = connected_components(further.union(around_pivots.select("component", "node")))
     return candidates.join(components.toDF("item", "component"), "item").select(
         *_DIGEST, "component"
@@ -99,7 +101,8 @@ def _components_of_alike_lines(
 
 def _candidate_lines(lines: DataFrame, places: DataFrame, buckets: DataFrame) -> DataFrame:
     """The distinct lines in shared buckets, with their text, `n_copies` and a number, `item`."""
-    wanted = buckets.select("line_hash").distinct()
+    # Hashing the few wanted keys of a partition spares sorting its many lines.
+    wanted = buckets.select("line_hash").distinct().hint("shuffle_hash")
     found = salted_join(lines.drop("place"), wanted, ["line_hash"], "semi", like=places)
     distinct = found.groupBy(*_DIGEST, "line").agg(F.count("*").alias("n_copies"))
     weight = 1 + F.floor(F.octet_length("line") / _BYTES_PER_WEIGHT)
@@ -113,26 +116,35 @@ def _buckets_by_pivot(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
     Alike lines meet in most bands. Buckets with one pivot merge, which spares those repeats.
     `is_home` marks, among the buckets of a line, the one with the most frequent pivot.
     """
-    members = buckets.join(candidates.drop("line"), "line_hash")
-    rank = F.struct("n_copies", *_DIGEST, "item")
-    pivots = members.groupBy("bucket").agg(F.max(rank).alias("pivot"))
-    named = salted_join(members.drop("n_copies", *_DIGEST), pivots, ["bucket"], like=buckets)
-    # A line has at most one pivot per band.
-    lines = named.groupBy("item", "weight").agg(F.collect_set("pivot").alias("pivots"))
-    merged = lines.withColumn("bucket", F.explode("pivots.item")).select(
-        "bucket", "item", "weight", F.expr("bucket = array_max(pivots).item AS is_home")
+    # The order of magnitude of the copies, and then the hash, as one number.
+    rank = F.shiftleft(F.floor(F.log2("n_copies")), 57) + F.shiftrightunsigned("line_check", 7)
+    ranked = candidates.select("line_hash", "item", "weight", rank.alias("rank"))
+    members = store_step(buckets.join(ranked, "line_hash").drop("line_hash"), "bucket-members")
+    pivots = members.groupBy("bucket").agg(
+        F.max_by("item", "rank").alias("pivot"), F.max("rank").alias("rank")
     )
-    return store_step(merged, "pivot-buckets")
+    merged = salted_join(members.drop("rank"), pivots, ["bucket"]).drop("bucket").distinct()
+    # A line has at most one pivot per band.
+    is_home = F.col("rank") == F.max("rank").over(Window.partitionBy("item"))
+    named = merged.withColumn("is_home", is_home).drop("rank").withColumnRenamed("pivot", "bucket")
+    return store_step(named, "pivot-buckets")
 
 
 def _with_outsiders_as_probes(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets that span several components. Lines outside the largest one are the probes."""
+    """The buckets that span several components. Lines outside the largest one are the probes.
+
+    A lone line that was compared with the bucket's pivot already leaves nothing to do.
+    """
     labelled = members.join(components.toDF("item", "component"), "item", "left").withColumn(
         "component", F.coalesce("component", "item")
     )
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    sizes = labelled.groupBy("bucket", "component").count()
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
+    is_guest = F.expr("NOT is_home AND item != bucket")
+    sizes = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), F.bool_or(is_guest).alias("has_guest")
+    )
+    is_open = (F.count("*") > 1) & ((F.sum("count") > 2) | F.bool_or("has_guest"))
+    mixed = sizes.groupBy("bucket").agg(largest, is_open.alias("is_open")).where("is_open")
     return salted_join(labelled, mixed, ["bucket"], like=members).select(
         "bucket", "item", "weight", (F.col("component") != F.col("largest")).alias("is_probe")
     )
