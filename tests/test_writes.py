@@ -96,4 +96,6 @@ def test_all_writes_equal_applying_them_in_order(spark, tmp_path, monkeypatch, s
 
     layers = [output, source.root]
     assert_same_rows(changes.service_writes_job(spark, layers).toArrow(), result)
-    assert physical_plan(lookups.movie_info_lookup(spark, layers)).count("PartitionFilters") == 2
+    plan = physical_plan(lookups.movie_info_lookup(spark, layers))
+    # Every scan but that of the requests opens a single bucket.
+    assert plan.count("PartitionFilters: [isnotnull(bucket") == plan.count("Location: ") - 1 > 1
