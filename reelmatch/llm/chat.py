@@ -58,23 +58,23 @@ def rotate_perspectives(
     whole dialogue. Texts are never cut.
 
     Rows equal in all four columns count once. Tied turns are ordered by speaker and text, and null
-    turns come last; a stretch that is crowded with ties is dealt to several parts by hash. A null
+    turns come last; a stretch crowded with ties or repeats is dealt to parts by hash. A null
     role is the speaker `unknown`, a null text is empty, and null ids form one dialogue. A dialogue
     of system messages alone has no participant and gives no rows, like an empty table.
     """
+    # Unlike a bare id, a struct around it also joins when the id is null.
+    dialogue = F.struct("conv_id").alias("dialogue")
+    number = F.floor(F.col("turn") / turns_per_part).alias("number")
     messages = turns.select(
-        # Unlike a bare id, a struct around it also joins when the id is null.
-        F.struct("conv_id").alias("dialogue"),
+        F.struct(dialogue, number).alias("stretch"),
         F.col("turn").cast("long"),
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    messages = store_step(messages.distinct(), "messages")
-    participants = messages.where(~F.col("speaker").isin(*system_roles)).select(
-        "dialogue", F.col("speaker").alias("perspective")
-    )
-    parts = _parts(messages, turns_per_part)
-    views = salted_join(parts, participants.distinct(), ["dialogue"], like=messages)
+    # Who takes part is worked out without the texts, which are then shuffled by stretch alone.
+    counts = store_step(messages.groupBy("stretch", "speaker").count(), "speakers")
+    parts = _parts(messages, counts, turns_per_part)
+    views = salted_join(parts, _perspectives(counts, system_roles), ["stretch"], like=messages)
 
     def seen(said: Column) -> Column:
         role = (
@@ -90,27 +90,33 @@ def rotate_perspectives(
 
     rendered = bind(F.transform("said", seen), lambda view: _render(view, template))
     return views.withColumn("rendered", rendered).select(
-        "dialogue.conv_id", "perspective", "first_turn", "part", "rendered.*"
+        "stretch.dialogue.conv_id", "perspective", "first_turn", "part", "rendered.*"
     )
 
 
-def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """`dialogue, first_turn, part` and what is `said` there: twice `turns_per_part` at most."""
-    number = F.floor(F.col("turn") / turns_per_part).alias("number")
-    placed = messages.withColumn("stretch", F.struct("dialogue", number))
-    crowded = placed.groupBy("stretch").count().where(F.col("count") > 2 * turns_per_part)
+def _perspectives(counts: DataFrame, system_roles: Sequence[str]) -> DataFrame:
+    """Each `stretch` with every participant of its dialogue, whether they speak there or not."""
+    speaking = counts.where(~F.col("speaker").isin(*system_roles))
+    participants = speaking.select("stretch.dialogue", F.col("speaker").alias("perspective"))
+    stretches = counts.select("stretch", "stretch.dialogue").distinct()
+    return salted_join(stretches, participants.distinct(), ["dialogue"]).drop("dialogue")
+
+
+def _parts(messages: DataFrame, counts: DataFrame, turns_per_part: int) -> DataFrame:
+    """`stretch, first_turn, part` and what is `said` there: twice `turns_per_part` at most."""
+    totals = counts.groupBy("stretch").agg(F.sum("count").alias("count"))
+    crowded = totals.where(F.col("count") > 2 * turns_per_part)
     part = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / turns_per_part))
     said = F.struct(F.isnull("turn").alias("is_late"), "turn", "speaker", "text")
     return (
-        salted_join(placed, crowded, ["stretch"], "left")
+        salted_join(messages, crowded, ["stretch"], "left")
         .groupBy(
-            "dialogue",
             "stretch",
             F.when(F.col("count").isNotNull(), F.col("turn")).alias("crowded_turn"),
             F.coalesce(part, F.lit(0)).alias("part"),
         )
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_list(said)).alias("said"))
-        .drop("stretch", "crowded_turn")
+        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(said)).alias("said"))
+        .drop("crowded_turn")
     )
 
 
