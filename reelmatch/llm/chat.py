@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import bind
 from reelmatch.llm.tables import store_step, text_or_empty
-from reelmatch.operators.skew import salted_join
+from reelmatch.operators.skew import balanced_join, salted_join
 
 TURNS_PER_PART = 128
 UNKNOWN_SPEAKER = "unknown"
@@ -71,10 +71,15 @@ def rotate_perspectives(
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    # Who takes part is worked out without the texts, which are then shuffled by stretch alone.
+    # Parts and participants are worked out without the texts, which then need a single shuffle.
     counts = store_step(messages.groupBy("stretch", "speaker").count(), "speakers")
-    parts = _parts(messages, counts, turns_per_part)
-    views = salted_join(parts, _perspectives(counts, system_roles), ["stretch"], like=messages)
+    # Stored fields are nullable. With keys of equal type, the join reuses the grouping's shuffle.
+    messages = messages.withColumn("stretch", messages.stretch.cast(dict(counts.dtypes)["stretch"]))
+    n_shares = F.ceil(F.sum("count") / turns_per_part)
+    n_parts = F.when(n_shares > 2, n_shares).otherwise(1).alias("n_parts")
+    stretches = counts.groupBy("stretch").agg(n_parts)
+    perspectives = _perspectives(stretches, counts.where(~F.col("speaker").isin(*system_roles)))
+    views = _parts(messages, stretches).join(perspectives, ["stretch", "part"])
 
     def seen(said: Column) -> Column:
         role = (
@@ -94,29 +99,34 @@ def rotate_perspectives(
     )
 
 
-def _perspectives(counts: DataFrame, system_roles: Sequence[str]) -> DataFrame:
-    """Each `stretch` with every participant of its dialogue, whether they speak there or not."""
-    speaking = counts.where(~F.col("speaker").isin(*system_roles))
-    participants = speaking.select("stretch.dialogue", F.col("speaker").alias("perspective"))
-    stretches = counts.select("stretch", "stretch.dialogue").distinct()
-    return salted_join(stretches, participants.distinct(), ["dialogue"]).drop("dialogue")
+def _perspectives(stretches: DataFrame, speakers: DataFrame) -> DataFrame:
+    """Each `stretch, part` with every participant of its dialogue, speaking there or not."""
+    participants = speakers.select("stretch.dialogue", F.col("speaker").alias("perspective"))
+    part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    parts = stretches.select("stretch", "stretch.dialogue", part)
+    return salted_join(parts, participants.distinct(), ["dialogue"]).drop("dialogue")
 
 
-def _parts(messages: DataFrame, counts: DataFrame, turns_per_part: int) -> DataFrame:
-    """`stretch, first_turn, part` and what is `said` there: twice `turns_per_part` at most."""
-    totals = counts.groupBy("stretch").agg(F.sum("count").alias("count"))
-    crowded = totals.where(F.col("count") > 2 * turns_per_part)
-    part = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / turns_per_part))
+def _parts(messages: DataFrame, stretches: DataFrame) -> DataFrame:
+    """`stretch, part, first_turn` and what is `said` there.
+
+    In a stretch of several parts, each turn number has its own rows, to keep the turns in order.
+    """
+
+    def in_turn(turn: Column) -> Column:
+        return F.filter("said", lambda message: message["turn"].eqNullSafe(turn))
+
+    part = F.zeroifnull(F.pmod(F.xxhash64("speaker", "text"), "n_parts")).alias("part")
     said = F.struct(F.isnull("turn").alias("is_late"), "turn", "speaker", "text")
+    by_turn = F.transform(F.array_distinct("said.turn"), in_turn)
+    # Stored, this table has a known size, and where it is small the join moves no text.
+    crowded = store_step(stretches.where("n_parts > 1"), "crowded-stretches")
     return (
-        salted_join(messages, crowded, ["stretch"], "left")
-        .groupBy(
-            "stretch",
-            F.when(F.col("count").isNotNull(), F.col("turn")).alias("crowded_turn"),
-            F.coalesce(part, F.lit(0)).alias("part"),
-        )
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(said)).alias("said"))
-        .drop("crowded_turn")
+        balanced_join(messages, crowded, ["stretch"], "left")
+        .groupBy("stretch", part)
+        .agg(F.sort_array(F.collect_set(said)).alias("said"), F.max("n_parts").alias("n_parts"))
+        .withColumn("said", F.explode(F.nvl2("n_parts", by_turn, F.array("said"))))
+        .withColumn("first_turn", F.col("said")[0]["turn"])
     )
 
 

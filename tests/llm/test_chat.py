@@ -33,6 +33,13 @@ def test_hot_dialogues_are_split_and_lose_nothing(spark, no_broadcast):
         assert sorted(dialogues[2, name]) == sorted(said)
 
 
+def test_a_flood_of_one_message_leaves_the_turns_in_order(spark):
+    said = [("ab"[at % 2], f"turn {at}") for at in range(10)]
+    rows = [(1, at, *turn) for at, turn in enumerate(said)] + [(1, 4, *said[4])] * 1000
+    found = rotate_perspectives(literal_table(spark, rows, TURNS)).collect()
+    assert read_back(found) == {(1, "a"): said, (1, "b"): said}
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     rows = [
