@@ -11,8 +11,9 @@ from reelmatch.functions.numeric import finite_or_null
 from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply_by_norm, peak
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
-from reelmatch.operators.vector_search import approximate_matches, exact_matches, exact_pairs
-from reelmatch.sources.scratch import materialize, materialize_all
+from reelmatch.operators.vector_cells import approximate_matches
+from reelmatch.operators.vector_search import exact_matches, exact_pairs
+from reelmatch.sources.scratch import materialize
 
 STORED_RANK = 32
 LIST_SIZE = 20
@@ -84,14 +85,9 @@ def user_recs(model: FactorModel, k: int = LIST_SIZE, seen: DataFrame | None = N
 def approx_user_recs(
     model: FactorModel, k: int = LIST_SIZE, recall: float = 0.96, seed: int = 0
 ) -> DataFrame:
-    """About the share `recall` of `user_recs`. Users left without a list are redone exactly."""
-    users, movies = materialize_all(
-        users=spread(_points(model.users, "uid"), "id"),
-        movies=spread(_points(model.movies, "mid"), "id"),
-    )
-    found = materialize(approximate_matches(users, movies, 0.0, k, recall, seed), "user-recs")
-    redone = exact_matches(users.join(found.where("pos = 1"), "id", "anti"), movies, 0.0, k)
-    return _as_user_recs(found.unionByName(redone))
+    """About the share `recall` of `user_recs`. Every user who has a list there has one here."""
+    users, movies = _points(model.users, "uid"), _points(model.movies, "mid")
+    return _as_user_recs(approximate_matches(users, movies, 0.0, k, recall, seed, answer_all=True))
 
 
 def item_similarity(
@@ -112,12 +108,9 @@ def item_similarity(
 def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """About the share `recall` of the cosine pairs. One found direction gives both."""
+    """About the share `recall` of the cosine pairs, each in both directions."""
     units = materialize(unit_vectors(vectors), "unit-vectors")
-    found = approximate_matches(units, units, threshold, None, recall, seed, symmetric=True)
-    lower, higher = F.least("id", "match").alias("id"), F.greatest("id", "match").alias("match")
-    pairs = found.where("id != match").groupBy(lower, higher).agg(F.max("score").alias("score"))
-    return both_ways(pairs)
+    return both_ways(approximate_matches(units, units, threshold, None, recall, seed, once=True))
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from reelmatch.functions.vectors import dot
 from reelmatch.operators import lists
 from reelmatch.operators.factors import MIN_SIMILARITY, both_ways, other_movies, unit_vectors
 from reelmatch.operators.skew import balanced_join, keep_keys
-from reelmatch.operators.vector_search import approximate_matches, exact_matches, exact_pairs
+from reelmatch.operators.vector_cells import approximate_matches
+from reelmatch.operators.vector_search import exact_matches, exact_pairs
 from reelmatch.schemas import TABLES
 from reelmatch.session import literal_table
 from reelmatch.sources.scratch import materialize

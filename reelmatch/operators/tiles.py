@@ -60,17 +60,17 @@ class Grid:
 
 
 class Tiling:
-    """Numbers the tiles of one grid, or of one grid per value of a column `cell`."""
+    """Numbers the tiles of one grid, or of one grid per value of a column `region`."""
 
     def __init__(self, *grids: Grid) -> None:
         shapes = np.array([(grid.n_left, grid.n_right) for grid in grids])
         ends = np.cumsum(shapes.prod(axis=1))
-        cell = F.col("cell") if len(grids) > 1 else F.lit(0)
+        region = F.col("region") if len(grids) > 1 else F.lit(0)
         self._n_left, self._n_right, self._end = (
-            F.lit(values)[cell].cast("int") for values in (*shapes.T, ends)
+            F.lit(values)[region].cast("int") for values in (*shapes.T, ends)
         )
         self._n_tiles = int(ends[-1])
-        # The tiles of cells are small, so fewer and longer tasks serve them better.
+        # The tiles of regions are little work, so fewer and longer tasks serve them better.
         self._tasks_per_core = 8 if len(grids) == 1 else 2
 
     def left_block(self, column: str) -> Column:

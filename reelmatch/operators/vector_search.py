@@ -1,4 +1,4 @@
-"""Matching dense vectors by dot product, exactly or within cells of similar queries.
+"""Matching dense vectors exactly by dot product.
 
 Both sides are tables of `(id, features)`, and results are rows of `(id, match, score)`.
 """
@@ -6,9 +6,9 @@ Both sides are tables of `(id, features)`, and results are rows of `(id, match,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.numeric import uniform
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import keep_keys
-from reelmatch.operators.tiles import (
-    Grid,
-    RowScorer,
-    Screen,
-    TileScorer,
-    Tiling,
-    best_matches,
-    steps,
-)
+from reelmatch.operators.tiles import Grid, RowScorer, Screen, TileScorer, Tiling, best_matches
 from reelmatch.session import run_together
-from reelmatch.sources.scratch import materialize, materialize_all
 from reelmatch.sources.sizes import n_cores
 
 QUERIES_PER_BLOCK = 8192
@@ -41,18 +31,14 @@ RESULTS_PER_TILE = 2**22
 # Without a top k a tile may have to return every one of its pairs, so it is kept smaller.
 ITEMS_PER_UNCAPPED_BLOCK = 8192
 
-MAX_CELLS = 4096
-CALIBRATION_QUERIES = 1000
-_QUERIES_PER_CENTRE = 64
-_CLUSTERING_ROUNDS = 8
-_SCALE_SAMPLE = 2000
-
 _MIN_TILES_PER_CORE = 4
 # A matrix product needs this many rows to pay for reading the items.
 _QUERIES_PER_STEP = 128
 # Products of vectors up to this length can't overflow in single precision.
 _MAX_SCREENED_NORM = 1e15
 
+TileParts = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
+
 
 def exact_matches(
     queries: DataFrame,
@@ -68,8 +54,16 @@ def exact_matches(
     n_queries, n_items = run_together(queries.sparkSession, [queries.count, items.count])
     if not n_queries:
         items, n_items = items.limit(0), 0
-    tiling = Tiling(_grid(n_queries, n_items, k, min_tiles=n_cores(queries)))
-    return _match(tiling, queries, items, floor, k, banned)
+    tiling = Tiling(grid_for(n_queries, n_items, k, min_tiles=n_cores(queries)))
+    left = tiling.to_left_tiles(queries)
+    if banned is not None:
+        banned = keep_keys(banned, items.withColumnRenamed("id", "banned_match"), ["banned_match"])
+        banned = keep_keys(banned, queries, ["id"]).distinct()
+        # A banned pair travels as an extra left row, to the one tile where that pair is scored.
+        tile = tiling.tile(tiling.left_block("id"), tiling.right_block("banned_match"))
+        left = left.unionByName(banned.withColumn("tile", tile), allowMissingColumns=True)
+    matches = tiling.score(left, tiling.to_right_tiles(items), dot_products(floor, k))
+    return best_per_query(matches, k)
 
 
 def exact_pairs(vectors: DataFrame, floor: float) -> DataFrame:
@@ -80,195 +74,78 @@ def exact_pairs(vectors: DataFrame, floor: float) -> DataFrame:
     left = tiling.to_left_tiles(vectors, triangle=True)
     right = tiling.to_right_tiles(vectors, triangle=True)
     off_diagonal = tiling.left_block("id") != tiling.right_block("match")
-    matches = tiling.score(left, right, _dot_products(floor, None))
+    matches = tiling.score(left, right, dot_products(floor, None))
     return matches.where(off_diagonal | (F.col("id") < F.col("match")))
 
 
-def approximate_matches(
-    queries: DataFrame,
-    items: DataFrame,
-    floor: float,
-    k: int | None = None,
-    recall: float = 0.96,
-    seed: int = 0,
-    symmetric: bool = False,
-) -> DataFrame:
-    """About the share `recall` of the `exact_matches` of non-zero queries, with exact scores.
-
-    Queries are clustered by direction into cells, and each cell is scored only against the items
-    that appeal to its centre. How much appeal is enough is measured on the exact matches of a
-    sample of queries. On data without structure the cells thus grow until the search is exact; it
-    becomes slower, not worse. Both sides are read several times and should be stored tables.
-
-    With `symmetric`, both sides are one table, and a pair counts as found in either direction.
-    """
-    spark = queries.sparkSession
-    n_queries, n_items = run_together(spark, [queries.count, items.count])
-    if min(n_queries, n_items) < 2:
-        return exact_matches(queries, items, floor, k)
-
-    sample = _sample(queries, CALIBRATION_QUERIES / n_queries, seed + 1)
-    item_sample = _sample(items, _SCALE_SAMPLE / n_items, seed)
-    cells, truth = run_together(
-        spark,
-        [
-            lambda: _Cells.fit(queries, n_queries, item_sample, seed),
-            lambda: materialize(exact_matches(sample, items, floor, k), "true-matches"),
-        ],
-    )
-    true_pairs = truth.join(sample.toDF("id", "query"), "id")
-    true_pairs = true_pairs.join(items.toDF("match", "item"), "match")
-    min_appeal = cells.appeal_quantile(true_pairs, 1 - recall, symmetric)
-    homed, offered = materialize_all(
-        queries=cells.with_home_cell(queries), items=cells.with_appealing_cells(items, min_appeal)
-    )
-    offered = offered.select("id", "features", F.explode("cells").alias("cell"))
-    # A crowded cell is cut into as many tiles as it needs.
-    counts = (side.groupBy("cell").count().collect for side in (homed, offered))
-    left, right = map(dict, run_together(spark, counts))
-    grids = [_grid(left.get(cell, 0), right.get(cell, 0), k) for cell in range(len(cells.centres))]
-    return _match(Tiling(*grids), homed, offered, floor, k)
-
-
 def as_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors as a matrix with one row each."""
     values = pc.list_flatten(features).to_numpy()
     return values.reshape(len(features), len(values) // max(1, len(features)))
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """At most `MAX_CELLS` query directions, with the mean and spread of item scores along each."""
-
-    centres: np.ndarray
-    means: np.ndarray
-    spreads: np.ndarray
-
-    @classmethod
-    def fit(cls, queries: DataFrame, n_queries: int, item_sample: DataFrame, seed: int) -> _Cells:
-        """Spherical k-means on a sample of at most `_QUERIES_PER_CENTRE` queries per cell."""
-        n_cells = min(MAX_CELLS, max(2, round(math.sqrt(n_queries) / 2)))
-        sample = _sample(queries, n_cells * _QUERIES_PER_CENTRE / n_queries, seed).toArrow()
-        directions = _directions(as_matrix(sample.sort_by("id")["features"]))
-        centres = np.random.default_rng(seed).permutation(directions)[:n_cells]
-        for _ in range(_CLUSTERING_ROUNDS):
-            sums = np.zeros_like(centres)
-            np.add.at(sums, _nearest(directions, centres), directions)
-            centres = _directions(sums[sums.any(axis=1)]) if sums.any() else centres
-        scores = as_matrix(item_sample.toArrow()["features"]) @ centres.T
-        return cls(centres, scores.mean(axis=0), np.maximum(scores.std(axis=0), 1e-12))
-
-    def with_home_cell(self, queries: DataFrame) -> DataFrame:
-        """Add `cell`, the centre nearest to each query's direction."""
-
-        @F.arrow_udf("int")
-        def nearest(features: pa.Array) -> pa.Array:
-            return pa.array(_nearest(as_matrix(features), self.centres), pa.int32())
-
-        return queries.withColumn("cell", nearest("features"))
-
-    def with_appealing_cells(self, items: DataFrame, min_appeal: float) -> DataFrame:
-        """Add `cells`: those where the item's standard score reaches `min_appeal`, and its best."""
-
-        @F.arrow_udf("array<int>")
-        def appealing(features: pa.Array) -> pa.Array:
-            chosen = np.concatenate(
-                [
-                    (scores >= self.means + min_appeal * self.spreads)
-                    | (scores == scores.max(axis=1, keepdims=True))
-                    for scores in _scores(as_matrix(features), self.centres)
-                ]
-            )
-            offsets = np.append(0, chosen.sum(axis=1).cumsum())
-            return pa.ListArray.from_arrays(offsets, pa.array(chosen.nonzero()[1], pa.int32()))
-
-        return items.withColumn("cells", appealing("features"))
-
-    def appeal_quantile(self, pairs: DataFrame, share: float, symmetric: bool) -> float:
-        """The appeal that all but `share` of the `(query, item)` pairs reach."""
-
-        @F.arrow_udf("double")
-        def appeal(query: pa.Array, item: pa.Array) -> pa.Array:
-            queries, items = as_matrix(query), as_matrix(item)
-            appeals = self._appeal(queries, items)
-            if symmetric:
-                appeals = np.maximum(appeals, self._appeal(items, queries))
-            return pa.array(appeals)
-
-        appeals = pairs.select(appeal("query", "item").alias("appeal"))
-        quantile = appeals.agg(F.percentile_approx("appeal", share)).first()[0]
-        # Without a single match in the sample nothing is known, so every item goes everywhere.
-        return -math.inf if quantile is None else quantile - 1e-9
-
-    def _appeal(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Each item's standard score in the home cell of the query in the same row."""
-        homes = _nearest(queries, self.centres)
-        return (np.vecdot(items, self.centres[homes]) - self.means[homes]) / self.spreads[homes]
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([scores.argmax(axis=1) for scores in _scores(vectors, centres)])
-
+def best_per_query(matches: DataFrame, k: int | None) -> DataFrame:
+    """Each query's best `k` matches with their `pos`, or all matches as they are."""
+    return matches if k is None else top_k(matches, ["id"], [F.desc("score"), "match"], k)
 
-def _scores(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    for start, stop in steps(len(vectors), len(centres)):
-        yield vectors[start:stop] @ centres.T
 
+def grid_for(n_queries: int, n_items: int, k: int | None, min_tiles: int = 1) -> Grid:
+    """The grid whose tiles, and what they return, fit into a task."""
+    rows = [n_queries, n_items]
+    if k is None:
+        return Grid.fit(rows, [QUERIES_PER_BLOCK, ITEMS_PER_UNCAPPED_BLOCK], min_tiles)
+    tiles_per_core = n_queries / QUERIES_PER_BLOCK * n_items / ITEMS_PER_BLOCK / min_tiles
+    by_results = RESULTS_PER_TILE / (QUERIES_PER_BLOCK * max(k, 1))
+    growth = max(1, int(min(tiles_per_core / _MIN_TILES_PER_CORE, by_results, MAX_BLOCK_GROWTH)))
+    return Grid.fit(rows, [growth * QUERIES_PER_BLOCK, ITEMS_PER_BLOCK], min_tiles, k)
 
-def _match(
-    tiling: Tiling,
-    queries: DataFrame,
-    items: DataFrame,
-    floor: float,
-    k: int | None,
-    banned: DataFrame | None = None,
-) -> DataFrame:
-    left = tiling.to_left_tiles(queries)
-    if banned is not None:
-        banned = keep_keys(banned, items.withColumnRenamed("id", "banned_match"), ["banned_match"])
-        banned = keep_keys(banned, queries, ["id"]).distinct()
-        # A banned pair travels as an extra left row, to the one tile where that pair is scored.
-        tile = tiling.tile(tiling.left_block("id"), tiling.right_block("banned_match"))
-        left = left.unionByName(banned.withColumn("tile", tile), allowMissingColumns=True)
-    matches = tiling.score(left, tiling.to_right_tiles(items), _dot_products(floor, k))
-    return matches if k is None else top_k(matches, ["id"], [F.desc("score"), "match"], k)
 
+def dot_products(floor: float, k: int | None, parts: TileParts | None = None) -> TileScorer:
+    """Scores in double precision, after a screen in single precision, which is twice as fast.
 
-def _dot_products(floor: float, k: int | None) -> TileScorer:
-    """Scores in double precision, after a screen in single precision, which is twice as fast."""
+    With `parts`, only the rows and columns that it names are paired, and none may be banned.
+    """
 
     def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         asking, right = left.filter(left["features"].is_valid()), right.sort_by("id")
         queries, items = as_matrix(asking["features"]), as_matrix(right["features"])
-        banned = _banned_cells(left, asking["id"], right["id"])
+        banned, item_ids = _banned_cells(left, asking["id"], right["id"]), right["id"].to_numpy()
         query_norms = np.linalg.norm(queries, axis=1)
         item_norm = np.linalg.norm(items, axis=1).max(initial=0)
-        screen = None
-        if max(query_norms.max(initial=0), item_norm) < _MAX_SCREENED_NORM:
-            screen = Screen(
-                _products(queries.astype(np.float32), items.astype(np.float32), *banned),
-                query_norms * item_norm * (items.shape[1] + 2) * np.finfo(np.float32).eps,
-                lambda rows, columns: np.vecdot(queries[rows], items[columns]),
-            )
-        exact, item_ids = _products(queries, items, *banned), right["id"].to_numpy()
-        return best_matches(asking["id"], item_ids, exact, floor, k, screen, _QUERIES_PER_STEP)
+        is_screened = max(query_norms.max(initial=0), item_norm) < _MAX_SCREENED_NORM
+        rough_items = items.astype(np.float32) if is_screened else None
+
+        def score_part(rows: np.ndarray, columns: np.ndarray) -> pa.Table:
+            own, screen = queries[rows], None
+            if is_screened:
+                screen = Screen(
+                    _products(own.astype(np.float32), rough_items, columns, *banned),
+                    query_norms[rows] * item_norm * (items.shape[1] + 2) * np.finfo(np.float32).eps,
+                    lambda at, to: np.vecdot(own[at], items[columns[to]]),
+                )
+            ids, exact = asking["id"].take(rows), _products(own, items, columns, *banned)
+            return best_matches(ids, item_ids[columns], exact, floor, k, screen, _QUERIES_PER_STEP)
+
+        if parts and len(queries) and len(items):
+            return pa.concat_tables(starmap(score_part, parts(asking, right))).combine_chunks()
+        return score_part(np.arange(len(queries)), np.arange(len(items)))
 
     return score_tile
 
 
 def _products(
-    queries: np.ndarray, items: np.ndarray, banned_rows: np.ndarray, banned_columns: np.ndarray
+    queries: np.ndarray,
+    items: np.ndarray,
+    columns: np.ndarray,
+    banned_rows: np.ndarray,
+    banned_columns: np.ndarray,
 ) -> RowScorer:
-    """Scores ranges of queries. Each call reuses the memory of the one before."""
-    buffer = cache(lambda n_rows: np.empty((n_rows, len(items)), items.dtype))
+    """Scores ranges of queries against the items `columns`, always into the same memory."""
+    listed = cache(lambda: items.take(columns, axis=0))
+    buffer = cache(lambda n_rows: np.empty((n_rows, len(columns)), items.dtype))
 
     def score_rows(start: int, stop: int) -> np.ndarray:
-        scores = np.matmul(queries[start:stop], items.T, out=buffer(stop - start))
+        scores = np.matmul(queries[start:stop], listed().T, out=buffer(stop - start))
         within = slice(*np.searchsorted(banned_rows, [start, stop]))
         scores[banned_rows[within] - start, banned_columns[within]] = -np.inf
         return scores
@@ -288,17 +165,3 @@ def _banned_cells(
     }
     cells = pa.table(places).drop_null().sort_by("row")
     return cells["row"].to_numpy(), cells["column"].to_numpy()
-
-
-def _grid(n_queries: int, n_items: int, k: int | None, min_tiles: int = 1) -> Grid:
-    rows = [n_queries, n_items]
-    if k is None:
-        return Grid.fit(rows, [QUERIES_PER_BLOCK, ITEMS_PER_UNCAPPED_BLOCK], min_tiles)
-    tiles_per_core = n_queries / QUERIES_PER_BLOCK * n_items / ITEMS_PER_BLOCK / min_tiles
-    by_results = RESULTS_PER_TILE / (QUERIES_PER_BLOCK * max(k, 1))
-    growth = max(1, int(min(tiles_per_core / _MIN_TILES_PER_CORE, by_results, MAX_BLOCK_GROWTH)))
-    return Grid.fit(rows, [growth * QUERIES_PER_BLOCK, ITEMS_PER_BLOCK], min_tiles, k)
-
-
-def _sample(vectors: DataFrame, share: float, seed: int) -> DataFrame:
-    return vectors.where(uniform("id", F.lit(seed)) < share)

@@ -86,7 +86,7 @@ def test_screening_in_single_precision_loses_no_match(spark, floor, k, scale, n_
 
 
 def test_a_large_job_copies_the_items_less_often():
-    small, large = (vector_search._grid(n, 65536, 20, min_tiles=8) for n in (2**17, 2**27))
+    small, large = (vector_search.grid_for(n, 65536, 20, min_tiles=8) for n in (2**17, 2**27))
     assert (small, large) == (Grid(16, 1), Grid(1024, 1))
 
 
