@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import SCORE_SCALE, uniform
 from reelmatch.functions.ragged import owners_of, run_starts
 from reelmatch.operators.skew import spread
-from reelmatch.operators.tiles import Tiling, steps
+from reelmatch.operators.tiles import Grid, Tiling, steps
 from reelmatch.operators.vector_search import (
+    ITEMS_PER_BLOCK,
+    ITEMS_PER_UNCAPPED_BLOCK,
     QUERIES_PER_BLOCK,
     as_matrix,
     best_per_query,
@@ -95,12 +97,7 @@ def approximate_matches(
     if answer_all:
         cells = cells.with_witnesses(offered, floor)
 
-    sizes = zip(
-        cells.region_sizes(cells.region_of(cells.homes(asked)), n_queries, len(asked)),
-        cells.region_sizes(cells.visits(offered).values.field("region"), n_items, len(offered)),
-    )
-    # A crowded region is cut into as many tiles as it needs.
-    tiling = Tiling(*(grid_for(n_left, n_right, k) for n_left, n_right in sizes))
+    tiling = Tiling(*cells.grids(asked, n_queries, offered, n_items, k))
     left = tiling.to_left_tiles(cells.place_queries(spread(queries, "id")))
     right = tiling.to_right_tiles(cells.place_items(items))
     matches = tiling.score(left, right, dot_products(floor, k, _shortlists))
@@ -147,27 +144,26 @@ class _Cells:
         """The exact matches of a few queries, each with its `appeal` to its query's cell."""
         homes = _nearest(as_matrix(queries["features"]), self.centres)
 
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for batch in batches:
+                for start in range(0, len(batch), ITEMS_PER_UNCAPPED_BLOCK):
+                    yield pa.table(batch.slice(start, ITEMS_PER_UNCAPPED_BLOCK))
+
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in map(pa.table, batches):
+            for block in blocks(batches):
                 found = dot_products(floor, k)(queries, block)
-                cells = homes[pc.index_in(found["id"], queries["id"]).to_numpy()]
-                listed = pc.index_in(found["match"], block["id"]).to_numpy()
-                scores = np.vecdot(as_matrix(block["features"])[listed], self.centres[cells])
-                appeals = (scores - self.means[cells]) / self.spreads[cells]
+                rows = pc.index_in(found["id"], queries["id"]).to_numpy()
+                columns = pc.index_in(found["match"], block["id"]).to_numpy()
+                scores = (self.centres[homes] @ as_matrix(block["features"]).T)[rows, columns]
+                appeals = (scores - self.means[homes[rows]]) / self.spreads[homes[rows]]
                 yield from found.append_column("appeal", pa.array(appeals)).to_batches()
 
-        def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                # Without a top k, every pair may be a match.
-                ranges = steps(len(batch), len(queries) if k is None else 1)
-                yield from match(batch[start:stop] for start, stop in ranges)
-
         schema = "id bigint, match bigint, score double, appeal double"
-        return best_per_query(items.mapInArrow(in_steps, schema), k)
+        return best_per_query(items.mapInArrow(match, schema), k)
 
     def with_witnesses(self, items: np.ndarray, floor: float) -> _Cells:
         """Take the witnesses from a sample of items. Places left empty hold no number."""
-        appeals = self._appeals(items @ self.centres.T).T
+        appeals = ((items @ self.centres.T - self.means) / self.spreads).T
         n_best = min(_WITNESSES_PER_CELL, len(items))
         best = np.argpartition(appeals, -n_best)[:, -n_best:]
         is_listed = np.take_along_axis(appeals, best, 1) >= self.min_appeal + _APPEAL_MARGIN / 2
@@ -183,13 +179,13 @@ class _Cells:
         return np.where((scores >= self.min_score).any(axis=1), nearest, len(self.centres))
 
     def visits(self, items: np.ndarray) -> pa.ListArray:
-        """Per item, each `region` with the `cells` there that list it. Its best cell always does."""
-        found = []
+        """Per item, each `region` with the `cells` that list it, as its best cell always does."""
+        found, bars = [], self.means + self.min_appeal * self.spreads
         for scores in _scores(items, self.centres):
             is_listed = np.full((len(scores), len(self.centres) + 1), self.witnesses is not None)
-            is_listed[:, :-1] = self._appeals(scores) >= self.min_appeal
+            is_listed[:, :-1] = scores >= bars
             is_listed[np.arange(len(scores)), scores.argmax(axis=1)] = True
-            rows, cells = (places.astype(np.int32) for places in is_listed.nonzero())
+            rows, cells = np.divmod(np.flatnonzero(is_listed).astype(np.int32), is_listed.shape[1])
             regions = self.region_of(cells)
             firsts = np.flatnonzero(run_starts(rows) | run_starts(regions))
             listing = pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells)
@@ -201,10 +197,24 @@ class _Cells:
     def region_of(self, cells: np.ndarray) -> np.ndarray:
         return cells * self.n_regions // len(self.centres)
 
-    def region_sizes(self, sampled: np.ndarray, n_rows: int, n_sampled: int) -> np.ndarray:
-        """How many of `n_rows` each region may get, going by the regions of some sampled rows."""
-        counts = np.bincount(sampled, minlength=self.n_regions + 1) + _UNSEEN_ROWS
-        return np.minimum(counts * n_rows // n_sampled, n_rows)
+    def grids(
+        self, queries: np.ndarray, n_queries: int, items: np.ndarray, n_items: int, k: int | None
+    ) -> list[Grid]:
+        """As many tiles for each region as it needs, going by a sample of either side."""
+
+        def scaled(sampled: np.ndarray, n_kinds: int, n_rows: int, n_sampled: int) -> np.ndarray:
+            counts = np.bincount(sampled, minlength=n_kinds + 1) + _UNSEEN_ROWS
+            return np.minimum(counts * n_rows // n_sampled, n_rows)
+
+        regions, listing = self.visits(items).values.flatten()
+        lefts = scaled(self.region_of(self.homes(queries)), self.n_regions, n_queries, len(queries))
+        rights = scaled(regions, self.n_regions, n_items, len(items))
+        if k is None:
+            # What a tile may return follows its longest shortlist, not the number of its items.
+            lengths = scaled(listing.flatten(), len(self.centres), n_items, len(items))
+            rights = rights * ITEMS_PER_UNCAPPED_BLOCK // ITEMS_PER_BLOCK
+            np.maximum.at(rights, self.region_of(np.arange(len(lengths))), lengths)
+        return [grid_for(n_left, n_right, k) for n_left, n_right in zip(lefts, rights)]
 
     def place_queries(self, queries: DataFrame) -> DataFrame:
         """Add each query's `cell` and `region`."""
@@ -225,9 +235,6 @@ class _Cells:
 
         return items.select("*", F.inline_outer(visits("features")))
 
-    def _appeals(self, scores: np.ndarray) -> np.ndarray:
-        return (scores - self.means) / self.spreads
-
 
 def _shortlists(queries: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each cell of a tile, the rows of its queries and, ascending, those of its items."""

@@ -141,6 +141,49 @@ def test_recall_holds_on_vectors_without_structure(spark):
     assert 0.9 * n_true <= factors.approx_item_similarity(vectors).count() <= n_true
 
 
+def model_of(spark, users, movies):
+    tables = (
+        spark.createDataFrame(pa.table({key: range(len(side)), "features": side.tolist()}))
+        for key, side in [("uid", users), ("mid", movies)]
+    )
+    return factors.FactorModel(*tables)
+
+
+def test_a_user_who_likes_nothing_on_the_shortlist_still_gets_a_list(spark):
+    chance = np.random.default_rng(1)
+    users, movies = 1 + chance.random((20_000, 4)), 1 + chance.random((3000, 4))
+    # These users like only the last movie, which appeals to no cluster that they could fall into.
+    users[:10], movies[-1] = -np.eye(4)[0] - users[:10] / 1000, [-0.01, 0.02, 0.02, 0.02]
+    found = factors.approx_user_recs(model_of(spark, users, movies), k=2).toArrow()
+    assert set(found["uid"].to_pylist()) == set(range(len(users)))
+    assert {mid for uid, mid in scores_by_pair(found) if uid < 10} == {len(movies) - 1}
+
+
+@pytest.mark.parametrize("every", [1, 3], ids=["all-equal", "a-third-equal"])
+def test_recall_holds_when_one_vector_is_hot_and_regions_are_split(spark, monkeypatch, every):
+    for limit in ("QUERIES_PER_BLOCK", "ITEMS_PER_BLOCK", "ITEMS_PER_UNCAPPED_BLOCK"):
+        monkeypatch.setattr(vector_search, limit, 150)
+    chance = np.random.default_rng(2)
+    users, movies = chance.normal(size=(3000, 8)), chance.normal(size=(600, 8))
+    users[::every], movies[::every] = 2 * movies[0], movies[0]
+    model = model_of(spark, users, movies)
+    for exact, approximate in [
+        (factors.user_recs(model), factors.approx_user_recs(model)),
+        (factors.item_similarity(model.movies), factors.approx_item_similarity(model.movies)),
+    ]:
+        true, found = scores_by_pair(exact.toArrow()), scores_by_pair(approximate.toArrow())
+        assert len(found.keys() & true.keys()) >= 0.9 * len(true) > 0
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2])
+def test_approximate_searches_of_tiny_models_are_exact(spark, n_rows):
+    vectors = np.array([[1.0, 0.0], [1.0, 0.5]])
+    whole = model_of(spark, vectors, vectors)
+    model = factors.FactorModel(whole.users.limit(n_rows), whole.movies.limit(n_rows))
+    assert factors.approx_user_recs(model).count() == n_rows**2
+    assert factors.approx_item_similarity(model.movies).count() == n_rows * (n_rows - 1)
+
+
 @pytest.mark.parametrize("head_size", [3, 7, 12])
 def test_live_lists_from_a_factor_model_equal_those_from_its_whole_lists(spark, odd_dir, head_size):
     source = Store(spark, odd_dir)
