@@ -4,7 +4,7 @@ Queries are clustered by direction into cells, and each cell is scored only agai
 the items that appeal to its centre. Cells are gathered into regions of about one block of queries.
 An item travels once to a region however many cells there list it, so cells can be small.
 
-The cells are fitted on about `QUERIES_PER_CELL` queries for each of at most `MAX_CELLS` cells, and
+The cells are fitted on about `SAMPLES_PER_CELL` queries for each of at most `MAX_CELLS` cells, and
 on about `SAMPLED_ITEMS` items. Every query and every item is then placed in them.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.numeric import SCORE_SCALE, uniform
 from reelmatch.functions.ragged import owners_of, run_starts
 from reelmatch.operators.skew import spread
-from reelmatch.operators.tiles import Grid, Tiling, steps
+from reelmatch.operators.tiles import PAIRS_PER_STEP, Grid, Tiling, steps
 from reelmatch.operators.vector_search import (
     ITEMS_PER_BLOCK,
     ITEMS_PER_UNCAPPED_BLOCK,
@@ -38,12 +38,13 @@ from reelmatch.session import run_together
 from reelmatch.sources.sizes import n_cores
 
 MAX_CELLS = 4096
-QUERIES_PER_CELL = 32
+# Finding a row's cells thus costs at most one in this many of the products of an exact search.
+MIN_ROWS_PER_CELL = 32
+SAMPLES_PER_CELL = 12
 SAMPLED_ITEMS = 2000
 CALIBRATION_QUERIES = 1000
 
-_CLUSTERING_ROUNDS = 6
-_WITNESSES_PER_CELL = 8
+_CLUSTERING_ROUNDS = 3
 # A count in a sample is raised by this much, since a region that the sample missed may have rows.
 _UNSEEN_ROWS = 3
 # Appeals closer than this may differ by rounding alone.
@@ -74,9 +75,9 @@ def approximate_matches(
     if min(n_queries, n_items) < 2:
         return exact_matches(queries, items, floor, k).where(is_sought)
 
-    n_cells = min(MAX_CELLS, 2 * math.isqrt(n_queries))
+    n_cells = min(MAX_CELLS, math.ceil(min(n_queries, n_items) / MIN_ROWS_PER_CELL))
     draws = {
-        "fits": _is_drawn(n_cells * QUERIES_PER_CELL / n_queries, seed),
+        "fits": _is_drawn(max(n_cells * SAMPLES_PER_CELL, CALIBRATION_QUERIES) / n_queries, seed),
         "calibrates": _is_drawn(CALIBRATION_QUERIES / n_queries, seed + 1),
     }
     samples = [
@@ -90,12 +91,14 @@ def approximate_matches(
     n_regions = max(n_cores(queries), math.ceil(n_queries / QUERIES_PER_BLOCK))
     cells = _Cells.fit(asked, offered, n_cells, n_regions, seed)
     true_matches = cells.appeals_of_matches(drawn.filter(drawn["calibrates"]), items, floor, k)
-    (enough,) = true_matches.where(is_sought).agg(F.percentile_approx("appeal", 1 - recall)).first()
+    quantile = true_matches.where(is_sought).agg(F.percentile_approx("appeal", 1 - recall))
+    passes = [quantile.first, cells.favourites(items).toArrow] if answer_all else [quantile.first]
+    (enough,), *favourites = run_together(spark, passes)
     # Without a single match in the sample nothing is known, so every item stays on every list.
     if enough is not None:
         cells = replace(cells, min_appeal=enough - _APPEAL_MARGIN)
     if answer_all:
-        cells = cells.with_witnesses(offered, floor)
+        cells = cells.with_witnesses(*favourites, floor)
 
     tiling = Tiling(*cells.grids(asked, n_queries, offered, n_items, k))
     left = tiling.to_left_tiles(cells.place_queries(spread(queries, "id")))
@@ -108,8 +111,8 @@ def approximate_matches(
 class _Cells:
     """Query directions. An item's appeal to one is its standard score among all items along it.
 
-    `witnesses` are a few items from each shortlist. A query that reaches `min_score` with none of
-    its cell's might get no row there. It moves to one more cell and region, which lists all items.
+    `witnesses` holds the best item of each shortlist. A query that doesn't reach `min_score` with
+    it might get no row in its cell, and moves to one more cell and region that lists all items.
     """
 
     centres: np.ndarray
@@ -124,15 +127,9 @@ class _Cells:
     def fit(
         cls, queries: np.ndarray, items: np.ndarray, n_cells: int, n_regions: int, seed: int
     ) -> _Cells:
-        """Spherical k-means on a sample of queries, started from distinct directions."""
-        directions = np.unique(_directions(queries).astype(np.float32), axis=0)
-        centres = np.random.default_rng(seed).permutation(directions)[:n_cells]
-        for _ in range(_CLUSTERING_ROUNDS):
-            homes = _nearest(directions, centres)
-            sums = np.column_stack([np.bincount(homes, values) for values in directions.T])
-            if sums.any():
-                centres = _directions(sums[sums.any(axis=1)]).astype(np.float32)
-        centres = centres.astype(float)
+        """From samples. Similar cells become neighbours, so that an item visits few regions."""
+        centres = _k_means(queries, n_cells, seed)
+        centres = centres[np.argsort(_nearest(centres, _k_means(centres, n_regions, seed)))]
         scores = items @ centres.T
         least = _APPEAL_MARGIN * np.abs(items).max(initial=np.finfo(np.float32).tiny)
         spreads = np.maximum(scores.std(axis=0), least)
@@ -144,13 +141,8 @@ class _Cells:
         """The exact matches of a few queries, each with its `appeal` to its query's cell."""
         homes = _nearest(as_matrix(queries["features"]), self.centres)
 
-        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-            for batch in batches:
-                for start in range(0, len(batch), ITEMS_PER_UNCAPPED_BLOCK):
-                    yield pa.table(batch.slice(start, ITEMS_PER_UNCAPPED_BLOCK))
-
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
+            for block in _blocks(batches, ITEMS_PER_UNCAPPED_BLOCK):
                 found = dot_products(floor, k)(queries, block)
                 rows = pc.index_in(found["id"], queries["id"]).to_numpy()
                 columns = pc.index_in(found["match"], block["id"]).to_numpy()
@@ -161,13 +153,31 @@ class _Cells:
         schema = "id bigint, match bigint, score double, appeal double"
         return best_per_query(items.mapInArrow(match, schema), k)
 
-    def with_witnesses(self, items: np.ndarray, floor: float) -> _Cells:
-        """Take the witnesses from a sample of items. Places left empty hold no number."""
-        appeals = ((items @ self.centres.T - self.means) / self.spreads).T
-        n_best = min(_WITNESSES_PER_CELL, len(items))
-        best = np.argpartition(appeals, -n_best)[:, -n_best:]
-        is_listed = np.take_along_axis(appeals, best, 1) >= self.min_appeal + _APPEAL_MARGIN / 2
-        witnesses = np.where(is_listed[:, :, None], items[best], np.nan)
+    def favourites(self, items: DataFrame) -> DataFrame:
+        """For each `cell`, the `features` of the item that appeals to it most."""
+
+        def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best, features = np.full(len(self.centres), -np.inf), np.zeros_like(self.centres)
+            cells = np.arange(len(best))
+            for block in _blocks(batches, PAIRS_PER_STEP // len(best)):
+                vectors = as_matrix(block["features"])
+                scores = self.centres @ vectors.T
+                winners = scores.argmax(axis=1)
+                better = np.flatnonzero(scores[cells, winners] > best)
+                best[better] = scores[better, winners[better]]
+                features[better] = vectors[winners[better]]
+            yield pa.record_batch({"cell": cells, "score": best, "features": list(features)})
+
+        found = items.mapInArrow(best_of_task, "cell bigint, score double, features array<double>")
+        favourite = F.max(F.struct("score", "features"))["features"]
+        return found.groupBy("cell").agg(favourite.alias("features"))
+
+    def with_witnesses(self, favourites: pa.Table, floor: float) -> _Cells:
+        """A cell that doesn't list even its favourite gets a witness that holds no numbers."""
+        items = as_matrix(favourites.sort_by("cell")["features"])
+        appeals = (np.vecdot(items, self.centres) - self.means) / self.spreads
+        is_listed = appeals >= self.min_appeal + _APPEAL_MARGIN / 2
+        witnesses = np.where(is_listed[:, None], items, np.nan)
         return replace(self, witnesses=witnesses, min_score=floor + 1 / SCORE_SCALE)
 
     def homes(self, queries: np.ndarray) -> np.ndarray:
@@ -175,8 +185,8 @@ class _Cells:
         nearest = _nearest(queries, self.centres)
         if self.witnesses is None:
             return nearest
-        scores = np.vecdot(self.witnesses[nearest], queries[:, None])
-        return np.where((scores >= self.min_score).any(axis=1), nearest, len(self.centres))
+        is_served = np.vecdot(self.witnesses[nearest], queries) >= self.min_score
+        return np.where(is_served, nearest, len(self.centres))
 
     def visits(self, items: np.ndarray) -> pa.ListArray:
         """Per item, each `region` with the `cells` that list it, as its best cell always does."""
@@ -246,6 +256,11 @@ def _shortlists(queries: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray
         yield np.flatnonzero(homes == cell), np.flatnonzero(is_listed[cell - first])
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    for batch in batches:
+        yield from (pa.table(batch.slice(start, size)) for start in range(0, len(batch), size))
+
+
 def _is_drawn(share: float, seed: int) -> Column:
     return uniform("id", F.lit(seed)) < share
 
@@ -255,8 +270,20 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _k_means(vectors: np.ndarray, n_centres: int, seed: int) -> np.ndarray:
+    """Up to `n_centres` unit vectors, by spherical k-means on the distinct directions."""
+    directions = np.unique(_directions(vectors), axis=0)
+    centres = np.random.default_rng(seed).permutation(directions)[:n_centres]
+    for _ in range(_CLUSTERING_ROUNDS):
+        homes = _nearest(directions, centres)
+        sums = np.column_stack([np.bincount(homes, values) for values in directions.T])
+        centres = _directions(sums[sums.any(axis=1)]) if sums.any() else centres
+    return centres
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([scores.argmax(axis=1) for scores in _scores(vectors, centres)])
+    rough = _scores(_directions(vectors).astype(np.float32), centres.astype(np.float32))
+    return np.concatenate([scores.argmax(axis=1) for scores in rough])
 
 
 def _scores(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
