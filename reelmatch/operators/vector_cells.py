@@ -45,6 +45,8 @@ SAMPLED_ITEMS = 2000
 CALIBRATION_QUERIES = 1000
 
 _CLUSTERING_ROUNDS = 3
+# Without a top k, tiles take this many times the queries, and as many times less of a shortlist.
+_TILE_STRETCH = 4
 # A count in a sample is raised by this much, since a region that the sample missed may have rows.
 _UNSEEN_ROWS = 3
 # Appeals closer than this may differ by rounding alone.
@@ -88,7 +90,8 @@ def approximate_matches(
     asked = as_matrix(drawn["features"].filter(drawn["fits"]))
     offered, items = as_matrix(offered["features"]), spread(items, "id")
 
-    n_regions = max(n_cores(queries), math.ceil(n_queries / QUERIES_PER_BLOCK))
+    region_size = QUERIES_PER_BLOCK * (_TILE_STRETCH - 1 if k is None else 1)
+    n_regions = max(n_cores(queries), math.ceil(n_queries / region_size))
     cells = _Cells.fit(asked, offered, n_cells, n_regions, seed)
     true_matches = cells.appeals_of_matches(drawn.filter(drawn["calibrates"]), items, floor, k)
     quantile = true_matches.where(is_sought).agg(F.percentile_approx("appeal", 1 - recall))
@@ -222,6 +225,7 @@ class _Cells:
         if k is None:
             # What a tile may return follows its longest shortlist, not the number of its items.
             lengths = scaled(listing.flatten(), len(self.centres), n_items, len(items))
+            lefts, lengths = lefts // _TILE_STRETCH, lengths * _TILE_STRETCH
             rights = rights * ITEMS_PER_UNCAPPED_BLOCK // ITEMS_PER_BLOCK
             np.maximum.at(rights, self.region_of(np.arange(len(lengths))), lengths)
         return [grid_for(n_left, n_right, k) for n_left, n_right in zip(lefts, rights)]
