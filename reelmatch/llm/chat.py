@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import bind
 from reelmatch.llm.tables import store_step, text_or_empty
-from reelmatch.operators.skew import balanced_join, salted_join
+from reelmatch.operators.ranking import number_rows
+from reelmatch.operators.skew import balanced_join, drop_keys, keep_keys
 
 TURNS_PER_PART = 128
 UNKNOWN_SPEAKER = "unknown"
@@ -58,7 +59,7 @@ def rotate_perspectives(
     whole dialogue. Texts are never cut.
 
     Rows equal in all four columns count once. Tied turns are ordered by speaker and text, and null
-    turns come last; a stretch crowded with ties or repeats is dealt to parts by hash. A null
+    turns come last; a stretch crowded with ties is cut into consecutive parts. A null
     role is the speaker `unknown`, a null text is empty, and null ids form one dialogue. A dialogue
     of system messages alone has no participant and gives no rows, like an empty table.
     """
@@ -71,15 +72,10 @@ def rotate_perspectives(
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    # Parts and participants are worked out without the texts, which then need a single shuffle.
-    counts = store_step(messages.groupBy("stretch", "speaker").count(), "speakers")
-    # Stored fields are nullable. With keys of equal type, the join reuses the grouping's shuffle.
-    messages = messages.withColumn("stretch", messages.stretch.cast(dict(counts.dtypes)["stretch"]))
-    n_shares = F.ceil(F.sum("count") / turns_per_part)
-    n_parts = F.when(n_shares > 2, n_shares).otherwise(1).alias("n_parts")
-    stretches = counts.groupBy("stretch").agg(n_parts)
-    perspectives = _perspectives(stretches, counts.where(~F.col("speaker").isin(*system_roles)))
-    views = _parts(messages, stretches).join(perspectives, ["stretch", "part"])
+    speakers = messages.where(~F.col("speaker").isin(*system_roles))
+    speakers = speakers.select("stretch.dialogue", F.col("speaker").alias("perspective"))
+    parts = _parts(messages, turns_per_part).withColumn("dialogue", F.col("stretch.dialogue"))
+    views = balanced_join(parts, speakers.distinct(), ["dialogue"], like=speakers)
 
     def seen(said: Column) -> Column:
         role = (
@@ -99,33 +95,24 @@ def rotate_perspectives(
     )
 
 
-def _perspectives(stretches: DataFrame, speakers: DataFrame) -> DataFrame:
-    """Each `stretch, part` with every participant of its dialogue, speaking there or not."""
-    participants = speakers.select("stretch.dialogue", F.col("speaker").alias("perspective"))
-    part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-    parts = stretches.select("stretch", "stretch.dialogue", part)
-    return salted_join(parts, participants.distinct(), ["dialogue"]).drop("dialogue")
-
-
-def _parts(messages: DataFrame, stretches: DataFrame) -> DataFrame:
-    """`stretch, part, first_turn` and what is `said` there.
-
-    In a stretch of several parts, each turn number has its own rows, to keep the turns in order.
-    """
-
-    def in_turn(turn: Column) -> Column:
-        return F.filter("said", lambda message: message["turn"].eqNullSafe(turn))
-
-    part = F.zeroifnull(F.pmod(F.xxhash64("speaker", "text"), "n_parts")).alias("part")
-    said = F.struct(F.isnull("turn").alias("is_late"), "turn", "speaker", "text")
-    by_turn = F.transform(F.array_distinct("said.turn"), in_turn)
-    # Stored, this table has a known size, and where it is small the join moves no text.
-    crowded = store_step(stretches.where("n_parts > 1"), "crowded-stretches")
+def _parts(messages: DataFrame, size: int) -> DataFrame:
+    """`stretch, part, first_turn` and what is `said` there: up to `size` consecutive messages."""
+    order = ["is_late", "turn", "speaker", "text"]
+    messages = messages.withColumn("is_late", F.isnull("turn"))
+    # Digests tell copies from different messages without a shuffle of the texts.
+    digests = messages.select("stretch", "turn", "speaker", F.unhex(F.sha2("text", 256)))
+    counts = digests.distinct().groupBy("stretch").count()
+    # Stored, this table has a known size, and where it is small the joins move no text.
+    crowded = store_step(counts.where(F.col("count") > size), "crowded-stretches")
+    whole = drop_keys(messages, crowded, ["stretch"]).withColumn("part", F.lit(0))
+    numbered = number_rows(keep_keys(messages, crowded, ["stretch"]).distinct(), ["stretch", *order])
+    starts = numbered.groupBy("stretch").agg(F.min("row_no").alias("start"))
+    part = F.expr(f"(row_no - start) DIV {size}").alias("part")
+    cut = balanced_join(numbered, starts, ["stretch"]).select(*messages.columns, part)
     return (
-        balanced_join(messages, crowded, ["stretch"], "left")
-        .groupBy("stretch", part)
-        .agg(F.sort_array(F.collect_set(said)).alias("said"), F.max("n_parts").alias("n_parts"))
-        .withColumn("said", F.explode(F.nvl2("n_parts", by_turn, F.array("said"))))
+        whole.unionByName(cut)
+        .groupBy("stretch", "part")
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("said"))
         .withColumn("first_turn", F.col("said")[0]["turn"])
     )
 

@@ -38,6 +38,17 @@ def test_a_flood_of_one_message_leaves_the_turns_in_order(spark):
     rows = [(1, at, *turn) for at, turn in enumerate(said)] + [(1, 4, *said[4])] * 1000
     found = rotate_perspectives(literal_table(spark, rows, TURNS)).collect()
     assert read_back(found) == {(1, "a"): said, (1, "b"): said}
+    assert len(found) == 2
+    unrepeated = rotate_perspectives(literal_table(spark, rows[:10], TURNS)).collect()
+    assert sorted(found) == sorted(unrepeated)
+
+
+def test_a_crowd_of_tied_turns_is_cut_into_consecutive_runs(spark):
+    said = [("ab"[at // 20 % 2], f"message {at:02}") for at in range(60)]
+    rows = [(None, (0, 1, None)[at // 20], *message) for at, message in enumerate(said)]
+    found = rotate_perspectives(literal_table(spark, rows * 2, TURNS), turns_per_part=8).collect()
+    assert read_back(found) == {(None, "a"): said, (None, "b"): said}
+    assert len(found) == 2 * 8
 
 
 def test_odd_rows(spark):
