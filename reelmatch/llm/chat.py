@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import bind
@@ -17,6 +17,8 @@ from reelmatch.operators.skew import balanced_join, drop_keys, keep_keys
 TURNS_PER_PART = 128
 UNKNOWN_SPEAKER = "unknown"
 
+_ORDER = ("is_late", "turn", "speaker", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -54,28 +56,29 @@ def rotate_perspectives(
     are the code-point ranges of `text` to train on: the assistant's texts with their end markers.
     `loss_mask` says for each of the `n_messages` whether it is one of those.
 
-    A dialogue is one row per participant and stretch of `turns_per_part` turn numbers, so none has
-    to fit into a task. Its rows, ordered by `first_turn` (nulls last) and `part`, add up to the
-    whole dialogue. Texts are never cut.
+    A dialogue of up to `turns_per_part` messages is one row per participant, whatever its turn
+    numbers. A longer one is cut into runs of that many messages, numbered by `part` from 0. A later
+    part opens with `n_context` repeated messages, which are not trained on again: all earlier
+    system messages and the last earlier message of a participant. Less those, the parts add up to
+    the whole dialogue, each from its `first_turn` on. Texts are never cut.
 
     Rows equal in all four columns count once. Tied turns are ordered by speaker and text, and null
-    turns come last; a stretch crowded with ties is cut into consecutive parts. A null
-    role is the speaker `unknown`, a null text is empty, and null ids form one dialogue. A dialogue
-    of system messages alone has no participant and gives no rows, like an empty table.
+    turns come last. A null role is the speaker `unknown`, a null text is empty, and null ids form
+    one dialogue. A dialogue of system messages alone has no participant and gives no rows, like an
+    empty table.
     """
-    # Unlike a bare id, a struct around it also joins when the id is null.
-    dialogue = F.struct("conv_id").alias("dialogue")
-    number = F.floor(F.col("turn") / turns_per_part).alias("number")
     messages = turns.select(
-        F.struct(dialogue, number).alias("stretch"),
+        # Unlike a bare id, a struct around it also joins when the id is null.
+        F.struct("conv_id").alias("dialogue"),
+        F.isnull("turn").alias("is_late"),
         F.col("turn").cast("long"),
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    speakers = messages.where(~F.col("speaker").isin(*system_roles))
-    speakers = speakers.select("stretch.dialogue", F.col("speaker").alias("perspective"))
-    parts = _parts(messages, turns_per_part).withColumn("dialogue", F.col("stretch.dialogue"))
-    views = balanced_join(parts, speakers.distinct(), ["dialogue"], like=speakers)
+    long = _long_dialogues(messages, turns_per_part)
+    whole = _whole_views(drop_keys(messages, long, ["dialogue"]), system_roles)
+    parts = _part_views(keep_keys(messages, long, ["dialogue"]), system_roles, turns_per_part)
+    views = whole.unionByName(parts)
 
     def seen(said: Column) -> Column:
         role = (
@@ -87,33 +90,64 @@ def rotate_perspectives(
             role.alias("role"),
             F.when(role == "user", said["speaker"]).alias("name"),
             template.escaped(said["text"]).alias("content"),
+            said["is_context"].alias("is_context"),
         )
 
     rendered = bind(F.transform("said", seen), lambda view: _render(view, template))
     return views.withColumn("rendered", rendered).select(
-        "stretch.dialogue.conv_id", "perspective", "first_turn", "part", "rendered.*"
+        "dialogue.conv_id", "perspective", "first_turn", "part", "rendered.*"
+    )
+
+
+def _long_dialogues(messages: DataFrame, size: int) -> DataFrame:
+    """Each `dialogue` of over `size` distinct messages, found without a shuffle of the texts."""
+    digests = messages.select("dialogue", "turn", "speaker", F.unhex(F.sha2("text", 256)))
+    counts = digests.distinct().groupBy("dialogue").count()
+    # Stored, this table has a known size, and where it is small a join with it moves no text.
+    return store_step(counts.where(F.col("count") > size).select("dialogue"), "long-dialogues")
+
+
+def _whole_views(messages: DataFrame, system_roles: Sequence[str]) -> DataFrame:
+    """Each dialogue as a single part, once for every `perspective`."""
+    parts = _gather(messages.withColumns({"part": F.lit(0), "is_context": F.lit(False)}))
+    speakers = F.array_distinct("said.speaker")
+    participants = F.filter(speakers, lambda speaker: ~speaker.isin(*system_roles))
+    return parts.withColumn("perspective", F.explode(participants))
+
+
+def _part_views(messages: DataFrame, system_roles: Sequence[str], size: int) -> DataFrame:
+    """Each run of `size` messages with its context, for every `perspective` of its dialogue."""
+    is_system = F.col("speaker").isin(*system_roles)
+    numbered = number_rows(messages.distinct(), ["dialogue", *_ORDER])
+    bounds = numbered.groupBy("dialogue").agg(
+        F.min("row_no").alias("start"), F.expr(f"(count(*) - 1) DIV {size}").alias("last_part")
+    )
+    placed = balanced_join(numbered, store_step(bounds, "dialogue-bounds"), ["dialogue"])
+    placed = placed.withColumn("part", F.expr(f"(row_no - start) DIV {size}"))
+
+    # The last thing that a participant says in a part is repeated until one of them speaks again.
+    answered_in = F.lead("part").over(Window.partitionBy("dialogue").orderBy("part"))
+    prompts = (
+        placed.where(~is_system)
+        .groupBy("dialogue", "part", "last_part")
+        .agg(F.max("row_no").alias("row_no"))
+        .select("row_no", F.coalesce(answered_in, "last_part").alias("until"))
+    )
+    until = F.when(is_system, F.col("last_part")).otherwise(F.coalesce("until", "part"))
+    shown = (
+        placed.join(prompts, "row_no", "left")
+        .select("dialogue", *_ORDER, F.posexplode(F.sequence("part", until)).alias("at", "part"))
+        .withColumn("is_context", F.col("at") > 0)
     )
+    speakers = numbered.where(~is_system).select("dialogue", F.col("speaker").alias("perspective"))
+    return balanced_join(_gather(shown), speakers.distinct(), ["dialogue"], like=numbered)
 
 
-def _parts(messages: DataFrame, size: int) -> DataFrame:
-    """`stretch, part, first_turn` and what is `said` there: up to `size` consecutive messages."""
-    order = ["is_late", "turn", "speaker", "text"]
-    messages = messages.withColumn("is_late", F.isnull("turn"))
-    # Digests tell copies from different messages without a shuffle of the texts.
-    digests = messages.select("stretch", "turn", "speaker", F.unhex(F.sha2("text", 256)))
-    counts = digests.distinct().groupBy("stretch").count()
-    # Stored, this table has a known size, and where it is small the joins move no text.
-    crowded = store_step(counts.where(F.col("count") > size), "crowded-stretches")
-    whole = drop_keys(messages, crowded, ["stretch"]).withColumn("part", F.lit(0))
-    numbered = number_rows(keep_keys(messages, crowded, ["stretch"]).distinct(), ["stretch", *order])
-    starts = numbered.groupBy("stretch").agg(F.min("row_no").alias("start"))
-    part = F.expr(f"(row_no - start) DIV {size}").alias("part")
-    cut = balanced_join(numbered, starts, ["stretch"]).select(*messages.columns, part)
-    return (
-        whole.unionByName(cut)
-        .groupBy("stretch", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("said"))
-        .withColumn("first_turn", F.col("said")[0]["turn"])
+def _gather(messages: DataFrame) -> DataFrame:
+    """`dialogue, part, first_turn` and what is `said` there, in order."""
+    return messages.groupBy("dialogue", "part").agg(
+        F.min(F.when(~F.col("is_context"), F.col("turn"))).alias("first_turn"),
+        F.sort_array(F.collect_set(F.struct(*_ORDER, "is_context"))).alias("said"),
     )
 
 
@@ -122,7 +156,7 @@ def _render(messages: Column, template: ChatTemplate) -> Column:
         return F.concat(template.header(message), template.body(message), F.lit("\n"))
 
     def is_trained(message: Column) -> Column:
-        return message["role"] == "assistant"
+        return (message["role"] == "assistant") & ~message["is_context"]
 
     def advance(done: Column, message: Column) -> Column:
         start = done["length"] + F.length(template.header(message))
@@ -139,4 +173,5 @@ def _render(messages: Column, template: ChatTemplate) -> Column:
         F.array_join(F.transform(messages, whole), "").alias("text"),
         F.aggregate(messages, nothing, advance)["spans"].alias("loss_spans"),
         F.transform(messages, is_trained).alias("loss_mask"),
+        F.size(F.array_remove(messages["is_context"], False)).cast("long").alias("n_context"),
     )

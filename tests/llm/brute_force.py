@@ -86,17 +86,24 @@ def n_tokens(text):
 
 
 def read_back(rows):
-    """The speakers and texts of each dialogue and perspective, after checking the masks."""
+    """The speakers and texts of each dialogue and perspective, after checking masks and context."""
     dialogues = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.first_turn is None, row.first_turn, row.part)):
         messages = list(MESSAGE.finditer(row.text))
         assert "".join(message[0] for message in messages) == row.text
-        assert row.loss_mask == [message[1] == "assistant" for message in messages]
-        assert row.loss_spans == [m.span(3) for m in messages if m[1] == "assistant"]
+        context, own = messages[: row.n_context], messages[row.n_context :]
+        assert row.loss_mask == [False] * len(context) + [m[1] == "assistant" for m in own]
+        assert row.loss_spans == [m.span(3) for m in own if m[1] == "assistant"]
         assert row.n_messages == len(messages)
-        for role, name, _, text in map(re.Match.groups, messages):
-            speaker = {"assistant": row.perspective, "user": name, "system": "system"}[role]
-            dialogues[row.conv_id, row.perspective].append((speaker, text))
+        said = [
+            ({"assistant": row.perspective, "user": name, "system": "system"}[role], text)
+            for role, name, _, text in map(re.Match.groups, messages)
+        ]
+        earlier = dialogues[row.conv_id, row.perspective]
+        prompt = [at for at, (speaker, _) in enumerate(earlier) if speaker != "system"][-1:]
+        repeated = [m for at, m in enumerate(earlier) if m[0] == "system" or at in prompt]
+        assert said[: row.n_context] == repeated
+        earlier.extend(said[row.n_context :])
     return dialogues
 
 

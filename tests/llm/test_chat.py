@@ -51,6 +51,26 @@ def test_a_crowd_of_tied_turns_is_cut_into_consecutive_runs(spark):
     assert len(found) == 2 * 8
 
 
+def test_a_short_dialogue_stays_whole_whatever_its_turn_numbers(spark):
+    said = [("system", "Be brief."), ("a", "Why?"), ("b", "Because.")]
+    numberings = [(0, 200, 400), (126, 127, 128), (-1, 0, None)]
+    rows = [(n, at, *turn) for n, ats in enumerate(numberings) for at, turn in zip(ats, said)]
+    found = rotate_perspectives(literal_table(spark, rows, TURNS)).collect()
+    assert [row.n_messages for row in found] == [3] * 6
+    assert read_back(found) == {(n, name): said for n in range(3) for name in "ab"}
+
+
+def test_later_parts_repeat_the_system_messages_and_the_prompt(spark):
+    speakers = ["system", "a", "b", "a", *["system"] * 4, "b", "a", "b", "a", "b"]
+    said = [(speaker, f"turn {at}") for at, speaker in enumerate(speakers)]
+    lengths = (4, 5, 13)
+    rows = [(n, 10 * at, *turn) for n in lengths for at, turn in enumerate(said[:n])]
+    found = rotate_perspectives(literal_table(spark, rows, TURNS), turns_per_part=4).collect()
+    parts = [(r.first_turn, r.part, r.n_messages) for r in sorted(found) if r[:2] == (13, "b")]
+    assert parts == [(0, 0, 4), (40, 1, 2 + 4), (80, 2, 6 + 4), (120, 3, 6 + 1)]
+    assert read_back(found) == {(n, name): said[:n] for n in lengths for name in "ab"}
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     rows = [
