@@ -12,6 +12,7 @@ from reelmatch.functions.vectors import divide_by_norm, dot, is_usable, multiply
 from reelmatch.operators.ranking import top_k
 from reelmatch.operators.skew import balanced_join, spread
 from reelmatch.operators.vector_cells import approximate_matches
+from reelmatch.operators.vector_copies import approximate_pairs
 from reelmatch.operators.vector_search import exact_matches, exact_pairs
 from reelmatch.sources.scratch import materialize
 
@@ -108,9 +109,12 @@ def item_similarity(
 def approx_item_similarity(
     vectors: DataFrame, threshold: float = MIN_SIMILARITY, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """About the share `recall` of the cosine pairs, each in both directions."""
+    """About the share `recall` of the cosine pairs, each in both directions.
+
+    That share holds among different vectors; movies with equal vectors are always paired.
+    """
     units = materialize(unit_vectors(vectors), "unit-vectors")
-    return both_ways(approximate_matches(units, units, threshold, None, recall, seed, once=True))
+    return both_ways(approximate_pairs(units, threshold, recall, seed))
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:

@@ -175,6 +175,25 @@ def test_recall_holds_when_one_vector_is_hot_and_regions_are_split(spark, monkey
         assert len(found.keys() & true.keys()) >= 0.9 * len(true) > 0
 
 
+@pytest.mark.parametrize("n_times", [1, 2], ids=["one-group", "every-vector-repeated"])
+def test_copies_cost_no_recall_between_different_vectors(spark, no_broadcast, n_times):
+    movies = np.random.default_rng(2).normal(size=(2400, 16))
+    movies[:500], movies[500:600] = movies[0], movies[0] + movies[500] / 2
+    movies = np.vstack([movies, *[movies[600:]] * (n_times - 1)])
+    units = movies / np.linalg.norm(movies, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(6) * ~np.eye(len(movies), dtype=bool)
+    found = factors.approx_item_similarity(model_of(spark, movies, movies).movies).toArrow()
+    pairs = found["mid"].to_numpy(), found["sim_mid"].to_numpy()
+    is_found = np.zeros(cosines.shape, bool)
+    is_found[pairs] = True
+    assert is_found.sum() == len(found) and (is_found == is_found.T).all()
+    assert np.abs(found["score"].to_numpy() - cosines[pairs]).max() < 1.1e-6
+    assert is_found[cosines == 1].all() and not is_found[cosines <= 0.6].any()
+    is_link = (cosines > 0.6) & (cosines < 1)
+    assert is_found[is_link].mean() >= 0.9
+    assert is_found[600:, 600:][is_link[600:, 600:]].mean() >= 0.9
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 2])
 def test_approximate_searches_of_tiny_models_are_exact(spark, n_rows):
     vectors = np.array([[1.0, 0.0], [1.0, 0.5]])
