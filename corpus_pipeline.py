@@ -22,11 +22,16 @@ from reelmatch.llm.tokens import count_tokens
 
 # Low enough for a text in two or three of the corpus's languages to stay.
 MIN_LANGUAGE_SCORE = 0.3
+# In nats: a text goes if its n-grams are about seven times less likely than is typical.
+MAX_LANGUAGE_MISFIT = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus has labels for.
 
+    A text must both favour one of those languages and be about as likely as their own texts, which
+    gibberish and other languages of the same script are not. A close relative of one may pass.
+
     Null texts and texts without a letter go. A row's own label plays no part in its fate, and
     repeated rows share theirs. Without any label to learn from, all texts with a letter stay.
     """
@@ -34,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs, "language")
-    labelled = identify_languages(docs, model, output=name)
+    labelled = identify_languages(docs, model, output=name, max_misfit=MAX_LANGUAGE_MISFIT)
     return labelled.where(F.col(name)["score"] >= MIN_LANGUAGE_SCORE).drop(name)
 
 

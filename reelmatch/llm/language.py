@@ -52,6 +52,10 @@ _SMOOTHING = 0.01
 _MIN_SCRIPT_SHARE = 0.01
 # No word counts against a language by more than this, so a lone name or loan word starts no span.
 _MAX_EVIDENCE = 6.0
+# No word's misfit counts for more than this, so a key or an encoded blob can't outweigh the prose.
+_MAX_WORD_MISFIT = 4.0
+# A text is credited with so many typical n-grams, since a word or two prove little.
+_CREDITED_GRAMS = 40
 _RULED_OUT = -1e4
 _RESULT = """struct<
     lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>
@@ -63,11 +67,13 @@ class LanguageModel:
     """Naive Bayes over hashed character n-grams, with one column for each of the `languages`.
 
     `weights` has a row of log probabilities per hash bucket, and `writes` a row per script.
+    `typical` is the mean weight that the n-grams of a new text in each language can expect.
     """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     writes: np.ndarray
+    typical: np.ndarray
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -92,10 +98,13 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     is_learned = counts[:, n_buckets:].any(axis=1)
     grams, letters = np.split(counts[is_learned].T, [n_buckets])
     chances = (1 - _SMOOTHING) * grams / grams.sum(axis=0) + _SMOOTHING / n_buckets
+    # Each occurrence is judged as if the model had not seen it.
+    unseen = np.maximum(chances - (1 - _SMOOTHING) / grams.sum(axis=0), _SMOOTHING / n_buckets)
     return LanguageModel(
         languages=tuple(label for label, learned in zip(languages, is_learned) if learned),
         weights=np.ascontiguousarray(np.log(chances), np.float32),
         writes=letters >= _MIN_SCRIPT_SHARE * letters.sum(axis=0),
+        typical=(grams * np.log(unseen)).sum(axis=0) / grams.sum(axis=0),
     )
 
 
@@ -104,6 +113,7 @@ def identify_languages(
     model: LanguageModel,
     switch_penalty: float = SWITCH_PENALTY,
     output: str = "language",
+    max_misfit: float | None = None,
 ) -> DataFrame:
     """Add a struct with the main `lang` of each text, a `score`, and its `spans` by language.
 
@@ -113,6 +123,10 @@ def identify_languages(
     has the most letters. The score, from 0 to 1, is their share of all letters, each weighted by
     the certainty of its span; letters of a script that no language writes add nothing to it.
 
+    Certainty only compares the model's languages. With `max_misfit`, a text that is far from all of
+    them scores 0: one whose log likelihood per n-gram falls short of the typical one by more than
+    that, with each word of a known script read in the language that it fits best.
+
     A null text, a text without letters, and any text under a model without languages is `und`,
     with score 0 and no spans. Ties go to the first language in alphabetical order. Texts of any
     length are read whole, and each row by itself. No documents give no rows.
@@ -123,7 +137,7 @@ def identify_languages(
         )
     # A chunk's score matrices grow with the number of languages.
     chunk_bytes = arrays.CHUNK_BYTES // max(1, len(model.languages) // 8)
-    label = partial(_label_texts, model=model, switch_penalty=switch_penalty)
+    label = partial(_label_texts, model=model, switch_penalty=switch_penalty, max_misfit=max_misfit)
     return docs.withColumn(output, arrays.text_function(label, _RESULT, chunk_bytes)("text"))
 
 
@@ -229,25 +243,45 @@ def _count_features(
     yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
 
-def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
-    """For each distinct word, how far each language's log likelihood falls short of the best."""
+def _likelihoods(words: _Words, model: LanguageModel) -> np.ndarray:
+    """For each distinct word and each language, the sum of the weights of the word's n-grams."""
     by_place = np.zeros((words.framed_lengths.sum(), len(model.languages)), np.float32)
     for buckets, fits in words.grams(len(model.weights)):
         weights = model.weights.take(buckets, axis=0)
         weights[np.flatnonzero(~fits)] = 0
         by_place += weights
+    return np.add.reduceat(by_place, offsets_of(words.framed_lengths)[:-1])
+
+
+def _misfits(words: _Words, likelihoods: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """For each text, how far the mean weight of its n-grams falls short of the typical one."""
+    n_grams = sum(np.maximum(words.framed_lengths - extra, 0) for extra in range(_LONGEST_GRAM))
+    is_written = model.writes[words.scripts]
+    shortfalls = model.typical - likelihoods / n_grams[:, None]
+    least = shortfalls.min(axis=1, where=is_written, initial=_MAX_WORD_MISFIT)
+    counted = n_grams * (is_written.any(axis=1) & (words.n_letters > 0))
+    n_words = np.diff(np.searchsorted(words.starts, words.text_offsets))
+    total = partial(np.bincount, owners_of(n_words), minlength=len(n_words))
+    return total((least * counted)[words.kinds]) / (total(counted[words.kinds]) + _CREDITED_GRAMS)
+
+
+def _word_scores(words: _Words, likelihoods: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """For each distinct word, how far each language's log likelihood falls short of the best."""
     # Every character is part of n-grams of each length, and would otherwise count that often.
-    scores = np.add.reduceat(by_place, offsets_of(words.framed_lengths)[:-1]) / _LONGEST_GRAM
+    scores = likelihoods / _LONGEST_GRAM
     is_candidate = (model.writes | ~model.writes.any(axis=1, keepdims=True))[words.scripts]
     scores -= scores.max(axis=1, keepdims=True, where=is_candidate, initial=-np.inf)
     return np.where(is_candidate, np.maximum(scores, -_MAX_EVIDENCE), _RULED_OUT)
 
 
-def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.Array:
+def _label_texts(
+    texts: pa.Array, model: LanguageModel, switch_penalty: float, max_misfit: float | None
+) -> pa.Array:
     words = _Words(texts)
     has_letter = words.n_letters[words.kinds] > 0
     kinds, starts, ends = words.kinds[has_letter], words.starts[has_letter], words.ends[has_letter]
-    scores = _word_scores(words, model).take(kinds, axis=0)
+    likelihoods = _likelihoods(words, model)
+    scores = _word_scores(words, likelihoods, model).take(kinds, axis=0)
     word_offsets = np.searchsorted(starts, words.text_offsets)
     labels = best_paths(scores, np.diff(word_offsets), switch_penalty)
 
@@ -263,6 +297,8 @@ def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -
     np.add.at(letters, (owners, span_labels), np.add.reduceat(words.n_letters[kinds], firsts))
     backing = certainty * np.add.reduceat(known_letters[kinds], firsts)
     np.add.at(support, (owners, span_labels), backing)
+    if max_misfit is not None:
+        support[_misfits(words, likelihoods, model) > max_misfit] = 0
     main, total = letters.argmax(axis=1), letters.sum(axis=1)
     names = pa.array([*model.languages, UNDETERMINED])
     spans = arrays.struct_array(

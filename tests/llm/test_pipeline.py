@@ -76,6 +76,24 @@ def test_what_remains_is_packed_even_if_the_executor_is_lost(spark, corpus_dir):
     assert dict(placed.collect()) == {doc_id: n_tokens(text) for doc_id, text in FINAL.items()}
 
 
+def test_gibberish_and_unlabelled_languages_of_a_known_script_go(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    known = docs.where("length(text) > 1000").orderBy("doc_id").first().text[:1000]
+    # The Italian, the Finnish and the gibberish are made up for the test.
+    foreign = [
+        "Ieri sera siamo andati al cinema con gli amici e dopo lo spettacolo abbiamo mangiato "
+        "una pizza nella piazza della città vecchia.",
+        "Eilen illalla menimme ystävien kanssa elokuviin ja sen jälkeen söimme pitsaa torilla.",
+        *(prose(seed, 12) for seed in range(8)),
+    ]
+    mixed = [f"{known} {prose(0, 60)}", f"{known} {prose(0, 150, 'абвгдеиор')}"]
+    rows = [(-1 - at, text, None, None) for at, text in enumerate(foreign + mixed)]
+    added = literal_table(spark, rows, DOCUMENTS).drop("source")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), small_dir).collect()
+    assert sum(row.text in foreign for row in kept) == 0
+    assert len(kept) == docs.count() + len(mixed)
+
+
 def test_without_labels_all_texts_with_letters_stay(spark, corpus_dir):
     docs = literal_table(spark, [(1, "word", None, None), (2, "1", None, None)], DOCUMENTS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)
