@@ -35,8 +35,9 @@ def comparison_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     as_item = F.transform(each_of("n_rows"), lambda row: seat(row, own_column, False))
     as_probe = F.transform(each_of("n_columns"), lambda column: seat(own_row, column, True))
     seats = F.when(F.col("is_probe"), F.concat(as_item, as_probe)).otherwise(as_item)
+    # The planner doesn't see that an item has a row in many buckets, and might broadcast them all.
     return (
-        salted_join(members.drop("weight"), busy, ["bucket"])
+        salted_join(members.drop("weight"), busy.hint("merge"), ["bucket"])
         .select("bucket", "item", F.inline(seats))
         .groupBy("bucket", "row", "column")
         .agg(

@@ -75,7 +75,7 @@ def drop_near_duplicates(
     key = unused_name(docs, "_document")
     leaders = _with_leaders(docs, shingle_words, max_distance, tile_size).select("leader")
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders.distinct().toDF(key), key, "semi").drop(key)
+    return distinct.join(leaders.distinct().toDF(key).hint("merge"), key, "semi").drop(key)
 
 
 def close_fingerprints(
@@ -99,12 +99,13 @@ def _with_leaders(
     distinct = store_step(distinct, "distinct-fingerprints")
     links = close_fingerprints(distinct.select("fingerprint"), max_distance, tile_size)
     components = connected_components(links).toDF("fingerprint", "component")
-    labelled = distinct.join(components, "fingerprint", "left").withColumn(
+    # These tables grow with the corpus and take many times their stored size in a broadcast.
+    labelled = distinct.join(components.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(labelled.drop("first"), leaders, ["component"], like=components)
-    return salted_join(hashed, led.drop("component"), ["fingerprint"])
+    led = salted_join(labelled.drop("first"), leaders.hint("merge"), ["component"], like=components)
+    return salted_join(hashed, led.drop("component").hint("merge"), ["fingerprint"])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.session import freeing_shuffles
 from reelmatch.sources.scratch import materialize
 from reelmatch.sources.store import Store
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of a data folder with all the columns that it has."""
@@ -17,18 +16,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def store_step(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared scratch folder, and let Spark free the shuffles that made them.
-
-    Those files would otherwise stay until a garbage collection, so that a job of many steps would
-    need the disk space of all its steps at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write `rows` to the shared scratch folder, and free the shuffles that made them."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

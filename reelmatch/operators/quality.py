@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.functions.lists import collect_in_order
@@ -88,15 +88,28 @@ def replay_hit_rate(
     shortlist = F.slice(unseen, 1, rules.n_candidates)["mid"].alias("shortlist")
     # A busy user's options can be long, so their trials are shared out at any size of input.
     shortlisted = salted_join(trials, options, _TRIGGER, "left").select(*trials.columns, shortlist)
-    candidates = spread(shortlisted, "row_no").withColumn("mid", F.explode_outer("shortlist"))
-    return (
-        similarity.with_resemblance(candidates, rules.min_similarity)
-        .select("uid", "row_no", "resembles", F.expr("mid = next_mid AS is_next"))
-        .groupBy("uid", "row_no")
-        .agg(
+    shortlisted = materialize(shortlisted, "shortlists")
+
+    def judge(rows: DataFrame, asked: Column) -> DataFrame:
+        candidates = spread(rows.withColumn("shortlist", asked), "row_no").select(
+            "uid", "row_no", "next_mid", "history", F.explode_outer("shortlist").alias("mid")
+        )
+        compared = similarity.with_resemblance(candidates, rules.min_similarity)
+        return compared.groupBy("uid", "row_no").agg(
             F.bool_or("resembles").alias("has_list"),
-            F.bool_or(F.col("resembles") & F.col("is_next")).alias("found"),
+            F.bool_or(F.expr("resembles AND mid = next_mid")).alias("found"),
         )
+
+    # Only the next movie can be found, and one resembling candidate proves that there is a list.
+    # So the closest is asked first, and the others only in the trials that it leaves open.
+    telling = F.filter("shortlist", lambda mid, at: (at == 0) | (mid == F.col("next_mid")))
+    first = materialize(judge(shortlisted, telling), "first-answers")
+    still_open = shortlisted.join(first.where("has_list"), "row_no", "anti")
+    still_open = materialize(still_open.where(F.size("shortlist") > 1), "open-trials")
+    return (
+        first.union(judge(still_open, F.slice("shortlist", 2, rules.n_candidates)))
+        .groupBy("uid", "row_no")
+        .agg(F.bool_or("has_list").alias("has_list"), F.bool_or("found").alias("found"))
         .groupBy("uid")
         .agg(
             F.count("*").alias("n_trials"),

@@ -24,7 +24,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, rank: int | None = None)
     a usable vector drop.
     """
     source = Store(spark, data_dir)
-    pairs = read_ratings(source).select("uid", "mid").distinct()
+    pairs = materialize(read_ratings(source).select("uid", "mid").distinct(), "pairs")
     predicted = factors.predict_ratings(read_model(source, rank), pairs)
     return predicted.withColumn("prediction", round_score(F.col("prediction")))
 

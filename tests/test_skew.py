@@ -83,6 +83,27 @@ def test_the_backtest_does_not_depend_on_the_chunk_size(spark, odd_dir):
     assert_same_rows(chunked.toArrow(), run_sql(live_sql.REPLAY_HIT_RATE, odd_dir))
 
 
+def test_the_backtest_compares_all_candidates_only_where_the_closest_fails(spark, monkeypatch):
+    """Movies 1 to 3 list the movies 10 to 29. Of those, 10 resembles 1, and 29 resembles 2."""
+    rows = [(mid, [(10 + at, 0.9 - at / 100) for at in range(20)]) for mid in (1, 2, 3)]
+    rows += [(10, [(1, 0.9)]), (29, [(2, 0.9)])]
+    packed = spark.createDataFrame(rows, "mid long, recs array<struct<mid: long, score: double>>")
+    rated = {1: (1, 10), 2: (1, 15), 3: (2, 29), 4: (2, 99), 5: (3, 99)}
+    rows = [(uid, mids[at], 4.0, at, 2 * uid + at) for uid, mids in rated.items() for at in (0, 1)]
+    events = spark.createDataFrame(rows, "uid long, mid long, score double, ts long, seq long")
+    n_compared, compare = [], ListSimilarity.with_resemblance
+
+    def counting_compare(similarity, candidates, floor):
+        n_compared.append(candidates.count())
+        return compare(similarity, candidates, floor)
+
+    monkeypatch.setattr(ListSimilarity, "with_resemblance", counting_compare)
+    found = quality.replay_hit_rate(events, ListSimilarity(packed), events.limit(0))
+    outcomes = sorted_rows(found.select("uid", "n_with_list", "n_found"))
+    assert outcomes == [(1, 1, 1), (2, 1, 0), (3, 1, 1), (4, 1, 0), (5, 0, 0)]
+    assert sum(n_compared) == 1 + 2 + 2 + 20 + 20
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = physical_plan(statistics.genre_top_movies(spark, small_dir))
     assert "ReadSchema: struct<mid:bigint,score:double>" in plan

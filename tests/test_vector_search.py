@@ -90,6 +90,28 @@ def test_a_large_job_copies_the_items_less_often():
     assert (small, large) == (Grid(16, 1), Grid(1024, 1))
 
 
+def test_a_large_job_merges_blocks_of_items_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 8)
+    monkeypatch.setattr(vector_search, "ITEMS_PER_BLOCK", 25)
+    monkeypatch.setattr(vector_search, "best_per_query", lambda matches, k: matches)
+    chance = np.random.default_rng(3)
+    queries, items = (chance.integers(-2, 3, (n, 4)).astype(float) for n in (1100, 100))
+    left, right = (
+        spark.createDataFrame(pa.table({"id": range(len(side)), "features": side.tolist()}))
+        for side in (queries, items)
+    )
+    banned, products = left.selectExpr("id", "id % 100 AS banned_match"), queries @ items.T
+    products[np.arange(1100), np.arange(1100) % 100] = 0
+    expected = {
+        (row, match): scores[match]
+        for row, scores in enumerate(products)
+        for match in np.argsort(-scores, kind="stable")[:3]
+        if scores[match] > 0
+    }
+    unmerged = vector_search.exact_matches(left, right, 0.0, 3, banned)
+    assert scores_by_pair(unmerged.toArrow()) == expected
+
+
 def test_a_grid_bounds_its_blocks_and_fills_the_cores():
     assert Grid.fit([1000, 250], [100, 100]) == Grid(10, 3)
     assert Grid.fit([10, 10], [100, 100], min_tiles=8, left_cost=20) == Grid(8, 1)
