@@ -57,3 +57,11 @@ def test_a_tile_never_holds_all_its_pairs():
 def test_long_vectors_get_smaller_tiles():
     grid = vector_search.grid_for(2**22, 2**20, 20, min_tiles=8, rank=256)
     assert (grid.n_left, grid.n_right) == (2**7, 2**5)
+
+
+def test_the_copies_for_all_pairs_do_not_grow_with_every_block(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(vector_search, "ITEMS_PER_UNCAPPED_BLOCK", 10)
+    vectors = np.random.default_rng(1).normal(size=(400, 4))
+    found = vector_search.exact_pairs(spark.createDataFrame(points(vectors)), 2.0)
+    assert found.count() == np.triu((vectors @ vectors.T).round(6) > 2, 1).sum()
+    assert sum(side.count() for side in shuffled) <= 6 * len(vectors)
