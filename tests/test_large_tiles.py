@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmatch.operators import vector_search
+from reelmatch.operators import vector_cells, vector_search
 from reelmatch.operators.tiles import Tiling
 from tests.test_vector_search import scores_by_pair
 
@@ -65,3 +65,10 @@ def test_the_copies_for_all_pairs_do_not_grow_with_every_block(spark, monkeypatc
     found = vector_search.exact_pairs(spark.createDataFrame(points(vectors)), 2.0)
     assert found.count() == np.triu((vectors @ vectors.T).round(6) > 2, 1).sum()
     assert sum(side.count() for side in shuffled) <= 6 * len(vectors)
+
+
+def test_a_region_holds_many_blocks_of_queries(spark, shuffled):
+    chance = np.random.default_rng(1)
+    sides = (spark.createDataFrame(points(chance.normal(size=(n, 3)))) for n in (70_000, 500))
+    vector_cells.approximate_matches(*sides, 0.0, 2)
+    assert shuffled[0].select("region").distinct().count() == 4
