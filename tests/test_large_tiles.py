@@ -72,3 +72,11 @@ def test_a_region_holds_many_blocks_of_queries(spark, shuffled):
     sides = (spark.createDataFrame(points(chance.normal(size=(n, 3)))) for n in (70_000, 500))
     vector_cells.approximate_matches(*sides, 0.0, 2)
     assert shuffled[0].select("region").distinct().count() == 4
+
+
+def test_banned_pairs_travel_without_null_lists(spark, shuffled):
+    vectors = spark.createDataFrame(points(np.array([[1.0], [2.0]])))
+    banned = vectors.selectExpr("id", "id AS banned_match")
+    found = vector_search.exact_matches(vectors, vectors, 0.0, 1, banned)
+    assert scores_by_pair(found.toArrow()) == {(0, 1): 2.0, (1, 0): 2.0}
+    assert shuffled[0].where("features IS NULL").isEmpty()
