@@ -1,11 +1,15 @@
 """Jobs free the shuffle files of the steps that have ended, and sort no needlessly wide rows."""
 
+import gzip
+import json
 import time
 from pathlib import Path
 
 from reelmatch.operators import als
 from reelmatch.plans import factors
 from reelmatch.session import freeing_shuffles
+from reelmatch.sources.folders import Folder
+from reelmatch.sources.serving import ServingStores
 from tests.comparison import executed_plans, physical_plan
 
 SECONDS_TO_FREE = 10
@@ -47,3 +51,12 @@ def test_the_rated_pairs_are_found_once(spark, small_dir, no_broadcast):
     with executed_plans(spark) as plans:
         factors.predict_ratings(spark, small_dir).collect()
     assert sum("ratings.parquet" in plan for plan in plans) == 1
+
+
+def test_a_large_collection_is_published_as_gzipped_json(spark, tmp_path):
+    stores = ServingStores(Folder(spark, str(tmp_path)), compress_above=1000)
+    stores.publish_collection("ids", spark.range(-3, 0))
+    assert {part.suffix for part in tmp_path.glob("documents/ids/part-*")} == {".json"}
+    assert stores.publish_collection("ids", spark.range(5000)).count() == 5000
+    parts = (gzip.decompress(part.read_bytes()) for part in tmp_path.glob("documents/ids/part-*"))
+    assert sorted(json.loads(line)["id"] for line in b"".join(parts).split()) == list(range(5000))
