@@ -80,3 +80,16 @@ def test_banned_pairs_travel_without_null_lists(spark, shuffled):
     found = vector_search.exact_matches(vectors, vectors, 0.0, 1, banned)
     assert scores_by_pair(found.toArrow()) == {(0, 1): 2.0, (1, 0): 2.0}
     assert shuffled[0].where("features IS NULL").isEmpty()
+
+
+def test_an_item_takes_one_bit_for_each_cell_of_a_region():
+    chance = np.random.default_rng(1)
+    centres, items = chance.normal(size=(100, 3)), chance.normal(size=(50, 3))
+    cells = vector_cells._Cells(centres, np.zeros(100), np.ones(100), 3, min_appeal=0.0)
+    visits = pa.Table.from_struct_array(cells.visits(items).values)
+    visits = visits.filter(visits["region"].to_numpy() == 1)
+    assert {len(mask) for mask in visits["cells"].to_pylist()} == {5}
+    homes = np.flatnonzero(cells.region_of(np.arange(100)) == 1)
+    shortlists = vector_cells._shortlists(pa.table({"cell": homes}), visits)
+    for cell, (_, listed) in zip(homes, shortlists, strict=True):
+        assert np.array_equal(listed, np.flatnonzero(items @ centres[cell] >= 0))
