@@ -42,7 +42,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         nodes = store_step(nodes.withColumn("parent", F.array_min("roots")), "roots")
         bridges = nodes.select(F.col("parent").alias("a"), F.explode("roots").alias("b"))
         upper = solve(bridges.where("a != b").distinct(), level + 1).toDF("parent", "component")
-        joined = salted_join(nodes.drop("roots"), upper, ["parent"], "left")
+        # The upper graph grows with the links, and takes many times its stored size in a broadcast.
+        joined = salted_join(nodes.drop("roots"), upper.hint("merge"), ["parent"], "left")
         labelled = joined.select("node", F.coalesce("component", "parent").alias("component"))
         return store_step(labelled, "components")
 

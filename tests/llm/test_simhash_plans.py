@@ -21,3 +21,11 @@ def test_the_copies_at_the_anchors_are_not_broadcast(spark):
 def test_the_labels_of_the_documents_are_not_broadcast(spark, operator):
     docs = documents(spark, [prose(seed % 20, 50) for seed in range(30)])
     assert "BroadcastExchange" not in physical_plan(operator(docs))
+
+
+def test_no_step_of_the_search_broadcasts_a_table(spark):
+    docs = documents(spark, [prose(seed % 20, 50) for seed in range(30)])
+    with executed_plans(spark) as plans:
+        assert len(near_duplicates(docs).collect()) == 30
+    assert any("parent" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
