@@ -5,7 +5,10 @@ import pyarrow as pa
 import pytest
 
 from reelmatch.operators import vector_cells, vector_search
+from reelmatch.operators.lists import unpack_recs
+from reelmatch.operators.neighbours import LearnedNeighbours
 from reelmatch.operators.tiles import Tiling
+from tests.comparison import sorted_rows
 from tests.test_vector_search import scores_by_pair
 
 
@@ -93,3 +96,32 @@ def test_an_item_takes_one_bit_for_each_cell_of_a_region():
     shortlists = vector_cells._shortlists(pa.table({"cell": homes}), visits)
     for cell, (_, listed) in zip(homes, shortlists, strict=True):
         assert np.array_equal(listed, np.flatnonzero(items @ centres[cell] >= 0))
+
+
+@pytest.fixture
+def catalogue(spark, monkeypatch):
+    """Movies in several blocks, of which twelve have one vector, and their cosines."""
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 20)
+    vectors = np.random.default_rng(2).normal(size=(400, 16))
+    vectors[100:112] = vectors[100]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(6)
+    np.fill_diagonal(cosines, -np.inf)
+    return spark.createDataFrame(points(vectors)).toDF("mid", "features"), cosines
+
+
+def best_five(cosines, threshold):
+    return [
+        (mid, pos, other, row[other])
+        for mid, row in enumerate(cosines)
+        for pos, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+        if row[other] > threshold
+    ]
+
+
+@pytest.mark.parametrize(("threshold", "scored_once"), [(0.6, True), (0.0, False)])
+def test_the_heads_score_a_pair_once_if_few_pass(catalogue, shuffled, threshold, scored_once):
+    movies, cosines = catalogue
+    heads = LearnedNeighbours.of(movies, 5, threshold=threshold).heads
+    assert sorted_rows(unpack_recs(heads, "mid", "sim_mid")) == best_five(cosines, threshold)
+    assert (sum(side.count() for side in shuffled) <= 3 * len(cosines)) == scored_once
