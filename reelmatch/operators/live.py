@@ -53,7 +53,12 @@ class ListSimilarity:
     lists: DataFrame
 
     def reachable(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """For each `(uid, trigger_mid)`, the neighbours that can be among its best `k` unseen ones.
+        """The `reachable_lists`, as one row of `mid` and `similarity` per entry."""
+        neighbours = F.inline("recs").alias("mid", "similarity")
+        return self.reachable_lists(triggers, seen, k).select("uid", "trigger_mid", neighbours)
+
+    def reachable_lists(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """For each `(uid, trigger_mid)`, the `recs` that can be among its best `k` unseen ones.
 
         A user who has seen n movies can lose at most n entries, so those lie within the first
         `k` + n. The long list of a popular movie is thus not opened for each of its many raters.
@@ -62,8 +67,7 @@ class ListSimilarity:
         lists = self.lists.toDF("trigger_mid", "recs")
         listed = balanced_join(counted, lists, ["trigger_mid"], like=triggers)
         reach = F.least(F.zeroifnull("n_seen") + k, F.size("recs")).cast("int")
-        neighbours = F.inline(F.slice("recs", 1, reach)).alias("mid", "similarity")
-        return listed.select("uid", "trigger_mid", neighbours)
+        return listed.select("uid", "trigger_mid", F.slice("recs", 1, reach).alias("recs"))
 
     def with_resemblance(self, candidates: DataFrame, floor: float) -> DataFrame:
         """Add `resembles`: whether `mid` is above `floor` for any movie in the list `history`."""
@@ -113,6 +117,13 @@ class FactorSimilarity:
         listed = heads.reachable(triggers.join(used_up, ["uid", "trigger_mid"], "anti"), seen, k)
         return listed.unionByName(searched.select(listed.columns))
 
+    def reachable_lists(self, triggers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """The `reachable` neighbours as stored lists `recs`, closest first."""
+        similarity = F.col("similarity")
+        recs = collect_in_order(entry(F.col("mid"), similarity), -similarity).alias("recs")
+        lists = self.reachable(triggers, seen, k).groupBy("uid", "trigger_mid").agg(recs)
+        return materialize(lists, "reachable-lists")
+
     def with_resemblance(self, candidates: DataFrame, floor: float) -> DataFrame:
         """Every candidate once without `resembles`, and with it for each movie that it is like."""
         pairs = candidates.withColumn("sim_mid", F.explode(F.array_distinct("history")))

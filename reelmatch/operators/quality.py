@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.functions.lists import collect_in_order
+from reelmatch.functions.lists import or_empty
 from reelmatch.operators.catalogue import distinct_movies
 from reelmatch.operators.events import EVENT_ORDER, net_ratings
 from reelmatch.operators.live import DEFAULT_RULES, LiveRules, Similarity
 from reelmatch.operators.ranking import number_rows
-from reelmatch.operators.skew import keep_keys, salted_join, spread
+from reelmatch.operators.skew import keep_keys, lookup_side, salted_join, spread
 from reelmatch.operators.statistics import rating_counts
 from reelmatch.sources.scratch import materialize
 
@@ -82,10 +82,9 @@ def replay_hit_rate(
     trials = materialize(_trials(numbered, rules.history_size, chunk_size), "trials")
     options = _options(numbered, ratings, similarity, rules.n_candidates)
 
-    unseen = F.filter(
-        "options", lambda item: item.seen_from.isNull() | (item.seen_from >= F.col("row_no"))
-    )
-    shortlist = F.slice(unseen, 1, rules.n_candidates)["mid"].alias("shortlist")
+    seen_by_now = F.filter("seen", lambda item: item.seen_from < F.col("row_no"))["mid"]
+    unseen = F.array_except("options", seen_by_now)
+    shortlist = F.slice(unseen, 1, rules.n_candidates).alias("shortlist")
     # A busy user's options can be long, so their trials are shared out at any size of input.
     shortlisted = salted_join(trials, options, _TRIGGER, "left").select(*trials.columns, shortlist)
     shortlisted = materialize(shortlisted, "shortlists")
@@ -121,10 +120,11 @@ def replay_hit_rate(
 
 
 def _options(numbered: DataFrame, ratings: DataFrame, similarity: Similarity, k: int) -> DataFrame:
-    """Per user and rated movie, the neighbours that are ever candidates, each with `seen_from`.
+    """Per user and rated movie, the neighbours that are ever candidates, as the list `options`.
 
-    This is built once, however often the user rates that movie. No list of `k` candidates reaches
-    past `k` neighbours that the user never sees, or holds one that they saw before the first event.
+    `seen` has those of them that the user goes on to rate, each with the row `seen_from`. This is
+    built once, however often the user rates that movie. No list of `k` candidates reaches past `k`
+    neighbours that the user never sees, or holds one that they saw before the first event.
     """
     rated = keep_keys(ratings.select("uid", "mid"), numbered, ["uid"])
     seen = (
@@ -133,16 +133,25 @@ def _options(numbered: DataFrame, ratings: DataFrame, similarity: Similarity, k:
         .groupBy("uid", "mid")
         .agg(F.min("row_no").alias("seen_from"))
     )
+    seen = materialize(seen, "seen")
     triggers = spread(numbered.select("uid", "mid").toDF(*_TRIGGER).distinct(), *_TRIGGER)
-    closest_first = Window.partitionBy(*_TRIGGER).orderBy(F.desc("similarity"), "mid")
-    return (
-        similarity.reachable(triggers, seen, k)
-        .join(seen, ["uid", "mid"], "left")
-        .where("seen_from IS NULL OR seen_from >= 0")
-        .withColumn("n_never_seen", F.count_if(F.col("seen_from").isNull()).over(closest_first))
-        .where(F.col("n_never_seen") <= k)
+    lists = similarity.reachable_lists(triggers, seen, k)
+    lists = lists.select(*_TRIGGER, F.col("recs.mid").alias("options"))
+    # Few neighbours are ever seen, so only those are gathered again, and the lists stay in order.
+    seen_options = (
+        lists.select(*_TRIGGER, F.explode("options").alias("mid"))
+        .join(lookup_side(seen), ["uid", "mid"])
         .groupBy(_TRIGGER)
-        .agg(collect_in_order(F.struct("mid", "seen_from"), -F.col("similarity")).alias("options"))
+        .agg(
+            F.collect_list(F.expr("if(seen_from < 0, mid, NULL)")).alias("seen_before"),
+            F.collect_list(F.expr("if(seen_from < 0, NULL, struct(mid, seen_from))")).alias("seen"),
+        )
+    )
+    options = F.array_except("options", or_empty(F.col("seen_before")))
+    return (
+        lists.join(seen_options, _TRIGGER, "left")
+        .withColumn("seen", or_empty(F.col("seen")))
+        .select(*_TRIGGER, F.slice(options, 1, k + F.size("seen")).alias("options"), "seen")
     )
 
 

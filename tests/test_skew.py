@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmatch.operators import lists, quality, skew
-from reelmatch.operators.live import ListSimilarity
+from reelmatch.operators.live import ListSimilarity, LiveRules
 from reelmatch.operators.ranking import number_rows, top_k
 from reelmatch.plans import lists_sql, live_sql, statistics
 from reelmatch.plans.inputs import read_events, read_offline_lists
 from reelmatch.sources.store import Store
-from tests.comparison import assert_same_rows, physical_plan, run_sql, sorted_rows
+from tests.comparison import assert_same_rows, executed_plans, physical_plan, run_sql, sorted_rows
 
 
 @pytest.fixture
@@ -104,6 +104,21 @@ def test_the_backtest_compares_all_candidates_only_where_the_closest_fails(spark
     assert sum(n_compared) == 1 + 2 + 2 + 20 + 20
 
 
+def test_a_backtest_does_not_sort_the_neighbours_again(spark):
+    """User 1 saw movie 10 long ago and 12 live, so their one candidate is 11 first and then 13."""
+    rows = [(1, [(10 + at, 0.9 - at / 100) for at in range(5)])]
+    rows += [(mid, [(1, 0.9)]) for mid in (11, 13)]
+    packed = spark.createDataFrame(rows, "mid long, recs array<struct<mid: long, score: double>>")
+    rows = [(1, mid, 4.0, at, at) for at, mid in enumerate([12, 1, 11, 1, 13, 1, 14])]
+    events = spark.createDataFrame(rows, "uid long, mid long, score double, ts long, seq long")
+    ratings = spark.createDataFrame([(1, 10)], "uid long, mid long")
+    with executed_plans(spark) as plans:
+        rules = LiveRules(n_candidates=1)
+        found = quality.replay_hit_rate(events, ListSimilarity(packed), ratings, rules)
+        assert sorted_rows(found.select("n_trials", "n_with_list", "n_found")) == [(6, 2, 2)]
+    assert not any("Window" in plan for plan in plans if "seen_from" in plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = physical_plan(statistics.genre_top_movies(spark, small_dir))
     assert "ReadSchema: struct<mid:bigint,score:double>" in plan
