@@ -5,8 +5,10 @@ import json
 import time
 from pathlib import Path
 
+import pytest
+
 from reelmatch.operators import als
-from reelmatch.plans import factors
+from reelmatch.plans import factors, workflows
 from reelmatch.session import freeing_shuffles
 from reelmatch.sources.folders import Folder
 from reelmatch.sources.serving import ServingStores
@@ -41,6 +43,23 @@ def test_shuffles_are_freed_until_the_last_of_overlapping_steps_ends(spark):
     assert spark.conf.get(setting) == "false"
 
 
+def test_the_text_search_has_ended_before_the_fit_starts(spark, odd_dir, monkeypatch):
+    ended = []
+
+    def slow_search(*_):
+        time.sleep(1)
+        ended.append("search")
+        return None, None
+
+    def stopped_fit(*_):
+        raise RuntimeError(f"a made-up stop after {len(ended)} search")
+
+    monkeypatch.setattr(workflows, "seeds_with_look_alikes", slow_search)
+    monkeypatch.setattr(als, "train_als", stopped_fit)
+    with pytest.raises(RuntimeError, match="after 1 search"):
+        workflows.learned_live_recommendations(spark, odd_dir)
+
+
 def test_ratings_are_not_sorted_with_their_vectors(spark, small_dir, no_broadcast):
     plan = physical_plan(factors.model_rmse(spark, small_dir))
     assert "ShuffledHashJoin" in plan
