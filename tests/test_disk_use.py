@@ -79,3 +79,18 @@ def test_a_large_collection_is_published_as_gzipped_json(spark, tmp_path):
     assert stores.publish_collection("ids", spark.range(5000)).count() == 5000
     parts = (gzip.decompress(part.read_bytes()) for part in tmp_path.glob("documents/ids/part-*"))
     assert sorted(json.loads(line)["id"] for line in b"".join(parts).split()) == list(range(5000))
+
+
+def test_a_nightly_step_leaves_no_shuffle_files(spark, odd_dir, tmp_path, monkeypatch):
+    def shuffle_and_stop(*_):
+        earlier = shuffle_files(spark)
+        counts = spark.range(60).selectExpr("id % 3 AS key").groupBy("key").count()
+        assert len(counts.collect()) == 3
+        deadline = time.monotonic() + SECONDS_TO_FREE
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise RuntimeError(f"a made-up stop with {len(shuffle_files(spark) - earlier)} files left")
+
+    monkeypatch.setattr(workflows, "store_delivery", shuffle_and_stop)
+    with pytest.raises(RuntimeError, match="with 0 files left"):
+        workflows.nightly_refresh(spark, odd_dir, str(tmp_path))
