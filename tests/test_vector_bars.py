@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from reelmatch.operators import factors, vector_bars, vector_search
+from reelmatch.operators.lists import unpack_recs
+from reelmatch.operators.neighbours import LearnedNeighbours
 from tests.comparison import sorted_rows
 from tests.test_large_tiles import best_five, points
 
@@ -52,6 +54,13 @@ def test_the_rows_to_cut_do_not_grow_with_the_tiles(spark, many_tiles, uncut, fo
     assert uncut[0].count() < 20 * len(scores)
 
 
+def test_the_rows_behind_the_heads_do_not_grow_with_the_tiles(spark, many_tiles, uncut):
+    movies, cosines = catalogue(spark)
+    heads = LearnedNeighbours.of(movies, 5, threshold=0.1).heads
+    assert sorted_rows(unpack_recs(heads, "mid", "sim_mid")) == best_five(cosines, 0.1)
+    assert uncut[0].count() < 20 * len(cosines)
+
+
 def test_bars_that_are_too_high_or_missing_lose_nothing(spark, many_tiles, monkeypatch):
     monkeypatch.setattr(vector_bars, "_CAUTION", -1)
     movies, scores = catalogue(spark)
