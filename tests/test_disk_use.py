@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from reelmatch.operators import als
+from reelmatch.operators import als, skew
+from reelmatch.operators.factors import FactorModel, predict_ratings
 from reelmatch.plans import factors, workflows
 from reelmatch.session import freeing_shuffles
 from reelmatch.sources.folders import Folder
+from reelmatch.sources.scratch import materialize_all
 from reelmatch.sources.serving import ServingStores
-from tests.comparison import executed_plans, physical_plan
+from tests.comparison import executed_plans, physical_plan, sorted_rows
 
 SECONDS_TO_FREE = 10
 
@@ -66,6 +68,21 @@ def test_ratings_are_not_sorted_with_their_vectors(spark, small_dir, no_broadcas
     assert "Sort" not in plan
 
 
+def test_ratings_are_not_sorted_for_a_large_model_either(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "_HASHED_BYTES_PER_PARTITION", 256)
+    users, movies, pairs = materialize_all(
+        users=spark.range(300).selectExpr("id AS uid", "array(id + 0D, 1D) AS features"),
+        movies=spark.range(200).selectExpr("id AS mid", "array(2D, id + 0D) AS features"),
+        pairs=spark.range(300).selectExpr("id AS uid", "id * (id % 2) AS mid"),
+    )
+    predicted = predict_ratings(FactorModel(users, movies), pairs, "left")
+    assert sorted_rows(predicted) == [
+        (uid, mid, 2 * uid + mid if mid < 200 else None) for uid, mid in sorted_rows(pairs)
+    ]
+    assert "Sort" not in physical_plan(predicted)
+    assert predicted.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_rated_pairs_are_found_once(spark, small_dir, no_broadcast):
     with executed_plans(spark) as plans:
         factors.predict_ratings(spark, small_dir).collect()
